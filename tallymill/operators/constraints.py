@@ -20,10 +20,11 @@ class Screened(NamedTuple):
 def fail_on(df: DataFrame, problem: Column, message: str) -> DataFrame:
     """The same rows, but the job fails at the first one whose `problem` text is not null.
 
-    The check is a filter, so it needs no pass of its own and survives column pruning.
+    The check is a filter, so it needs no pass of its own and survives column pruning. Mentioning the
+    partition id pins it in place: Spark would otherwise move it below a join, onto rows that the join drops.
     """
     failure = F.raise_error(F.concat(F.lit(f"{message}: "), problem))
-    return df.where(F.when(problem.isNotNull(), failure).otherwise(True))
+    return df.where(F.when(problem.isNotNull(), failure).otherwise(F.spark_partition_id() >= 0))
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
