@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DATE_FORMS = {
     "timestamp": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
     "iso": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "slash": r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z",
+    "slash": r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z",
 }
 _EPOCH = datetime(1970, 1, 1)
 
@@ -22,9 +22,9 @@ def parse_timestamp(value: Column, extra_formats: Sequence[str] = (), strict: bo
     if `strict`. A column that already holds dates or timestamps is only cast.
     """
     text = value.cast("string")
-    iso_text = (
-        F.when(text.rlike(DATE_FORMS["slash"]), F.regexp_replace(text, DATE_FORMS["slash"], "$3-$1-$2"))
-        .when(text.rlike(DATE_FORMS["iso"]) | text.rlike(DATE_FORMS["timestamp"]), text)
+    iso_text = F.coalesce(
+        F.when(text.rlike(DATE_FORMS["slash"]), _year_first(text)),
+        F.when(text.rlike(DATE_FORMS["iso"]) | text.rlike(DATE_FORMS["timestamp"]), text),
     )
     parsed = F.coalesce(iso_text.try_cast("timestamp_ntz"), *[_parse_as_utc(text, f) for f in extra_formats])
     if strict:
@@ -41,10 +41,14 @@ def parse_date(value: Column, strict: bool = False) -> Column:
 
 def date_form(text: Column, parsed: Column) -> Column:
     """Name the form of a written date: a key of `DATE_FORMS`, 'missing' or 'invalid'."""
-    form = F.when(text.isNull(), "missing").when(parsed.isNull(), "invalid")
-    for name in ("slash", "iso"):
-        form = form.when(text.cast("string").rlike(DATE_FORMS[name]), name)
-    return form.otherwise("timestamp")
+    written = text.cast("string")
+    return (
+        F.when(written.isNull(), "missing")
+        .when(parsed.isNull(), "invalid")
+        .when(written.contains("/"), "slash")
+        .when(written.contains(":"), "timestamp")
+        .otherwise("iso")
+    )
 
 
 def extract_year(moment: Column) -> Column:
@@ -82,6 +86,12 @@ def as_zoneless(instant: Column) -> Column:
     return zoneless(_EPOCH) + _microseconds(F.unix_micros(instant))
 
 
+def _year_first(slash_date: Column) -> Column:
+    month, year = F.substring_index(slash_date, "/", 1), F.substring_index(slash_date, "/", -1)
+    day = F.substring_index(F.substring_index(slash_date, "/", 2), "/", -1)
+    return F.concat_ws("-", year, month, day)
+
+
 def _microseconds(count: Column) -> Column:
     return count * F.expr("INTERVAL '0.000001' SECOND")
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tallymill.schemas import Schema
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+# Standard JSON only, but without the parser's default limits on numbers, strings and nesting.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 _WHITE_SPACE = " \t\r\n"
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _KIND_BY_FIRST_CHARACTER = {

@@ -22,9 +22,12 @@ def mean_of(amount: Column | str) -> Column:
     `avg` rounds to six places, and rounding that again can land on the wrong side of a half. A mean that
     is only cut off can be cast to any smaller scale and is then rounded exactly once.
     """
-    total, count = F.sum(amount).cast(TOTAL), F.count(amount)
-    beyond_seven_places = F.try_mod(total, count * F.lit(Decimal("0.0000001")))
-    return F.try_divide(total - beyond_seven_places, count).cast(UNROUNDED_MEAN)
+    total, count = F.sum(amount).cast(TOTAL), F.nullifzero(F.count(amount))
+    unit = F.lit(Decimal("0.0000001"))
+    # Dividing whole numbers is many times faster than dividing decimals, and serves any total that fits one.
+    in_whole_units = F.call_function("div", (total * 10**7).try_cast("bigint"), count) * unit
+    in_decimals = (total - total % (count * unit)) / count
+    return F.coalesce(in_whole_units.cast(UNROUNDED_MEAN), in_decimals.cast(UNROUNDED_MEAN))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import total_of
 from tallymill.jobs.orders import MIN_AMOUNT, Threshold
 from tallymill.operators.schedule import due_days, rows_of_days
+from tallymill.operators.sizes import arranged_for_writing
 from tallymill.schemas import ORDER_FEED
 from tallymill.sources.scratch import read_if_present
 
@@ -32,8 +33,7 @@ class DailyStore:
         for first in range(0, len(pending), days_per_step):
             days = pending[first : first + days_per_step]
             lines = rows_of_days(feed, "arrived_at", days[0], days[-1]).where(F.col("run_day").isin(days))
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            writer = lines.hint("rebalance", "run_day").write.partitionBy("run_day")
+            writer = arranged_for_writing(lines, "run_day").write.partitionBy("run_day")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._lines_folder)
             self._record(days)
         return pending

@@ -9,7 +9,7 @@ from tallymill.functions.dates import epoch_micros, interval
 from tallymill.operators.barrier import all_sources_ready
 from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallymill.schemas import DATASET_UPDATES
 from tallymill.sources.table_writes import append_missing
 from tallymill.sources.tables import ensure_table
@@ -48,28 +48,33 @@ def consumer_runs(datasets: DataFrame, recorded: DataFrame) -> DataFrame:
 
     A recorded run stands: an update dated before it starts no run, though later runs do read it.
     """
+    hot = find_hot_keys(datasets, ["tenant_id"])
     last_runs = greatest_per_key(recorded.select("tenant_id", "cycle", "ready_at"), ["tenant_id"], ["cycle"])
     sizes = datasets.select("tenant_id", "dataset", "updated_at", F.length("payload").alias("chars"))
-    updates = lookup_join(sizes, last_runs.toDF("tenant_id", "last_cycle", "last_ready_at"), ["tenant_id"])
+    updates = lookup_join(sizes, last_runs.toDF("tenant_id", "last_cycle", "last_ready_at"), ["tenant_id"], hot=hot)
     is_old = F.coalesce(F.col("updated_at") <= F.col("last_ready_at"), F.lit(False))
     measures = _per_input("updates", F.lit(1)) | _per_input("chars", F.col("chars"))
 
-    runs = all_sources_ready(updates.where(~is_old), "tenant_id", "dataset", "updated_at", CONSUMER_INPUTS, **measures)
+    runs = _ready_moments(updates.where(~is_old), hot, **measures)
     so_far = [F.max("last_cycle").alias("cycle"), *[F.sum(value).alias(name) for name, value in measures.items()]]
     earlier = updates.where(is_old).groupBy("tenant_id").agg(F.struct(*so_far).alias("earlier"))
-    continued = {name: F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0)) for name in ("cycle", *measures)}
-    return lookup_join(runs, earlier, ["tenant_id"]).withColumns(continued).drop("earlier")
+    continued = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in ("cycle", *measures)}
+    return lookup_join(runs, earlier, ["tenant_id"], hot=hot).withColumns(continued).drop("earlier")
 
 
 def waiting_consumers(updates: DataFrame) -> DataFrame:
     """Per tenant, its consumer's runs so far, the updates since the last one, and what it `waits_for`."""
-    runs = all_sources_ready(updates, "tenant_id", "dataset", "updated_at", CONSUMER_INPUTS)
-    last_runs = runs.groupBy("tenant_id").agg(F.count("*").alias("cycles"), F.max("ready_at").alias("last_ready_at"))
+    hot = find_hot_keys(updates, ["tenant_id"])
+    last_runs = (
+        _ready_moments(updates, hot)
+        .groupBy("tenant_id")
+        .agg(F.count("*").alias("cycles"), F.max("ready_at").alias("last_ready_at"))
+    )
     is_pending = F.coalesce(F.col("updated_at") > F.col("last_ready_at"), F.lit(True))
     waits_for = F.when(F.col("pending_a") > 0, FILE_B).when(F.col("pending_b") > 0, FILE_A).otherwise("both")
     return (
-        lookup_join(distinct_updates(updates, "tenant_id", "dataset", "updated_at"), last_runs, ["tenant_id"])
-        .groupBy("tenant_id", F.coalesce("cycles", F.lit(0)).alias("cycles"), "last_ready_at")
+        lookup_join(distinct_updates(updates, "tenant_id", "dataset", "updated_at"), last_runs, ["tenant_id"], hot=hot)
+        .groupBy("tenant_id", F.zeroifnull("cycles").alias("cycles"), "last_ready_at")
         .agg(
             F.count_if(is_pending & (F.col("dataset") == FILE_A)).alias("pending_a"),
             F.count_if(is_pending & (F.col("dataset") == FILE_B)).alias("pending_b"),
@@ -88,7 +93,8 @@ def following_updates(updates: DataFrame, within: timedelta) -> DataFrame:
     backwards = {"_time": -epoch_micros(F.col("updated_at")), "_side": is_first, "_id": F.bitwise_not("update_id")}
     rows = distinct_updates(updates, "tenant_id", "updated_at", "is_first").withColumns(backwards)
     candidate = F.when(~is_first, F.struct("update_id", "updated_at"))
-    walked = in_order(rows, ["tenant_id"], list(backwards)).previous(next=candidate).frame()
+    hot = find_hot_keys(updates, ["tenant_id"])
+    walked = in_order(rows, ["tenant_id"], list(backwards), hot).previous(next=candidate).frame()
     partner = F.when(F.col("next.updated_at") <= F.col("updated_at") + interval(within), F.col("next"))
     return walked.where(is_first).select(
         F.col("update_id").alias("a_update_id"),
@@ -109,7 +115,7 @@ def dataset_parts(updates: DataFrame, part_chars: int = 1 << 24) -> DataFrame:
     pieces = distinct_updates(updates, *dataset, "updated_at", "payload").fillna({"payload": ""})
     # Every update weighs at least 1, so that a flood of empty ones is cut into parts as well.
     weight = F.greatest(F.length("payload"), F.lit(1))
-    placed = in_order(pieces, dataset, order).totals(end=weight).frame()
+    placed = in_order(pieces, dataset, order, find_hot_keys(updates, dataset)).totals(end=weight).frame()
     part = F.call_function("div", F.col("end") - weight, F.lit(part_chars))
     return placed.groupBy(*dataset, part.alias("part")).agg(
         F.count("*").alias("updates"),
@@ -135,6 +141,10 @@ def whole_datasets(updates: DataFrame) -> DataFrame:
     )
 
 
+def _ready_moments(updates: DataFrame, hot: HotKeys, **measures: Column) -> DataFrame:
+    return all_sources_ready(updates, "tenant_id", "dataset", "updated_at", CONSUMER_INPUTS, hot, **measures)
+
+
 def _per_input(measure: str, value: Column) -> dict[str, Column]:
     dataset = F.col("dataset")
     return {f"a_{measure}": F.when(dataset == FILE_A, value), f"b_{measure}": F.when(dataset == FILE_B, value)}

@@ -9,9 +9,9 @@ from tallymill.functions.money import total_of
 from tallymill.jobs.orders import MIN_TOTAL, Threshold
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.session import side_by_side
 from tallymill.sources.search_index import Destination, index_documents
 from tallymill.sources.table_writes import Batch, append_table
-from tallymill.sources.tables import ensure_table
 
 # What travels with a requested document besides its text.
 REQUEST_DETAILS = "send_id bigint, doc_key string, doc_type string, sends bigint"
@@ -30,15 +30,17 @@ def publish_requests(
     is_object = F.col("kind").eqNullSafe("object")
     reason = F.when(F.col("doc").isNull(), "no_document").when(F.col("kind").isNull(), "invalid_json")
     rejected = judged.where(~is_object).withColumn("reason", reason.otherwise("not_an_object"))
-    ensure_table(requests.sparkSession, quarantine_table, REJECTED_DOCUMENTS)
-    append_table(rejected, quarantine_table, Batch(run_id))
 
     doc_id = F.coalesce(F.concat(F.lit("key:"), "doc_key"), F.concat(F.lit("text:"), F.sha2("doc", 256)))
     versions = judged.where(is_object).withColumns({"doc_id": doc_id, "version": epoch_micros(F.col("sent_at"))})
     latest = greatest_per_key(
         versions.drop("kind", "sent_at"), ["index_name", "doc_id"], ["version", "send_id"], sends=F.count("*")
     )
-    index_documents(latest, destination, receipts)
+    side_by_side(
+        requests.sparkSession,
+        lambda: index_documents(latest, destination, receipts),
+        lambda: append_table(rejected, quarantine_table, Batch(run_id), create=REJECTED_DOCUMENTS),
+    )
 
 
 def customer_profiles(reporting: DataFrame, min_total: Threshold = MIN_TOTAL) -> DataFrame:

@@ -1,12 +1,15 @@
 """Resends, corrections and faults in what senders deliver."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import date_form, extract_year, parse_timestamp
+from tallymill.functions.dates import date_form, extract_year, interval, parse_timestamp
 from tallymill.jobs.orders import FEED_ORDER, flag_known_customers, with_parsed_date
 from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.operators.sizes import is_small
 
 # Two lines of an order that agree in these columns are the same version of it.
 ORDER_VERSION = ("order_id", "customer_id", "purchase_date", "amount")
@@ -40,6 +43,21 @@ def latest_order_versions(feed: DataFrame) -> DataFrame:
     return orders.drop("lines", "earliest")
 
 
+def find_resends(lines: DataFrame, earlier: DataFrame, memory: timedelta) -> DataFrame:
+    """The `lines` whose version of an order came at most `memory` before, among them or the `earlier` ones."""
+    if is_small(lines) and not is_small(earlier):
+        earlier = earlier.join(lines, "order_id", "left_semi")
+    sightings = lines.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    arrived_at = F.col("arrived_at")
+    return (
+        in_order(sightings.dropna(subset="order_id"), ORDER_VERSION, FEED_ORDER)
+        .previous(last_seen=arrived_at)
+        .frame()
+        .where(F.col("is_new") & (arrived_at <= F.col("last_seen") + interval(memory)))
+        .select(lines.columns)
+    )
+
+
 def daily_feed_quality(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Per arrival day, how many lines have each fault. A line may have several.
 

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_start, parse_date
 from tallymill.functions.money import total_of
 from tallymill.functions.text import ascii_lower
-from tallymill.jobs.orders import FEED_ORDER, MIN_AMOUNT, Threshold, filter_orders, flag_known_customers
+from tallymill.jobs.orders import (
+    FEED_ORDER,
+    MIN_AMOUNT,
+    REPORTING_MERGE,
+    Threshold,
+    filter_orders,
+    flag_known_customers,
+)
+from tallymill.operators.merge import pair_rows
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.skew import lookup_join
+from tallymill.sources.scratch import stored_if_large
 
 
 def merge_conflicts(
@@ -38,29 +47,21 @@ def merge_conflicts(
 
 def merge_change_log(source: DataFrame, reporting: DataFrame) -> DataFrame:
     """One row per reporting row that merging `orders_to_merge` inserts or really changes."""
-    new = source.select(
-        "order_id",
-        "line_id",
-        F.col("customer_id").alias("new_customer_id"),
-        F.col("customer_name").alias("new_customer_name"),
-        "amount",
-    )
-    old = reporting.select(
-        "order_id",
-        F.col("customer_id").alias("old_customer_id"),
-        F.col("customer_name").alias("old_customer_name"),
-        "amount",
-    )
-    before, after = (F.array(f"{side}_customer_id", f"{side}_customer_name") for side in ("old", "new"))
-    updates = lookup_join(old, new.drop("amount"), ["order_id"], "inner").where(before != after)
-    has_key = F.col("order_id").isNotNull()
-    unknown = new.where(has_key).join(_order_ids(reporting), "order_id", "left_anti")
-    inserts = unknown.unionByName(new.where(~has_key))
-    changes = updates.withColumn("change_kind", F.lit("update")).unionByName(
-        inserts.withColumn("change_kind", F.lit("insert")), allowMissingColumns=True
+    moved = REPORTING_MERGE.update_columns
+    compared = ["order_id", *moved, "amount"]
+    is_stored = F.col("old").isNotNull()
+    before, after = (F.array([F.col(side)[name] for name in moved]) for side in ("old", "new"))
+    return (
+        pair_rows(reporting.select(compared), source.select(*compared, "line_id"), REPORTING_MERGE.keys)
+        .where(F.col("new").isNotNull() & (~is_stored | (before != after)))
+        .select(
+            F.when(is_stored, "update").otherwise("insert").alias("change_kind"),
+            "order_id",
+            "new.line_id",
+            *[F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in moved],
+            F.when(is_stored, F.col("old.amount")).otherwise(F.col("new.amount")).alias("amount"),
+        )
     )
-    customers = ("old_customer_id", "old_customer_name", "new_customer_id", "new_customer_name")
-    return changes.select("change_kind", "order_id", "line_id", *customers, "amount")
 
 
 def lost_corrections(feed: DataFrame, reporting: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def order_line_accounting(
     )
     booked = flag_known_customers(feed, customers).select("order_id", *FEED_ORDER, "amount", fate.alias("fate"))
     competing = booked.where(F.col("fate") == "superseded").drop("fate")
-    known = _order_ids(reporting).withColumn("real_fate", F.lit("matched"))
+    known = reporting.select("order_id").dropna().distinct().withColumn("real_fate", F.lit("matched"))
     transfer = F.array(
         F.struct(F.lit("superseded").alias("fate"), F.lit(-1).alias("sign")),
         F.struct(F.coalesce("real_fate", F.lit("inserted")).alias("fate"), F.lit(1).alias("sign")),
@@ -120,7 +121,7 @@ def unmatched_orders(feed: DataFrame, customers: DataFrame, min_amount: Threshol
     ids = customers.select("customer_id").distinct()
     lines = filter_orders(feed, min_amount).select("line_id", "order_id", "customer_id", "amount")
     spelling = ascii_lower(F.trim("customer_id")).alias("spelling")
-    dropped = lookup_join(lines, ids, ["customer_id"], "left_anti").select("*", spelling)
+    dropped = stored_if_large(lookup_join(lines, ids, ["customer_id"], "left_anti").select("*", spelling), "dropped")
     suggestions = ids.groupBy(spelling).agg(F.min("customer_id").alias("suggested_id"))
     reason = (
         F.when(F.col("customer_id").isNull(), "null_id")
@@ -129,7 +130,3 @@ def unmatched_orders(feed: DataFrame, customers: DataFrame, min_amount: Threshol
     )
     repaired = lookup_join(dropped, suggestions, ["spelling"])
     return repaired.select(*lines.columns, reason.alias("reason"), "suggested_id")
-
-
-def _order_ids(reporting: DataFrame) -> DataFrame:
-    return reporting.select("order_id").dropna().distinct()

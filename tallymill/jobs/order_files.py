@@ -12,10 +12,10 @@ from tallymill.functions.dates import parse_timestamp
 from tallymill.functions.money import AMOUNT, total_of
 from tallymill.functions.text import ascii_lower
 from tallymill.operators.columns import with_costly_column
-from tallymill.operators.skew import spread
-from tallymill.sources.scratch import stored
+from tallymill.operators.sizes import spread
+from tallymill.session import side_by_side
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, append_table
-from tallymill.sources.tables import ensure_table
 
 # The columns that every order file must name, and the types they are loaded as.
 FILE_COLUMNS = {"order_id": "string", "customer_id": "string", "purchase_date": "string", "amount": AMOUNT}
@@ -46,17 +46,18 @@ def usable_lines(parsed: DataFrame) -> DataFrame:
 
 def quarantine_problems(parsed: DataFrame, table: str, batch: Batch) -> None:
     """Append the rejected files and lines from `parse_order_files` to a quarantine table."""
-    ensure_table(parsed.sparkSession, table, QUARANTINED_LINES)
-    append_table(parsed.where(F.col("problem").isNotNull()), table, batch)
+    append_table(parsed.where(F.col("problem").isNotNull()), table, batch, create=QUARANTINED_LINES)
 
 
 def load_order_files(files: DataFrame, lines_table: str, quarantine_table: str, run_id: str) -> DataFrame:
     """Append good lines to one table and bad ones to another, and return every data line the two hold."""
     spark = files.sparkSession
-    parsed = stored(parse_order_files(files), "order-lines")
-    quarantine_problems(parsed, quarantine_table, Batch(run_id))
-    ensure_table(spark, lines_table, LOADED_LINES)
-    append_table(usable_lines(parsed), lines_table, Batch(run_id))
+    with stored_briefly(parse_order_files(files), "order-lines") as parsed:
+        side_by_side(
+            spark,
+            lambda: quarantine_problems(parsed, quarantine_table, Batch(run_id)),
+            lambda: append_table(usable_lines(parsed), lines_table, Batch(run_id), create=LOADED_LINES),
+        )
     lines = spark.table(lines_table).unionByName(spark.table(quarantine_table), allowMissingColumns=True)
     return lines.where(F.col("line_no") > 1).select("file_id", "line_no", *FILE_COLUMNS, "problem")
 

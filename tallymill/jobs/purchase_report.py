@@ -11,6 +11,7 @@ from tallymill.jobs.orders import MIN_AMOUNT, MIN_TOTAL, REPORTING_MERGE, Thresh
 from tallymill.jobs.purchase_figures import enrich_purchases
 from tallymill.operators.columns import cast_to_schema, lowercase_columns
 from tallymill.schemas import ORDER_FILES, PURCHASE_REPORT, REPORTING_ORDERS, as_struct
+from tallymill.session import side_by_side
 from tallymill.sources.csv_files import read_deliveries
 from tallymill.sources.table_writes import Batch, append_columns, is_applied, merge_into_table
 from tallymill.sources.tables import database_of, ensure_table, replace_table, save_table, temp_scope
@@ -89,8 +90,11 @@ def run_purchase_report_from_files(
     if not is_applied(spark, tables.reporting, Batch(run_id)):
         with temp_scope(spark, database_of(spark, tables.reporting)) as scope:
             lines = scope.materialize(parse_order_files(files))
-            quarantine_problems(lines, quarantine_table, Batch(run_id))
-            source = scope.materialize(orders_to_merge(usable_lines(lines), customers, min_amount, FILE_ORDER))
+            source, _ = side_by_side(
+                spark,
+                lambda: scope.materialize(orders_to_merge(usable_lines(lines), customers, min_amount, FILE_ORDER)),
+                lambda: quarantine_problems(lines, quarantine_table, Batch(run_id)),
+            )
             merge_into_table(source, tables.reporting, REPORTING_MERGE, Batch(run_id))
     return rebuild_report(spark, tables, min_total)
 

@@ -126,9 +126,8 @@ def load_complete_rows(
     spark = rows.sparkSession
     ensure_table(spark, table, schema)
     accepted, rejected = split_on_nulls(rows, describe_table(spark, table).required_columns)
-    ensure_table(spark, quarantine_table, rejected.schema.toNullable())
     append_table(rows if strict else accepted, table, Batch(run_id))
-    append_table(rejected, quarantine_table, Batch(run_id))
+    append_table(rejected, quarantine_table, Batch(run_id), create=rejected.schema.toNullable())
 
 
 def _midnight_after(day: date) -> Column:

@@ -11,10 +11,10 @@ from tallymill.functions.json_text import json_kind
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.constraints import fail_on
 from tallymill.operators.routing import union_branches
+from tallymill.session import side_by_side
 from tallymill.sources.scratch import no_rows
 from tallymill.sources.staging import new_reference, stage_at, unstage
 from tallymill.sources.table_writes import Batch, append_table
-from tallymill.sources.tables import ensure_table
 
 STAGED_VALUES = "value_id bigint, run_id string, task_id string, kind string, payload string, reference string"
 REJECTED_VALUES = "value_id bigint, run_id string, task_id string, payload string, reason string"
@@ -27,14 +27,18 @@ def stage_values(values: DataFrame, root: str, quarantine_table: str, run_id: st
     """
     judged = with_costly_column(values, "kind", json_kind(F.col("payload")))
     reason = F.when(F.col("payload").isNull(), "no_payload").otherwise("invalid_json")
-    ensure_table(values.sparkSession, quarantine_table, REJECTED_VALUES)
-    append_table(judged.where(F.col("kind").isNull()).withColumn("reason", reason), quarantine_table, Batch(run_id))
+    rejected = judged.where(F.col("kind").isNull()).withColumn("reason", reason)
 
     staging = new_reference(root, run_id, "values", "json")
     address = F.concat_ws("/", F.url_encode("run_id"), F.url_encode("task_id"), "value_id")
     reference = F.concat(F.lit(f"{staging}#"), address).alias("reference")
     valid = judged.dropna(subset="kind").select("value_id", "run_id", "task_id", "kind", "payload", reference)
-    return unstage(values.sparkSession, stage_at(valid, staging)).select("value_id", "reference")
+    side_by_side(
+        values.sparkSession,
+        lambda: stage_at(valid, staging),
+        lambda: append_table(rejected, quarantine_table, Batch(run_id), create=REJECTED_VALUES),
+    )
+    return unstage(values.sparkSession, staging).select("value_id", "reference")
 
 
 def unstage_values(references: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallymill.functions.json_text import parse_json, read_members
 from tallymill.functions.text import names_of_nulls
 from tallymill.operators.columns import flatten_fields, take_results, with_costly_column
 from tallymill.operators.constraints import fail_on
-from tallymill.operators.skew import spread
+from tallymill.operators.sizes import spread
 from tallymill.sources.web_service import OK
 
 # The columns of the users table, and where each lies in a user of the service.

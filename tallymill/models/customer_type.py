@@ -15,6 +15,10 @@ from tallymill.sources.scratch import stored
 
 # Only words that many names share, such as legal forms, say anything about a type.
 _NAME_WORDS = 32
+
+# The model chooses among this many of the commonest types. Customers of rarer ones still get a prediction.
+_PREDICTED_TYPES = 50
+
 _BEHAVIOUR = ("has_orders", "orders", "mean_amount", "largest_amount")
 
 
@@ -26,14 +30,15 @@ def predict_customer_types(customers: DataFrame, feed: DataFrame, folds: int = 3
     """
     described = _described(customers, feed).withColumn("fold", F.pmod(F.xxhash64("customer_id"), F.lit(folds)))
     rows = stored(described, "customers")
-    types = sorted(row.known_type for row in rows.select("known_type").dropna().distinct().collect())
+    counts = rows.dropna(subset="known_type").groupBy("known_type").count()
+    types = [row.known_type for row in counts.orderBy(F.desc("count"), "known_type").take(_PREDICTED_TYPES)]
     if len(types) < 2:
         only_type = F.lit(types[0] if types else None).cast("string")
         return rows.select("customer_id", "known_type", only_type.alias("predicted_type"))
 
     common_words = CountVectorizer(inputCol="words", outputCol="name", vocabSize=_NAME_WORDS, binary=True).fit(rows)
     assembler = VectorAssembler(inputCols=["name", *_BEHAVIOUR], outputCol="features")
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
+    label = F.nullifzero(F.array_position(F.lit(types), F.col("known_type"))) - 1
     cases = assembler.transform(common_words.transform(rows)).withColumn("label", label)
     predicted = side_by_side(rows.sparkSession, *[partial(_predict_fold, cases, n) for n in range(folds)])
     predicted_type = F.get(F.lit(types), F.col("prediction").cast("int")).alias("predicted_type")
@@ -59,7 +64,7 @@ def _described(customers: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _predict_fold(cases: DataFrame, fold_no: int) -> DataFrame:
     held_out = cases.where(F.col("fold") == fold_no)
-    training = cases.where((F.col("fold") != fold_no) & F.col("known_type").isNotNull())
+    training = cases.where((F.col("fold") != fold_no) & F.col("label").isNotNull())
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit(0.0))
     return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20).fit(training).transform(held_out)

@@ -1,10 +1,14 @@
 """Scoring new order lines against each customer's habits, to pick those worth a look before the merge."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.jobs.orders import with_parsed_date
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import find_hot_keys, lookup_join
+from tallymill.session import side_by_side
+from tallymill.sources.scratch import stored
 
 # The habits of all customers weigh as much as this many of a customer's own observations.
 _PRIOR_WEIGHT = 5
@@ -21,41 +25,63 @@ def score_order_lines(feed: DataFrame, reporting: DataFrame, review_above: float
     on a log scale and learned from the reporting table. That holds mostly large orders, so being smaller or
     sooner than usual is not held against a line. A score is null where the line lacks what it needs.
     """
+    hot = find_hot_keys(feed, ["customer_id"])
     lines = with_parsed_date(feed).select("line_id", "order_id", "customer_id", "purchase_date", "amount")
-    size = F.log1p(F.abs("amount"))
-    by_amount = _with_excess(lines, reporting, size, "amount_score")
+    size, pause = F.log1p(F.abs("amount")), F.log("days_since_last")
+    amounts, pauses = side_by_side(
+        feed.sparkSession, lambda: _learn_habits(reporting, size), lambda: _learn_habits(_pauses(reporting), pause)
+    )
 
     day = ["customer_id", "purchase_date"]
-    all_pauses = _pauses(reporting.select(day).union(lines.select(day)))
-    by_timing = _with_excess(all_pauses, _pauses(reporting), F.log("days_since_last"), "timing_score")
+    days = _pauses(reporting.select(day).union(lines.select(day))).join(pauses.per_customer, "customer_id", "left")
+    by_timing = days.select(*day, "days_since_last", pauses.excess(pause).alias("timing_score"))
+    with_habits = lookup_join(lines, amounts.per_customer, ["customer_id"], hot=hot)
+    by_amount = with_habits.select(*lines.columns, amounts.excess(size).alias("amount_score"))
 
-    score = F.hypot(*[F.coalesce(part, F.lit(0.0)) for part in ("amount_score", "timing_score")])
-    scored = lookup_join(by_amount, by_timing, day).withColumn("anomaly_score", F.round(score, 4))
+    score = F.round(F.hypot(F.zeroifnull("amount_score"), F.zeroifnull("timing_score")), 4)
+    scored = lookup_join(by_amount, by_timing, day, hot=hot).withColumn("anomaly_score", score)
     return scored.withColumn("needs_review", F.col("anomaly_score") > review_above)
 
 
-def _pauses(purchases: DataFrame) -> DataFrame:
-    days = purchases.select("customer_id", "purchase_date").distinct().dropna()
-    previous = F.lag("purchase_date").over(Window.partitionBy("customer_id").orderBy("purchase_date"))
-    return days.withColumn("days_since_last", F.datediff("purchase_date", previous))
+class _Habits(NamedTuple):
+    """The number of `observations`, `mean` and `variance` of a measure per customer, and those of the crowd."""
 
+    per_customer: DataFrame
+    common_mean: float
+    common_variance: float
 
-def _with_excess(rows: DataFrame, history: DataFrame, measure: Column, name: str) -> DataFrame:
-    """Add how far `measure` lies above the customer's usual value in `history`, in standard deviations.
+    def excess(self, measure: Column) -> Column:
+        """How far a row joined to `per_customer` lies above its customer's mean, in standard deviations.
 
-    A customer's mean and variance are pulled towards everyone's, the more the shorter its history, so new
-    and unknown customers are judged against the crowd.
-    """
-    mean, variance = (value or 0.0 for value in history.agg(F.avg(measure), F.var_pop(measure)).first())
-    count = F.count(measure)
+        A customer's mean and variance are pulled towards the crowd's, the more the shorter its history, so
+        new and unknown customers are judged against everyone.
+        """
+        count = F.zeroifnull("observations")
+
+        def blended(own: str, common: float) -> Column:
+            return (count * F.zeroifnull(own) + _PRIOR_WEIGHT * common) / (count + _PRIOR_WEIGHT)
+
+        deviation = F.sqrt(F.greatest(blended("variance", self.common_variance), F.lit(_MIN_VARIANCE)))
+        excess = (measure - blended("mean", self.common_mean)) / deviation
+        return F.round(F.when(excess < 0, 0.0).otherwise(excess), 4)
 
-    def blended(own: Column, common: float) -> Column:
-        return (count * own + _PRIOR_WEIGHT * common) / (count + _PRIOR_WEIGHT)
 
-    habits = history.groupBy("customer_id").agg(
-        blended(F.avg(measure), mean).alias("_mean"), blended(F.var_pop(measure), variance).alias("_variance")
+def _learn_habits(history: DataFrame, measure: Column) -> _Habits:
+    """The crowd's figures follow from the customers', so the history is read only once."""
+    figures = history.groupBy("customer_id").agg(
+        F.count(measure).alias("observations"), F.avg(measure).alias("mean"), F.var_pop(measure).alias("variance")
     )
-    deviation = F.sqrt(F.greatest(F.coalesce("_variance", F.lit(variance)), F.lit(_MIN_VARIANCE)))
-    excess = (measure - F.coalesce("_mean", F.lit(mean))) / deviation
-    score = F.round(F.when(excess < 0, 0.0).otherwise(excess), 4)
-    return lookup_join(rows, habits, ["customer_id"]).select(*rows.columns, score.alias(name))
+    per_customer = stored(figures, "habits")
+
+    def overall(value: Column) -> Column:
+        return F.zeroifnull(F.try_divide(F.sum(value * F.col("observations")), F.sum("observations")))
+
+    mean, mean_square = per_customer.agg(overall(F.col("mean")), overall(F.col("variance") + F.pow("mean", 2))).first()
+    return _Habits(per_customer, mean, mean_square - mean**2)
+
+
+def _pauses(purchases: DataFrame) -> DataFrame:
+    """Each customer's purchase days. The window sees one row per day, however many orders there are."""
+    days = purchases.select("customer_id", "purchase_date").distinct().dropna()
+    previous = F.lag("purchase_date").over(Window.partitionBy("customer_id").orderBy("purchase_date"))
+    return days.withColumn("days_since_last", F.datediff("purchase_date", previous))

@@ -8,6 +8,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizes import shuffle_partitions
+
 
 @contextmanager
 def held_for_training(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
@@ -15,8 +17,7 @@ def held_for_training(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
 
     The cache keeps its lineage, so a lost executor's share is simply computed again.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = rows.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+    held = rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key).persist()
     try:
         yield held
     finally:

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ordered import in_order
+from tallymill.operators.skew import HotKeys, find_hot_keys
 
 
 def all_sources_ready(
-    updates: DataFrame, key: str, source: str, ts: str, required: Sequence[str], **measures: Column
+    updates: DataFrame,
+    key: str,
+    source: str,
+    ts: str,
+    required: Sequence[str],
+    hot: HotKeys | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """One row `(key, cycle, ready_at)` for each time that one or two `required` sources are all fresh.
 
     A key is first ready when every required source has an update, and again whenever each has one
     strictly after the previous `ready_at`. Each of `measures` is summed over the key's updates of those
-    sources up to and including `ready_at`.
+    sources up to and including `ready_at`. Pass the `hot` keys if they are known already.
 
     No cycle has to be known to find the next. After a moment at which only one source is updated, that
     source is surely waiting if the moment before brought the same source, both, or nothing. From there
@@ -34,7 +41,7 @@ def all_sources_ready(
     starts_waiting = before.isNull() | (before == everything) | (before == sources)
     is_ready = (sources == everything) | (~starts_waiting & (sources != F.col("_waiting")))
     numbered = (
-        in_order(moments, [key], ["ready_at"])
+        in_order(moments, [key], ["ready_at"], find_hot_keys(updates, [key]) if hot is None else hot)
         .previous(_before=sources)
         .previous(_waiting=F.when(starts_waiting, sources))
         .totals(cycle=is_ready.cast("int"), **{name: F.col(f"_{name}") for name in measures})

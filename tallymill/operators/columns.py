@@ -16,10 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_among(name: str, names: Iterable[str]) -> bool:
+    """Whether a column name is one of `names`, ignoring case as Spark does."""
+    return name.lower() in map(str.lower, names)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], role: str = "input") -> None:
     """Raise `ValueError` naming every column that the frame lacks, in any case."""
-    present = {name.lower() for name in df.columns}
-    lacking = [name for name in columns if name.lower() not in present]
+    lacking = [name for name in dict.fromkeys(columns) if not is_among(name, df.columns)]
     if lacking:
         raise ValueError(f"The {role} lacks the columns {lacking}; it has {df.columns}")
 

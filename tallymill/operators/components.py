@@ -22,14 +22,15 @@ def label_linked(
     `links` holds `(member, link)`; two members are linked if they share a non-null link. A link's members
     are tied to its smallest member rather than to each other, so edges grow linearly with the input.
     """
-    memberships = links.select(F.col(member).alias("a"), "link").dropna().distinct()
+    memberships = links.select(F.col(member).alias("a"), "link").dropna()
     shared = (
         memberships.groupBy("link")
-        .agg(F.min("a").alias("b"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
+        .agg(F.min("a").alias("b"), F.max("a").alias("greatest"))
+        .where(F.col("b") != F.col("greatest"))
+        .drop("greatest")
     )
-    edges = lookup_join(memberships, shared, ["link"], "inner").select("a", "b")
+    # Most links have a single member. Once stored, the shared ones are known to be few and can be broadcast.
+    edges = lookup_join(memberships, stored(shared, "links"), ["link"], "inner").select("a", "b")
     labels = connected_components(edges, remainder_edges).toDF(member, "component")
     return lookup_join(rows, labels, [member]).withColumn("component", F.coalesce("component", member))
 

@@ -6,12 +6,14 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tallymill.operators.columns import cast_to_schema, require_columns
+from tallymill.operators.columns import cast_to_schema, is_among, quoted, require_columns
 from tallymill.operators.constraints import fail_on
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.sizes import is_small
+from tallymill.operators.skew import find_hot_keys, lookup_join, row_salt
 
 OnConflict = Literal["update", "ignore"]
 
@@ -36,64 +38,56 @@ class Merge:
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target after the merge."""
-        return self.updated(target, source).unionByName(self.inserted(target, source))
+        if not self.update_columns:
+            return target.unionByName(self.inserted(target, source))
+        is_stored = F.col("old").isNotNull()
+        values = [
+            F.when(is_stored, self._updated_value(field)).otherwise(self._inserted_value(field)).alias(field.name)
+            for field in target.schema
+        ]
+        return pair_rows(target, self._conformed(target, source), self.keys).select(values)
 
     def updated(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target's own rows after the merge, whether or not they change."""
-        if not self.update_columns:
-            return target
-        matched = F.col("_new").isNotNull()
-        changes = {
-            name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in self.update_columns
-        }
-        return self._paired(target, source, "left").withColumns(changes).select(target.columns)
+        values = [self._updated_value(field).alias(field.name) for field in target.schema]
+        return self._matched(target, source, "left").select(values)
 
     def outdated(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target rows that the merge would really change, as they are before it."""
-        same = [F.col(name).eqNullSafe(F.col("_new")[name]) for name in self.update_columns]
-        return self._paired(target, source, "inner").where(~reduce(and_, same, F.lit(True))).drop("_new")
+        same = [self._value("old", name).eqNullSafe(self._value("new", name)) for name in self.update_columns]
+        changing = self._matched(target, source, "inner").where(~reduce(and_, same, F.lit(True)))
+        return changing.select([self._value("old", name).alias(name) for name in target.columns])
 
     def inserted(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The rows that the merge adds, in the target's columns and types."""
-        source = self._conformed(target, source)
-        known = target.select(*self.keys).dropna().distinct()
-        unmatched = self._one_per_key(source).join(known, list(self.keys), "left_anti")
-        rows = unmatched.select(*self.keys, "_new.*").unionByName(source.where(~self._has_key()))
-        listed = {name.lower() for name in self._inserted_columns(target)}
-        return rows.select(
-            [
-                (F.col(f.name) if f.name.lower() in listed else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in target.schema
-            ]
-        )
-
-    def _paired(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
-        return lookup_join(target, self._one_per_key(self._conformed(target, source)), self.keys, how)
-
-    def _inserted_columns(self, target: DataFrame) -> Sequence[str]:
-        return target.columns if self.insert_columns is None else self.insert_columns
+        unmatched = _unmatched(target, _new_rows(self._conformed(target, source), self.keys), self.keys)
+        return unmatched.select([self._inserted_value(field).alias(field.name) for field in target.schema])
+
+    def _matched(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+        new = _new_rows(self._conformed(target, source), self.keys)
+        return lookup_join(_packed(target, self.keys, "old"), new.drop("_scatter"), self.keys, how)
 
     def _conformed(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The source columns that take part, converted to the target's types."""
-        used: dict[str, str] = {}
-        for name in (*self.keys, *self.update_columns, *self._inserted_columns(target)):
-            used.setdefault(name.lower(), name)
-        require_columns(target, used.values(), "merge target")
-        require_columns(source, used.values(), "merge source")
-        return cast_to_schema(source, target.select(*used.values()).schema)
-
-    def _one_per_key(self, source: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in source.columns if name not in self.keys])
-        grouped = (
-            source.where(self._has_key())
-            .groupBy(*self.keys)
-            .agg(F.first(values).alias("_new"), F.count("*").alias("_rows"))
-        )
-        repeated = F.when(F.col("_rows") > 1, F.struct(*self.keys).cast("string"))
-        return fail_on(grouped, repeated, "Repeated key in the merge source").drop("_rows")
-
-    def _has_key(self) -> Column:
-        return reduce(and_, [F.col(key).isNotNull() for key in self.keys])
+        inserted = target.columns if self.insert_columns is None else self.insert_columns
+        used = [*self.keys, *self.update_columns, *inserted]
+        require_columns(target, used, "merge target")
+        require_columns(source, used, "merge source")
+        return cast_to_schema(source, target.select([quoted(c) for c in target.columns if is_among(c, used)]).schema)
+
+    def _updated_value(self, field: StructField) -> Column:
+        old = self._value("old", field.name)
+        if not is_among(field.name, self.update_columns):
+            return old
+        return F.when(F.col("new").isNotNull(), self._value("new", field.name)).otherwise(old)
+
+    def _inserted_value(self, field: StructField) -> Column:
+        if self.insert_columns is None or is_among(field.name, self.insert_columns):
+            return self._value("new", field.name)
+        return F.lit(None).cast(field.dataType)
+
+    def _value(self, side: str, name: str) -> Column:
+        return F.col(quoted(name) if is_among(name, self.keys) else f"{side}.{quoted(name)}")
 
 
 def merge_upsert(
@@ -108,3 +102,52 @@ def merge_upsert(
     if on_conflict not in ("update", "ignore"):
         raise ValueError(f"on_conflict must be 'update' or 'ignore', not {on_conflict!r}")
     return Merge(keys, update_columns if on_conflict == "update" else (), insert_columns).apply(target, source)
+
+
+def pair_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys`, with the rest of each target row as the struct `old` and of its source row as `new`.
+
+    Either struct is null where a row has no partner. A repeated source key fails the job.
+
+    As a rule this is one full outer join, which reads and shuffles each side once. Such a join can be
+    neither broadcast nor salted, though. So if the source is small or the target has hot keys, the target
+    rows look up their partners, and the source rows without one are found separately.
+    """
+    old, new = _packed(target, keys, "old"), _new_rows(source, keys)
+    only_source_is_small = is_small(source) and not is_small(target)
+    hot = None if only_source_is_small else find_hot_keys(target.where(_has_key(keys)), keys)
+    if only_source_is_small or hot:
+        stored_rows = lookup_join(old, new.drop("_scatter"), keys, hot=hot)
+        return stored_rows.unionByName(_unmatched(target, new, keys), allowMissingColumns=True)
+    return _scattered(target, keys, "old").join(new, [*keys, "_scatter"], "full").drop("_scatter")
+
+
+def _new_rows(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_scattered` source, failing at a repeated key. The check shares its shuffle with the join after it."""
+    copies = F.count("*").over(Window.partitionBy(*keys, "_scatter"))
+    counted = _scattered(source, keys, "new").withColumn("_copies", copies)
+    repeated = F.when(_has_key(keys) & (F.col("_copies") > 1), F.struct(*keys).cast("string"))
+    return fail_on(counted, repeated, "Repeated key in the merge source").drop("_copies")
+
+
+def _unmatched(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_new_rows` whose key the target lacks. Against a small source, no other target key is shuffled."""
+    known = target.select(*keys)
+    if is_small(new) and not is_small(target):
+        known = known.join(new, list(keys), "left_semi")
+    known = _scattered(known, keys, "old").drop("old").distinct()
+    return new.join(known, [*keys, "_scatter"], "left_anti").drop("_scatter")
+
+
+def _packed(df: DataFrame, keys: Sequence[str], name: str, *further: Column) -> DataFrame:
+    rest = [quoted(column) for column in df.columns if not is_among(column, keys)]
+    return df.select(*keys, F.struct(*rest).alias(name), *further)
+
+
+def _scattered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """`_packed`, with an extra join column that sends the rows without a key to all tasks rather than to one."""
+    return _packed(df, keys, name, F.when(_has_key(keys), 0).otherwise(row_salt(df)).alias("_scatter"))
+
+
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(key).isNotNull() for key in keys])

@@ -4,94 +4,98 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import is_small
+from tallymill.operators.skew import HotKeys, find_hot_keys
 from tallymill.sources.scratch import stored
 
-Aggregate = Callable[[Column], Column]
 
-
-def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> OrderedGroups:
     """Arrange each group's rows by the ascending columns `order`, which must not tie within a group.
 
-    A window over the keys would hand each group to one task. Unless the whole input is small, the rows
-    are instead cut into ranges of equal size, so a hot group spreads over as many tasks as it needs.
+    Chain `totals` and `previous` on the result, then take its `frame`. Ordinary groups go through plain
+    windows. A hot group is cut into slices of equal size; the windows run within each slice, and what the
+    earlier slices contribute is added afterwards. `hot` saves a pass over `df`, as it does for `lookup_join`.
     """
-    if is_small(df):
-        return OrderedGroups(df, tuple(keys), tuple(order), split_groups=None)
-    sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    # Range bounds come from a sample, so the slices are stored to be the same for every reader.
-    rows = stored(sliced, "slices").withColumn("_group", F.struct(*keys))
-    last_groups = rows.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
-    return OrderedGroups(rows, ("_group", "_slice"), tuple(order), split_groups=last_groups)
+    return OrderedGroups(df, keys, order, find_hot_keys(df, keys) if hot is None else hot)
+
+
+class _Step(NamedTuple):
+    """Columns to compute in order, and how to continue them from one slice to the next."""
+
+    values: Mapping[str, Column]
+    last_row: int
+    over_ordered_rows: Callable[[Column], Column]
+    over_whole_slice: Callable[[Column], Column]
+    with_carried: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The result of `in_order`. Chain `totals` and `previous`, then take the `frame`.
-
-    Windows run within each slice, and what a group brings along from earlier slices is added afterwards.
-    Only a slice's last group can continue in the next one, so `split_groups` and the values carried over
-    have at most one row per slice and are safe to broadcast.
-    """
+    """The result of `in_order`. Each step may use the columns that the steps before it add."""
 
     rows: DataFrame
-    partition: tuple[str, ...]
-    order: tuple[str, ...]
-    split_groups: DataFrame | None
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: HotKeys
+    steps: tuple[_Step, ...] = ()
 
     def totals(self, **values: Column) -> OrderedGroups:
         """Add the sum of each value up to and including the row. Nulls count as 0."""
-        values = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
-        so_far = self._window(last_row=Window.currentRow)
-        within = {name: F.sum(value).over(so_far) for name, value in values.items()}
-        if self.split_groups is None:
-            return replace(self, rows=self.rows.withColumns(within))
-        whole = {name: total + F.coalesce(f"_carried.{name}", F.lit(0)) for name, total in within.items()}
-        return self._with_carried(whole, values, per_slice=F.sum, across_slices=F.sum)
+        addends = {name: F.zeroifnull(value) for name, value in values.items()}
+        step = _Step(addends, Window.currentRow, F.sum, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+        return replace(self, steps=(*self.steps, step))
 
     def previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it last was non-null on an earlier row of the group."""
-        before = self._window(last_row=-1)
-        within = {name: _last_present(value).over(before) for name, value in values.items()}
-        if self.split_groups is None:
-            return replace(self, rows=self.rows.withColumns(within))
 
         def last_of_slice(value: Column) -> Column:
             return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
-        whole = {name: F.coalesce(last, f"_carried.{name}") for name, last in within.items()}
-        return self._with_carried(whole, values, per_slice=last_of_slice, across_slices=_last_present)
+        step = _Step(values, -1, lambda value: F.last(value, ignorenulls=True), last_of_slice, F.coalesce)
+        return replace(self, steps=(*self.steps, step))
 
     def frame(self) -> DataFrame:
         """The input rows with the added columns."""
-        return self.rows.drop("_group", "_slice")
-
-    def _window(self, last_row: int) -> WindowSpec:
-        ordered = Window.partitionBy(*self.partition).orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, last_row)
-
-    def _with_carried(
-        self,
-        columns: dict[str, Column],
-        values: Mapping[str, Column],
-        per_slice: Aggregate,
-        across_slices: Aggregate,
-    ) -> OrderedGroups:
-        earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        brought_along = F.struct(*[across_slices(F.col(name)).over(earlier).alias(name) for name in values])
-        carried = (
-            self.rows.join(F.broadcast(self.split_groups), "_group", "left_semi")
-            .groupBy("_group", "_slice")
-            .agg(*[per_slice(value).alias(name) for name, value in values.items()])
-            .select("_group", "_slice", brought_along.alias("_carried"))
-        )
-        rows = self.rows.join(F.broadcast(carried), ["_group", "_slice"], "left")
-        return replace(self, rows=rows.withColumns(columns).drop("_carried"))
-
-
-def _last_present(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+        if not self.hot:
+            return self._in_whole_groups(self.rows)
+        is_hot = self.hot.parts() > 1
+        return self._in_whole_groups(self.rows.where(~is_hot)).unionByName(self._in_slices(self.rows.where(is_hot)))
+
+    def _in_whole_groups(self, rows: DataFrame) -> DataFrame:
+        for step in self.steps:
+            rows = rows.withColumns(self._windowed(step, *self.keys))
+        return rows
+
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        sliced = rows.repartitionByRange(*self.keys, *self.order).withColumn("_slice", F.spark_partition_id())
+        # Range bounds come from a sample, so the slices are stored to be the same for every reader.
+        rows = stored(sliced, "slices").withColumn("_group", F.struct(*self.keys))
+        for step in self.steps:
+            continued = {
+                name: step.with_carried(own, F.col("_carried")[name])
+                for name, own in self._windowed(step, "_group", "_slice").items()
+            }
+            # At most one row per hot key plus one per slice; the shuffle partitions bound both numbers.
+            carried = F.broadcast(_carried_into_slices(rows, step))
+            rows = rows.join(carried, ["_group", "_slice"], "left").withColumns(continued).drop("_carried")
+        return rows.drop("_group", "_slice")
+
+    def _windowed(self, step: _Step, *partition: str) -> dict[str, Column]:
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, step.last_row)
+        return {name: step.over_ordered_rows(value).over(so_far) for name, value in step.values.items()}
+
+
+def _carried_into_slices(rows: DataFrame, step: _Step) -> DataFrame:
+    """Per group and slice, what the group's earlier slices come to."""
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [step.over_ordered_rows(F.col(name)).over(earlier).alias(name) for name in step.values]
+    return (
+        rows.groupBy("_group", "_slice")
+        .agg(*[step.over_whole_slice(value).alias(name) for name, value in step.values.items()])
+        .select("_group", "_slice", F.struct(*carried).alias("_carried"))
+    )

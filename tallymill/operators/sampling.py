@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.sources.scratch import stored_if_large
+
 _BIN_BITS = 14
 
 
@@ -29,5 +31,6 @@ def sample_per_group(df: DataFrame, group: str, id_col: str, fraction: Decimal,
     )
     quota = F.ceil(F.col("group_rows") * F.lit(fraction))
     rank = F.col("_before") + F.row_number().over(Window.partitionBy("_bin").orderBy(lot, id_col))
-    candidates = binned.join(bins.where(F.col("_before") < quota), "_bin")
+    # Once stored, the drawn ranges have a known size, so Spark can pick their rows without shuffling the others.
+    candidates = binned.join(stored_if_large(bins.where(F.col("_before") < quota), "drawn-ranges"), "_bin")
     return candidates.withColumn("_rank", rank).where(F.col("_rank") <= quota).select(*df.columns, "group_rows")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import spread
+from tallymill.operators.sizes import spread
 
 
 def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:

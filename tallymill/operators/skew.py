@@ -1,71 +1,108 @@
-"""Joins that stay balanced when a few keys, or null, hold a large share of the rows."""
+"""Staying balanced when a few keys, or null, hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructType, VariantType
 
 from tallymill.operators.columns import quoted
+from tallymill.operators.sizes import input_bytes, is_small, shuffle_partitions
 
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 1000
-
+# A key is hot if it alone would fill more than this share of an average shuffle partition.
+_HOT_SHARE = 0.25
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+_SAMPLE_BYTES_PER_PARTITION = 64 << 10
+_MIN_SAMPLE_FRACTION = 1e-4
+_MIN_SAMPLED_ROWS = 10
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is split already."""
-    if df.isStreaming or not is_small(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+@dataclass(frozen=True)
+class HotKeys:
+    """Key values that are too common for one task, with the number of parts that each should be cut into.
 
+    They come from a sample, so they may only steer where rows go, never which rows come out. Their number
+    is bounded by that of the shuffle partitions, however large the data is.
+    """
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    columns: StructType
+    hashes_by_parts: Mapping[int, Sequence[int]]
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_parts)
+
+    def parts(self) -> Column:
+        """The number of parts for a row's key; 1 unless it is hot."""
+        key_hash = _key_hash(self.columns)
+        sizes = [F.when(key_hash.isin(hashes), parts) for parts, hashes in self.hashes_by_parts.items()]
+        return F.coalesce(*sizes, F.lit(1))
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count a sample of the frame's keys. A small frame is not read at all, and has no hot keys."""
+    columns = df.select(*keys).schema
+    if is_small(df):
+        return HotKeys(columns, {})
+    partitions = shuffle_partitions(df)
+    fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(df), 1)
+    sample = df.select(_key_hash(columns).alias("key")).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=0)
+    most_that_can_be_hot = math.ceil(partitions / _HOT_SHARE)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_that_can_be_hot + 1))
+
+    sampled_rows = counts.pop(None, 0)
+    rows_per_part = max(sampled_rows * _HOT_SHARE / partitions, _MIN_SAMPLED_ROWS)
+    hashes_by_parts = defaultdict(list)
+    for key_hash, count in counts.items():
+        if count > rows_per_part:
+            hashes_by_parts[2 ** math.ceil(math.log2(count / rows_per_part))].append(key_hash)
+    return HotKeys(columns, dict(hashes_by_parts))
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join many fact rows per key to few lookup rows per key without any task taking a whole hot key.
 
-    If either side is small enough to broadcast, a plain join is already balanced. Otherwise the fact rows
-    of each hot key are salted over all shuffle partitions and that key's lookup rows are copied to each.
-    The salt is a hash of the row, so a retried task sends every row to the same place; piles of identical
-    rows therefore share a salt and are left to adaptive execution to split.
+    The fact rows of a hot key are salted into parts, and its lookup rows are copied to each part. A lookup
+    that is small enough for Spark to broadcast needs none of that.
+
+    Finding the hot keys takes a pass over `facts`. Where that is costly, pass as `hot` those of the table
+    that the facts derive from, on all or some of the `keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
-    added = [] if how in ("left_semi", "left_anti") else [c for c in lookup.columns if c not in keys]
+    added = [] if how in ("left_semi", "left_anti") else [name for name in lookup.columns if name not in keys]
     columns = [quoted(name) for name in (*facts.columns, *added)]
-    if facts.isStreaming or is_small(lookup) or is_small(facts):
+    if facts.isStreaming or is_small(lookup):
+        hot = None
+    elif hot is None:
+        keeps_null_keys = how in ("left", "left_anti")
+        hot = find_hot_keys(facts if keeps_null_keys else facts.dropna(subset=list(keys)), keys)
+    if not hot:
         return facts.join(lookup, list(keys), how).select(columns)
-
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in facts.select(*keys).schema])
-    is_hot = key_hash.isin(_hot_hashes(facts, key_hash, salts))
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(facts), F.lit(salts))).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("bigint")
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = facts.withColumn("_salt", F.pmod(row_salt(facts), hot.parts()).cast("int"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
     return salted.join(copied, [*keys, "_salt"], how).select(columns)
 
 
-def _hot_hashes(df: DataFrame, key_hash: Column, partitions: int) -> list[int]:
-    """The keys that alone would fill a quarter of an average partition, judged from a sample.
+def row_salt(df: DataFrame) -> Column:
+    """A number that scatters rows, yet is the same when a task is retried, which a random one would not be.
 
-    The answer steers only where rows go, never which rows come out.
+    The partition's number keeps piles of identical rows apart. Floating-point columns are left out, since
+    a recomputed sum of them can differ in its last digit.
     """
-    sample = df.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-    counts = dict(commonest.collect())
-    threshold = max(counts.pop(None, 0) / (4 * partitions), _MIN_SAMPLED_ROWS)
-    return [key for key, count in counts.items() if count >= threshold]
-
-
-def _row_hash(df: DataFrame) -> Column:
-    hashable = [
+    stable = [
         quoted(field.name)
         for field in df.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        if isinstance(field.dataType, AtomicType)
+        and not isinstance(field.dataType, DoubleType | FloatType | VariantType)
     ]
-    return F.xxhash64(*hashable)
+    return F.xxhash64(F.spark_partition_id(), *stable)
+
+
+def _key_hash(columns: StructType) -> Column:
+    """The cast lets a frame whose keys have a narrower or wider type arrive at the same hashes."""
+    return F.xxhash64(*[F.col(quoted(field.name)).try_cast(field.dataType) for field in columns])

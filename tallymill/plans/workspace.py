@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.schemas import INPUT_TABLES
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import new_folder
-from tallymill.sources.table_writes import append_table
-from tallymill.sources.tables import ensure_table, link_table
+from tallymill.sources.table_writes import Batch, append_table
+from tallymill.sources.tables import link_table
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, read with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
@@ -53,7 +54,6 @@ class Workspace:
         return self.table(name)
 
     def copy(self, name: str) -> str:
-        """A table that holds a copy of an input."""
-        ensure_table(self.spark, self.table(name), INPUT_TABLES[name])
-        append_table(self.read(name), self.table(name))
+        """A table that starts as a copy of an input. Asking again keeps the table and its rows as they are."""
+        append_table(self.read(name), self.table(name), Batch("initial copy"), create=INPUT_TABLES[name])
         return self.table(name)

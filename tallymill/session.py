@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     # Split a skewed join partition even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Recording the Python call site of every expression doubles the time it takes to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of several steps generates more classes than the default 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,5 +1,7 @@
 """Small file operations on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, unused_path: str) -> Iterator[str]:
+    """A folder for the block to create and fill, removed when it ends. A path that exists already is refused."""
+    fs, location = _locate(spark, unused_path)
+    if fs.exists(location):
+        raise FileExistsError(unused_path)
+    try:
+        yield unused_path
+    finally:
+        fs.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system. An existing target is never replaced."""
     fs, origin = _locate(spark, source)
@@ -72,5 +86,5 @@ def path_segment(label: str, value: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

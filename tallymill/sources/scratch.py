@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizes import is_small
 from tallymill.schemas import Schema, as_struct
 from tallymill.sources import filesystem
 
@@ -32,9 +34,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and continue from its Parquet copy, which cuts lineage and has a known size."""
-    folder = new_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _copy_at(df, new_folder(df.sparkSession, label))
+
+
+def stored_if_large(df: DataFrame, label: str) -> DataFrame:
+    """`stored` for a frame that is read more than once, unless it is so small that computing it again is cheaper."""
+    return df if is_small(df) else stored(df, label)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stored` for a copy that is not needed after the block, and is removed then."""
+    with filesystem.temporary_folder(df.sparkSession, new_folder(df.sparkSession, label)) as folder:
+        yield _copy_at(df, folder)
 
 
 def stored_and_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -64,3 +76,8 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(0).select(columns).limit(0)
+
+
+def _copy_at(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

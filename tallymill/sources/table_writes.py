@@ -14,11 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import cast_to_schema, project_columns, quoted, require_columns
+from tallymill.operators.columns import cast_to_schema, is_among, project_columns, quoted, require_columns
 from tallymill.operators.constraints import fail_on, require_not_null
 from tallymill.operators.merge import Merge
+from tallymill.schemas import Schema
 from tallymill.sources import filesystem
-from tallymill.sources.tables import TableInfo, describe_table, new_version, set_properties, version_folder
+from tallymill.sources.scratch import stored_briefly
+from tallymill.sources.tables import (
+    TableInfo,
+    describe_table,
+    ensure_table,
+    new_version,
+    set_properties,
+    version_folder,
+)
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -50,8 +59,13 @@ def read_settled(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def append_table(rows: DataFrame, name: str, batch: Batch | None = None) -> None:
-    """Add rows, matched by column name. A null in a required column fails and leaves the table unchanged."""
+def append_table(rows: DataFrame, name: str, batch: Batch | None = None, create: Schema | None = None) -> None:
+    """Add rows, matched by column name. A null in a required column fails and leaves the table unchanged.
+
+    With `create`, a table that does not exist yet is first made with that schema.
+    """
+    if create is not None:
+        ensure_table(rows.sparkSession, name, create)
     append_missing(rows.sparkSession, name, lambda _: rows, batch)
 
 
@@ -78,8 +92,7 @@ def append_columns(
     """
     table = source.sparkSession.table(target)
     require_columns(table, columns, f"table {target}")
-    listed = {name.lower() for name in columns}
-    blanks = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name.lower() not in listed}
+    blanks = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if not is_among(f.name, columns)}
     rows = project_columns(source, columns).withColumns(blanks)
     append_table(cast_to_schema(rows, table.schema, strict), target, batch)
 
@@ -113,7 +126,15 @@ def merge_into_table(source: DataFrame, name: str, merge: Merge, batch: Batch |
     spark = source.sparkSession
     if not merge.update_columns:
         append_missing(spark, name, lambda rows: merge.inserted(rows, source), batch)
-        return
+    elif not describe_table(spark, name).partition_columns:
+        rewrite_table(spark, name, lambda rows: merge.apply(rows, source), batch)
+    else:
+        with stored_briefly(source, "merge-source") as copy:
+            _merge_into_partitions(copy, name, merge, batch)
+
+
+def _merge_into_partitions(source: DataFrame, name: str, merge: Merge, batch: Batch | None) -> None:
+    spark = source.sparkSession
 
     def affected(rows: DataFrame) -> DataFrame:
         outdated = merge.outdated(rows, source)

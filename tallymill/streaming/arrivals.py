@@ -31,12 +31,12 @@ def consume_updates(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(output)
 
 
-def for_each_batch(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str = "append") -> None:
+def for_each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Pass what is new on a stream to `handle(rows, batch number)`, saving progress in `folder`, and stop.
 
     After a failure the last batch comes again under the same number, so `handle` must be repeatable.
     """
-    _catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
+    _catch_up(stream.writeStream.foreachBatch(handle), folder)
 
 
 def replay(history: DataFrame, arrival: str, folder: str, deliveries: int = 3) -> Iterator[DataFrame]:

@@ -1,6 +1,7 @@
 """Output of a streaming job, stored by micro-batch so that a replayed batch changes nothing."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,9 @@ class BatchFolders:
             cast_to_schema(rows, self.schema).write.mode("overwrite").parquet(self._folder(number))
         return self._read([number])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        return self._read(self._numbers(before))
+    def read(self, start: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those from `start` up to but not including `before`."""
+        return self._read([number for number in self._numbers(before) if number >= start])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch alone, for what one batch carries over to the next."""
@@ -61,3 +62,20 @@ class BatchFolders:
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/batch-{number}"
+
+
+@dataclass(frozen=True)
+class BatchCalendar:
+    """The day on which each batch of an ordered stream ends, so that old batches need not be opened."""
+
+    spark: SparkSession
+    root: str
+
+    def note(self, number: int, last_day: date) -> None:
+        filesystem.make_folder(self.spark, f"{self.root}/{last_day.isoformat()}_{number}")
+
+    def first_batch_within(self, reach: timedelta, of: date) -> int:
+        """The first batch that may hold a row from `reach` before some moment of the given day, or later."""
+        entries = [name.split("_") for name in filesystem.list_names(self.spark, self.root)]
+        recent = [int(number) for day, number in entries if of - date.fromisoformat(day) < reach + timedelta(days=1)]
+        return min(recent, default=0)

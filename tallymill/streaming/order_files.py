@@ -7,7 +7,7 @@ from tallymill.jobs.order_files import LOADED_LINES, parse_order_files, quaranti
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.skew import lookup_join
 from tallymill.session import side_by_side
-from tallymill.sources.scratch import stored
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, read_settled, rewrite_table
 from tallymill.sources.tables import ensure_table
 from tallymill.streaming.arrivals import for_each_batch
@@ -30,14 +30,13 @@ def load_order_file_stream(files: DataFrame, table: str, quarantine_table: str,
         landed = batch.select("file_path", "arrived_at", "file_id")
         rivals = deliveries.read(before=number).join(landed.select("file_path").distinct(), "file_path", "left_semi")
         newest = greatest_per_key(landed.unionByName(rivals), ["file_path"], ["arrived_at", "file_id"])
-        current, parsed = side_by_side(
-            spark, lambda: deliveries.write(newest, number), lambda: stored(parse_order_files(batch), "order-lines")
-        )
-        side_by_side(
-            spark,
-            lambda: quarantine_problems(parsed, quarantine_table, Batch(folder, number)),
-            lambda: _replace_lines(usable_lines(parsed), current, table, Batch(folder, number)),
-        )
+        with stored_briefly(parse_order_files(batch), "order-lines") as parsed:
+            write = Batch(folder, number)
+            side_by_side(
+                spark,
+                lambda: quarantine_problems(parsed, quarantine_table, write),
+                lambda: _replace_lines(usable_lines(parsed), deliveries.write(newest, number), table, write),
+            )
 
     for_each_batch(files, folder, load_batch)
     return read_settled(spark, table)

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import as_instant, as_zoneless, interval
+from tallymill.functions.dates import as_instant, as_zoneless, interval, zoneless
 from tallymill.functions.money import total_of
-from tallymill.jobs.feed_quality import ORDER_VERSION
+from tallymill.jobs.feed_quality import find_resends
 from tallymill.jobs.orders import (
     FEED_ORDER,
     MIN_AMOUNT,
@@ -23,11 +23,11 @@ from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key, least_per_key
 from tallymill.operators.skew import lookup_join
 from tallymill.schemas import ORDER_FEED
-from tallymill.sources.scratch import stored
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, merge_into_table, read_settled, rewrite_table
 from tallymill.sources.tables import ensure_table
 from tallymill.streaming.arrivals import for_each_batch
-from tallymill.streaming.batch_folders import BatchFolders
+from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
 
 DAILY_REVENUE = "purchase_day date, type string, orders bigint, revenue decimal(28,2)"
 ALERTS = "customer_id string, line_id bigint, arrived_at timestamp_ntz, running_total decimal(28,2), orders bigint"
@@ -46,8 +46,8 @@ def merge_order_stream(
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         # Once stored, a batch has a known size, and a small one reaches the table without shuffling it.
-        source = stored(orders_to_merge_singly(batch, accounts, min_amount), "merge-source")
-        merge_into_table(source, table, REPORTING_MERGE, Batch(folder, number))
+        with stored_briefly(orders_to_merge_singly(batch, accounts, min_amount), "merge-source") as source:
+            merge_into_table(source, table, REPORTING_MERGE, Batch(folder, number))
 
     for_each_batch(filter_orders(lines, min_amount), folder, merge_batch)
     return read_settled(lines.sparkSession, table)
@@ -56,30 +56,26 @@ def merge_order_stream(
 def drop_resent_lines(lines: DataFrame, folder: str, memory: timedelta = timedelta(days=30)) -> DataFrame:
     """Store the lines, coming in arrival order, that are not resends, and return all kept so far.
 
-    A resend repeats a version of an order that was last seen, kept or not, at most `memory` before.
-    `dropDuplicatesWithinWatermark` would count from the first sighting instead. So time is cut into periods
-    as long as `memory`: only the first line of a version in each period can be kept, and whether it is
-    depends on the last one of the period before. The watermark frees the state of older periods.
+    A resend repeats a version of an order that was last seen, kept or not, at most `memory` before;
+    `dropDuplicatesWithinWatermark` would count from the first sighting instead. Resends are stored beside
+    the kept lines, and the two together are the job's memory, of which a batch opens only the recent part.
     """
-    kept = BatchFolders(lines.sparkSession, f"{folder}/kept", ORDER_FEED)
-    period = int(memory.total_seconds())
-    # Within a stream, the current timestamp is that of the micro-batch, also when the batch is replayed.
-    this_batch = F.current_timestamp()
-    line = F.struct(*FEED_ORDER, "batch")
-    in_second_period = F.col("seen_at") >= F.timestamp_seconds(F.unix_seconds("two_periods.start") + period)
-    sightings = (
-        lines.withColumns({"seen_at": as_instant(F.col("arrived_at")), "batch": this_batch})
-        .withWatermark("seen_at", "0 seconds")
-        .withColumn("two_periods", F.window("seen_at", f"{2 * period} seconds", f"{period} seconds"))
-        .groupBy("two_periods", *ORDER_VERSION, F.when(F.col("order_id").isNull(), F.col("line_id")).alias("alone"))
-        .agg(
-            F.min(F.when(in_second_period, line)).alias("first"),
-            F.max(F.when(~in_second_period, F.col("arrived_at"))).alias("last_before"),
-        )
-    )
-    is_resend = F.coalesce(F.col("first.arrived_at") <= F.col("last_before") + interval(memory), F.lit(False))
-    new_lines = sightings.where((F.col("first.batch") == this_batch) & ~is_resend).select("first.*", *ORDER_VERSION)
-    for_each_batch(new_lines, folder, kept.write, output_mode="update")
+    spark = lines.sparkSession
+    kept, resent = (BatchFolders(spark, f"{folder}/{name}", ORDER_FEED) for name in ("kept", "resent"))
+    calendar = BatchCalendar(spark, f"{folder}/calendar")
+
+    def sort_batch(batch: DataFrame, number: int) -> None:
+        first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        if first is None:
+            return
+        calendar.note(number, last.date())
+        start = calendar.first_batch_within(memory, of=first.date())
+        recent = kept.read(start=start, before=number).union(resent.read(start=start, before=number))
+        remembered = recent.where(F.col("arrived_at") >= zoneless(first) - interval(memory))
+        resends = resent.write(find_resends(batch, remembered, memory), number)
+        kept.write(batch.join(resends, "line_id", "left_anti"), number)
+
+    for_each_batch(lines, folder, sort_batch)
     return kept.read()
 
 

@@ -10,7 +10,7 @@ from tallymill.jobs.user_answers import USER_COLUMNS, judge_answers
 from tallymill.operators.skew import lookup_join
 from tallymill.schemas import USERS
 from tallymill.session import side_by_side
-from tallymill.sources.scratch import stored
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, append_table, read_settled
 from tallymill.sources.tables import ensure_table
 from tallymill.sources.web_service import OK
@@ -38,12 +38,12 @@ def ingest_user_stream(answers: DataFrame, table: str, quarantine_table: str, fo
     )
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        rows = stored(batch, "answers")
-        side_by_side(
-            spark,
-            lambda: append_table(rows.where(is_ok), table, Batch(folder, number)),
-            lambda: append_table(rows.where(~is_ok), quarantine_table, Batch(folder, number)),
-        )
+        with stored_briefly(batch, "answers") as rows:
+            side_by_side(
+                spark,
+                lambda: append_table(rows.where(is_ok), table, Batch(folder, number)),
+                lambda: append_table(rows.where(~is_ok), quarantine_table, Batch(folder, number)),
+            )
 
     for_each_batch(outcomes.dropDuplicates(), folder, store_batch)
     return read_settled(spark, table)
