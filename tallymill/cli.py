@@ -1,7 +1,7 @@
 """Run the jobs from a shell or a scheduler."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -13,8 +13,16 @@ from tallymill.jobs.orders import MIN_AMOUNT, MIN_TOTAL
 from tallymill.jobs.purchase_report import ReportTables, run_purchase_report, run_purchase_report_from_files
 from tallymill.jobs.users import ingest_users
 from tallymill.plans.registry import PLANS
+from tallymill.schemas import API_RESPONSES, ORDER_FEED, ORDER_FILES
 from tallymill.session import build_session
+from tallymill.sources.table_upkeep import compact_table, superseded_folders
 from tallymill.sources.web_service import live_service, replayed_service
+from tallymill.streaming.arrivals import read_arrivals
+from tallymill.streaming.order_files import load_order_file_stream
+from tallymill.streaming.orders import maintain_daily_revenue, merge_order_stream
+from tallymill.streaming.user_service import ingest_user_stream
+
+Action = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,7 +60,7 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> None:
     limits = {"max_tries": args.max_tries, "max_in_flight": args.max_in_flight}
     source = replayed_service(spark.table(args.recording), **limits) if args.recording else live_service(**limits)
     requests = spark.table(args.requests)
-    users = ingest_users(requests, source, args.target, args.quarantine, args.run_folder, args.strict)
+    users = ingest_users(requests, source, args.target, args.quarantine, args.run_folder, args.strict, args.waves)
     print(f"{args.target} has {users.count()} rows")
 
 
@@ -74,12 +82,46 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Loaded {len(days)} days")
 
 
+def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the order lines that have landed in an inbox into the reporting table."""
+    lines = read_arrivals(spark, args.inbox, ORDER_FEED, args.batch_bytes)
+    merged = merge_order_stream(lines, spark.table(args.customers), args.reporting, args.folder)
+    print(f"{args.reporting} has {merged.count()} rows")
+
+
+def _stream_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the order lines that have landed in an inbox to the daily revenue."""
+    lines = read_arrivals(spark, args.inbox, ORDER_FEED, args.batch_bytes)
+    totals = maintain_daily_revenue(lines, spark.table(args.customers), args.target, args.folder)
+    print(f"{args.target} has {totals.count()} rows")
+
+
+def _stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the order file deliveries that have landed in an inbox."""
+    files = read_arrivals(spark, args.inbox, ORDER_FILES, args.batch_bytes)
+    lines = load_order_file_stream(files, args.target, args.quarantine, args.folder)
+    print(f"{args.target} has {lines.count()} rows")
+
+
+def _stream_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest the users of the service answers that have landed in an inbox."""
+    answers = read_arrivals(spark, args.inbox, API_RESPONSES, args.batch_bytes)
+    users = ingest_user_stream(answers, args.target, args.quarantine, args.folder)
+    print(f"{args.target} has {users.count()} rows")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table in files of a good size, and list the folders that it no longer reads."""
+    compact_table(spark, args.table)
+    print(*superseded_folders(spark, args.table), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
-    def command(name: str, action, *tables: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Action, *tables: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -88,38 +130,58 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{table}", required=True, metavar="TABLE")
         return options
 
-    run = command("run", _run)
-    run.add_argument("plan", choices=PLANS, metavar="PLAN")
-    run.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet for each input")
-    run.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
+    _add_plan_options(command("run", _run))
+    _add_order_options(command("orders", _orders, "customers", "reporting", "report"))
+    _add_user_options(command("users", _users, "requests", "target", "quarantine"))
+    command("produce", _produce, "updates", "datasets")
+    command("consume", _consume, "datasets", "runs")
+    _add_daily_options(command("daily", _daily, "feed"))
+    _add_stream_options(command("stream-orders", _stream_orders, "customers", "reporting"))
+    _add_stream_options(command("stream-revenue", _stream_revenue, "customers", "target"))
+    _add_stream_options(command("stream-files", _stream_files, "target", "quarantine"))
+    _add_stream_options(command("stream-users", _stream_users, "target", "quarantine"))
+    command("compact", _compact, "table")
+    return parser
+
 
-    orders = command("orders", _orders, "customers", "reporting", "report")
-    origin = orders.add_mutually_exclusive_group(required=True)
+def _add_plan_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("plan", choices=PLANS, metavar="PLAN")
+    options.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet for each input")
+    options.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
+
+
+def _add_order_options(options: argparse.ArgumentParser) -> None:
+    origin = options.add_mutually_exclusive_group(required=True)
     origin.add_argument("--lines", metavar="TABLE", help="loaded order lines")
     origin.add_argument("--files", metavar="FOLDER", help="order CSV files")
-    orders.add_argument("--run-id", required=True, help="give the same id to resume a stopped run")
-    orders.add_argument("--enriched", metavar="TABLE")
-    orders.add_argument("--quarantine", metavar="TABLE")
-    orders.add_argument("--min-amount", type=Decimal, default=MIN_AMOUNT)
-    orders.add_argument("--min-total", type=Decimal, default=MIN_TOTAL)
-
-    users = command("users", _users, "requests", "target", "quarantine")
-    users.add_argument("--run-folder", required=True, help="give the same folder to resume a stopped run")
-    users.add_argument("--recording", metavar="TABLE", help="recorded answers to use instead of the network")
-    users.add_argument("--max-tries", type=int, default=3)
-    users.add_argument("--max-in-flight", type=int)
-    users.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    options.add_argument("--run-id", required=True, help="give the same id to resume a stopped run")
+    options.add_argument("--enriched", metavar="TABLE", help="also keep the reporting rows with their figures")
+    options.add_argument("--quarantine", metavar="TABLE", help="for the unusable files and lines of --files")
+    options.add_argument("--min-amount", type=Decimal, default=MIN_AMOUNT, help="report only larger orders")
+    options.add_argument("--min-total", type=Decimal, default=MIN_TOTAL, help="show only larger customer totals")
 
-    command("produce", _produce, "updates", "datasets")
-    command("consume", _consume, "datasets", "runs")
 
-    daily = command("daily", _daily, "feed")
-    daily.add_argument("--folder", required=True)
-    daily.add_argument("--start", required=True, type=date.fromisoformat)
-    daily.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
-    daily.add_argument("--catchup", action="store_true", help="load all closed days, not just the latest")
-    return parser
+def _add_user_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--run-folder", required=True, help="give the same folder to resume a stopped run")
+    options.add_argument("--recording", metavar="TABLE", help="recorded answers to use instead of the network")
+    options.add_argument("--max-tries", type=int, default=3)
+    options.add_argument("--max-in-flight", type=int, help="open requests at once; by default one per core")
+    options.add_argument("--waves", type=int, default=1, help="store the answers in this many parts as they come")
+    options.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+
+
+def _add_daily_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--folder", required=True, help="gets a subfolder for each day")
+    options.add_argument("--start", required=True, type=date.fromisoformat, help="the schedule's first day")
+    options.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="by default now")
+    options.add_argument("--catchup", action="store_true", help="load all closed days, not just the latest")
+
+
+def _add_stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet files land")
+    options.add_argument("--folder", required=True, help="keeps the job's progress; give the same one on every run")
+    options.add_argument("--batch-bytes", type=int, help="the most input that one micro-batch takes")
 
 
 def _setting(text: str) -> tuple[str, str]:

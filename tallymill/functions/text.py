@@ -1,4 +1,4 @@
-"""Text normalization used for matching."""
+"""Normalizing text for matching, and listing a row's findings as text."""
 
 import string
 from collections.abc import Mapping
@@ -17,7 +17,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, joined by commas; null if there are none."""
+    return F.nullif(F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()]), F.lit(""))
+
+
 def names_of_nulls(values: Mapping[str, Column]) -> Column:
-    """The names of the values that are null, joined by commas; null if there are none."""
-    names = F.concat_ws(",", *[F.when(value.isNull(), name) for name, value in values.items()])
-    return F.nullif(names, F.lit(""))
+    """The `names_where` the value is null."""
+    return names_where({name: value.isNull() for name, value in values.items()})

@@ -17,6 +17,9 @@ from tallymill.sources.tables import ensure_table
 # The two datasets that a tenant's consumer reads.
 FILE_A, FILE_B = CONSUMER_INPUTS = ("file_a", "file_b")
 
+# How long after an update its notice may come and still count on a stream.
+ALLOWED_DELAY = timedelta(hours=1)
+
 CONSUMER_RUNS = (
     "tenant_id bigint, cycle bigint, ready_at timestamp_ntz, "
     "a_updates bigint, b_updates bigint, a_chars bigint, b_chars bigint"
@@ -83,6 +86,30 @@ def waiting_consumers(updates: DataFrame) -> DataFrame:
     )
 
 
+def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether the notice of an update came more than `allowed_delay` after the update itself."""
+    return F.col("received_at") > F.col("updated_at") + interval(allowed_delay)
+
+
+def delivery_delays(updates: DataFrame, allowed_delay: timedelta = ALLOWED_DELAY) -> DataFrame:
+    """Per day of receipt and dataset: the `updates`, their `redeliveries`, the `late` ones and the longest delay.
+
+    The streaming consumers ignore late updates, so this shows what a given `allowed_delay` costs them.
+    """
+    delay = (epoch_micros(F.col("received_at")) - epoch_micros(F.col("updated_at"))) / 1_000_000
+    return (
+        updates.groupBy("update_id", "dataset", "updated_at", "received_at")
+        .agg(F.count("*").alias("notices"))
+        .groupBy(F.col("received_at").cast("date").alias("received_day"), "dataset")
+        .agg(
+            F.count("*").alias("updates"),
+            F.sum(F.col("notices") - 1).alias("redeliveries"),
+            F.count_if(is_late(allowed_delay)).alias("late"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def following_updates(updates: DataFrame, within: timedelta) -> DataFrame:
     """For each update that `is_first`, its tenant's next other one at that moment or `within` after it.
 

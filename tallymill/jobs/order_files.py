@@ -4,14 +4,18 @@ The input has one row per delivered file, so every file is parsed against its ow
 needed to bring a file's lines together.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.csv_text import split_fields, split_lines, unquote
 from tallymill.functions.dates import parse_timestamp
 from tallymill.functions.money import AMOUNT, total_of
-from tallymill.functions.text import ascii_lower
+from tallymill.functions.text import ascii_lower, names_where
+from tallymill.jobs.orders import FEED_ORDER, with_parsed_date
 from tallymill.operators.columns import with_costly_column
+from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.sizes import spread
 from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored_briefly
@@ -78,6 +82,28 @@ def audit_order_files(files: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_feed(files: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each order in the files, whether the feed has it too, and in the same version.
+
+    Each side counts with its last line of the order, and dates are compared as dates. The `outcome` is
+    'not_in_feed', 'same' or 'different'; `differences` then lists the columns that disagree.
+    """
+    compared = ("customer_id", "purchase_date", "amount")
+
+    def last_versions(lines: DataFrame, arrival: Sequence[str], side: str) -> DataFrame:
+        keyed = lines.dropna(subset="order_id").select("order_id", *arrival, *compared)
+        last = with_parsed_date(greatest_per_key(keyed, ["order_id"], arrival))
+        return last.select("order_id", F.struct(*arrival, *compared).alias(side))
+
+    filed = last_versions(usable_lines(parse_order_files(files)), FILE_ORDER, "filed")
+    both = filed.join(last_versions(feed, FEED_ORDER, "fed"), "order_id", "left")
+    in_feed = F.col("fed").isNotNull()
+    differences = names_where({name: in_feed & ~F.equal_null(f"filed.{name}", f"fed.{name}") for name in compared})
+    outcome = F.when(~in_feed, "not_in_feed").when(differences.isNull(), "same").otherwise("different")
+    origin = ("order_id", "filed.file_id", "filed.line_no", "fed.line_id")
+    return both.select(*origin, outcome.alias("outcome"), differences.alias("differences"))
+
+
 def infer_file_schemas(files: DataFrame) -> DataFrame:
     """Per file and header position, the column's name and the narrowest type that fits all its values.
 

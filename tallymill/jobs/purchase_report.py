@@ -13,6 +13,7 @@ from tallymill.operators.columns import cast_to_schema, lowercase_columns
 from tallymill.schemas import ORDER_FILES, PURCHASE_REPORT, REPORTING_ORDERS, as_struct
 from tallymill.session import side_by_side
 from tallymill.sources.csv_files import read_deliveries
+from tallymill.sources.scratch import stored_if_large
 from tallymill.sources.table_writes import Batch, append_columns, is_applied, merge_into_table
 from tallymill.sources.tables import database_of, ensure_table, replace_table, save_table, temp_scope
 
@@ -38,9 +39,9 @@ def purchase_report(
     min_amount: Threshold = MIN_AMOUNT,
     min_total: Threshold = MIN_TOTAL,
 ) -> DataFrame:
-    """The report as it would be after merging `orders`, as one query that stores nothing."""
+    """The report as it would be after merging `orders`, without changing any table."""
     source = orders_to_merge(lowercase_columns(orders), lowercase_columns(customers), min_amount)
-    merged = REPORTING_MERGE.apply(lowercase_columns(reporting), source)
+    merged = stored_if_large(REPORTING_MERGE.apply(lowercase_columns(reporting), source), "merged")
     return cast_to_schema(enrich_purchases(merged, min_total, UNROUNDED_MEAN), PURCHASE_REPORT)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.ranking import top_per_group
 from tallymill.operators.sizes import spread
 from tallymill.sources.web_service import OK
 
@@ -37,6 +38,25 @@ def daily_availability(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_limit_what_if(responses: DataFrame, highest_limit: int = 5) -> DataFrame:
+    """For each limit on tries from 1 to `highest_limit`: the requests that would succeed, and the `calls` made."""
+    tries = responses.select("request_id", "attempt", "response_id", "status")
+    requests = (
+        top_per_group(tries, ["request_id"], [F.col("attempt"), F.col("response_id")], highest_limit)
+        .groupBy("request_id")
+        .agg(F.min(F.when(F.col("status") == OK, F.col("place"))).alias("needed"), F.count("*").alias("recorded"))
+    )
+    return (
+        requests.withColumn("max_tries", F.explode(F.sequence(F.lit(1), F.lit(highest_limit))))
+        .groupBy("max_tries")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("needed") <= F.col("max_tries")).alias("succeeded"),
+            F.sum(F.least("needed", "recorded", "max_tries")).alias("calls"),
+        )
+    )
+
+
 def payload_paths(responses: DataFrame) -> DataFrame:
     """Every JSON path and type in the successful answers, with how often and when it was seen.
 

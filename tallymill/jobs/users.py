@@ -33,12 +33,14 @@ def ingest_users(
     quarantine_table: str,
     run_folder: str,
     strict: bool = False,
+    waves: int = 1,
 ) -> DataFrame:
     """Fetch each request, append the first user of its answer to `target`, and return that table.
 
     A request that yields no complete user is quarantined with the reason, or with `strict` fails the job
     before anything is loaded. `run_folder` keeps the answers and the CSV hand-off, and identifies the run:
-    starting again with the same folder neither fetches nor appends a request twice.
+    starting again with the same folder neither fetches nor appends a request twice. Give a long run several
+    `waves`, so that a stop while fetching loses only the answers of one.
     """
     spark, run = requests.sparkSession, Batch(run_folder)
     ensure_table(spark, target, USERS)
@@ -46,7 +48,7 @@ def ingest_users(
         return spark.table(target)
 
     def judged_answers() -> DataFrame:
-        return judge_answers(fetch_once(requests, source, f"{run_folder}/answers")).drop("body")
+        return judge_answers(fetch_once(requests, source, f"{run_folder}/answers", waves)).drop("body")
 
     judged = store_once(spark, f"{run_folder}/judged", judged_answers)
     judged = judged.withColumn("reason", F.nullif("verdict", F.lit("ok")))
@@ -73,8 +75,8 @@ def load_user_files(
         required = [F.get(record, columns.index(name)) for name in table.required_columns]
         return F.lit(_NULL_FIELD).isin(required)
 
-    content = F.col("content")
-    parsed = with_costly_column(files.where(content != ""), "records", F.transform(split_records(content), split_fields))
+    records = F.transform(split_records(F.col("content")), split_fields)
+    parsed = with_costly_column(files.where(F.col("content") != ""), "records", records)
     reason = (
         F.when(F.col("records").isNull(), "quoting")
         .when(F.exists("records", lambda record: F.array_size(record) != len(columns)), "field_count")

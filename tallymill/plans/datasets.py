@@ -51,6 +51,20 @@ FROM last_runs JOIN updates USING (tenant_id) GROUP BY 1, 2, 3
 """
 
 
+def dataset_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day and dataset how many update notices came late or twice, and the longest delay."""
+    return datasets.delivery_delays(read_input(spark, data_dir, "dataset_updates"))
+
+
+DATASET_DELIVERY_DELAYS_SQL = """
+SELECT CAST(received_at AS DATE) AS received_day, dataset, count(DISTINCT update_id) AS updates,
+    count(*) - updates AS redeliveries,
+    count(DISTINCT update_id) FILTER (received_at > updated_at + INTERVAL 1 HOUR) AS late,
+    max(epoch_us(received_at) - epoch_us(updated_at)) / 1e6 AS max_delay_seconds
+FROM dataset_updates GROUP BY 1, 2
+"""
+
+
 def append_and_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payloads to one text folder per dataset in two goes, then read all of them line by line."""
     run = Workspace(spark, data_dir)

@@ -69,6 +69,33 @@ FROM cells GROUP BY 1, 2, 3
 """
 
 
+def compare_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each order in the delivered files whether the feed has it too, and where the two disagree."""
+    return order_files.compare_with_feed(*read_inputs(spark, data_dir, "order_files", "order_feed"))
+
+
+COMPARE_FILES_WITH_FEED_SQL = f"""
+WITH {sql.FILE_LINES}, filed AS (
+    SELECT *, {sql.date_of("purchase_date")} AS day FROM file_lines WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1
+), fed AS (
+    SELECT *, {sql.date_of("purchase_date")} AS day FROM order_feed
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {sql.LAST_LINE_FIRST}) = 1
+), compared AS (
+    SELECT order_id, file_id, line_no, line_id, CASE WHEN line_id IS NOT NULL THEN nullif(concat_ws(',',
+        CASE WHEN filed.customer_id IS DISTINCT FROM fed.customer_id THEN 'customer_id' END,
+        CASE WHEN filed.day IS DISTINCT FROM fed.day THEN 'purchase_date' END,
+        CASE WHEN filed.amount IS DISTINCT FROM fed.amount THEN 'amount' END
+    ), '') END AS differences
+    FROM filed LEFT JOIN fed USING (order_id)
+)
+SELECT order_id, file_id, line_no, line_id,
+    CASE WHEN line_id IS NULL THEN 'not_in_feed' WHEN differences IS NULL THEN 'same' ELSE 'different' END AS outcome,
+    differences
+FROM compared
+"""
+
+
 def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find order files delivered twice and stale user hand-off files."""
     orders, users = read_inputs(spark, data_dir, "order_files", "user_csv_files")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import orders, purchase_figures
+from tallymill.jobs import purchase_report as report_job
 from tallymill.jobs.purchase_report import ReportTables, run_purchase_report, run_purchase_report_from_files
 from tallymill.operators.transforms import sql_transform
 from tallymill.plans import sql_parts as sql
@@ -41,6 +42,16 @@ WITH {sql.FILE_LINES}, {sql.joined("file_lines")},
 """
 
 
+def purchase_report_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the purchase report as the next merge would leave it, without changing any table."""
+    return report_job.purchase_report(
+        *read_inputs(spark, data_dir, "order_feed", "customer_accounts", "reporting_orders")
+    )
+
+
+PURCHASE_REPORT_DRY_RUN_SQL = PURCHASE_REPORT_SQL
+
+
 def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines large enough to be reported."""
     return orders.filter_orders(read_input(spark, data_dir, "order_feed"))
@@ -65,9 +76,10 @@ def sql_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT c.customer_id, c.customer_name, l.order_id, l.purchase_date, l.amount, c.type
         FROM {large} l JOIN {accounts} c USING (customer_id)
     """
+    lines, accounts = run.read("order_feed"), run.read("customer_accounts")
     with temp_scope(spark, run.database) as scope:
-        large = sql_transform(spark, keep_large, {"min_amount": orders.MIN_AMOUNT}, lines=run.read("order_feed"))
-        paired = sql_transform(spark, add_customer, large=scope.materialize(large), accounts=run.read("customer_accounts"))
+        large = sql_transform(spark, keep_large, {"min_amount": orders.MIN_AMOUNT}, lines=lines)
+        paired = sql_transform(spark, add_customer, large=scope.materialize(large), accounts=accounts)
         return scope.materialize(paired, run.table("large_orders"))
 
 
@@ -106,6 +118,29 @@ FROM reporting_orders WHERE customer_id IS NOT NULL AND purchase_date IS NOT NUL
 """
 
 
+def attach_yearly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporting row beside its customer's mean purchase of that year."""
+    purchases = purchase_figures.with_purchase_year(read_input(spark, data_dir, "reporting_orders")).drop("date")
+    return purchase_figures.attach_yearly_average(purchases, purchase_figures.yearly_averages(purchases))
+
+
+ATTACH_YEARLY_AVERAGE_SQL = f"""
+SELECT * FROM (SELECT *, CAST(year(purchase_date) AS INT) AS year FROM reporting_orders)
+LEFT JOIN ({YEARLY_AVERAGES_SQL}) USING (customer_id, year)
+"""
+
+
+def attach_high_value_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporting row beside its customer's total, which is null unless it is above 300."""
+    purchases = read_input(spark, data_dir, "reporting_orders")
+    return purchase_figures.attach_high_value_total(purchases, purchase_figures.high_value_customers(purchases))
+
+
+ATTACH_HIGH_VALUE_TOTAL_SQL = f"""
+SELECT * EXCLUDE (orders) FROM reporting_orders LEFT JOIN ({HIGH_VALUE_CUSTOMERS_SQL}) USING (customer_id)
+"""
+
+
 def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reporting row with its year, the customer's yearly average and its high-value total."""
     run = Workspace(spark, data_dir)

@@ -13,7 +13,8 @@ from tallymill.sources.branches import store_routes
 def stage_values_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every valid step result as JSON, and read each back by its reference."""
     run = Workspace(spark, data_dir)
-    return unstage_values(stage_values(run.read("task_values"), run.path("staged"), run.table("quarantine"), run.run_id))
+    references = stage_values(run.read("task_values"), run.path("staged"), run.table("quarantine"), run.run_id)
+    return unstage_values(references)
 
 
 def route_values(spark: SparkSession, data_dir: str) -> DataFrame:

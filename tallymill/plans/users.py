@@ -132,6 +132,23 @@ FROM requests GROUP BY request_day
 """
 
 
+def retry_limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many requests would succeed, for how many calls, with a limit of one to five tries."""
+    return service_health.retry_limit_what_if(read_input(spark, data_dir, "api_responses"))
+
+
+RETRY_LIMIT_WHAT_IF_SQL = """
+WITH tries AS (
+    SELECT request_id, status, row_number() OVER in_turn AS place
+    FROM api_responses WINDOW in_turn AS (PARTITION BY request_id ORDER BY attempt, response_id)
+    QUALIFY count(*) FILTER (status = 200) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
+)
+SELECT CAST(max_tries AS INT) AS max_tries, count(DISTINCT request_id) AS requests,
+    count(*) FILTER (status = 200) AS succeeded, count(*) AS calls
+FROM (SELECT *, unnest(generate_series(place, 5)) AS max_tries FROM tries) GROUP BY 1
+"""
+
+
 def bulk_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV hand-off files into the users table, each wholly or not at all."""
     run = Workspace(spark, data_dir)

@@ -35,14 +35,17 @@ DIALECT = {
 RECORDS_PER_FILE = 2_000_000
 
 
-def load_csv(spark: SparkSession, path: str, schema: Schema | None = None, header: bool = True) -> DataFrame:
-    """Read CSV files of one layout, a record per line, with column names in lower case.
+def load_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, header: bool = True, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files of one layout, with column names in lower case and empty fields as null.
 
-    Large files are split between tasks. A malformed line, or a header that differs from `schema`, fails
-    the job. Without a schema the types are inferred, which costs an extra pass over the files.
+    Large files are split between tasks, unless `multi_line` lets quoted fields hold line breaks. A malformed
+    record, or a header that differs from `schema`, fails the job. Without a schema the types are inferred,
+    which costs an extra pass over the files.
     """
     options = {"escape": '"', "mode": "FAILFAST", "enforceSchema": False, "inferSchema": schema is None}
-    return lowercase_columns(spark.read.csv(path, schema, header=header, **options))
+    return lowercase_columns(spark.read.csv(path, schema, header=header, multiLine=multi_line, **options))
 
 
 def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:

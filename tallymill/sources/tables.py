@@ -93,15 +93,22 @@ def link_table(spark: SparkSession, name: str, path: str, schema: Schema) -> Non
 
 
 def new_version() -> str:
+    """A name that no other version of any table has."""
     return uuid.uuid4().hex
 
 
-def version_folder(spark: SparkSession, name: str, version: str) -> str:
+def versions_folder(spark: SparkSession, name: str) -> str:
+    """Where a table's versions lie, each in a folder of its own."""
     home = unquote(spark.catalog.getDatabase(database_of(spark, name)).locationUri)
-    return f"{home}/{_short_name(name)}.versions/{version}"
+    return f"{home}/{_short_name(name)}.versions"
+
+
+def version_folder(spark: SparkSession, name: str, version: str) -> str:
+    return f"{versions_folder(spark, name)}/{version}"
 
 
 def database_of(spark: SparkSession, name: str) -> str:
+    """The database that a table name belongs to, whether or not it says so."""
     return name.rpartition(".")[0] or spark.catalog.currentDatabase()
 
 

@@ -12,15 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import interval, zoneless
-from tallymill.jobs.datasets import CONSUMER_INPUTS, following_updates
+from tallymill.functions.dates import zoneless
+from tallymill.jobs.datasets import ALLOWED_DELAY, CONSUMER_INPUTS, following_updates, is_late
 from tallymill.operators.barrier import all_sources_ready
 from tallymill.operators.skew import lookup_join
 from tallymill.session import side_by_side
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchFolders
 
-ALLOWED_DELAY = timedelta(hours=1)
 SIGNALS = "tenant_id bigint, cycle bigint, ready_at timestamp_ntz"
 PAIRS = (
     "a_update_id bigint, tenant_id bigint, a_updated_at timestamp_ntz, b_update_id bigint, b_updated_at timestamp_ntz"
@@ -62,16 +61,16 @@ class ReadySignals:
         return BatchFolders(self.spark, f"{self.folder}/carried", schema)
 
     def _add_batch(self, batch: DataFrame, number: int) -> None:
-        is_late = _is_late(self.allowed_delay)
+        came_late = is_late(self.allowed_delay)
         (last_receipt,), _ = side_by_side(
             self.spark,
             batch.agg(F.max("received_at")).first,
-            lambda: self.late_updates.write(batch.where(is_late), number),
+            lambda: self.late_updates.write(batch.where(came_late), number),
         )
         if last_receipt is None:
             return
         horizon = zoneless(last_receipt - self.allowed_delay)
-        counting = batch.where(~is_late & F.col("dataset").isin(*self.required))
+        counting = batch.where(~came_late & F.col("dataset").isin(*self.required))
         rows = self._carried.latest(before=number).unionByName(
             counting.select("tenant_id", "dataset", "updated_at"), allowMissingColumns=True
         )
@@ -101,7 +100,7 @@ class UpdatePairs:
         """Emit the pairs that what is new on the two streams has settled. The slower stream sets the pace."""
         self.pairs.require_open()
         both = first.withColumn("is_first", F.lit(True)).unionByName(second.withColumn("is_first", F.lit(False)))
-        on_time = both.where(~_is_late(self.allowed_delay))
+        on_time = both.where(~is_late(self.allowed_delay))
         for_each_batch(on_time.drop("dataset", "payload"), self.folder, self._add_batch)
 
     def finish(self) -> DataFrame:
@@ -125,10 +124,6 @@ class UpdatePairs:
         )
 
 
-def _is_late(allowed_delay: timedelta) -> Column:
-    return F.col("received_at") > F.col("updated_at") + interval(allowed_delay)
-
-
 def _left_over(rows: DataFrame, emitted: DataFrame, horizon: Column) -> DataFrame:
     """What the next batch needs. Of a dataset's settled updates that still wait, one stands for all."""
     last = emitted.groupBy("tenant_id").agg(F.max("cycle").alias("cycle"), F.max("ready_at").alias("ready_at"))

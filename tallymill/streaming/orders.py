@@ -126,7 +126,9 @@ def alert_high_value(lines: DataFrame, folder: str, min_total: Threshold = MIN_T
     return alerts.read()
 
 
-def closed_day_totals(lines: DataFrame, grace: timedelta = timedelta(0), min_amount: Threshold = MIN_AMOUNT) -> DataFrame:
+def closed_day_totals(
+    lines: DataFrame, grace: timedelta = timedelta(0), min_amount: Threshold = MIN_AMOUNT
+) -> DataFrame:
     """A stream with each arrival day's control totals, emitted once lines from `grace` after its end have come."""
     return (
         lines.withColumn("seen_at", as_instant(F.col("arrived_at")))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.schemas import INPUT_TABLES, as_struct
@@ -40,6 +41,12 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the frame's rows that its busiest task produces."""
+    sizes = df.select("*", F.spark_partition_id().alias("task")).toPandas()["task"].value_counts()
+    return sizes.max() / sizes.sum()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

@@ -98,7 +98,8 @@ class _Draw(Random):
             return self.choice([*[complete] * 8, complete | {"name": "Ana"}, complete | {"login": [1]}, None, 5])
 
         answer = json.dumps({"results": [user() for _ in range(self.choice([1, 1, 3]))]})
-        damaged = [None, "", " ", "<html>", answer[:-9], answer + "}", "[]", "null", '{"results": []}', '{"results": 1}']
+        damaged = [None, "", " ", "<html>", answer[:-9], answer + "}"]
+        damaged += ["[]", "null", '{"results": []}', '{"results": 1}']
         return answer if self.random() < 0.75 else self.choice(damaged)
 
     def response(self, n: int) -> tuple:

@@ -3,7 +3,7 @@
 import pytest
 
 from tallymill.cli import main
-from tallymill.plans import datasets, order_report
+from tallymill.plans import datasets, order_report, streams
 from tallymill.plans.registry import PLANS
 from tallymill.plans.workspace import Workspace
 from tests.compare import assert_matches_sql
@@ -32,7 +32,8 @@ def test_a_plan_stores_its_result(spark, odd_dir, tmp_path):
 
 def test_the_order_job(spark, run, odd_dir):
     inputs = {"customers": run.link("customer_accounts"), "reporting": run.link("reporting_orders")}
-    call("orders", lines=run.link("order_feed"), report=run.table("report"), run_id="monday", min_amount="150.00", **inputs)
+    settings = {"run_id": "monday", "min_amount": "150.00"}
+    call("orders", lines=run.link("order_feed"), report=run.table("report"), **inputs, **settings)
     assert_matches_sql(spark.table(run.table("report")), order_report.PURCHASE_REPORT_SQL, odd_dir)
 
 
@@ -50,5 +51,38 @@ def test_producer_and_consumer(spark, run, odd_dir):
 
 
 def test_the_daily_load(run, capsys):
-    call("daily", "--catchup", feed=run.link("order_feed"), folder=run.path("days"), start="2023-03-10", as_of="2023-03-14")
+    schedule = {"start": "2023-03-10", "as_of": "2023-03-14"}
+    call("daily", "--catchup", feed=run.link("order_feed"), folder=run.path("days"), **schedule)
     assert capsys.readouterr().out == "Loaded 4 days\n"
+
+
+def landed(run: Workspace, table: str) -> dict[str, str]:
+    run.read(table).write.parquet(run.path("inbox"))
+    return {"inbox": run.path("inbox"), "folder": run.path("job")}
+
+
+def test_streaming_orders_into_the_reporting_table_and_compacting_it(spark, run, odd_dir, capsys):
+    tables = {"customers": run.link("customer_accounts"), "reporting": run.link("reporting_orders")}
+    call("stream-orders", **tables, **landed(run, "order_feed"))
+    capsys.readouterr()
+    call("compact", table=tables["reporting"])
+    assert capsys.readouterr().out.count("/reporting_orders.versions/") == 1
+    assert_matches_sql(spark.table(tables["reporting"]), streams.STREAM_MERGE_REPORTING_SQL, odd_dir)
+
+
+def test_streaming_revenue(spark, run, odd_dir):
+    tables = {"customers": run.link("customer_accounts"), "target": run.table("revenue")}
+    call("stream-revenue", **tables, **landed(run, "order_feed"))
+    assert_matches_sql(spark.table(tables["target"]), streams.STREAM_DAILY_REVENUE_SQL, odd_dir)
+
+
+def test_streaming_files(spark, run, odd_dir):
+    call("stream-files", target=run.table("lines"), quarantine=run.table("rejected"), **landed(run, "order_files"))
+    sql = f"SELECT file_id, line_no FROM ({streams.STREAM_ORDER_FILES_SQL})"
+    assert_matches_sql(spark.table(run.table("lines")).select("file_id", "line_no"), sql, odd_dir)
+
+
+def test_streaming_users(spark, run, odd_dir):
+    tables = {"target": run.table("users"), "quarantine": run.table("rejected")}
+    call("stream-users", batch_bytes="1000000", **tables, **landed(run, "api_responses"))
+    assert_matches_sql(spark.table(tables["target"]), streams.STREAM_INGEST_USERS_SQL, odd_dir)

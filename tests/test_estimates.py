@@ -116,7 +116,8 @@ def test_the_audit_sample_is_exact_in_size_and_unbiased(spark, any_dir):
     sample = [row.asDict() for row in estimates.audit_sample_orders(spark, any_dir).collect()]
     assert Counter(map(month_of, sample)) == {month: math.ceil(n / 100) for month, n in months.items()}
     for line in sample:
-        assert line == by_id.pop(line["line_id"]) | {"arrival_month": month_of(line), "month_lines": months[month_of(line)]}
+        month = month_of(line)
+        assert line == by_id.pop(line["line_id"]) | {"arrival_month": month, "month_lines": months[month]}
     for trait in (lambda line: (line["amount"] or 0) > 150, lambda line: line["arrived_at"].day <= 15):
         gap = sum(map(trait, sample)) / len(sample) - sum(map(trait, feed)) / len(feed)
         assert abs(gap) <= 2.5 / math.sqrt(len(sample))

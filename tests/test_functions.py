@@ -155,6 +155,10 @@ def test_json_validity_agrees_with_the_standard_library(evaluate, cases):
     assert_maps(evaluate, lambda value: json_kind(value).isNotNull(), {text: is_valid(text) for text in texts})
 
 
+def test_deep_and_long_json_is_parsed_whole(evaluate):
+    assert evaluate(json_kind, ["[" * 5000 + "]" * 5000, '"' + "x" * 21_000_000 + '"']) == ["array", "string"]
+
+
 def test_parse_json_nulls_unfit_members_and_can_be_strict(evaluate):
     schema = "a int, b string"
     expected = {'{"a":"x","b":[1, 2]}': {"a": None, "b": "[1,2]"}, '{"a":1': None, None: None}

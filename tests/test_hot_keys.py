@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.barrier import all_sources_ready
 from tallymill.operators.ordered import in_order
 from tallymill.operators.quantiles import exact_cut_points
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import find_hot_keys, lookup_join
 from tests.compare import assert_rows, rows_of
-from tests.frames import at, physical_plan, session_settings
+from tests.frames import at, largest_task_share, physical_plan, session_settings
 
 UPDATES = "key int, source string, ts timestamp_ntz"
 
@@ -23,11 +23,6 @@ def skewed(spark, rows: int, hot_key: int | None):
     return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
-def largest_task_share(df) -> float:
-    sizes = df.select("*", F.spark_partition_id().alias("task")).toPandas()["task"].value_counts()
-    return sizes.max() / sizes.sum()
-
-
 def cycles_one_by_one(updates: list[tuple], required: str) -> list[tuple]:
     cycles = []
     for key in {key for key, _, _ in updates}:
@@ -40,6 +35,25 @@ def cycles_one_by_one(updates: list[tuple], required: str) -> list[tuple]:
     return cycles
 
 
+def test_only_common_keys_are_hot_and_their_parts_follow_their_share(spark, as_if_large):
+    key = F.when(F.col("id") % 10 < 4, -1).when(F.col("id") % 10 == 4, -2).otherwise(F.col("id"))
+    rows = spark.range(50_000).select(key.alias("key"))
+    parts = rows.select("key", find_hot_keys(rows, ["key"]).parts().alias("parts"))
+    assert_rows(parts.where("parts > 1").distinct(), [(-1, 16), (-2, 4)])
+
+
+def test_a_small_frame_has_no_hot_keys(spark):
+    assert not find_hot_keys(skewed(spark, 1000, 7), ["key"])
+
+
+def test_hot_keys_from_another_table_or_fewer_columns_change_no_row(spark, as_if_large):
+    facts = skewed(spark, 5000, 7).withColumn("day", F.col("id") % 3)
+    counts = facts.groupBy("key", "day").count()
+    for hot_key in (7, 9):
+        joined = lookup_join(facts, counts, ["key", "day"], hot=find_hot_keys(skewed(spark, 5000, hot_key), ["key"]))
+        assert rows_of(joined) == rows_of(facts.join(counts, ["key", "day"]).select(joined.columns))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot_key", [7, 999_999, None])
 def test_a_salted_join_equals_a_plain_one(spark, frame, as_if_large, how, hot_key):

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallymill.operators.merge import Merge, merge_upsert
 from tests.compare import assert_rows, rows_of
+from tests.frames import largest_task_share, physical_plan, session_settings
 
 SCHEMA = "id int, name string, amount int"
 TARGET = [(1, "old", 10), (1, "old", 11), (2, "kept", 20), (None, "no key", 30)]
@@ -72,3 +74,32 @@ def test_agrees_with_a_row_by_row_merge_and_is_idempotent(frame, target, source)
     once = merge.apply(frame(target, SCHEMA), frame(source, SCHEMA))
     assert_rows(once, expected)
     assert rows_of(merge.apply(once, frame(source, SCHEMA)).dropna(subset="id")) == rows_of(once.dropna(subset="id"))
+
+
+def large_target(spark, hot_key: int | None):
+    """20,000 rows, of which half are identical and have `hot_key`."""
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).cast("int")
+    return spark.range(20_000, numPartitions=16).select(key, F.lit("old"), F.lit(0)).toDF("id", "name", "amount")
+
+
+@pytest.mark.parametrize("hot_key", [1, 2, None])
+def test_a_pile_of_identical_target_rows_is_merged_by_many_tasks(spark, frame, as_if_large, hot_key):
+    source = [(1, "moved", 9), (4, "new", 9), (None, "no key", 9)]
+    merged = merge_upsert(large_target(spark, hot_key), frame(source, SCHEMA), ["id"], ["name"])
+    stored_keys = [hot_key] * 10_000 + list(range(1, 20_000, 2))
+    assert_rows(merged, [(key, "moved" if key == 1 else "old", 0) for key in stored_keys] + source[1:])
+    assert largest_task_share(merged) < 0.3
+
+
+def test_two_large_sides_meet_in_a_single_join(spark, frame, as_if_large):
+    plan = physical_plan(merge_upsert(large_target(spark, None), frame(SOURCE, SCHEMA), ["id"], ["name"]))
+    assert (plan.count("Join type: "), plan.count("Arguments: hashpartitioning")) == (1, 2)
+
+
+def test_a_small_source_reaches_a_large_target_by_broadcast(spark, frame):
+    target = large_target(spark, 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merged = merge_upsert(target, frame([(1, "moved", 9), (4, "new", 9)], SCHEMA), ["id"], ["name"])
+        plan = physical_plan(merged)
+        assert "BroadcastHashJoin LeftOuter" in plan and "BroadcastHashJoin LeftSemi" in plan
+        assert_rows(merged.groupBy("name").count(), [("moved", 10_001), ("old", 9_999), ("new", 1)])

@@ -89,7 +89,8 @@ def test_the_forecast_beats_the_recent_mean_without_looking_ahead(reporting, dat
     assert_rows(forecast.drop("forecast_orders"), [(d, counts[d]) for d in (first + timedelta(n) for n in range(56))])
     days = forecast.toPandas()
     recent_mean = np.mean([counts[first - timedelta(n)] for n in range(1, 57)])
-    assert (days.forecast_orders - days.actual_orders).abs().mean() <= 0.9 * (recent_mean - days.actual_orders).abs().mean()
+    mean_error = (days.forecast_orders - days.actual_orders).abs().mean()
+    assert mean_error <= 0.9 * (recent_mean - days.actual_orders).abs().mean()
     again = forecast_daily_orders(with_another_future(reporting, first), first)
     assert rows_of(again.drop("actual_orders")) == rows_of(forecast.drop("actual_orders"))
 
@@ -124,10 +125,12 @@ def test_odd_rows_give_finite_predictions(spark, odd_dir, plan):
 
 def test_types_are_predicted_better_than_by_the_commonest(spark, data_dir):
     cases = predictions.predict_customer_type(spark, data_dir).toPandas()
-    assert sorted(cases.customer_id) == sorted({r["customer_id"] for r in read_rows(data_dir, "customer_accounts")} - {None})
+    customers = {row["customer_id"] for row in read_rows(data_dir, "customer_accounts")} - {None}
+    assert sorted(cases.customer_id) == sorted(customers)
     known = cases.dropna(subset="known_type")
     assert set(cases.predicted_type) <= set(known.known_type)
-    assert (known.known_type == known.predicted_type).mean() >= known.known_type.value_counts(normalize=True).max() + 0.01
+    commonest_share = known.known_type.value_counts(normalize=True).max()
+    assert (known.known_type == known.predicted_type).mean() >= commonest_share + 0.01
 
 
 def test_no_prediction_has_seen_its_own_customers_type(spark, frame, odd_dir):
@@ -185,7 +188,9 @@ def test_tiers_follow_their_observed_moves(spark, any_dir):
 
     projected = {row[:2]: row.customers for row in predictions.customer_tier_projection(spark, any_dir).collect()}
     for year in range(2023, 2033):
-        customers = {to: sum(n * moves[t].count(to) / len(moves[t]) for t, n in customers.items()) for to in tiers.TIERS}
+        customers = {
+            to: sum(n * moves[t].count(to) / len(moves[t]) for t, n in customers.items()) for to in tiers.TIERS
+        }
         assert {tier: projected[year, tier] for tier in tiers.TIERS} == pytest.approx(customers)
 
 
@@ -197,7 +202,8 @@ def test_a_tier_without_observed_moves_keeps_its_customers(frame):
 def test_lines_are_judged_by_their_own_customers_habits(frame, at_any_size):
     weeks = [date(2020, 1, 6) + timedelta(weeks=n, days=n % 2) for n in range(150)]
     usual = {"corner shop": 200, "factory": 20_000, "sleeper": 200}
-    history = purchases(frame, [(c, day, a + a * (n % 5) // 20) for c, a in usual.items() for n, day in enumerate(weeks)])
+    weekly = [(c, day, a + a * (n % 5) // 20) for c, a in usual.items() for n, day in enumerate(weeks)]
+    history = purchases(frame, weekly)
     lines = {
         "usual": ("corner shop", "11/21/2022", 210),
         "usual, though large": ("factory", "11/21/2022", 21_000),

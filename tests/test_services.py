@@ -139,7 +139,8 @@ def test_restarts_and_stale_requests_change_no_document(spark, frame, db, tmp_pa
 
 def test_bulk_requests_carry_stable_ids_and_refusals_fail_the_task(frame, monkeypatch):
     endpoint = BulkEndpoint("https://search.test/_bulk")
-    documents = frame([("notes", "k", 5, '{\r\n"a":"\\n"}')], "index_name string, doc_id string, version long, doc string")
+    schema = "index_name string, doc_id string, version long, doc string"
+    documents = frame([("notes", "k", 5, '{\r\n"a":"\\n"}')], schema)
     action, doc = map(json.loads, documents.select(endpoint.encode(documents.columns)).first()[0].split("\n"))
     assert action == {"index": {"_index": "notes", "_id": "k", "version": 5, "version_type": "external_gte"}}
     assert doc == {"a": "\n"}

@@ -13,6 +13,7 @@ from tallymill.plans.workspace import Workspace
 from tallymill.schemas import API_RESPONSES, DATASET_UPDATES, INPUT_TABLES, ORDER_FEED
 from tallymill.streaming import orders, user_service
 from tallymill.streaming.arrivals import consume_updates, read_arrivals
+from tallymill.streaming.batch_folders import BatchCalendar
 from tallymill.streaming.dataset_updates import ReadySignals, UpdatePairs
 from tallymill.streaming.order_files import load_order_file_stream
 from tests.compare import assert_matches_sql, assert_rows
@@ -163,6 +164,14 @@ def test_each_resend_renews_the_memory_of_a_line(land, tmp_path):
     assert_rows(kept.select("line_id"), [(0,), (3,)])
 
 
+def test_batches_beyond_reach_are_not_opened(spark, tmp_path):
+    calendar = BatchCalendar(spark, str(tmp_path))
+    for number, day in enumerate([0, 9, 10, 10, 40], start=8):
+        calendar.note(number, at(days=day).date())
+    reaches = [timedelta(days=29), timedelta(days=30), timedelta(days=30, hours=1)]
+    assert [calendar.first_batch_within(reach, of=at(days=40).date()) for reach in reaches] == [12, 10, 9]
+
+
 def test_a_late_failure_joins_two_bursts(land, tmp_path):
     def bursts_after(*minutes: int):
         failures = [(m, m % 2, 1, "https://a.test/", at(minutes=m), None, None) for m in minutes]

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.merge import Merge
-from tallymill.sources.scratch import shared_folder
+from tallymill.sources.filesystem import temporary_folder
+from tallymill.sources.scratch import shared_folder, stored_briefly
+from tallymill.sources.table_upkeep import compact_table, superseded_folders
 from tallymill.sources.table_writes import (
     Batch,
     append_columns,
@@ -154,3 +156,40 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_it(spa
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_brief_copy_is_removed_even_after_a_failure(spark, frame):
+    with pytest.raises(ZeroDivisionError), stored_briefly(frame(ROWS, SCHEMA), "brief") as copy:
+        assert_rows(copy, ROWS)
+        assert list(Path(shared_folder(spark)).glob("*/brief-*"))
+        raise ZeroDivisionError
+    assert not list(Path(shared_folder(spark)).glob("*/brief-*"))
+
+
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), temporary_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
+def test_compacting_keeps_the_rows_and_each_writers_progress(spark, frame, table):
+    for number in range(3):
+        append_table(frame(ROWS, SCHEMA).repartition(6), table, Batch("load", number))
+    files_before = len(spark.table(table).inputFiles())
+    compact_table(spark, table)
+    assert_rows(spark.table(table), ROWS * 4)
+    assert len(spark.table(table).inputFiles()) <= len(DAYS) < files_before
+    assert last_batch_number(spark, table, "load") == 2
+
+
+def test_only_folders_that_no_partition_reads_are_superseded(spark, frame, db):
+    name = f"{db}.orders"
+    ensure_table(spark, name, SCHEMA, partition_by=["day"])
+    append_table(frame(ROWS, SCHEMA), name)
+    append_table(frame(ROWS[:1], SCHEMA), name)
+    assert superseded_folders(spark, name) == []
+    earlier_files = " ".join(spark.table(name).inputFiles())
+    compact_table(spark, name)
+    versions = [folder.rpartition("/")[2] for folder in superseded_folders(spark, name)]
+    assert len(versions) == 2
+    assert all(version in earlier_files for version in versions)
