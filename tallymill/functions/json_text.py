@@ -28,13 +28,16 @@ _KIND_BY_FIRST_CHARACTER = {
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
-    element of an array whose second element is a hash of the text: that hash is found in second and last
-    place only if the text held one complete value and nothing else.
+    Spark's parsers stop after the first value and ignore what follows. So the text is put in two places that
+    the parser has to get past: as the value of a member, and as the content of an array. Whatever might
+    follow a first value is a syntax error in at least one of them.
     """
-    seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+
+    def fits_between(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"text":' + opening), text, F.lit(closing + ',"passed":true}'))
+        return F.from_json(wrapped, "passed boolean", _STRICT)["passed"].isNotNull()
+
+    return fits_between("", "") & fits_between("[", "]")
 
 
 def json_kind(text: Column) -> Column:
@@ -59,6 +62,24 @@ def read_members(valid_json: Column, schema: Schema) -> Column:
     return F.from_json(valid_json, schema, _STRICT)
 
 
+def read_elements(valid_json: Column, member: str) -> Column:
+    """The text of each element of an array member, for `read_members` to parse one by one.
+
+    A string element comes without its quotes, so one that spells out an object would pass for that object.
+    Such strings are nulled: they are the elements that have no quotes left once the escaped ones are gone.
+    """
+
+    def elements(text: Column) -> Column:
+        return read_members(text, f"`{member}` array<string>")[member]
+
+    without_escaped_quotes = F.regexp_replace(valid_json, r'\\(\\|"|u0022)', "_")
+    checked = F.zip_with(
+        elements(valid_json), elements(without_escaped_quotes), lambda text, plain: F.when(plain.contains('"'), text)
+    )
+    has_escaped_quotes = valid_json.rlike(r'\\("|u0022)')
+    return F.when(has_escaped_quotes, checked).otherwise(elements(valid_json))
+
+
 def is_json_number(text: Column, value: int | Decimal) -> Column:
     """Whether the text is a JSON number exactly equal to `value`, however it is spelled.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DATE_FORMS
-from tallymill.functions.json_text import parse_json, read_members
+from tallymill.functions.json_text import is_json, read_elements, read_members
 from tallymill.functions.text import names_of_nulls
 from tallymill.operators.columns import flatten_fields, take_results, with_costly_column
 from tallymill.operators.constraints import fail_on
@@ -27,7 +27,6 @@ USER_PATHS = {
 USER_COLUMNS = tuple(USER_PATHS)
 _DETAIL_PATHS = {"city": "location.city", "postcode": "location.postcode", "id_value": "id.value"}
 
-_ENVELOPE = "results array<string>"
 _IDENTITY = "name struct<first: string, last: string>, login struct<username: string, password: string>, email string"
 _USER = f"{_IDENTITY}, location struct<country: string>"
 _DETAILED_USER = f"""
@@ -100,7 +99,10 @@ def flatten_all_users(responses: DataFrame) -> DataFrame:
 
 
 def _with_results(answers: DataFrame) -> DataFrame:
-    envelope = F.when(F.col("status") == OK, parse_json(F.col("body"), _ENVELOPE))
+    """Add `results`, the text of each user, and the `envelope` around it, which is null unless the JSON is valid."""
+    body = F.col("body")
+    results = read_elements(body, "results").alias("results")
+    envelope = F.when((F.col("status") == OK) & is_json(body), F.struct(results))
     return with_costly_column(spread(answers), "envelope", envelope).withColumn("results", F.col("envelope.results"))
 
 

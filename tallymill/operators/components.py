@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import lookup_join
-from tallymill.sources.scratch import stored, stored_and_counted
+from tallymill.sources.scratch import stored
 
 # Once contraction has left no more edges than this, one task finishes faster than further shuffles would.
 REMAINDER_EDGES = 200_000
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     merges = []
     for seed in count():
         merges.append(stored(_least_neighbours(edges, seed), "merges"))
-        edges, remaining = stored_and_counted(_contracted(edges, merges[-1]), "edges")
+        edges = stored(_contracted(edges, merges[-1]), "edges")
+        remaining = edges.count()
         if remaining <= remainder_edges:
             break
     if remaining:

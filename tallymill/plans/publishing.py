@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_text import read_members
+from tallymill.functions.json_text import parse_json
 from tallymill.jobs.documents import REQUEST_DETAILS, customer_profiles, publish_requests
+from tallymill.operators.columns import with_costly_column
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.workspace import Workspace
 from tallymill.sources import search_index
@@ -37,7 +38,8 @@ def index_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = customer_profiles(run.read("reporting_orders"))
     documents = search_index.as_documents(profiles, "customers", id_col="customer_id")
     search_index.index_documents(documents, indexes, run.path("receipts"))
-    return indexes.read(spark).select(read_members(F.col("doc"), profiles.schema).alias("doc")).select("doc.*")
+    profile = parse_json(F.col("doc"), profiles.schema, strict=True)
+    return with_costly_column(indexes.read(spark), "profile", profile).select("profile.*")
 
 
 INDEX_CUSTOMER_DOCUMENTS_SQL = f"""

@@ -39,15 +39,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, unused_path: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, unused_path: str, keep_after_failure: bool = False) -> Iterator[str]:
     """A folder for the block to create and fill, removed when it ends. A path that exists already is refused."""
     fs, location = _locate(spark, unused_path)
     if fs.exists(location):
         raise FileExistsError(unused_path)
+    succeeded = False
     try:
         yield unused_path
+        succeeded = True
     finally:
-        fs.delete(location, True)
+        if succeeded or not keep_after_failure:
+            fs.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

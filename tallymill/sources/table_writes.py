@@ -79,8 +79,13 @@ def append_missing(spark: SparkSession, name: str, missing: Change, batch: Batch
         rewrite_table(spark, name, lambda current: current.union(rows), batch, affected=lambda _: rows)
         return
     version = new_version()
-    rows.write.parquet(_holding_folder(table, version))
-    _commit(spark, table, "append", version, batch)
+    # Once the change is noted, a restart needs these files to complete it.
+    with filesystem.temporary_folder(spark, _holding_folder(table, version), keep_after_failure=True) as holding:
+        rows.write.parquet(holding)
+        if not spark.read.schema(rows.schema).parquet(f"{holding}/part-*").isEmpty():
+            _commit(spark, table, "append", version, batch)
+        elif batch:
+            set_properties(spark, name, _progress(batch))
 
 
 def append_columns(
@@ -165,11 +170,14 @@ def _write_partitions(
 
 
 def _commit(spark: SparkSession, table: TableInfo, kind: str, version: str, batch: Batch | None) -> None:
-    progress = {_writer_property(batch.writer): str(batch.number)} if batch else {}
-    set_properties(spark, table.name, {_PENDING: f"{kind} {version}", **progress})
+    set_properties(spark, table.name, {_PENDING: f"{kind} {version}", **_progress(batch)})
     _switch_over(spark, table, kind, version)
 
 
+def _progress(batch: Batch | None) -> dict[str, str]:
+    return {_writer_property(batch.writer): str(batch.number)} if batch else {}
+
+
 def _switch_over(spark: SparkSession, table: TableInfo, kind: str, version: str) -> None:
     """Make a written change visible. Every step can be repeated without harm."""
     name = table.name

@@ -1,6 +1,7 @@
 """Stopping a job before each of its side effects, to show that a restart completes it."""
 
 import traceback
+from collections import Counter
 from collections.abc import Callable
 from functools import wraps
 from pathlib import Path
@@ -14,6 +15,7 @@ from tallymill.sources import filesystem
 
 _LIBRARY = str(Path(tallymill.__file__).parent)
 _MESSAGE = "stopped by the test"
+_MAX_ATTEMPTS = 60
 
 
 def run_with_stops(job: Callable, at_least: int = 2):
@@ -23,20 +25,24 @@ def run_with_stops(job: Callable, at_least: int = 2):
     of the attempt that gets through, after checking that `at_least` so many did not.
     """
     reached: set[tuple] = set()
+    passed: Counter[tuple] = Counter()
 
     def stop_once(*detail) -> None:
         callers = tuple((f.filename, f.lineno) for f in traceback.extract_stack() if f.filename.startswith(_LIBRARY))
-        if (callers, detail) not in reached:
-            reached.add((callers, detail))
+        effect = (callers, detail)
+        # Counting tells the turns of a loop apart, such as the moves of several files.
+        passed[effect] += 1
+        if (effect, passed[effect]) not in reached:
+            reached.add((effect, passed[effect]))
             raise InterruptedError(_MESSAGE)
 
-    def guard(owner, name: str, detail: Callable = lambda *_: "always") -> None:
+    def guard(owner, name: str, is_side_effect: Callable = lambda *_: True) -> None:
         original = getattr(owner, name)
 
         @wraps(original)
         def guarded(*args, **kwargs):
-            if detail(*args):
-                stop_once(name, detail(*args))
+            if is_side_effect(*args):
+                stop_once(name)
             return original(*args, **kwargs)
 
         patch.setattr(owner, name, guarded)
@@ -51,11 +57,12 @@ def run_with_stops(job: Callable, at_least: int = 2):
     with pytest.MonkeyPatch.context() as patch:
         for write in ("parquet", "csv", "text", "save", "saveAsTable"):
             guard(DataFrameWriter, write)
-        guard(SparkSession, "sql", lambda _, text: text.startswith(("ALTER", "CREATE TABLE")) and text)
-        guard(filesystem, "move", lambda _, source, target: target)
+        guard(SparkSession, "sql", lambda _, text: text.startswith(("ALTER", "CREATE TABLE")))
+        guard(filesystem, "move")
         guard(filesystem, "write_note")
         patch.setattr(DataStreamWriter, "foreachBatch", for_each_batch)
-        while True:
+        for _ in range(_MAX_ATTEMPTS):
+            passed.clear()
             try:
                 result = job()
             except Exception as error:
@@ -64,3 +71,4 @@ def run_with_stops(job: Callable, at_least: int = 2):
             else:
                 assert len(reached) >= at_least
                 return result
+    pytest.fail("Every restart of the job has further side effects")

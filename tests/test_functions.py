@@ -138,6 +138,7 @@ def test_only_one_strict_value_is_json(evaluate):
     valid = {' {"a":1,"a":2}\n': "object", "[]": "array", '""': "string", "9" * 5000: "number", "null": "null"}
     invalid = ["", " ", "1 2", "1,2", "1]", '1],[2', '{"a":1}}', '{"a":1} x', "{'a':1}", "[1,]", "NaN", "01", "1."]
     invalid += ['"tab\there"', '"\\x"', "\ufeff{}", "/**/1", "tru", "+1", "{a:1}", '"open', "\x0c1", None]
+    invalid += ['1,"a":2', '1,"passed":true}', '1],"passed":true}', '1],"a":[2', '1,"']
     assert_maps(evaluate, json_kind, valid | {"false": "boolean"} | dict.fromkeys(invalid))
 
 

@@ -78,7 +78,7 @@ def test_a_folder_of_csv_files_gives_the_same_report_despite_stops(spark, db, ta
     landing = tmp_path / "landing"
     (landing / "shop").mkdir(parents=True)
     lines = [",".join("" if value is None else str(value) for value in reversed(order)) for order in ORDERS]
-    content = "\r\n".join(["﻿AMOUNT,purchase_date,customer_id,order_id", *lines, "1e3,1/1/2022,bo,x", "1,2"])
+    content = "\r\n".join(["\ufeffAMOUNT,purchase_date,customer_id,order_id", *lines, "1e3,1/1/2022,bo,x", "1,2"])
     (landing / "shop" / "orders.csv").write_bytes(content.encode())
     (landing / "headless.csv").write_text("a,bo,1/1/2022,999\nb,bo,1/1/2022,999\n")
 

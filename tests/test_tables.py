@@ -65,6 +65,16 @@ def test_a_stopped_append_happens_once(spark, frame, table):
     assert_rows(spark.table(table), ROWS + added)
 
 
+def test_an_append_leaves_no_working_folder_and_an_empty_one_no_file(spark, frame, db):
+    name = f"{db}.orders"
+    append_table(frame(ROWS, SCHEMA), name, create=SCHEMA)
+    files = spark.table(name).inputFiles()
+    append_table(frame([], SCHEMA), name, Batch("load", 7))
+    assert (spark.table(name).inputFiles(), last_batch_number(spark, name, "load")) == (files, 7)
+    folder = Path(describe_table(spark, name).location.removeprefix("file:"))
+    assert not any(path.is_dir() for path in folder.iterdir())
+
+
 def test_a_stopped_merge_loses_no_rows_and_happens_once(spark, frame, table):
     source = frame([(0, "moved", None), (None, "no key", date(2024, 1, 1))], SCHEMA)
 

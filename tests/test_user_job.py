@@ -17,7 +17,7 @@ from tests.frames import at
 from tests.stops import run_with_stops
 
 STORED = ("Old", "Timer", "Norvessa", "old", "placeholder", "old@mail.test")
-FETCHED = ("﻿Zoë", 'a,"b"\r\n', "", "\\N", "1234", " zoe@mail.test ")
+FETCHED = ("\ufeffZoë", 'a,"b"\r\n', "", "\\N", "1234", " zoe@mail.test ")
 USER = {
     "name": {"first": FETCHED[0], "last": FETCHED[1]},
     "location": {"country": FETCHED[2]},
