@@ -77,9 +77,11 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the order feed's due days into one folder each."""
-    store = DailyStore(spark, args.folder)
-    days = store.load_due_days(spark.table(args.feed), args.start, args.as_of, args.catchup)
-    print(f"Loaded {len(days)} days")
+    store, feed = DailyStore(spark, args.folder), spark.table(args.feed)
+    for day in args.reload:
+        store.reload_day(feed, day)
+    days = store.load_due_days(feed, args.start, args.as_of, args.catchup)
+    print(f"Loaded {len(args.reload) + len(days)} days")
 
 
 def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,6 +178,9 @@ def _add_daily_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--start", required=True, type=date.fromisoformat, help="the schedule's first day")
     options.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="by default now")
     options.add_argument("--catchup", action="store_true", help="load all closed days, not just the latest")
+    options.add_argument(
+        "--reload", action="append", default=[], type=date.fromisoformat, metavar="DAY", help="replace a loaded day"
+    )
 
 
 def _add_stream_options(options: argparse.ArgumentParser) -> None:

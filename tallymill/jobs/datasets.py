@@ -11,7 +11,7 @@ from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallymill.schemas import DATASET_UPDATES
-from tallymill.sources.table_writes import append_missing
+from tallymill.sources.table_writes import append_distinct, append_missing
 from tallymill.sources.tables import ensure_table
 
 # The two datasets that a tenant's consumer reads.
@@ -34,9 +34,7 @@ def distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:
 def produce(updates: DataFrame, datasets_table: str) -> None:
     """Append the updates that the datasets do not hold yet. Earlier ones are never rewritten."""
     ensure_table(updates.sparkSession, datasets_table, DATASET_UPDATES)
-    append_missing(
-        updates.sparkSession, datasets_table, lambda held: updates.distinct().join(held, "update_id", "left_anti")
-    )
+    append_distinct(updates, datasets_table, keys=["update_id"])
 
 
 def consume(spark: SparkSession, datasets_table: str, runs_table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallymill.functions.dates import date_form, extract_year, interval, parse_t
 from tallymill.jobs.orders import FEED_ORDER, flag_known_customers, with_parsed_date
 from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key
-from tallymill.operators.sizes import is_small
+from tallymill.operators.sizes import narrowed_to
 
 # Two lines of an order that agree in these columns are the same version of it.
 ORDER_VERSION = ("order_id", "customer_id", "purchase_date", "amount")
@@ -45,8 +45,7 @@ def latest_order_versions(feed: DataFrame) -> DataFrame:
 
 def find_resends(lines: DataFrame, earlier: DataFrame, memory: timedelta) -> DataFrame:
     """The `lines` whose version of an order came at most `memory` before, among them or the `earlier` ones."""
-    if is_small(lines) and not is_small(earlier):
-        earlier = earlier.join(lines, "order_id", "left_semi")
+    earlier = narrowed_to(earlier, lines, ["order_id"])
     sightings = lines.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     arrived_at = F.col("arrived_at")
     return (

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from tallymill.operators.columns import cast_to_schema, is_among, quoted, require_columns
 from tallymill.operators.constraints import fail_on
-from tallymill.operators.sizes import is_small
+from tallymill.operators.sizes import is_small, narrowed_to
 from tallymill.operators.skew import find_hot_keys, lookup_join, row_salt
 
 OnConflict = Literal["update", "ignore"]
@@ -131,11 +131,8 @@ def _new_rows(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unmatched(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `_new_rows` whose key the target lacks. Against a small source, no other target key is shuffled."""
-    known = target.select(*keys)
-    if is_small(new) and not is_small(target):
-        known = known.join(new, list(keys), "left_semi")
-    known = _scattered(known, keys, "old").drop("old").distinct()
+    """The `_new_rows` whose key the target lacks."""
+    known = _scattered(narrowed_to(target.select(*keys), new, keys), keys, "old").drop("old").distinct()
     return new.join(known, [*keys, "_scatter"], "left_anti").drop("_scatter")
 
 

@@ -1,5 +1,7 @@
 """How large a frame is, for choosing between plans that give the same rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 _SMALLEST_FILE_SPLIT = 4 << 20
@@ -26,6 +28,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrowed_to(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle, drop the part of a large `history` whose keys a few new `rows` do not have.
+
+    That takes only a scan, because Spark broadcasts the rows. If they are many, the history stays whole.
+    """
+    if is_small(rows) and not is_small(history):
+        return history.join(rows, list(keys), "left_semi")
+    return history
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal an input out to more cores ahead of costly per-row work, if it is too small for Spark to do so."""
     if df.isStreaming:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.columns import cast_to_schema, is_among, project_columns, quoted, require_columns
 from tallymill.operators.constraints import fail_on, require_not_null
 from tallymill.operators.merge import Merge
+from tallymill.operators.sizes import narrowed_to
 from tallymill.schemas import Schema
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import stored_briefly
@@ -88,6 +89,15 @@ def append_missing(spark: SparkSession, name: str, missing: Change, batch: Batch
             set_properties(spark, name, _progress(batch))
 
 
+def append_distinct(rows: DataFrame, name: str, keys: Sequence[str], batch: Batch | None = None) -> None:
+    """Add one copy of each row whose `keys` the table does not hold yet, for input that may be delivered again."""
+
+    def unseen(held: DataFrame) -> DataFrame:
+        return rows.distinct().join(narrowed_to(held, rows, keys), list(keys), "left_anti")
+
+    append_missing(rows.sparkSession, name, unseen, batch)
+
+
 def append_columns(
     source: DataFrame, target: str, columns: Sequence[str], strict: bool = True, batch: Batch | None = None
 ) -> None:

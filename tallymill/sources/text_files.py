@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources import filesystem
+
 
 def append_text(df: DataFrame, col: str, path: str, by: str | None = None) -> None:
     """Append each non-null text, followed by a line feed, in new files; earlier files are not touched.
@@ -25,8 +27,14 @@ def scan_text(
 
     LF, CRLF and a lone CR each end a line. `by` restores the column that `append_text` made folders of.
     """
-    schema = "value string" if by is None else f"value string, {by} string"
-    files = spark.read.schema(schema).text(paths if isinstance(paths, str) else list(paths), wholetext=whole)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if by is None:
+        files = spark.read.text(paths, wholetext=whole)
+    elif any(filesystem.list_names(spark, path) for path in paths):
+        files = spark.read.schema(f"value string, {by} string").text(paths, wholetext=whole)
+    else:
+        # Without a subfolder to take it from, Spark would look for the column in the text.
+        files = spark.read.text(paths, wholetext=whole).withColumn(by, F.lit(""))
     folder = [] if by is None else [F.coalesce(F.url_decode(by), F.lit("")).alias(by)]
     if whole:
         return files.select(*folder, F.col("_metadata.file_path").alias("path"), files.value.alias("content"))

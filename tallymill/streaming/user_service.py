@@ -11,7 +11,7 @@ from tallymill.operators.skew import lookup_join
 from tallymill.schemas import USERS
 from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored_briefly
-from tallymill.sources.table_writes import Batch, append_table, read_settled
+from tallymill.sources.table_writes import Batch, append_distinct, append_table, read_settled
 from tallymill.sources.tables import ensure_table
 from tallymill.sources.web_service import OK
 from tallymill.streaming.arrivals import for_each_batch
@@ -26,26 +26,24 @@ _SPAN = "host string, started_at timestamp_ntz, ended_at timestamp_ntz, failures
 def ingest_user_stream(answers: DataFrame, table: str, quarantine_table: str, folder: str) -> DataFrame:
     """Append each request's user to `table` once, however often its answer is delivered, and return the table.
 
-    Answers that yield no user are quarantined. A repeat may come at any time, so the stream's state keeps
-    every user it has passed; give a long-lived stream the RocksDB state store.
+    Answers that yield no user are quarantined. A repeat may come at any time, so it is looked for in the
+    table itself; a stream's own state would have to grow without bound.
     """
     spark = answers.sparkSession
     ensure_table(spark, table, INGESTED_USERS)
     ensure_table(spark, quarantine_table, REJECTED_ANSWERS)
     is_ok = F.col("verdict") == "ok"
-    outcomes = judge_answers(answers).select(
-        "request_id", *USER_COLUMNS, "verdict", "missing", F.when(~is_ok, F.col("response_id")).alias("response_id")
-    )
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        with stored_briefly(batch, "answers") as rows:
+        with stored_briefly(judge_answers(batch).drop("body"), "answers") as judged:
+            users = judged.where(is_ok).select("request_id", *USER_COLUMNS)
             side_by_side(
                 spark,
-                lambda: append_table(rows.where(is_ok), table, Batch(folder, number)),
-                lambda: append_table(rows.where(~is_ok), quarantine_table, Batch(folder, number)),
+                lambda: append_distinct(users, table, users.columns, Batch(folder, number)),
+                lambda: append_table(judged.where(~is_ok), quarantine_table, Batch(folder, number)),
             )
 
-    for_each_batch(outcomes.dropDuplicates(), folder, store_batch)
+    for_each_batch(answers, folder, store_batch)
     return read_settled(spark, table)
 
 

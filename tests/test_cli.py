@@ -52,8 +52,11 @@ def test_producer_and_consumer(spark, run, odd_dir):
 
 def test_the_daily_load(run, capsys):
     schedule = {"start": "2023-03-10", "as_of": "2023-03-14"}
-    call("daily", "--catchup", feed=run.link("order_feed"), folder=run.path("days"), **schedule)
+    places = {"feed": run.link("order_feed"), "folder": run.path("days")}
+    call("daily", "--catchup", **places, **schedule)
     assert capsys.readouterr().out == "Loaded 4 days\n"
+    call("daily", "--catchup", "--reload=2023-03-11", "--reload=2023-03-12", **places, **schedule)
+    assert capsys.readouterr().out == "Loaded 2 days\n"
 
 
 def landed(run: Workspace, table: str) -> dict[str, str]:
