@@ -26,6 +26,7 @@ Action = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; without `argv`, the one on the command line."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, plan in PLANS.items():

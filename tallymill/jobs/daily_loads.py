@@ -45,9 +45,11 @@ class DailyStore:
         self._record([day])
 
     def lines(self) -> DataFrame:
+        """All stored lines with their `run_day`. A filter on that column reads only those days."""
         return read_if_present(self.spark, self._lines_folder, f"run_day date, {ORDER_FEED}")
 
     def finished_days(self) -> DataFrame:
+        """The days whose load is complete, whether or not they have lines."""
         return read_if_present(self.spark, self._record_folder, "run_day date").distinct()
 
     def summary(self, min_amount: Threshold = MIN_AMOUNT) -> DataFrame:

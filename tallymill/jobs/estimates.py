@@ -11,7 +11,7 @@ from tallymill.functions.dates import month_start
 from tallymill.functions.money import AMOUNT
 from tallymill.operators.routing import union_branches
 from tallymill.operators.sampling import sample_per_group
-from tallymill.operators.sketches import distinct_sketch, probe_key_filter
+from tallymill.operators.sketches import distinct_sketch, estimate_distinct, probe_key_filter
 
 # A KLL sketch of this size misses a rank by about 0.07 percent of the rows.
 _QUANTILE_SKETCH_SIZE = 4000
@@ -35,8 +35,8 @@ def rolling_buyers(sketches: DataFrame, days: int = 30) -> DataFrame:
         reach.groupBy(F.date_add("arrival_day", "age").alias("arrival_day"))
         .agg(
             F.sum(F.when(own, F.col("lines"))).alias("lines"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(own, F.col("sketch")))).alias("buyers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"buyers_{days}d"),
+            estimate_distinct(F.hll_union_agg(F.when(own, F.col("sketch")))).alias("buyers"),
+            estimate_distinct(F.hll_union_agg("sketch")).alias(f"buyers_{days}d"),
         )
         .dropna(subset="lines")
     )
@@ -101,7 +101,7 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(column)).alias("null_count"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(table[column])), F.count(column)).alias("distinct_count"),
+            F.least(estimate_distinct(distinct_sketch(table[column])), F.count(column)).alias("distinct_count"),
         )
         for column in table.columns
     ]

@@ -1,7 +1,7 @@
 """Order CSV files, whose layout and quality differ from sender to sender.
 
-The input has one row per delivered file, so every file is parsed against its own header and no shuffle is
-needed to bring a file's lines together.
+As a rule the input has one row per delivered file, so every file is parsed against its own header and no
+shuffle is needed to bring a file's lines together.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,10 @@ from tallymill.jobs.orders import FEED_ORDER, with_parsed_date
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.sizes import spread
+from tallymill.operators.skew import lookup_join
 from tallymill.session import side_by_side
-from tallymill.sources.scratch import stored_briefly
+from tallymill.sources.landing import LandingFolder
+from tallymill.sources.scratch import stored, stored_briefly
 from tallymill.sources.table_writes import Batch, append_table
 
 # The columns that every order file must name, and the types they are loaded as.
@@ -27,6 +29,7 @@ FILE_COLUMNS = {"order_id": "string", "customer_id": "string", "purchase_date":
 # The order in which the lines of files count as having arrived.
 FILE_ORDER = ("arrived_at", "file_id", "line_no")
 
+_FILE_IDENTITY = ("file_id", "file_path", "arrived_at")
 _ORIGIN = "file_id bigint, file_path string, arrived_at timestamp_ntz, line_no bigint"
 LOADED_LINES = ", ".join([_ORIGIN, *(f"{name} {type_}" for name, type_ in FILE_COLUMNS.items())])
 QUARANTINED_LINES = f"{_ORIGIN}, problem string, raw_text string"
@@ -40,7 +43,18 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     The problem is 'header' if the file's header is unusable, 'fields' for broken quoting or a wrong number
     of fields, or 'amount'. A rejected file also gets a row for its line 1, with 'header' or 'empty'.
     """
-    return _judged_lines(files).where((F.col("line_no") > 1) | F.col("problem").isNotNull())
+    return _without_good_headers(_judged_lines(files))
+
+
+def parse_landed_files(landing: LandingFolder) -> DataFrame:
+    """`parse_order_files` for the files of a landing folder, however large they are."""
+    parsed = parse_order_files(landing.small_files())
+    if not landing.has_large_files():
+        return parsed
+    lines = landing.lines_of_large_files()
+    first_lines = lines.where(F.col("line_no") == 1).select("file_id", F.concat("line", F.lit("\n")).alias("content"))
+    layouts = stored(_with_header(first_lines).select("file_id", _layout().alias("layout")), "layouts")
+    return parsed.unionByName(_without_good_headers(_judged(_with_fields(lookup_join(lines, layouts, ["file_id"])))))
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:
@@ -141,11 +155,15 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame, *keep: str) -> DataFrame:
-    """Line 1 and every non-empty later line of each file, split into `fields`."""
+    """A row per `line` of each file, with its `line_no` and `fields`."""
     lines = files.select(*keep, F.posexplode("lines").alias("index", "line"))
-    lines = lines.where((F.col("index") == 0) | (F.col("line") != ""))
-    numbered = lines.withColumn("line_no", (F.col("index") + 1).cast("bigint")).drop("index")
-    return with_costly_column(numbered, "fields", split_fields(F.col("line")))
+    return _with_fields(lines.withColumn("line_no", (F.col("index") + 1).cast("bigint")).drop("index"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Line 1 and every non-empty later line, split into `fields`."""
+    counting = lines.where((F.col("line_no") == 1) | (F.col("line") != ""))
+    return with_costly_column(counting, "fields", split_fields(F.col("line")))
 
 
 def _layout() -> Column:
@@ -161,8 +179,16 @@ def _layout() -> Column:
 
 
 def _judged_lines(files: DataFrame) -> DataFrame:
-    origin = ("file_id", "file_path", "arrived_at")
-    lines = _numbered_lines(with_costly_column(_with_header(files), "layout", _layout()), *origin, "layout")
+    described = with_costly_column(_with_header(files), "layout", _layout())
+    return _judged(_numbered_lines(described, *_FILE_IDENTITY, "layout"))
+
+
+def _without_good_headers(judged: DataFrame) -> DataFrame:
+    return judged.where((F.col("line_no") > 1) | F.col("problem").isNotNull())
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """Read each line's `fields` by its file's `layout`, or name the `problem` that prevents it."""
     texts = {name: unquote(F.get("fields", F.col("layout")[name])) for name in FILE_COLUMNS}
     is_data = F.col("line_no") > 1
     problem = F.coalesce(
@@ -177,4 +203,4 @@ def _judged_lines(files: DataFrame) -> DataFrame:
         for name, type_ in FILE_COLUMNS.items()
     ]
     raw_text = F.when(F.col("problem").isNotNull(), F.col("line")).alias("raw_text")
-    return judged.select(*origin, "line_no", *values, "problem", raw_text)
+    return judged.select(*_FILE_IDENTITY, "line_no", *values, "problem", raw_text)

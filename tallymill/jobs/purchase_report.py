@@ -6,17 +6,25 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.money import UNROUNDED_MEAN
-from tallymill.jobs.order_files import FILE_ORDER, parse_order_files, quarantine_problems, usable_lines
+from tallymill.jobs.order_files import (
+    FILE_ORDER,
+    parse_landed_files,
+    parse_order_files,
+    quarantine_problems,
+    usable_lines,
+)
 from tallymill.jobs.orders import MIN_AMOUNT, MIN_TOTAL, REPORTING_MERGE, Threshold, orders_to_merge
 from tallymill.jobs.purchase_figures import enrich_purchases
 from tallymill.operators.columns import cast_to_schema, lowercase_columns
 from tallymill.schemas import ORDER_FILES, PURCHASE_REPORT, REPORTING_ORDERS, as_struct
 from tallymill.session import side_by_side
-from tallymill.sources.csv_files import read_deliveries
+from tallymill.sources.landing import LandingFolder
 from tallymill.sources.scratch import stored_if_large
 from tallymill.sources.table_writes import Batch, append_columns, is_applied, merge_into_table
 from tallymill.sources.tables import database_of, ensure_table, replace_table, save_table, temp_scope
 
+FolderLayout = Literal["csv", "parquet"]
+
 
 @dataclass(frozen=True)
 class ReportTables:
@@ -76,21 +84,17 @@ def run_purchase_report_from_files(
     run_id: str,
     min_amount: Threshold = MIN_AMOUNT,
     min_total: Threshold = MIN_TOTAL,
-    layout: Literal["csv", "parquet"] = "csv",
+    layout: FolderLayout = "csv",
 ) -> DataFrame:
     """`run_purchase_report` for order files, setting unusable files and lines aside with a reason.
 
     The folder holds the CSV files themselves or, with `layout='parquet'`, an archive with a row per file.
     """
-    if layout == "parquet":
-        files = spark.read.schema(ORDER_FILES).parquet(input_folder)
-    else:
-        files = read_deliveries(spark, input_folder)
     customers = lowercase_columns(spark.table(tables.customers))
     ensure_table(spark, tables.reporting, REPORTING_ORDERS)
     if not is_applied(spark, tables.reporting, Batch(run_id)):
         with temp_scope(spark, database_of(spark, tables.reporting)) as scope:
-            lines = scope.materialize(parse_order_files(files))
+            lines = scope.materialize(_parse_folder(spark, input_folder, layout))
             source, _ = side_by_side(
                 spark,
                 lambda: scope.materialize(orders_to_merge(usable_lines(lines), customers, min_amount, FILE_ORDER)),
@@ -108,3 +112,9 @@ def rebuild_report(spark: SparkSession, tables: ReportTables, min_total: Thresho
     replace_table(spark, tables.report, PURCHASE_REPORT)
     append_columns(enriched, tables.report, as_struct(PURCHASE_REPORT).names)
     return spark.table(tables.report)
+
+
+def _parse_folder(spark: SparkSession, folder: str, layout: FolderLayout) -> DataFrame:
+    if layout == "parquet":
+        return parse_order_files(spark.read.schema(ORDER_FILES).parquet(folder))
+    return parse_landed_files(LandingFolder(spark, folder))

@@ -63,10 +63,12 @@ def train_and_choose(
 
 
 def load_chosen(spark: SparkSession, folder: str) -> HighValueModel:
+    """The model that `train_and_choose` stored in `folder`, ready to score without training."""
     return HighValueModel(_most_accurate(spark, folder), PipelineModel.load(f"{folder}/chosen"))
 
 
 def read_accuracies(spark: SparkSession, folder: str) -> DataFrame:
+    """How each candidate of `train_and_choose` fared in the year after its training."""
     return spark.read.schema(ACCURACIES).parquet(f"{folder}/accuracies")
 
 

@@ -25,6 +25,15 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_PRECISION)
 
 
+def estimate_distinct(sketch: Column) -> Column:
+    """The number of distinct values in a `distinct_sketch`.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging it with itself
+    makes the estimate depend on the set of values alone, so it is the same on every run.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def build_key_filter(df: DataFrame, key: str, bits_per_key: int = 14) -> DataFrame:
     """A Bloom filter of the non-null keys; by default about 0.2 percent of other keys pass it.
 

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,8 @@ _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _MIN_SAMPLE_FRACTION = 1e-4
 _MIN_SAMPLED_ROWS = 10
 
+_INEXACT_TYPES = (DoubleType, FloatType, VariantType)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -94,13 +96,16 @@ def row_salt(df: DataFrame) -> Column:
     The partition's number keeps piles of identical rows apart. Floating-point columns are left out, since
     a recomputed sum of them can differ in its last digit.
     """
-    stable = [
-        quoted(field.name)
-        for field in df.schema
-        if isinstance(field.dataType, AtomicType)
-        and not isinstance(field.dataType, DoubleType | FloatType | VariantType)
-    ]
-    return F.xxhash64(F.spark_partition_id(), *stable)
+    return F.xxhash64(F.spark_partition_id(), *_exact_values(df.schema))
+
+
+def _exact_values(schema: StructType, parent: str = "") -> Iterator[str]:
+    for field in schema:
+        path = parent + quoted(field.name)
+        if isinstance(field.dataType, StructType):
+            yield from _exact_values(field.dataType, f"{path}.")
+        elif isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, _INEXACT_TYPES):
+            yield path
 
 
 def _key_hash(columns: StructType) -> Column:

@@ -21,7 +21,8 @@ def sql_transform(
     """Run SQL in which `{name}` stands for one of `tables` and `:name` for one of `args`.
 
     A table is a frame, such as an earlier step's result, or a catalog name. Values are bound rather than
-    pasted into the text. Chained steps stay lazy and are optimized as one query.
+    pasted into the text. Chained steps stay lazy and are optimized as one query. The SQL runs as written, so
+    a hot join key is left to Spark's adaptive execution, which splits oversized partitions.
     """
     frames = {name: spark.table(table) if isinstance(table, str) else table for name, table in tables.items()}
     return spark.sql(sql, args=dict(args or {}), **frames)

@@ -3,13 +3,16 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.jobs import merge_audit, reporting_upkeep
 from tallymill.jobs.orders import REPORTING_MERGE, orders_to_merge
 from tallymill.operators.merge import Merge
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.workspace import Workspace, read_inputs
-from tallymill.sources.table_writes import Batch, merge_into_table
+from tallymill.schemas import REPORTING_ORDERS
+from tallymill.sources.table_writes import Batch, append_table, merge_into_table
+from tallymill.sources.tables import ensure_table
 
 _MERGE_INPUTS = ("order_feed", "customer_accounts", "reporting_orders")
 
@@ -22,6 +25,20 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_UPSERT_SQL = f"WITH {sql.FEED_SOURCE}, {sql.MERGED} SELECT * FROM merged"
 
 
+def merge_into_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert into a reporting table that is partitioned by purchase year, writing only the years that change."""
+    run = Workspace(spark, data_dir)
+    table, year = run.table("reporting_by_year"), {"purchase_year": F.year("purchase_date")}
+    ensure_table(spark, table, f"{REPORTING_ORDERS}, purchase_year int", partition_by=list(year))
+    append_table(run.read("reporting_orders").withColumns(year), table, Batch("initial copy"))
+    source = orders_to_merge(run.read("order_feed"), run.read("customer_accounts")).withColumns(year)
+    merge_into_table(source, table, REPORTING_MERGE, Batch(run.run_id))
+    return spark.table(table)
+
+
+MERGE_INTO_PARTITIONS_SQL = f"SELECT *, CAST(year(purchase_date) AS INT) AS purchase_year FROM ({MERGE_UPSERT_SQL})"
+
+
 def merge_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert only the orders that the reporting table lacks."""
     return _merged(Workspace(spark, data_dir), replace(REPORTING_MERGE, update_columns=()))

@@ -13,10 +13,12 @@ def timestamp_of(text: str) -> str:
 
 
 def date_of(text: str) -> str:
+    """`timestamp_of` without the time of day."""
     return f"CAST({timestamp_of(text)} AS DATE)"
 
 
 def total(amount: str) -> str:
+    """The sum of the non-null amounts, 0 if there are none."""
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28,2))"
 
 
@@ -33,6 +35,7 @@ def json_member(document: str, path: str) -> str:
 
 
 def user_members(user: str) -> str:
+    """The six columns of the users table, read from the JSON of one user."""
     paths = {
         "firstname": "name.first",
         "lastname": "name.last",

@@ -17,10 +17,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """`read_input` for several tables."""
     return [read_input(spark, data_dir, name) for name in names]
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of the input tables."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -35,17 +37,21 @@ class Workspace:
 
     @cached_property
     def database(self) -> str:
+        """The name of the database, which is created on first use."""
         args = {"name": f"tallymill_{self.run_id}", "location": self.path("tables")}
         self.spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", args=args)
         return args["name"]
 
     def path(self, name: str) -> str:
+        """A place for files in the workspace."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> str:
+        """The full name for a table in the workspace."""
         return f"{self.database}.{name}"
 
     def read(self, name: str) -> DataFrame:
+        """One of the input tables."""
         return read_input(self.spark, self.data_dir, name)
 
     def link(self, name: str) -> str:

@@ -7,9 +7,7 @@ an unquoted empty field for null and a quoted one for the empty string. Nothing
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.functions.dates import as_zoneless
 from tallymill.operators.columns import lowercase_columns
 from tallymill.schemas import Schema
 from tallymill.sources import filesystem
@@ -48,20 +46,6 @@ def load_csv(
     return lowercase_columns(spark.read.csv(path, schema, header=header, multiLine=multi_line, **options))
 
 
-def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """One row `(file_id, file_path, arrived_at, content)` per file below a folder.
-
-    This suits many modest files whose layouts differ and that are judged one by one.
-    """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("path").alias("file_path"),
-        as_zoneless(F.col("modificationTime")).alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
 def export_csv(df: DataFrame, path: str, header: bool = False, quote_all: bool = False) -> None:
     """Write a folder of CSV files in place of the previous export. A folder with other content is refused.
 

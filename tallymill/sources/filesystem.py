@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     fs, location = _locate(spark, path)
     return fs.exists(location)
 
@@ -33,6 +34,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     fs, location = _locate(spark, folder)
     if not fs.mkdirs(location):
         raise OSError(f"Could not create {folder}")

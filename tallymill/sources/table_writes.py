@@ -51,6 +51,7 @@ def last_batch_number(spark: SparkSession, name: str, writer: str) -> int | None
 
 
 def is_applied(spark: SparkSession, name: str, batch: Batch) -> bool:
+    """Whether the table has taken this batch, so that the work of preparing it can be skipped."""
     return _has_taken(_settled(spark, name), batch)
 
 

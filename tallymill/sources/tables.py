@@ -25,6 +25,8 @@ _LINKED = "tallymill.linked"
 
 @dataclass(frozen=True)
 class TableInfo:
+    """What the catalog knows about a table."""
+
     name: str
     schema: StructType
     provider: str | None
@@ -34,6 +36,7 @@ class TableInfo:
 
     @property
     def required_columns(self) -> list[str]:
+        """The columns that were `not null` when the table was created."""
         return [self.schema.names[int(n)] for n in self.properties.get(_REQUIRED, "").split()]
 
     @property
@@ -43,6 +46,7 @@ class TableInfo:
 
 
 def describe_table(spark: SparkSession, name: str) -> TableInfo:
+    """Look a table up in the catalog, without reading its rows."""
     statement = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
     details = json.loads(spark.sql(statement, args={"name": name}).collect()[0][0])
     return TableInfo(
@@ -104,6 +108,7 @@ def versions_folder(spark: SparkSession, name: str) -> str:
 
 
 def version_folder(spark: SparkSession, name: str, version: str) -> str:
+    """Where the files of one version of a table lie."""
     return f"{versions_folder(spark, name)}/{version}"
 
 
@@ -113,6 +118,7 @@ def database_of(spark: SparkSession, name: str) -> str:
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Set several table properties in one catalog update."""
     clause, args = _properties_clause(properties)
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {clause}", args={"name": name, **args})
 

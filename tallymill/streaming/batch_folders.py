@@ -44,6 +44,7 @@ class BatchFolders:
         return self.read()
 
     def require_open(self) -> None:
+        """Refuse to go on after `close`, whose rows assume that nothing more comes."""
         if filesystem.exists(self.spark, self._folder(_CLOSING_BATCH)):
             raise RuntimeError(f"The stream into {self.root} was declared ended")
 
@@ -72,6 +73,7 @@ class BatchCalendar:
     root: str
 
     def note(self, number: int, last_day: date) -> None:
+        """Record where a batch ends. Doing so again for a replayed batch changes nothing."""
         filesystem.make_folder(self.spark, f"{self.root}/{last_day.isoformat()}_{number}")
 
     def first_batch_within(self, reach: timedelta, of: date) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import zoneless
 from tallymill.jobs.datasets import ALLOWED_DELAY, CONSUMER_INPUTS, following_updates, is_late
 from tallymill.operators.barrier import all_sources_ready
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallymill.session import side_by_side
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchFolders
@@ -39,10 +39,12 @@ class ReadySignals:
 
     @property
     def signals(self) -> BatchFolders:
+        """The signals emitted so far."""
         return BatchFolders(self.spark, f"{self.folder}/signals", SIGNALS)
 
     @property
     def late_updates(self) -> BatchFolders:
+        """The updates that were set aside for coming too late."""
         return BatchFolders(self.spark, f"{self.folder}/late", f"{_UPDATE}, dataset string")
 
     def catch_up(self, updates: DataFrame) -> None:
@@ -52,7 +54,8 @@ class ReadySignals:
 
     def finish(self) -> DataFrame:
         """Declare the stream ended, emit the signals still held back, and return all of them."""
-        return self.signals.close(self._signals_of(self._carried.latest()))
+        rows = self._carried.latest()
+        return self.signals.close(self._signals_of(rows, find_hot_keys(rows, ["tenant_id"])))
 
     @property
     def _carried(self) -> BatchFolders:
@@ -74,13 +77,14 @@ class ReadySignals:
         rows = self._carried.latest(before=number).unionByName(
             counting.select("tenant_id", "dataset", "updated_at"), allowMissingColumns=True
         )
-        emitted = self.signals.write(self._signals_of(rows).where(F.col("ready_at") < horizon), number)
-        self._carried.write(_left_over(rows, emitted, horizon), number)
+        hot = find_hot_keys(rows, ["tenant_id"])
+        emitted = self.signals.write(self._signals_of(rows, hot).where(F.col("ready_at") < horizon), number)
+        self._carried.write(_left_over(rows, emitted, horizon, hot), number)
 
-    def _signals_of(self, rows: DataFrame) -> DataFrame:
-        signals = all_sources_ready(rows, "tenant_id", "dataset", "updated_at", self.required)
-        continued = lookup_join(signals, rows.select("tenant_id", "cycles").dropna(), ["tenant_id"])
-        return continued.withColumn("cycle", F.col("cycle") + F.coalesce("cycles", F.lit(0)))
+    def _signals_of(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        signals = all_sources_ready(rows, "tenant_id", "dataset", "updated_at", self.required, hot)
+        continued = lookup_join(signals, rows.select("tenant_id", "cycles").dropna(), ["tenant_id"], hot=hot)
+        return continued.withColumn("cycle", F.col("cycle") + F.zeroifnull("cycles"))
 
 
 @dataclass(frozen=True)
@@ -94,6 +98,7 @@ class UpdatePairs:
 
     @property
     def pairs(self) -> BatchFolders:
+        """The pairs emitted so far."""
         return BatchFolders(self.spark, f"{self.folder}/pairs", PAIRS)
 
     def catch_up(self, first: DataFrame, second: DataFrame) -> None:
@@ -124,12 +129,12 @@ class UpdatePairs:
         )
 
 
-def _left_over(rows: DataFrame, emitted: DataFrame, horizon: Column) -> DataFrame:
+def _left_over(rows: DataFrame, emitted: DataFrame, horizon: Column, hot: HotKeys) -> DataFrame:
     """What the next batch needs. Of a dataset's settled updates that still wait, one stands for all."""
     last = emitted.groupBy("tenant_id").agg(F.max("cycle").alias("cycle"), F.max("ready_at").alias("ready_at"))
     updated_at, ready_at = F.col("updated_at"), F.col("ready_at")
     return (
-        lookup_join(rows, last, ["tenant_id"])
+        lookup_join(rows, last, ["tenant_id"], hot=hot)
         .where(ready_at.isNull() | (updated_at > ready_at))
         .groupBy("tenant_id", "dataset", F.when(updated_at >= horizon, updated_at).alias("unsettled"))
         .agg(F.min(updated_at).alias("updated_at"), F.max("cycles").alias("cycles"))

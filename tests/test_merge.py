@@ -91,6 +91,12 @@ def test_a_pile_of_identical_target_rows_is_merged_by_many_tasks(spark, frame, a
     assert largest_task_share(merged) < 0.3
 
 
+def test_a_hot_key_in_a_single_input_partition_is_merged_by_many_tasks(spark, frame, as_if_large):
+    target = frame([(1, "old", amount) for amount in range(5000)], SCHEMA).coalesce(1)
+    merged = merge_upsert(target, frame([(1, "moved", 9)], SCHEMA), ["id"], ["name"])
+    assert largest_task_share(merged) < 0.3
+
+
 def test_two_large_sides_meet_in_a_single_join(spark, frame, as_if_large):
     plan = physical_plan(merge_upsert(large_target(spark, None), frame(SOURCE, SCHEMA), ["id"], ["name"]))
     assert (plan.count("Join type: "), plan.count("Arguments: hashpartitioning")) == (1, 2)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import purchase_figures as figures
+from tallymill.jobs.order_files import parse_landed_files
 from tallymill.jobs.orders import filter_orders, orders_to_merge
 from tallymill.jobs.purchase_report import (
     ReportTables,
@@ -17,9 +18,10 @@ from tallymill.jobs.purchase_report import (
 from tallymill.plans.order_report import PURCHASE_REPORT_SQL
 from tallymill.plans.workspace import read_input, read_inputs
 from tallymill.schemas import CUSTOMER_ACCOUNTS, ORDER_FEED, REPORTING_ORDERS
+from tallymill.sources.landing import LandingFolder
 from tallymill.sources.tables import save_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.frames import at, physical_plan
+from tests.frames import at, physical_plan, read_rows, session_settings
 from tests.stops import run_with_stops
 
 ORDERS = [
@@ -98,6 +100,18 @@ def test_a_folder_of_csv_files_gives_the_same_report_despite_stops(spark, db, ta
     )
 
 
+def test_files_read_in_splits_give_the_same_lines_as_files_read_whole(spark, odd_dir, tmp_path):
+    for file in read_rows(odd_dir, "order_files"):
+        if file["content"]:
+            (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"].removesuffix("\r").encode())
+    whole = rows_of(parse_landed_files(LandingFolder(spark, str(tmp_path))))
+    mostly_large = LandingFolder(spark, str(tmp_path), small_file_bytes=100)
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}
+    with session_settings(spark, tiny_splits):
+        assert mostly_large.has_large_files()
+        assert rows_of(parse_landed_files(mostly_large)) == whole
+
+
 def test_the_report_can_be_previewed_as_one_query_inside_the_jvm(spark, data_dir):
     report = purchase_report(*read_inputs(spark, data_dir, "order_feed", "customer_accounts", "reporting_orders"))
     assert_matches_sql(report, PURCHASE_REPORT_SQL, data_dir)
