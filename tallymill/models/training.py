@@ -8,7 +8,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizes import shuffle_partitions
+from tallymill.operators.sizes import is_small, shuffle_partitions
 
 
 @contextmanager
@@ -17,7 +17,8 @@ def held_for_training(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
 
     The cache keeps its lineage, so a lost executor's share is simply computed again.
     """
-    held = rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key).persist()
+    partitions = rows.sparkSession.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(rows)
+    held = rows.repartition(partitions, *key).sortWithinPartitions(*key).persist()
     try:
         yield held
     finally:

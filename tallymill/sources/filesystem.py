@@ -1,5 +1,6 @@
 """Small file operations on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -41,14 +42,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, unused_path: str, keep_after_failure: bool = False) -> Iterator[str]:
-    """A folder for the block to create and fill, removed when it ends. A path that exists already is refused."""
-    fs, location = _locate(spark, unused_path)
-    if fs.exists(location):
-        raise FileExistsError(unused_path)
+def temporary_folder(spark: SparkSession, prefix: str, keep_after_failure: bool = False) -> Iterator[str]:
+    """A new folder, named by `prefix` and a random suffix, for the block to write. It is removed afterwards."""
+    folder = prefix + uuid.uuid4().hex
+    fs, location = _locate(spark, folder)
     succeeded = False
     try:
-        yield unused_path
+        yield folder
         succeeded = True
     finally:
         if succeeded or not keep_after_failure:

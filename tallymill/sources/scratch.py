@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tallymill/{label}-{uuid.uuid4().hex}"
+    return _prefix(spark, label) + uuid.uuid4().hex
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stored_if_large(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def stored_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """`stored` for a copy that is not needed after the block, and is removed then."""
-    with filesystem.temporary_folder(df.sparkSession, new_folder(df.sparkSession, label)) as folder:
+    with filesystem.temporary_folder(df.sparkSession, _prefix(df.sparkSession, label)) as folder:
         yield _copy_at(df, folder)
 
 
@@ -71,6 +71,10 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def _prefix(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/tallymill/{label}-"
+
+
 def _copy_at(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

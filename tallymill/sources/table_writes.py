@@ -80,12 +80,11 @@ def append_missing(spark: SparkSession, name: str, missing: Change, batch: Batch
     if table.is_linked or table.partition_columns:
         rewrite_table(spark, name, lambda current: current.union(rows), batch, affected=lambda _: rows)
         return
-    version = new_version()
     # Once the change is noted, a restart needs these files to complete it.
-    with filesystem.temporary_folder(spark, _holding_folder(table, version), keep_after_failure=True) as holding:
+    with filesystem.temporary_folder(spark, _holding_prefix(table), keep_after_failure=True) as holding:
         rows.write.parquet(holding)
         if not spark.read.schema(rows.schema).parquet(f"{holding}/part-*").isEmpty():
-            _commit(spark, table, "append", version, batch)
+            _commit(spark, table, "append", holding.removeprefix(_holding_prefix(table)), batch)
         elif batch:
             set_properties(spark, name, _progress(batch))
 
@@ -193,7 +192,7 @@ def _switch_over(spark: SparkSession, table: TableInfo, kind: str, version: str)
     """Make a written change visible. Every step can be repeated without harm."""
     name = table.name
     if kind == "append":
-        holding = _holding_folder(table, version)
+        holding = _holding_prefix(table) + version
         for file in filesystem.list_names(spark, holding):
             filesystem.move(spark, f"{holding}/{file}", f"{table.location}/{file}")
     elif kind == "replace":
@@ -243,9 +242,9 @@ def _writer_property(writer: str) -> str:
     return f"tallymill.batch.{hashlib.sha256(writer.encode()).hexdigest()[:32]}"
 
 
-def _holding_folder(table: TableInfo, version: str) -> str:
-    """Hidden from readers, and inside the table's folder so that its files can be renamed into place."""
-    return f"{table.location}/_appending-{version}"
+def _holding_prefix(table: TableInfo) -> str:
+    """Where appended files wait: hidden from readers, but in the table's folder, from where they can be renamed."""
+    return f"{table.location}/_appending-"
 
 
 def _partition_id(table: TableInfo) -> Column:

@@ -90,6 +90,7 @@ def test_a_stopped_merge_loses_no_rows_and_happens_once(spark, frame, table):
 def test_each_writer_has_its_own_progress(spark, frame, db):
     name = f"{db}.log"
     ensure_table(spark, name, "n int")
+    # Spark masks properties that look like credentials; this writer's name is made up to look like one.
     for n, batch in enumerate([Batch("a", 3), Batch("a", 2), Batch("secret token", 1), Batch("a", 4)]):
         append_table(frame([(n,)], "n int"), name, batch)
     assert_rows(spark.table(name), [(0,), (2,), (3,)])
@@ -176,10 +177,11 @@ def test_a_brief_copy_is_removed_even_after_a_failure(spark, frame):
     assert not list(Path(shared_folder(spark)).glob("*/brief-*"))
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError), temporary_folder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("keep me")
+    with temporary_folder(spark, f"{tmp_path}/") as folder:
+        Path(folder).mkdir()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
 def test_compacting_keeps_the_rows_and_each_writers_progress(spark, frame, table):

@@ -1,4 +1,4 @@
-"""Callers' own SQL and pandas steps."""
+"""Callers' own SQL and pandas steps. The SQL injection here is made up for the test."""
 
 import pandas as pd
 import pytest
