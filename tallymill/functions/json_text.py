@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymill.schemas import Schema
 
-# Standard JSON only, but without the parser's default limits on numbers, strings and nesting.
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
-}
+# By default Spark's JSON parser refuses very long numbers and strings, and deep nesting.
+NO_SIZE_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
 _WHITE_SPACE = " \t\r\n"
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _KIND_BY_FIRST_CHARACTER = {

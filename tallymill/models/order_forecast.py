@@ -15,6 +15,9 @@ _YEAR = 365.25
 # A day counts half as much as one this many days later, which lets the trend bend.
 _HALF_LIFE_DAYS = 180
 
+# The trend is flat before this many years ago, so that one mistyped ancient date cannot make it overflow.
+_TREND_YEARS = 10
+
 
 def forecast_daily_orders(reporting: DataFrame, first_day: date, days: int = 56) -> DataFrame:
     """`forecast_orders` for `days` days from `first_day` on, learned from earlier days, beside `actual_orders`.
@@ -47,4 +50,5 @@ def _weekdays() -> dict[str, Column]:
 
 def _trend_and_season(offset: Column) -> dict[str, Column]:
     years = offset / _YEAR
-    return {"trend": years, "season_sin": F.sin(2 * math.pi * years), "season_cos": F.cos(2 * math.pi * years)}
+    trend = F.greatest(years, F.lit(-_TREND_YEARS))
+    return {"trend": trend, "season_sin": F.sin(2 * math.pi * years), "season_cos": F.cos(2 * math.pi * years)}

@@ -1,10 +1,10 @@
 """Merging a source into a target on key columns."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,32 +40,43 @@ class Merge:
         """The target after the merge."""
         if not self.update_columns:
             return target.unionByName(self.inserted(target, source))
-        is_stored = F.col("old").isNotNull()
-        values = [
-            F.when(is_stored, self._updated_value(field)).otherwise(self._inserted_value(field)).alias(field.name)
-            for field in target.schema
-        ]
+        values = [self._merged_value(field).alias(field.name) for field in target.schema]
         return pair_rows(target, self._conformed(target, source), self.keys).select(values)
 
     def updated(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target's own rows after the merge, whether or not they change."""
         values = [self._updated_value(field).alias(field.name) for field in target.schema]
-        return self._matched(target, source, "left").select(values)
-
-    def outdated(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """The target rows that the merge would really change, as they are before it."""
+        new = _new_rows(self._conformed(target, source), self.keys).drop("_scatter")
+        return lookup_join(_packed(target, self.keys, "old"), new, self.keys).select(values)
+
+    def touched(self, target: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The `columns` of the rows that the merge adds, and of those it really changes, before and after.
+
+        No other columns are read than these and the ones that tell a change.
+        """
+        needed = [*self.keys, *self.update_columns, *columns]
+        target = target.select([quoted(name) for name in target.columns if is_among(name, needed)])
+        fields = target.select(*columns).schema
+        before = F.struct([self._value("old", field.name).alias(field.name) for field in fields])
+        after = F.struct([self._merged_value(field).alias(field.name) for field in fields])
+        is_stored = F.col("old").isNotNull()
         same = [self._value("old", name).eqNullSafe(self._value("new", name)) for name in self.update_columns]
-        changing = self._matched(target, source, "inner").where(~reduce(and_, same, F.lit(True)))
-        return changing.select([self._value("old", name).alias(name) for name in target.columns])
+        return (
+            pair_rows(target, self._within(target)._conformed(target, source), self.keys)
+            .where(F.col("new").isNotNull() & ~reduce(and_, same, is_stored))
+            .select(F.inline(F.when(is_stored, F.array(before, after)).otherwise(F.array(after))))
+        )
 
     def inserted(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The rows that the merge adds, in the target's columns and types."""
         unmatched = _unmatched(target, _new_rows(self._conformed(target, source), self.keys), self.keys)
         return unmatched.select([self._inserted_value(field).alias(field.name) for field in target.schema])
 
-    def _matched(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
-        new = _new_rows(self._conformed(target, source), self.keys)
-        return lookup_join(_packed(target, self.keys, "old"), new.drop("_scatter"), self.keys, how)
+    def _within(self, target: DataFrame) -> Self:
+        """This merge for a target that has been cut down to some of its columns."""
+        if self.insert_columns is None:
+            return self
+        return replace(self, insert_columns=[name for name in self.insert_columns if is_among(name, target.columns)])
 
     def _conformed(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The source columns that take part, converted to the target's types."""
@@ -75,6 +86,9 @@ class Merge:
         require_columns(source, used, "merge source")
         return cast_to_schema(source, target.select([quoted(c) for c in target.columns if is_among(c, used)]).schema)
 
+    def _merged_value(self, field: StructField) -> Column:
+        return F.when(F.col("old").isNotNull(), self._updated_value(field)).otherwise(self._inserted_value(field))
+
     def _updated_value(self, field: StructField) -> Column:
         old = self._value("old", field.name)
         if not is_among(field.name, self.update_columns):

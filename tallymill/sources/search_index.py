@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallymill.functions.json_text import NO_SIZE_LIMITS
 from tallymill.operators.columns import require_columns
 from tallymill.operators.constraints import require_not_null
 from tallymill.operators.ranking import greatest_per_key
@@ -98,7 +99,7 @@ class FolderIndex:
         schema = stored if further_columns is None else f"{stored}, {further_columns}"
         if not filesystem.exists(spark, self.folder):
             return no_rows(spark, schema).drop("delivered")
-        deliveries = spark.read.json(self.folder, schema, mode="FAILFAST")
+        deliveries = spark.read.options(**NO_SIZE_LIMITS).json(self.folder, schema, mode="FAILFAST")
         return greatest_per_key(deliveries, ["index_name", "doc_id"], ["version", "delivered"]).drop("delivered")
 
 

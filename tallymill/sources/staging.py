@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.functions.json_text import NO_SIZE_LIMITS
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import DIALECT, MICROSECOND_FORMATS, RECORDS_PER_FILE
 from tallymill.sources.filesystem import path_segment
@@ -39,7 +40,7 @@ def stage_at(df: DataFrame, reference: str) -> str:
         # A fresh null marker cannot be confused with any text, not even in a table of one column.
         options = {**DIALECT, "header": "true", "nullValue": f"null-{uuid.uuid4().hex[:16]}"}
     else:
-        options = {**MICROSECOND_FORMATS, "ignoreNullFields": "false", "mode": "FAILFAST"}
+        options = {**MICROSECOND_FORMATS, **NO_SIZE_LIMITS, "ignoreNullFields": "false", "mode": "FAILFAST"}
     df.write.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).save(reference, file_format)
     layout = {"schema": df.schema.jsonValue(), "options": options}
     filesystem.write_note(df.sparkSession, f"{reference}/{_LAYOUT_NOTE}", json.dumps(layout))

@@ -139,26 +139,21 @@ def merge_into_table(source: DataFrame, name: str, merge: Merge, batch: Batch |
     are left alone.
     """
     spark = source.sparkSession
+    partition_columns = describe_table(spark, name).partition_columns
     if not merge.update_columns:
         append_missing(spark, name, lambda rows: merge.inserted(rows, source), batch)
-    elif not describe_table(spark, name).partition_columns:
+    elif not partition_columns:
         rewrite_table(spark, name, lambda rows: merge.apply(rows, source), batch)
     else:
         with stored_briefly(source, "merge-source") as copy:
-            _merge_into_partitions(copy, name, merge, batch)
-
-
-def _merge_into_partitions(source: DataFrame, name: str, merge: Merge, batch: Batch | None) -> None:
-    spark = source.sparkSession
-
-    def affected(rows: DataFrame) -> DataFrame:
-        outdated = merge.outdated(rows, source)
-        return outdated.union(merge.updated(outdated, source)).union(merge.inserted(rows, source))
-
-    def change(rows: DataFrame) -> DataFrame:
-        return merge.updated(rows, source).union(merge.inserted(spark.table(name), source))
-
-    rewrite_table(spark, name, change, batch, affected)
+            rewrite_table(
+                spark,
+                name,
+                # A key may be stored in a partition that does not change, so inserts consult the whole table.
+                change=lambda rows: merge.updated(rows, copy).union(merge.inserted(spark.table(name), copy)),
+                batch=batch,
+                affected=lambda rows: merge.touched(rows, copy, partition_columns),
+            )
 
 
 def _write_partitions(

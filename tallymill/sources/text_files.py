@@ -13,11 +13,11 @@ def append_text(df: DataFrame, col: str, path: str, by: str | None = None) -> No
 
     With `by`, every value of that column has a subfolder of its own.
     """
-    texts = df.where(F.col(col).isNotNull())
-    if by is None:
-        texts.select(col).write.mode("append").text(path)
-    else:
-        texts.select(F.url_encode(by).alias(by), col).write.mode("append").partitionBy(by).text(path)
+    folders = [] if by is None else [by]
+    texts = df.dropna(subset=col).select(*[F.url_encode(name).alias(name) for name in folders], col)
+    # Readers drop a byte-order mark that starts a file, so texts that begin with one go last.
+    arranged = texts.sortWithinPartitions(*folders, F.col(col).startswith("\N{BYTE ORDER MARK}"))
+    arranged.write.mode("append").partitionBy(folders).text(path)
 
 
 def scan_text(

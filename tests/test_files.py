@@ -143,6 +143,12 @@ def test_appending_text_leaves_earlier_files_alone(spark, frame, tmp_path):
     assert whole == {f"file:{path}": path.read_bytes().decode() for path in tmp_path.glob("*.txt")}
 
 
+def test_a_leading_byte_order_mark_is_not_lost_at_the_start_of_a_file(spark, frame, tmp_path):
+    rows = [("a", "\N{BYTE ORDER MARK}marked"), ("a", "plain")]
+    append_text(frame(rows, "dataset string, text string").coalesce(1), "text", str(tmp_path), by="dataset")
+    assert_rows(scan_text(spark, str(tmp_path), by="dataset"), rows)
+
+
 def test_each_route_with_rows_gets_a_folder(frame, tmp_path):
     n = F.col("n")
     stored = store_routes(frame([(1,), (None,)], "n int"), [(n < 0, "unused"), (n > 0, "007")], "rest", f"{tmp_path}/r")

@@ -58,9 +58,12 @@ def test_unknown_columns_are_refused(frame):
         merge_upsert(frame([], SCHEMA), frame([], "id int"), ["id"], ["name"])
 
 
-def test_only_real_changes_count_as_outdated(frame):
-    source = frame([(1, None, 0), (2, "kept", 0)], SCHEMA)
-    assert_rows(Merge(["id"], ["name"]).outdated(frame(TARGET, SCHEMA), source), TARGET[:2])
+def test_only_real_changes_and_inserts_touch_a_row(frame, at_any_size):
+    source = frame([(1, None, 0), (2, "kept", 0), (3, "new", 40)], SCHEMA)
+    touched = Merge(["id"], ["name"]).touched(frame(TARGET, SCHEMA), source, ["id", "name", "amount"])
+    assert_rows(touched, [*TARGET[:2], (1, None, 10), (1, None, 11), (3, "new", 40)])
+    without_key = Merge(["id"], ["name"], ["name", "amount"]).touched(frame(TARGET, SCHEMA), source, ["id"])
+    assert_rows(without_key, [(1,)] * 4 + [(None,)])
 
 
 @given(st.lists(ROWS, max_size=15), st.lists(ROWS, max_size=8, unique_by=lambda row: row[0]))
