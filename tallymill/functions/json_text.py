@@ -1,16 +1,22 @@
 """Strict JSON checks and parsing of text held in a column."""
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tallymill.schemas import Schema
+from tallymill.schemas import Schema, as_struct
 
 # By default Spark's JSON parser refuses very long numbers and strings, and deep nesting.
 NO_SIZE_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
+
+# A member name that no text can contain, since it is drawn when the program starts.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
 _WHITE_SPACE = " \t\r\n"
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _KIND_BY_FIRST_CHARACTER = {
@@ -46,36 +52,25 @@ def json_kind(text: Column) -> Column:
 
 
 def parse_json(text: Column, schema: Schema, strict: bool = False) -> Column:
-    """Parse the members named in `schema`. Invalid JSON gives null, or fails the job if `strict`."""
-    parsed = F.when(is_json(text), read_members(text, schema))
-    return parsed.when(text.isNotNull(), F.raise_error(F.lit("Invalid JSON"))) if strict else parsed
-
-
-def read_members(valid_json: Column, schema: Schema) -> Column:
-    """`parse_json` for text that is known to be valid.
+    """Parse the members named in `schema`. Invalid JSON gives null, or fails the job if `strict`.
 
     A member that does not fit its type is null. A `string` member fits everything: it takes a string's
     value, and the JSON text of any other value.
     """
-    return F.from_json(valid_json, schema, _STRICT)
+    carefully = F.when(is_json(text), F.from_json(text, schema, _STRICT))
+    if strict:
+        carefully = carefully.when(text.isNotNull(), F.raise_error(F.lit("Invalid JSON")))
+    return F.coalesce(_parse_if_flawless(text, as_struct(schema)), carefully)
 
 
-def read_elements(valid_json: Column, member: str) -> Column:
-    """The text of each element of an array member, for `read_members` to parse one by one.
+def parse_json_records(text: Column, member: str, record: Schema) -> Column:
+    """`parse_json` for one `member` that is an array of records, where an odd record spoils none of the others.
 
-    A string element comes without its quotes, so one that spells out an object would pass for that object.
-    Such strings are nulled: they are the elements that have no quotes left once the escaped ones are gone.
+    The result is a struct with that member, or null for invalid JSON.
     """
-
-    def elements(text: Column) -> Column:
-        return read_members(text, f"`{member}` array<string>")[member]
-
-    without_escaped_quotes = F.regexp_replace(valid_json, r'\\(\\|"|u0022)', "_")
-    checked = F.zip_with(
-        elements(valid_json), elements(without_escaped_quotes), lambda text, plain: F.when(plain.contains('"'), text)
-    )
-    has_escaped_quotes = valid_json.rlike(r'\\("|u0022)')
-    return F.when(has_escaped_quotes, checked).otherwise(elements(valid_json))
+    one_by_one = F.transform(_element_texts(text, member), lambda element: F.from_json(element, record, _STRICT))
+    carefully = F.when(is_json(text), F.struct(one_by_one.alias(member)))
+    return F.coalesce(_parse_if_flawless(text, StructType().add(member, ArrayType(as_struct(record)))), carefully)
 
 
 def is_json_number(text: Column, value: int | Decimal) -> Column:
@@ -87,3 +82,39 @@ def is_json_number(text: Column, value: int | Decimal) -> Column:
     digits = F.btrim(F.regexp_replace(numeral, r"[eE].*|[-.]", ""), F.lit("0"))
     wanted_digits = "".join(map(str, Decimal(value).as_tuple().digits)).strip("0")
     return numeral.rlike(_NUMBER) & (numeral.try_cast("double") == float(value)) & (digits == wanted_digits)
+
+
+def _parse_if_flawless(text: Column, schema: StructType) -> Column:
+    """Check and parse in a single pass, which serves most texts; null unless the text is one object that fits.
+
+    The text becomes the first element of an array. A marked element after it is found in second and last
+    place only if the text held one complete value and nothing else.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    element = StructType(list(schema)).add(_MARK, "boolean")
+    wrapper = StructType().add(_MARK, ArrayType(element)).add("flaw", "string")
+    parsed = F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "flaw"})
+
+    def unwrapped(result: Column) -> Column:
+        elements = result[_MARK]
+        is_whole = (F.array_size(elements) == 2) & F.get(elements, 1)[_MARK]
+        return F.when(result["flaw"].isNull() & is_whole, F.get(elements, 0).dropFields(_MARK))
+
+    # As the argument of a function, the parse runs once however often its result is used.
+    return F.get(F.transform(F.array(parsed), unwrapped), 0)
+
+
+def _element_texts(valid_json: Column, member: str) -> Column:
+    """The text of each element of an array member.
+
+    A string element comes without its quotes, so one that spells out an object would pass for that object.
+    Such strings are nulled: they are the elements that have no quotes left once the escaped ones are gone.
+    """
+
+    def elements(text: Column) -> Column:
+        return F.from_json(text, f"`{member}` array<string>", _STRICT)[member]
+
+    without_escaped_quotes = F.regexp_replace(valid_json, r'\\(\\|"|u0022)', "_")
+    return F.zip_with(
+        elements(valid_json), elements(without_escaped_quotes), lambda text, plain: F.when(plain.contains('"'), text)
+    )

@@ -1,14 +1,14 @@
 """Reading users out of the user service's JSON answers.
 
-An answer is `{"results": [user, ...]}`. Each user is parsed on its own and only for the members that are
-needed, so an odd value spoils neither its neighbours nor the other fields.
+An answer is `{"results": [user, ...]}`. Only the members that are needed are parsed, and an odd value
+spoils neither the other fields nor the other users.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DATE_FORMS
-from tallymill.functions.json_text import is_json, read_elements, read_members
+from tallymill.functions.json_text import parse_json_records
 from tallymill.functions.text import names_of_nulls
 from tallymill.operators.columns import flatten_fields, take_results, with_costly_column
 from tallymill.operators.constraints import fail_on
@@ -46,8 +46,8 @@ def judge_answers(answers: DataFrame) -> DataFrame:
     The verdict is 'ok' or the first obstacle: 'no_answer', 'http_error', 'no_body', 'invalid_json',
     'no_results' or 'missing_field'. `users` counts the results and `missing` lists the lacking paths.
     """
-    parsed = take_results(_with_results(answers).withColumn("users", F.array_size("results")), "results")
-    parsed = with_costly_column(parsed, "user", read_members(F.col("result"), _USER))
+    counted = _with_results(answers, _USER).withColumn("users", F.array_size("results"))
+    parsed = take_results(counted, "results", name="user")
     paths = {name: f"user.{path}" for name, path in USER_PATHS.items()}
     flat = flatten_fields(parsed, paths, keep=[*answers.columns, "envelope", "users"])
 
@@ -84,9 +84,8 @@ def first_users(responses: DataFrame, *keep: str) -> DataFrame:
 
 def flatten_all_users(responses: DataFrame) -> DataFrame:
     """A typed row for every user of every successful answer. An unfit value nulls only its own column."""
-    results = _with_results(responses.where(F.col("status") == OK)).select("response_id", "results")
-    users = take_results(results, "results", first_only=False)
-    users = with_costly_column(users, "user", read_members(F.col("result"), _DETAILED_USER))
+    results = _with_results(responses.where(F.col("status") == OK), _DETAILED_USER)
+    users = take_results(results.select("response_id", "results"), "results", first_only=False, name="user")
     day = F.substring("user.dob.date", 1, 10)
     return users.select(
         "response_id",
@@ -98,11 +97,9 @@ def flatten_all_users(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_results(answers: DataFrame) -> DataFrame:
-    """Add `results`, the text of each user, and the `envelope` around it, which is null unless the JSON is valid."""
-    body = F.col("body")
-    results = read_elements(body, "results").alias("results")
-    envelope = F.when((F.col("status") == OK) & is_json(body), F.struct(results))
+def _with_results(answers: DataFrame, user_schema: str) -> DataFrame:
+    """Add the parsed users as `results`, and the `envelope` around them, which is null unless the JSON is valid."""
+    envelope = F.when(F.col("status") == OK, parse_json_records(F.col("body"), "results", user_schema))
     return with_costly_column(spread(answers), "envelope", envelope).withColumn("results", F.col("envelope.results"))
 
 

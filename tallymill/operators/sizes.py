@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_SMALLEST_FILE_SPLIT = 4 << 20
+# Spark cuts files into splits of at least 4 MB, so with less input than this per core, most cores stay idle.
+_BYTES_TO_KEEP_A_CORE_BUSY = 2 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
 
 
@@ -44,7 +45,7 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT / 2 else df
+    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_TO_KEEP_A_CORE_BUSY else df
 
 
 def arranged_for_writing(df: DataFrame, partition_column: str) -> DataFrame:

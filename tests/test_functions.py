@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.csv_text import split_fields, split_lines, split_records, unquote
 from tallymill.functions.dates import as_instant, as_zoneless, extract_year, interval, parse_timestamp
-from tallymill.functions.json_text import is_json_number, json_kind, parse_json
+from tallymill.functions.json_text import is_json_number, json_kind, parse_json, parse_json_records
 from tallymill.functions.money import mean_of, total_of
 from tallymill.functions.text import ascii_lower, fold
 
@@ -153,7 +153,9 @@ def test_json_validity_agrees_with_the_standard_library(evaluate, cases):
             return False
         return True
 
-    assert_maps(evaluate, lambda value: json_kind(value).isNotNull(), {text: is_valid(text) for text in texts})
+    expected = {text: is_valid(text) for text in texts}
+    assert_maps(evaluate, lambda value: json_kind(value).isNotNull(), expected)
+    assert_maps(evaluate, lambda value: parse_json_records(value, "a", "n int").isNotNull(), expected)
 
 
 def test_deep_and_long_json_is_parsed_whole(evaluate):
@@ -168,6 +170,18 @@ def test_parse_json_nulls_unfit_members_and_can_be_strict(evaluate):
         evaluate(lambda value: parse_json(value, schema, strict=True), ['{"a":1} trailing'])
 
 
+def test_records_are_parsed_alike_whether_or_not_a_neighbour_is_odd(evaluate):
+    def numbers(value):
+        parsed = parse_json_records(value, "rows", "n int")
+        return F.when(parsed.isNotNull(), F.coalesce(parsed["rows"]["n"], F.array()))
+
+    odd = ["null", "7", '"text"', '""', "[]", '[{"n":5}]', '{"n":"x"}', '{"n":[{"n":5}]}', json.dumps('{"n":5}')]
+    expected = {f'{{"rows":[{{"n":1}},{element},{{"n":3}}]}}': [1, None, 3] for element in odd}
+    without_rows = ["{}", "null", "7", '[{"rows":[{"n":1}]}]', '{"rows":{"n":1}}', '{"flaw":"x"}']
+    invalid = ["", "{},{}", '{}],"a":[{}', "{}]}", "{} x", '{"rows":[{"n":1}]', '{"a":[{}', None]
+    assert_maps(evaluate, numbers, expected | dict.fromkeys(without_rows, []) | dict.fromkeys(invalid))
+
+
 def test_numbers_compare_exactly_in_any_spelling(evaluate):
     equal = ["42", "42.000", "4.2e1", "420E-1", "0.042e+3", "\t42\r\n"]
     other = ["42.00000000000000000001", "41.99999999999999999999", "-42", "420", '"42"', "042", "42.", "42d", "+42"]
