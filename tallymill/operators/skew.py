@@ -93,10 +93,10 @@ def lookup_join(
 def row_salt(df: DataFrame) -> Column:
     """A number that scatters rows, yet is the same when a task is retried, which a random one would not be.
 
-    The partition's number keeps piles of identical rows apart. Floating-point columns are left out, since
-    a recomputed sum of them can differ in its last digit.
+    Identical rows from neighbouring partitions differ in the lowest bits, so even a pile of them fills all
+    salts evenly. Floating-point columns are left out, since a recomputed sum can differ in its last digit.
     """
-    return F.xxhash64(F.spark_partition_id(), *_exact_values(df.schema))
+    return F.xxhash64(F.lit("salt"), *_exact_values(df.schema)).bitwiseXOR(F.spark_partition_id())
 
 
 def _exact_values(schema: StructType, parent: str = "") -> Iterator[str]:

@@ -85,7 +85,7 @@ def large_target(spark, hot_key: int | None):
     return spark.range(20_000, numPartitions=16).select(key, F.lit("old"), F.lit(0)).toDF("id", "name", "amount")
 
 
-@pytest.mark.parametrize("hot_key", [1, 2, None])
+@pytest.mark.parametrize("hot_key", [1, 2, 6, 8, 10, None])
 def test_a_pile_of_identical_target_rows_is_merged_by_many_tasks(spark, frame, as_if_large, hot_key):
     source = [(1, "moved", 9), (4, "new", 9), (None, "no key", 9)]
     merged = merge_upsert(large_target(spark, hot_key), frame(source, SCHEMA), ["id"], ["name"])
