@@ -12,7 +12,7 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     The texts must be distinct; `a` has the smaller one. Each text is filed under every way to put one
     blank into it, over a letter or between two. Two texts share such a pattern exactly if they are one
     edit apart, so the join meets only true pairs, and a pattern holds at most one text per letter of the
-    alphabet. Only hashes are shuffled, however long the texts are.
+    alphabet. Patterns are shuffled as hashes; making them takes time quadratic in the length of a text.
     """
     rows = texts.select(F.xxhash64(text).alias("id"), F.struct(*texts.columns).alias("row"))
     patterns = _blank_patterns(spread(texts.select(text)), F.col(text)).hint("merge")
