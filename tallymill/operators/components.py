@@ -1,7 +1,6 @@
 """Grouping members that are connected through shared values, over any number of steps."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,25 +34,25 @@ def label_linked(
     return lookup_join(rows, labels, [member]).withColumn("component", F.coalesce("component", member))
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES, min_passes: int = 1) -> DataFrame:
     """`(vertex, label)` for the vertices that undirected edges `(a, b)` join to another vertex.
 
     Uses randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): each pass merges every vertex into its neighbour with the least hash. The graph shrinks by a
-    constant factor per pass, so even a long chain takes a logarithmic number of passes.
+    constant factor per pass, so even a long chain takes a logarithmic number of passes. After `min_passes`,
+    contraction stops as soon as at most `remainder_edges` are left.
     """
     edges = stored(_simple(edges), "edges")
     merges = []
-    for seed in count():
-        merges.append(stored(_least_neighbours(edges, seed), "merges"))
+    while len(merges) < min_passes or (remaining := edges.count()) > remainder_edges:
+        merges.append(stored(_least_neighbours(edges, seed=len(merges)), "merges"))
         edges = stored(_contracted(edges, merges[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= remainder_edges:
-            break
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_label_remainder, merges[-1].schema))
 
-    labels = merges.pop()
+    labels = edges.toDF("vertex", "label")
+    if remaining:
+        labels = edges.coalesce(1).mapInArrow(_label_remainder, labels.schema)
+    elif merges:
+        labels = merges.pop()
     for earlier in reversed(merges):
         followed = lookup_join(earlier, labels.toDF("label", "final"), ["label"])
         labels = stored(followed.select("vertex", F.coalesce("final", "label").alias("label")), "labels")
