@@ -60,7 +60,8 @@ def find_contamination(
     and the copy spans the words from `first_word` up to `end_word`; otherwise these three are null. Items of fewer
     than three words, null ones included, match nothing. Every `block_bytes` of benchmark take two more passes.
     """
-    return _with_best_match(docs.select("doc_id", "text"), benchmark, evidence, block_bytes).select("row.doc_id", "match.*")
+    matched = _with_best_match(docs.select("doc_id", "text"), benchmark, evidence, block_bytes)
+    return matched.select("row.doc_id", "match.*")
 
 
 def without_contamination(
@@ -151,8 +152,9 @@ def _best_match(docs: DataFrame, block: pa.RecordBatch, evidence: Evidence) -> C
 
     seeds = np.flatnonzero(_are_rare(items, places, frequencies[gram_of], n_docs))
     seeds = seeds[np.argsort(hashes[seeds])]
-    matcher = broadcast(docs.sparkSession, _Matcher(block["item_id"], items, _Grams(hashes[seeds]), places[seeds], evidence))
-    return over_texts(lambda texts: matcher.value.best_matches(texts), _MATCH_TYPE, "row.text")
+    matcher = _Matcher(block["item_id"], items, _Grams(hashes[seeds]), places[seeds], evidence)
+    shared = broadcast(docs.sparkSession, matcher)
+    return over_texts(lambda texts: shared.value.best_matches(texts), _MATCH_TYPE, "row.text")
 
 
 def _document_frequencies(docs: DataFrame, grams: _Grams) -> tuple[int, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Exchange clustering of words (Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering", 1998)."""
+"""Exchange clustering (Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering", 1998)."""
 
 import numpy as np
 

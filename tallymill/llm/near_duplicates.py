@@ -79,7 +79,8 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
         first = F.min(F.struct(rank, "node", "key", "size", "halves")).alias("first")
         nodes = store(rows.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
-        labelled = store(_with_components(nodes.select("digest", "node", "rank"), _labels(docs, nodes, likeness, store)))
+        labels = _labels(docs, nodes, likeness, store)
+        labelled = store(_with_components(nodes.select("digest", "node", "rank"), labels))
         keepers = labelled.groupBy("component").agg(F.min("rank").alias("keeper"))
         keepers = lookup_join(labelled, keepers, ["component"], "inner").select("digest", "keeper")
         result = lookup_join(rows.drop("halves"), keepers, ["digest"]).select(
@@ -209,7 +210,8 @@ def _prefixes(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
         )
         .where("bridges")
     )
-    held = lookup_join(sets.select("node", F.explode("shingles").alias("shingle")), store(bridges), ["shingle"], "inner")
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = lookup_join(held, store(bridges), ["shingle"], "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "main"))).alias("ordered")
     ordered = held.groupBy("node").agg(rarest_first, F.count("*").alias("count")).join(sets.drop("shingles"), "node")
     entries = ordered.select("*", F.posexplode("ordered").alias("place", "entry")).withColumns(

@@ -146,8 +146,10 @@ def _after_cue(kind: str, cues: Iterable[str], joint: str, value: str, is_valid:
 
 _LABEL = r"(?i: (?:number|no\.?|nr\.?|id))?(?: is)?[ .:#=]{1,4}"
 _ASSIGNMENT = r"""["']? ?[:=] ?["']?"""
-_SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "smtp", "imap", "postgres", "postgresql", "mysql", "mongodb", "redis")
+_SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "smtp", "postgres", "postgresql", "mysql", "mongodb", "redis")
+_PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax")
 _STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Boulevard|Blvd|Lane|Ln|Drive|Dr|Court|Ct|Place|Square|Way"
+_STREET = rf"[0-9]{{1,5}} (?:[A-Z][\w'-]* ){{1,4}}(?:{_STREET_TYPES})\b"
 
 _PARSERS = (
     _Parser(
@@ -171,17 +173,13 @@ _PARSERS = (
     ),
     _Parser("phone", _spellings("+", string.digits), re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(9, 15)),
     _after_cue("url_login", _spellings(_SCHEMES, ["://"]), "", r"[^\s/?#@]++(?=@[\w\[])"),
-    _after_cue(
-        "local_phone", ("tel", "telephone", "phone", "mobile", "fax"), _LABEL, r"[(0-9][ ().0-9-]+[0-9]", _has_digits(7, 15)
-    ),
+    _after_cue("local_phone", _PHONE_CUES, _LABEL, r"[(0-9][ ().0-9-]+[0-9]", _has_digits(7, 15)),
     _after_cue("iban", ["iban"], _LABEL, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban),
     _after_cue("account", ("account", "acct"), _LABEL, r"[A-Z]{0,3}[0-9](?:-?[0-9])++\b", _has_digits(6, 20)),
     _after_cue(
         "ssn", ("ssn", "social security"), _LABEL, r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}\b", _is_social_security_number
     ),
-    _after_cue(
-        "street_address", ("address", "lives at"), _LABEL, rf"[0-9]{{1,5}} (?:[A-Z][\w'-]* ){{1,4}}(?:{_STREET_TYPES})\b"
-    ),
+    _after_cue("street_address", ("address", "lives at"), _LABEL, _STREET),
     _after_cue(
         "secret",
         ("password", "passwd", "secret", "token", "api_key", "apikey"),

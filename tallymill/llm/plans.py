@@ -8,14 +8,18 @@ output. Where SQL can state a result or part of it, a constant beside the plan d
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.contamination import find_contamination
 from tallymill.llm.exact_duplicates import DuplicateStream, sha256
 from tallymill.llm.language_model import train_class_model
+from tallymill.llm.near_duplicates import Likeness, near_duplicates
 from tallymill.llm.packing import pack_documents
 from tallymill.llm.personal_data import FORM_KINDS, find_personal_data
+from tallymill.llm.quality import train_quality_model
 from tallymill.llm.sharding import shard_contiguously
 from tallymill.llm.tasks import whole_text
 from tallymill.llm.token_store import TokenStore
 from tallymill.llm.tokens import Encoder, tokenizer_path
+from tallymill.llm.toxicity import ToxicityModel, train_toxicity_model
 from tallymill.plans.workspace import input_path
 from tallymill.sources.scratch import new_folder
 
@@ -23,6 +27,8 @@ SEQUENCE_TOKENS = 4096
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
+_TOXICITY_FOLD = (4, 2)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -34,6 +40,39 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True)).alias("held_out")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that has not seen the labels of a third of them."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=3, fold=1)
+    model = train_quality_model(docs, _labels(spark, data_dir, "quality").where(~is_held_out))
+    return model.score(docs).select("doc_id", is_held_out, "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the labels of a quarter of them."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scores.select("doc_id", held_out(*_TOXICITY_FOLD), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier behind `toxicity_scores`."""
+    labels = _labels(spark, data_dir, "toxic").where(~held_out(*_TOXICITY_FOLD))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where five-word shingle sets with a similarity of 0.85 or more are linked."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Likeness(threshold=0.85))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a copy of a benchmark item, and which one and where."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))

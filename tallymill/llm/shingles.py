@@ -48,7 +48,8 @@ class ShingleSets:
 
     def half_keys(self, collections: int) -> np.ndarray:
         """For each set and each collection of MinHash functions, one hash of the collection's values."""
-        draws = np.random.default_rng(0).integers(1 << 32, size=(collections, HASHES_PER_COLLECTION, 2), dtype=np.uint32)
+        shape = (collections, HASHES_PER_COLLECTION, 2)
+        draws = np.random.default_rng(0).integers(1 << 32, size=shape, dtype=np.uint32)
         values = (self.hashes >> np.uint64(32)).astype(np.uint32)
         permuted = np.empty_like(values)
         keys = np.tile(np.arange(1, collections + 1, dtype=np.uint64), (len(self.sizes), 1))
