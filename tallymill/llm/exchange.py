@@ -47,7 +47,7 @@ def _add_unit(pairs: np.ndarray, to: int, leaving: np.ndarray, arriving: np.ndar
 
 def _gains(pairs: np.ndarray, leaving: np.ndarray, arriving: np.ndarray, repeats: float) -> np.ndarray:
     """For every class at once, the change in log likelihood if a unit that is in no class joins it."""
-    now, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=0)
+    now, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=0) + leaving
     rows = _x_log_x(pairs + leaving) - now
     columns = _x_log_x(pairs + arriving[:, None]) - now
     between = rows.sum(axis=1) - rows.diagonal() + columns.sum(axis=0) - columns.diagonal()
