@@ -1,8 +1,8 @@
 """A toxicity classifier: a support vector machine on sentences, with a subsequence string kernel.
 
 The kernel of two sentences adds up that of all pairs of their distinct words. It is approximated by the Nyström
-method, with the most suspect words of the training texts as landmarks. Each word then has a fixed share in a
-sentence's margin, which is computed once per distinct word.
+method, with the most suspect words and their harmless look-alikes as landmarks. Each word then has a fixed share in
+a sentence's margin, which is computed once per distinct word.
 
 A label may be given to one sentence or to a longer text. All sentences of a clean text are clean, and the toxic
 ones of a toxic text are found during training (Andrews et al., "Support vector machines for multiple-instance
@@ -11,7 +11,7 @@ learning", 2002). A text's score weighs its worst sentence and how densely it ho
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -34,8 +34,9 @@ _SIMILARITY_FLOOR = 0.15
 _MAX_SENTENCE_WORDS = 24
 _MAX_WORD_CHARACTERS = 64
 _SUBSEQUENCE_WEIGHT = 2
-_TRAINING_PASSES = 6
-_HARD_SENTENCES_PER_PASS = 1000
+_SURELY_SUSPECT = np.log(50)
+_TRAINING_PASSES = 3
+_CLEAN_SENTENCES_PER_PASS = 1000
 # Added to a text's length, so that one sentence does not make a short text dense.
 _DENSITY_PRIOR_WORDS = 100
 
@@ -53,36 +54,39 @@ class ToxicityModel:
     text_weights: np.ndarray
 
     @staticmethod
-    def fit(examples: Examples, n_landmarks: int = 384, cost: float = 1.0) -> ToxicityModel:
+    def fit(examples: Examples, n_landmarks: int = 384, cost: float = 0.5) -> ToxicityModel:
         """Train on labelled sentences or texts. `cost` weighs margin violations against the size of the weights.
 
         Unless there are words under both labels, the model has no landmarks and gives every text the score 0.
         """
-        sentences = _Sentences.of(examples.texts)
-        in_toxic_text = examples.labels[owners(sentences.text_offsets)] == 1
-        if in_toxic_text.all() or not in_toxic_text.any():
+        sentences, labels = _Sentences.of(examples.texts), examples.labels
+        text_of = owners(sentences.text_offsets)
+        if len(np.unique(labels[text_of])) < 2:
             return ToxicityModel(Landmarks.of(pa.array([], pa.string())), np.zeros(0), 0.0, np.array([-np.inf, 0, 0]))
 
-        suspicion = _suspicion(sentences, examples.labels)
-        landmarks = Landmarks.of(sentences.vocabulary.take(np.argsort(-suspicion, kind="stable")[:n_landmarks]))
-        kernel, whitening = landmarks.similarities(sentences.vocabulary, _SIMILARITY_FLOOR), _whitening(landmarks)
-
-        # Training starts from the sentences that are as suspect as the worst one of most toxic texts.
-        margins = reduce_lists(np.maximum, suspicion[sentences.ids], sentences.offsets)
-        worst = _best_of_each(margins, sentences.text_offsets)
-        suspect = margins >= np.quantile(margins[worst[in_toxic_text[worst]]], 0.25)
-        toxic, clean, hard = suspect, np.flatnonzero(~in_toxic_text), np.zeros(0, np.int64)
-        for _ in range(_TRAINING_PASSES):
-            witnesses = np.union1d(worst, np.flatnonzero(toxic))
-            # Only clean sentences near the margin can be support vectors, so the others need no features.
-            hard = np.union1d(hard, clean[np.argsort(-margins[clean])[:_HARD_SENTENCES_PER_PASS]])
-            chosen = np.append(witnesses[in_toxic_text[witnesses]], hard)
-            features = sentences.kernel_sums(chosen, kernel, len(landmarks)) @ whitening
-            direction, bias = _linear_svm(features, np.where(in_toxic_text[chosen], 1.0, -1.0), cost)
-            weights = whitening @ direction
-            margins = sentences.sums(kernel.times(weights, len(sentences.vocabulary))) + bias
-            worst, toxic = _best_of_each(margins, sentences.text_offsets), suspect | (margins > 0)
-        return ToxicityModel(landmarks, weights, bias, _calibration(sentences.summaries(margins), examples.labels))
+        # The machine finds its own training texts cleaner than new ones, so some are saved for the calibration.
+        saved = np.unique(text_of[labels[text_of] == 0])[1::3]
+        roles = np.where(np.isin(np.arange(len(labels)), saved), -1, labels)
+        suspicion = _suspicion(sentences, roles)
+        suspects = np.argsort(-suspicion, kind="stable")[: n_landmarks // 2]
+        disguised = sentences.disguised(suspects)
+
+        def train(words: np.ndarray) -> tuple[Landmarks, np.ndarray, float, np.ndarray]:
+            landmarks = Landmarks.of(sentences.vocabulary.take(words))
+            kernel = landmarks.similarities(disguised.vocabulary, _SIMILARITY_FLOOR)
+            weights, bias = _train_machine(sentences, disguised, roles, suspicion, kernel, _whitening(landmarks), cost)
+            return landmarks, weights, bias, kernel.times(weights, len(disguised.vocabulary))
+
+        # Harmless words that resemble an insult can be told from it only if they are landmarks too.
+        clean_uses = np.bincount(sentences.ids[roles[text_of][owners(sentences.offsets)] == 0])
+        mistaken = np.maximum(train(suspects)[-1][: len(clean_uses)], 0) ** 4 * clean_uses
+        look_alikes = np.argsort(-mistaken, kind="stable")[: n_landmarks // 2]
+        landmarks, weights, bias, shares = train(np.union1d(suspects, look_alikes))
+
+        plain, altered = (texts.summaries(texts.sums(shares) + bias) for texts in (sentences, disguised))
+        clean = plain[np.append(np.flatnonzero(labels == 0), np.tile(saved, 3))]
+        toxic = np.vstack([plain[labels == 1], altered[labels == 1]])
+        return ToxicityModel(landmarks, weights, bias, _calibration(clean, toxic))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -148,6 +152,14 @@ class _Sentences:
         text_offsets = np.searchsorted(bounds[filled], written.offsets)
         return _Sentences(words.vocabulary, ids, np.append(offsets[filled], len(ids)), text_offsets)
 
+    def disguised(self, words: np.ndarray) -> _Sentences:
+        """The same sentences with a character inserted into the middle of these words, for training on both."""
+        plain = self.vocabulary.take(words).to_pylist()
+        variants = pa.array([f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in plain])
+        new_ids = np.arange(len(self.vocabulary))
+        new_ids[words] = len(self.vocabulary) + np.arange(len(words))
+        return replace(self, vocabulary=pa.concat_arrays([self.vocabulary, variants]), ids=new_ids[self.ids])
+
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         return reduce_lists(np.add, per_word[self.ids], self.offsets)
 
@@ -166,7 +178,7 @@ class _Sentences:
         first, end = (np.searchsorted(kernel.rows, words, side) for side in ("left", "right"))
         cells, rows = ranges(first, end - first), np.repeat(owners(offsets_of(lengths)), end - first)
         sums = np.bincount(rows * n_landmarks + kernel.columns[cells], kernel.values[cells], len(chosen) * n_landmarks)
-        return sums.reshape(len(chosen), n_landmarks)
+        return sums.astype(np.float32).reshape(len(chosen), n_landmarks)
 
 
 def _join_spaced_letters(texts: pa.Array) -> pa.Array:
@@ -203,9 +215,10 @@ def _suspicion(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
             np.add.at(part_counts[side], vectors.columns, word_counts[side, some][vectors.rows])
 
     suspicion, of_part = _lean(word_counts), _lean(part_counts)
-    for some, vectors in feature_vectors(sentences.vocabulary):
+    in_toxic_texts = np.flatnonzero(word_counts[1])
+    for some, vectors in feature_vectors(sentences.vocabulary.take(in_toxic_texts)):
         shares = vectors._replace(values=vectors.values**2)
-        suspicion[some] += _SUBSEQUENCE_WEIGHT * shares.times(of_part, some.stop - some.start)
+        suspicion[in_toxic_texts[some]] += _SUBSEQUENCE_WEIGHT * shares.times(of_part, some.stop - some.start)
     return suspicion
 
 
@@ -215,34 +228,78 @@ def _lean(counts: np.ndarray) -> np.ndarray:
     return np.log((toxic + 1) / (clean * toxic.sum() / max(clean.sum(), 1) + 1))
 
 
+def _train_machine(
+    sentences: _Sentences,
+    disguised: _Sentences,
+    labels: np.ndarray,
+    suspicion: np.ndarray,
+    kernel: Sparse,
+    whitening: np.ndarray,
+    cost: float,
+) -> tuple[np.ndarray, float]:
+    """Landmark weights and bias. Each pass picks the sentences that matter, and fits the machine to those.
+
+    Toxic examples are each toxic text's worst sentence, those whose words are as suspect as in most of these, and
+    those that outscore nearly all clean ones. Clean examples are a spread of sentences and all that come near the
+    margin; the others cannot be support vectors, and need no features.
+    """
+    label = labels[owners(sentences.text_offsets)]
+    margins = reduce_lists(np.maximum, suspicion[sentences.ids], sentences.offsets)
+    worst = _best_of_each(margins, sentences.text_offsets)
+    standing_out = suspect = margins >= min(np.quantile(margins[worst[label[worst] == 1]], 0.25), _SURELY_SUSPECT)
+    clean = np.flatnonzero(label == 0)
+    near_margin = clean[:: 1 + len(clean) // _CLEAN_SENTENCES_PER_PASS]
+    for _ in range(_TRAINING_PASSES):
+        toxic = np.union1d(worst, np.flatnonzero(standing_out))
+        toxic = toxic[label[toxic] == 1]
+        near_margin = np.union1d(near_margin, clean[np.argsort(-margins[clean])[:_CLEAN_SENTENCES_PER_PASS]])
+        cases = ((sentences, toxic), (disguised, toxic), (sentences, near_margin))
+        features = np.vstack([among.kernel_sums(chosen, kernel, len(whitening)) @ whitening for among, chosen in cases])
+        direction, bias = _linear_svm(features, np.repeat([1, -1], [2 * len(toxic), len(near_margin)]), cost)
+
+        weights = whitening @ direction
+        margins = sentences.sums(kernel.times(weights, len(disguised.vocabulary))) + bias
+        worst = _best_of_each(margins, sentences.text_offsets)
+        standing_out = suspect | (margins > max(np.quantile(margins[clean], 0.999), 0))
+    return weights, bias
+
+
 def _whitening(landmarks: Landmarks) -> np.ndarray:
     """The inverse square root of the landmarks' own kernel matrix, which turns kernel values into Nyström features."""
     own, matrix = landmarks.similarities(landmarks.words), np.zeros((len(landmarks), len(landmarks)))
     matrix[own.rows, own.columns] = own.values
     values, vectors = np.linalg.eigh(matrix)
     stable = values > 1e-2
-    return vectors[:, stable] / np.sqrt(values[stable])
+    return (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32)
 
 
 def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Weights and bias for the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    rows = np.column_stack([features, np.ones(len(features))])
-    ridge = np.diag(np.append(np.ones(features.shape[1]), 1e-6)) / (2 * cost)
-    support = np.ones(len(rows), bool)
+    rows, signs = np.column_stack([features, np.ones(len(features), np.float32)]), signs.astype(np.float32)
+    ridge = np.append(np.ones(features.shape[1]), 1e-2) / (2 * cost)
+
+    def shortfalls(solution: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (rows @ solution.astype(np.float32)), 0)
+
+    def loss(solution: np.ndarray) -> float:
+        return np.sum(shortfalls(solution) ** 2) + ridge @ solution**2
+
+    solution = np.zeros(len(ridge))
     for _ in range(30):
-        inside = rows[support]
-        solution = np.linalg.solve(inside.T @ inside + ridge, inside.T @ signs[support])
-        support, before = signs * (rows @ solution) < 1, support
-        if np.array_equal(support, before):
+        support = shortfalls(solution) > 0
+        inside, before = rows[support], loss(solution)
+        step = np.linalg.solve(inside.T @ inside + np.diag(ridge), inside.T @ signs[support]) - solution
+        solution = min((solution + step / 2**halvings for halvings in range(4)), key=loss)
+        if loss(solution) > 0.999 * before:
             break
     return solution[:-1], float(solution[-1])
 
 
-def _calibration(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The weights that turn a text's summary into log odds, by logistic regression on softened labels (Platt, 1999)."""
-    n_clean, n_toxic = np.bincount(labels, minlength=2)
-    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-6] + [0.01] * (rows.shape[1] - 1))
+def _calibration(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights that turn a text's summary into log odds, by logistic regression on softened labels (Platt, 1999)."""
+    rows = np.vstack([clean, toxic])
+    targets = np.repeat([1 / (len(clean) + 2), 1 - 1 / (len(toxic) + 2)], [len(clean), len(toxic)])
+    weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-6] + [0.1] * (rows.shape[1] - 1))
     for _ in range(30):
         fitted = logistic(rows @ weights)
         curvature = rows.T @ (rows * (fitted * (1 - fitted))[:, None]) + ridge
