@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.alignment import MATCH, align
-from tallymill.llm.ragged import chunks, offsets_of, owners, ranges, run_starts
+from tallymill.llm.ragged import chunks, offsets_of, ranges, run_starts
 from tallymill.llm.tasks import broadcast, in_slices, over_texts, readable_text
 from tallymill.llm.words import Words, bare, window_hashes
 from tallymill.operators.sizes import spread
