@@ -1,9 +1,9 @@
-"""Learning a customer's type from its name and its orders."""
+"""Learning a customer's type from its names and its orders."""
 
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +13,8 @@ from tallymill.operators.routing import union_branches
 from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored
 
-# Only words that many names share, such as legal forms, say anything about a type.
-_NAME_WORDS = 32
-
-# The model chooses among this many of the commonest types. Customers of rarer ones still get a prediction.
-_PREDICTED_TYPES = 50
+# Every word of every name is hashed into one of this many features.
+_NAME_FEATURES = 1 << 14
 
 _BEHAVIOUR = ("has_orders", "orders", "mean_amount", "largest_amount")
 
@@ -31,26 +28,29 @@ def predict_customer_types(customers: DataFrame, feed: DataFrame, folds: int = 3
     described = _described(customers, feed).withColumn("fold", F.pmod(F.xxhash64("customer_id"), F.lit(folds)))
     rows = stored(described, "customers")
     counts = rows.dropna(subset="known_type").groupBy("known_type").count()
-    types = [row.known_type for row in counts.orderBy(F.desc("count"), "known_type").take(_PREDICTED_TYPES)]
+    types = [row.known_type for row in counts.orderBy(F.desc("count"), "known_type").collect()]
     if len(types) < 2:
         only_type = F.lit(types[0] if types else None).cast("string")
         return rows.select("customer_id", "known_type", only_type.alias("predicted_type"))
 
-    common_words = CountVectorizer(inputCol="words", outputCol="name", vocabSize=_NAME_WORDS, binary=True).fit(rows)
+    hashed_words = HashingTF(inputCol="words", outputCol="name", numFeatures=_NAME_FEATURES, binary=True)
     assembler = VectorAssembler(inputCols=["name", *_BEHAVIOUR], outputCol="features")
     label = F.nullifzero(F.array_position(F.lit(types), F.col("known_type"))) - 1
-    cases = assembler.transform(common_words.transform(rows)).withColumn("label", label)
+    cases = assembler.transform(hashed_words.transform(rows)).withColumn("label", label)
     predicted = side_by_side(rows.sparkSession, *[partial(_predict_fold, cases, n) for n in range(folds)])
     predicted_type = F.get(F.lit(types), F.col("prediction").cast("int")).alias("predicted_type")
     return union_branches(*predicted).select("customer_id", "known_type", predicted_type)
 
 
 def _described(customers: DataFrame, feed: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(fold(F.coalesce(F.max("customer_name"), F.lit(""))), F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(fold(F.col("customer_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # Gathering hashes from a fixed range keeps the row of a customer with very many names bounded.
+    word_hash = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), F.lit(16 * _NAME_FEATURES)))
     accounts = (
         customers.dropna(subset="customer_id")
+        .withColumn("word", F.explode_outer(words))
         .groupBy("customer_id")
-        .agg(F.max(fold(F.col("type"))).alias("known_type"), words.alias("words"))
+        .agg(F.max(fold(F.col("type"))).alias("known_type"), F.collect_set(word_hash).alias("words"))
     )
     size = log_amount(F.col("amount"))
     behaviour = feed.groupBy("customer_id").agg(
@@ -67,4 +67,6 @@ def _predict_fold(cases: DataFrame, fold_no: int) -> DataFrame:
     training = cases.where((F.col("fold") != fold_no) & F.col("label").isNotNull())
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit(0.0))
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20).fit(training).transform(held_out)
+    # Without standardization, the penalty keeps a word that few names hold from deciding a type.
+    learner = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=20)
+    return learner.fit(training).transform(held_out)

@@ -8,8 +8,6 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizes import is_small, shuffle_partitions
-
 
 @contextmanager
 def held_for_training(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
@@ -17,7 +15,7 @@ def held_for_training(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
 
     The cache keeps its lineage, so a lost executor's share is simply computed again.
     """
-    partitions = rows.sparkSession.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(rows)
+    partitions = rows.sparkSession.sparkContext.defaultParallelism
     held = rows.repartition(partitions, *key).sortWithinPartitions(*key).persist()
     try:
         yield held

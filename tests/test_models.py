@@ -140,6 +140,12 @@ def test_no_prediction_has_seen_its_own_customers_type(spark, frame, odd_dir):
     assert (cases.known_type != cases.predicted_type).all()
 
 
+def test_every_type_is_learned_from_any_of_a_customers_names(frame):
+    rows = [(f"C{n}", name, f"t{n % 51}") for n in range(51 * 12) for name in (f"a sign{n % 51}", "zeta")]
+    cases = predict_customer_types(frame(rows, CUSTOMER_ACCOUNTS), frame([], ORDER_FEED)).toPandas()
+    assert (cases.known_type == cases.predicted_type).all()
+
+
 @pytest.mark.parametrize("only_type", [None, "retail"])
 def test_with_at_most_one_type_there_is_nothing_to_learn(frame, only_type):
     accounts = frame([("a", "A", only_type), ("b", None, None)], CUSTOMER_ACCOUNTS)
