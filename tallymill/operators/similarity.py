@@ -1,10 +1,18 @@
 """Finding texts that are one typing error apart."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.sizes import spread
 
+# The odd base of the polynomial hash, and a value for the blank that no letter has.
+_BASE, _BLANK = np.uint64(0x9E3779B97F4A7C15), np.uint64(1 << 21)
+
 
 def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     """All pairs of rows `(a, b)`, as structs, whose texts differ by one inserted, deleted or replaced letter.
@@ -12,10 +20,11 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     The texts must be distinct; `a` has the smaller one. Each text is filed under every way to put one
     blank into it, over a letter or between two. Two texts share such a pattern exactly if they are one
     edit apart, so the join meets only true pairs, and a pattern holds at most one text per letter of the
-    alphabet. Patterns are shuffled as hashes; making them takes time quadratic in the length of a text.
+    alphabet. Patterns are shuffled as hashes; each follows from a running sum in constant time.
     """
     rows = texts.select(F.xxhash64(text).alias("id"), F.struct(*texts.columns).alias("row"))
-    patterns = _blank_patterns(spread(texts.select(text)), F.col(text)).hint("merge")
+    patterns = spread(texts.select(F.col(text).alias("text"))).dropna().withColumn("id", F.xxhash64("text"))
+    patterns = patterns.mapInArrow(_blank_patterns, "pattern bigint, id bigint").hint("merge")
     pairs = (
         patterns.toDF("pattern", "id_a")
         .join(patterns.toDF("pattern", "id_b"), "pattern")
@@ -29,10 +38,19 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     return pairs.where((a < b) & (F.levenshtein(a, b, threshold=1) == 1)).select("a", "b")
 
 
-def _blank_patterns(texts: DataFrame, text: Column) -> DataFrame:
-    cuts = texts.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("cut"))
-    cut = F.col("cut")
-    head = F.xxhash64(F.left(text, cut))
-    between = F.xxhash64(head, F.substr(text, cut + 1))
-    over = F.xxhash64(head, F.substr(text, cut + 2))
-    return cuts.select(F.explode(F.array_distinct(F.array(between, over))), F.xxhash64(text))
+def _blank_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A pattern's hash is the sum of its letters, each times the base to the power of its place."""
+    for batch in batches:
+        # A closing letter gives every text a place for a blank after its end.
+        closed = pc.binary_join_element_wise(batch["text"], "$", "")
+        letters = np.frombuffer("".join(closed.to_pylist()).encode("utf-32-le"), "<u4")
+        lengths = pc.utf8_length(closed).to_numpy()
+        row, ends = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths)
+        starts = (ends - lengths)[row]
+        weights = np.cumprod(np.full(lengths.max(), _BASE))[np.arange(len(row)) - starts]
+        sums = np.cumsum(np.append(np.uint64(0), letters * weights))
+        up_to_blank, total = sums[:-1] - sums[starts] + _BLANK * weights, sums[ends[row]]
+        between, over = up_to_blank + _BASE * (total - sums[:-1]), up_to_blank + total - sums[1:]
+        rows = np.append(row, np.delete(row, ends - 1))
+        patterns = np.append(between, np.delete(over, ends - 1))
+        yield pa.record_batch({"pattern": patterns.view(np.int64), "id": batch["id"].take(rows)})

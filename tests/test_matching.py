@@ -53,6 +53,12 @@ def test_all_pairs_among_short_and_very_long_texts(frame):
     assert_rows(pairs, [((a,), (b,)) for a, b in close_pairs(texts)])
 
 
+def test_names_of_forty_thousand_letters(frame):
+    name = "".join(Random(1).choices("aé😀", k=40_000))
+    texts = frame([(name,), (f"{name[:123]}{name[124:]}",), (name[::-1],)], "text string")
+    assert one_edit_pairs(texts, "text").count() == 1
+
+
 def test_similar_customer_names(spark, any_dir):
     accounts = defaultdict(set)
     for row in read_rows(any_dir, "customer_accounts"):
