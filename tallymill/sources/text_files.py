@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizes import shuffle_partitions
+from tallymill.operators.skew import row_salt
 from tallymill.sources import filesystem
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def append_text(df: DataFrame, col: str, path: str, by: str | None = None) -> None:
     """Append each non-null text, followed by a line feed, in new files; earlier files are not touched.
@@ -14,10 +18,21 @@ def append_text(df: DataFrame, col: str, path: str, by: str | None = None) -> No
     With `by`, every value of that column has a subfolder of its own.
     """
     folders = [] if by is None else [by]
-    texts = df.dropna(subset=col).select(*[F.url_encode(name).alias(name) for name in folders], col)
-    # Readers drop a byte-order mark that starts a file, so texts that begin with one go last.
-    arranged = texts.sortWithinPartitions(*folders, F.col(col).startswith("\N{BYTE ORDER MARK}"))
-    arranged.write.mode("append").partitionBy(folders).text(path)
+    # Spark has a folder name of its own for empty values, which begins with an underscore.
+    names = [F.regexp_replace(F.url_encode(name), r"\A_", "%5F").alias(name) for name in folders]
+    texts = df.dropna(subset=col).select(*names, col)
+    if not texts.where(F.col(col).startswith(_BYTE_ORDER_MARK)).isEmpty():
+        texts = _with_spare_marks(texts, col, folders)
+    texts.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(folders).text(path)
+
+
+def _with_spare_marks(texts: DataFrame, col: str, folders: list[str]) -> DataFrame:
+    """Readers drop a byte-order mark that starts a file, so a first text that begins with one gets a second."""
+    tasks, text = shuffle_partitions(texts), F.col(col)
+    dealt = texts.withColumn("_task", F.pmod(row_salt(texts), F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy("_task", *folders).orderBy(text)))
+    spare = F.when((F.col("_place") == 1) & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return placed.sortWithinPartitions(*folders, "_place").select(*folders, F.concat(spare, text).alias(col))
 
 
 def scan_text(
@@ -37,5 +52,6 @@ def scan_text(
         files = spark.read.text(paths, wholetext=whole).withColumn(by, F.lit(""))
     folder = [] if by is None else [F.coalesce(F.url_decode(by), F.lit("")).alias(by)]
     if whole:
-        return files.select(*folder, F.col("_metadata.file_path").alias("path"), files.value.alias("content"))
+        content = F.regexp_replace(files.value, rf"\A{_BYTE_ORDER_MARK}", "")
+        return files.select(*folder, F.col("_metadata.file_path").alias("path"), content.alias("content"))
     return files.select(*folder, files.value.alias("line"))

@@ -143,9 +143,10 @@ def test_appending_text_leaves_earlier_files_alone(spark, frame, tmp_path):
     assert whole == {f"file:{path}": path.read_bytes().decode() for path in tmp_path.glob("*.txt")}
 
 
-def test_a_leading_byte_order_mark_is_not_lost_at_the_start_of_a_file(spark, frame, tmp_path):
-    rows = [("a", "\N{BYTE ORDER MARK}marked"), ("a", "plain")]
-    append_text(frame(rows, "dataset string, text string").coalesce(1), "text", str(tmp_path), by="dataset")
+def test_byte_order_marks_and_reserved_folder_names_come_back(spark, frame, tmp_path):
+    marked = [(name, f"\N{BYTE ORDER MARK}{'x' * n}") for name in ("a", "b") for n in range(30)]
+    rows = [*marked, ("lone", "\N{BYTE ORDER MARK}"), ("a", "plain"), ("__HIVE_DEFAULT_PARTITION__", "x"), ("", "y")]
+    append_text(frame(rows, "dataset string, text string"), "text", str(tmp_path), by="dataset")
     assert_rows(scan_text(spark, str(tmp_path), by="dataset"), rows)
 
 
