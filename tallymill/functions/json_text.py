@@ -18,8 +18,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO
 _MARK = f"mark_{uuid.uuid4().hex}"
 
 _WHITE_SPACE = " \t\r\n"
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-_KIND_BY_FIRST_CHARACTER = {
+_NUMERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A{_NUMERAL}\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Any other first character begins a number.
+KIND_BY_FIRST_CHARACTER = {
     "{": "object",
     "[": "array",
     '"': "string",
@@ -47,7 +51,7 @@ def is_json(text: Column) -> Column:
 def json_kind(text: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; null if the text is not JSON."""
     first = F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), 1, 1)
-    kinds = [F.when(first == character, kind) for character, kind in _KIND_BY_FIRST_CHARACTER.items()]
+    kinds = [F.when(first == character, kind) for character, kind in KIND_BY_FIRST_CHARACTER.items()]
     return F.when(is_json(text), F.coalesce(*kinds, F.lit("number")))
 
 
@@ -73,6 +77,32 @@ def parse_json_records(text: Column, member: str, record: Schema) -> Column:
     return F.coalesce(_parse_if_flawless(text, StructType().add(member, ArrayType(as_struct(record)))), carefully)
 
 
+def shield_numerals(text: Column) -> Column:
+    """Turn the numbers in an object or array that are not plain integers into marked strings.
+
+    Spark's parser passes such numbers through a double even when it is asked for their text, which loses digits.
+    Parse the shielded text instead, and apply `as_written` to the strings that come out. Invalid JSON stays invalid.
+    """
+    others = rf'(?:[^"0-9-]++|{_STRING}|(?!-0)-?[0-9]++(?![.eE]))*+'
+    return F.regexp_replace(text, rf"\G({others})({_NUMERAL})(?=\s*+[,\]}}])", f'$1"{_MARK}$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A string parsed from `shield_numerals`, with every number in it as the original text spelled it."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}({_NUMERAL})"?', "$1")).otherwise(value)
+
+
+def was_numeral(value: Column) -> Column:
+    """Whether a string parsed from `shield_numerals` stands for one shielded number."""
+    return value.startswith(_MARK)
+
+
+def json_tokens(valid_json: Column) -> tuple[Column, Column]:
+    """For every value and closing bracket in order: its quoted member name, or else '', and its first character."""
+    token = F.lit(rf"(?:({_STRING})\s*+:\s*+)?(?=([^\s,]))(?:{_STRING}|[\[\]{{}}]|[^\s,\]}}]++)")
+    return F.regexp_extract_all(valid_json, token, 1), F.regexp_extract_all(valid_json, token, 2)
+
+
 def is_json_number(text: Column, value: int | Decimal) -> Column:
     """Whether the text is a JSON number exactly equal to `value`, however it is spelled.
 

@@ -1,23 +1,12 @@
 """How reliably the user service answers, and how the shape of its answers changes."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.json_paths import json_paths
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.sizes import spread
 from tallymill.sources.web_service import OK
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_PATH_SUMMARY = (
-    "path string, json_type string, occurrences bigint, responses bigint, "
-    "first_seen timestamp_ntz, last_seen timestamp_ntz"
-)
-
 
 def daily_availability(responses: DataFrame) -> DataFrame:
     """Per day of their first try, the requests that succeeded `at_once`, `recovered` later or `failed`."""
@@ -60,50 +49,7 @@ def retry_limit_what_if(responses: DataFrame, highest_limit: int = 5) -> DataFra
 def payload_paths(responses: DataFrame) -> DataFrame:
     """Every JSON path and type in the successful answers, with how often and when it was seen.
 
-    A new field shows as a late `first_seen`, and a changed type as a second row for its path. The depth
-    is not known beforehand, so each task walks its own answers and passes on only a summary per path.
+    A new field shows as a late `first_seen`, and a changed type as a second row for its path.
     """
-    bodies = responses.where(F.col("status") == OK).select("body", "fetched_at").dropna()
-    return (
-        spread(bodies)
-        .mapInArrow(_summarize_paths, _PATH_SUMMARY)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("responses").alias("responses"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-
-
-def _summarize_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["path", "json_type", "occurrences", "responses", "first_seen", "last_seen"]
-    for batch in batches:
-        seen = {}
-        for body, at in zip(*batch.to_pydict().values(), strict=True):
-            for key, count in _count_paths(body).items():
-                occurrences, responses, first, last = seen.get(key, (0, 0, at, at))
-                seen[key] = (occurrences + count, responses + 1, min(first, at), max(last, at))
-        # JSON can spell half a surrogate pair in a name, which UTF-8 cannot hold.
-        rows = [(path.encode(errors="replace").decode(), kind, *rest) for (path, kind), rest in seen.items()]
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), names=names)
-
-
-def _count_paths(text: str) -> Counter:
-    """How often each `(path, type)` occurs in a JSON text; nothing if the text is not strict JSON."""
-    try:
-        values = [("$", json.loads(text, parse_int=float, parse_constant=_refuse_constant))]
-    except (ValueError, RecursionError):
-        return Counter()
-    for path, value in values:
-        if isinstance(value, dict):
-            values.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
-            values.extend((f"{path}[]", element) for element in value)
-    return Counter((path, _JSON_TYPES[type(value)]) for path, value in values)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    successes = responses.where(F.col("status") == OK)
+    return json_paths(successes, "body", "fetched_at").withColumnRenamed("texts", "responses")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DATE_FORMS
-from tallymill.functions.json_text import parse_json_records
+from tallymill.functions.json_text import as_written, parse_json_records, shield_numerals, was_numeral
 from tallymill.functions.text import names_of_nulls
 from tallymill.operators.columns import flatten_fields, take_results, with_costly_column
 from tallymill.operators.constraints import fail_on
@@ -33,7 +33,7 @@ _DETAILED_USER = f"""
     {_IDENTITY},
     location struct<
         country: string, city: string, postcode: string,
-        coordinates: struct<latitude: variant, longitude: variant>
+        coordinates: struct<latitude: string, longitude: string>
     >,
     id struct<value: string>,
     dob struct<date: string, age: int>
@@ -63,7 +63,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     findings = {"verdict": verdict, "users": F.when(has_users, F.col("users")), "missing": F.when(has_users, missing)}
-    return flat.withColumns(findings).drop("envelope")
+    return flat.withColumns(findings | {name: as_written(F.col(name)) for name in USER_COLUMNS}).drop("envelope")
 
 
 def validate_user_payloads(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,7 +90,7 @@ def flatten_all_users(responses: DataFrame) -> DataFrame:
     return users.select(
         "response_id",
         "position",
-        *[F.col(f"user.{path}").alias(name) for name, path in (USER_PATHS | _DETAIL_PATHS).items()],
+        *[as_written(F.col(f"user.{path}")).alias(name) for name, path in (USER_PATHS | _DETAIL_PATHS).items()],
         *[_degrees(F.col("user.location.coordinates")[axis]).alias(axis) for axis in ("latitude", "longitude")],
         F.when(day.rlike(DATE_FORMS["iso"]), day.try_cast("date")).alias("birth_date"),
         "user.dob.age",
@@ -99,12 +99,13 @@ def flatten_all_users(responses: DataFrame) -> DataFrame:
 
 def _with_results(answers: DataFrame, user_schema: str) -> DataFrame:
     """Add the parsed users as `results`, and the `envelope` around them, which is null unless the JSON is valid."""
-    envelope = F.when(F.col("status") == OK, parse_json_records(F.col("body"), "results", user_schema))
+    parsed = parse_json_records(shield_numerals(F.col("body")), "results", user_schema)
+    envelope = F.when(F.col("status") == OK, parsed)
     return with_costly_column(spread(answers), "envelope", envelope).withColumn("results", F.col("envelope.results"))
 
 
 def _degrees(value: Column) -> Column:
-    """A JSON number, or a string that holds a plain decimal numeral, as a double."""
-    text = value.try_cast("string")
-    is_numeral = (F.schema_of_variant(value) == "DOUBLE") | text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
-    return F.when(is_numeral, text.try_cast("double"))
+    """A JSON number, or a string that holds a plain decimal numeral, as a double if it fits one."""
+    is_numeral = was_numeral(value) | value.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    degrees = as_written(value).try_cast("double")
+    return F.when(is_numeral & (F.abs(degrees) < float("inf")), degrees)
