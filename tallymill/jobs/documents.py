@@ -9,8 +9,10 @@ from tallymill.functions.money import total_of
 from tallymill.jobs.orders import MIN_TOTAL, Threshold
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.operators.skew import lookup_join
 from tallymill.session import side_by_side
-from tallymill.sources.search_index import Destination, index_documents
+from tallymill.sources.scratch import read_if_present
+from tallymill.sources.search_index import RECEIPTS, BulkEndpoint, Destination, index_documents
 from tallymill.sources.table_writes import Batch, append_table
 
 # What travels with a requested document besides its text.
@@ -24,23 +26,54 @@ def publish_requests(
     """Send the latest version of each requested document, and quarantine requests that hold no JSON object.
 
     A document is known by its sender's key or, lacking one, by its exact text. Earlier versions are not
-    sent, so a key that is overwritten very often costs the destination one write.
+    sent, so a key that is overwritten very often costs the destination one write. The accepted requests are kept
+    with the `receipts`, so that the greatest `(sent_at, send_id)` wins, and `sends` counts, across all calls.
     """
-    judged = with_costly_column(requests, "kind", json_kind(F.col("doc")))
-    is_object = F.col("kind").eqNullSafe("object")
-    reason = F.when(F.col("doc").isNull(), "no_document").when(F.col("kind").isNull(), "invalid_json")
-    rejected = judged.where(~is_object).withColumn("reason", reason.otherwise("not_an_object"))
-
+    spark, history, document = requests.sparkSession, f"{receipts}/_accepted", ["index_name", "doc_id"]
+    accepted, rejected = _objects_and_rejects(requests)
     doc_id = F.coalesce(F.concat(F.lit("key:"), "doc_key"), F.concat(F.lit("text:"), F.sha2("doc", 256)))
-    versions = judged.where(is_object).withColumns({"doc_id": doc_id, "version": epoch_micros(F.col("sent_at"))})
-    latest = greatest_per_key(
-        versions.drop("kind", "sent_at"), ["index_name", "doc_id"], ["version", "send_id"], sends=F.count("*")
+    versions = accepted.withColumns({"doc_id": doc_id, "version": epoch_micros(F.col("sent_at"))}).drop("sent_at")
+    earlier = lookup_join(
+        read_if_present(spark, history, versions.schema), versions.select(document).distinct(), document, "left_semi"
     )
+    sends = F.count_distinct("send_id")
+    latest = greatest_per_key(versions.unionByName(earlier), document, ["version", "send_id"], sends=sends)
     side_by_side(
-        requests.sparkSession,
+        spark,
         lambda: index_documents(latest, destination, receipts),
+        lambda: versions.write.mode("append").parquet(history),
+        lambda: append_table(rejected, quarantine_table, Batch(run_id), create=REJECTED_DOCUMENTS),
+    )
+
+
+def deliver_requests(
+    requests: DataFrame, service: BulkEndpoint, receipts: str, quarantine_table: str, run_id: str
+) -> DataFrame:
+    """Send each request that holds a JSON object as a document of its own, and quarantine the others.
+
+    Returns the service's stored answer for each document: `send_id`, `status` and `result`. The `send_id` is the
+    document's id, so a retry or restart replaces a document and never adds a copy.
+    """
+    spark = requests.sparkSession
+    accepted, rejected = _objects_and_rejects(requests)
+    documents = accepted.withColumns({"doc_id": F.col("send_id").cast("string"), "version": F.lit(0).cast("bigint")})
+    side_by_side(
+        spark,
+        lambda: index_documents(documents, service, receipts),
         lambda: append_table(rejected, quarantine_table, Batch(run_id), create=REJECTED_DOCUMENTS),
     )
+    items = F.from_json("answer", "items array<struct<index struct<_id string, status int, result string>>>")["items"]
+    answers = read_if_present(spark, receipts, RECEIPTS).select(F.inline(items["index"]))
+    answers = answers.select(F.col("_id").cast("bigint").alias("send_id"), "status", "result")
+    return greatest_per_key(answers, ["send_id"], ["status"])
+
+
+def _objects_and_rejects(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    judged = with_costly_column(requests, "kind", json_kind(F.col("doc")))
+    is_object = F.col("kind").eqNullSafe("object")
+    reason = F.when(F.col("doc").isNull(), "no_document").when(F.col("kind").isNull(), "invalid_json")
+    rejected = judged.where(~is_object).withColumn("reason", reason.otherwise("not_an_object"))
+    return judged.where(is_object).drop("kind"), rejected
 
 
 def customer_profiles(reporting: DataFrame, min_total: Threshold = MIN_TOTAL) -> DataFrame:

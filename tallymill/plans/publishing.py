@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_text import parse_json
-from tallymill.jobs.documents import REQUEST_DETAILS, customer_profiles, publish_requests
+from tallymill.jobs.documents import REQUEST_DETAILS, customer_profiles, deliver_requests, publish_requests
 from tallymill.operators.columns import with_costly_column
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.workspace import Workspace
@@ -31,6 +31,19 @@ QUALIFY row_number() OVER (PARTITION BY index_name, doc_id ORDER BY sent_at DESC
 """
 
 
+def deliver_documents_to_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each requested document to a service of three hosts, the first of which is down."""
+    run = Workspace(spark, data_dir)
+    hosts = search_index.FolderHosts(run.path("hosts"), down=["search1"])
+    service = search_index.BulkEndpoint.at_hosts("search1,search2,search3", post=hosts)
+    requests, quarantine = run.read("index_requests"), run.table("quarantine")
+    answers = deliver_requests(requests, service, run.path("receipts"), quarantine, run.run_id)
+    received = hosts.read(spark).withColumn("send_id", F.col("doc_id").cast("bigint")).drop("doc_id")
+    delivered = answers.select("send_id", F.col("result").alias("outcome")).join(received, "send_id")
+    rejected = spark.table(quarantine).select("send_id", F.lit("rejected").alias("outcome"))
+    return delivered.unionByName(rejected, allowMissingColumns=True)
+
+
 def index_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one nested document per customer to the index 'customers', and return them as read back."""
     run = Workspace(spark, data_dir)

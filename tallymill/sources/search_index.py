@@ -7,14 +7,16 @@ copies. Of two deliveries of a document, the one with the greater `version` stay
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import zlib
+from base64 import b64encode
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from http.client import HTTPException
+from typing import Protocol, Self
 from urllib import request as urllib_request
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,14 +28,21 @@ from tallymill.operators.ranking import greatest_per_key
 from tallymill.schemas import as_struct
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import no_rows
+from tallymill.sources.task_storage import open_storage
 
 DOCUMENT_COLUMNS = ("index_name", "doc_id", "version", "doc")
 RECEIPTS = "batch_id string, documents bigint, bytes bigint, answer string"
 
+# Takes a URL, a payload, headers and a timeout, and returns the answer.
+Post = Callable[[str, bytes, Mapping[str, str], float], str]
+
 
 class Destination(Protocol):
     """Where documents go. It is sent to the tasks, so it must not hold open connections."""
 
+    def for_tasks(self, spark: SparkSession) -> Self:
+        """The destination in a form that means the same on every executor."""
+
     def encode(self, columns: Sequence[str]) -> Column:
         """The text that stands for one document in a batch, built from the frame's `columns`."""
 
@@ -60,7 +69,7 @@ def index_documents(
     A document that alone exceeds `batch_bytes` is sent in a batch of its own.
     """
     require_columns(documents, DOCUMENT_COLUMNS)
-    schema = to_arrow_schema(as_struct(RECEIPTS))
+    schema, destination = to_arrow_schema(as_struct(RECEIPTS)), destination.for_tasks(documents.sparkSession)
 
     def deliver(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for chunk in chunks for entry in chunk.column(0).to_pylist())
@@ -81,11 +90,14 @@ class FolderIndex:
 
     folder: str
 
+    def for_tasks(self, spark: SparkSession) -> Self:
+        return FolderIndex(filesystem.qualified(spark, self.folder))
+
     def encode(self, columns: Sequence[str]) -> Column:
         return F.to_json(F.struct(*columns, F.unix_micros(F.current_timestamp()).alias("delivered")))
 
     def send(self, batch_id: str, payload: bytes) -> str:
-        storage, folder = _open_storage(self.folder)
+        storage, folder = open_storage(self.folder)
         storage.create_dir(folder)
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         with storage.open_output_stream(unfinished) as file:
@@ -103,17 +115,47 @@ class FolderIndex:
         return greatest_per_key(deliveries, ["index_name", "doc_id"], ["version", "delivered"]).drop("delivered")
 
 
+def post_over_http(url: str, payload: bytes, headers: Mapping[str, str], timeout_seconds: float) -> str:
+    """Make one real request and return the answer."""
+    call = urllib_request.Request(url, payload, dict(headers), method="POST")
+    with urllib_request.urlopen(call, timeout=timeout_seconds) as response:
+        return response.read().decode()
+
+
 @dataclass(frozen=True)
 class BulkEndpoint:
-    """A search service that takes newline-delimited bulk requests: an action line, then the document."""
+    """A search service that takes newline-delimited bulk requests: an action line, then the document.
+
+    `urls` is a comma-separated list of hosts that share their indexes. Batches are spread over them, and one that
+    a host does not take goes to the next. A `doc_type` column is sent along, unless it is null.
+    """
 
-    url: str
-    headers: Mapping[str, str] = field(default_factory=dict)
+    urls: str
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
+    post: Post = post_over_http
+
+    @classmethod
+    def at_hosts(
+        cls,
+        hosts: str,
+        port: int | None = None,
+        login: tuple[str, str] | None = None,
+        scheme: str = "https",
+        post: Post = post_over_http,
+    ) -> Self:
+        """The service on comma-separated `hosts`; `login` is a user and a password."""
+        urls = [f"{scheme}://{host.strip()}{f':{port}' if port else ''}/_bulk" for host in hosts.split(",")]
+        headers = {"Authorization": f"Basic {b64encode(':'.join(login).encode()).decode()}"} if login else {}
+        return cls(",".join(urls), headers, post=post)
+
+    def for_tasks(self, spark: SparkSession) -> Self:
+        return self
 
     def encode(self, columns: Sequence[str]) -> Column:
         target = F.struct(
             F.col("index_name").alias("_index"),
+            *([F.col("doc_type").alias("_type")] if "doc_type" in columns else []),
             F.col("doc_id").alias("_id"),
             "version",
             F.lit("external_gte").alias("version_type"),
@@ -122,10 +164,7 @@ class BulkEndpoint:
         return F.concat(F.to_json(F.struct(target.alias("index"))), F.lit("\n"), on_one_line)
 
     def send(self, batch_id: str, payload: bytes) -> str:
-        headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        call = urllib_request.Request(self.url, payload, headers, method="POST")
-        with urllib_request.urlopen(call, timeout=self.timeout_seconds) as response:
-            answer = response.read().decode()
+        answer = self._post_to_any_host(batch_id, payload)
         statuses = {item["index"]["status"] for item in json.loads(answer)["items"]}
         # 409 means that the index already holds a newer version, which is the wanted outcome.
         refused = sorted(statuses - {200, 201, 409})
@@ -133,6 +172,42 @@ class BulkEndpoint:
             raise OSError(f"The search service refused documents of batch {batch_id} with status {refused}")
         return answer
 
+    def _post_to_any_host(self, batch_id: str, payload: bytes) -> str:
+        headers, urls = {"Content-Type": "application/x-ndjson", **self.headers}, self.urls.split(",")
+        first, failures = zlib.crc32(batch_id.encode()) % len(urls), []
+        for url in urls[first:] + urls[:first]:
+            try:
+                return self.post(url, payload, headers, self.timeout_seconds)
+            except (OSError, HTTPException) as failure:
+                failures.append(f"{url}: {failure}")
+        raise ConnectionError(f"No search host took batch {batch_id}. {'; '.join(failures)}")
+
+
+@dataclass(frozen=True)
+class FolderHosts:
+    """A `post` for rehearsals: hosts that keep what they receive in a qualified `folder`, except those `down`."""
+
+    folder: str
+    down: Sequence[str] = ()
+
+    def __call__(self, url: str, payload: bytes, headers: Mapping[str, str], timeout_seconds: float) -> str:
+        host, lines = urlsplit(url).hostname, payload.decode().split("\n")
+        if host in self.down:
+            raise ConnectionRefusedError(host)
+        actions = [json.loads(line)["index"] for line in lines[:-1:2]]
+        received = [json.dumps({**action, "doc": doc, "host": host}) for action, doc in zip(actions, lines[1::2])]
+        FolderIndex(self.folder).send(hashlib.sha256(payload).hexdigest(), "\n".join(received).encode())
+        items = [{"index": {"_id": action["_id"], "status": 201, "result": "created"}} for action in actions]
+        return json.dumps({"items": items})
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each document that was received: `index_name`, `doc_id`, `doc_type`, `doc` and the `host` that took it."""
+        filesystem.make_folder(spark, self.folder)
+        schema = "_index string, _id string, _type string, doc string, host string"
+        received = spark.read.options(**NO_SIZE_LIMITS).json(self.folder, schema, mode="FAILFAST")
+        named = received.toDF("index_name", "doc_id", "doc_type", "doc", "host")
+        return greatest_per_key(named, ["index_name", "doc_id"], ["host"])
+
 
 def _bounded_batches(entries: Iterable[bytes], max_entries: int, max_bytes: int) -> Iterator[list[bytes]]:
     batch, size = [], 0
@@ -144,11 +219,3 @@ def _bounded_batches(entries: Iterable[bytes], max_entries: int, max_bytes: int)
         size += len(entry)
     if batch:
         yield batch
-
-
-def _open_storage(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Reach a Spark path from Python code inside a task."""
-    scheme = urlsplit(folder).scheme
-    if scheme in ("", "file"):
-        return arrow_fs.LocalFileSystem(), folder.removeprefix("file://").removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
