@@ -2,9 +2,12 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.operators.skew import lookup_join, row_salt
 from tallymill.sources import filesystem
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import read_settled, rewrite_table
 from tallymill.sources.tables import describe_table, versions_folder
 
@@ -15,6 +18,27 @@ def compact_table(spark: SparkSession, name: str) -> None:
     rewrite_table(spark, name, lambda rows: rows.hint("rebalance", *partition_columns), affected=lambda rows: rows)
 
 
+def compact_partitions(spark: SparkSession, name: str, file_rows: int) -> None:
+    """Leave each partition in files of at most `file_rows`, and at most twice as many as its rows need.
+
+    Partitions that meet both limits are left alone, so compacting again changes no file.
+    """
+    keys = describe_table(spark, name).partition_columns
+    files = read_settled(spark, name).groupBy(*keys, "_metadata.file_path").count()
+    needed = F.ceil(F.sum("count") / file_rows)
+    is_due = (F.count("*") > 2 * needed) | (F.max("count") > file_rows)
+    partitions = files.groupBy(F.struct(*keys).alias("_key")).agg(needed.alias("_files"), is_due.alias("_due"))
+
+    with stored_briefly(partitions.where("_due"), "partitions") as due:
+
+        def dealt_into_files(rows: DataFrame) -> DataFrame:
+            sized = lookup_join(rows.withColumn("_key", F.struct(*keys)), due, ["_key"], "inner")
+            return sized.withColumn("_file", F.pmod(row_salt(rows), "_files")).repartition("_key", "_file")
+
+        if not due.isEmpty():
+            rewrite_table(spark, name, dealt_into_files, affected=lambda _: due.select("_key.*"), file_rows=file_rows)
+
+
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     """The folders of a table's earlier versions, which it no longer reads.
 

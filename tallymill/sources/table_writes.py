@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.columns import cast_to_schema, is_among, project_columns, quoted, require_columns
 from tallymill.operators.constraints import fail_on, require_not_null
 from tallymill.operators.merge import Merge
-from tallymill.operators.sizes import narrowed_to
+from tallymill.operators.sizes import is_small, narrowed_to
 from tallymill.schemas import Schema
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import stored_briefly
@@ -26,6 +26,7 @@ from tallymill.sources.tables import (
     describe_table,
     ensure_table,
     new_version,
+    save_table,
     set_properties,
     version_folder,
 )
@@ -90,9 +91,15 @@ def append_missing(spark: SparkSession, name: str, missing: Change, batch: Batch
 
 
 def append_distinct(rows: DataFrame, name: str, keys: Sequence[str], batch: Batch | None = None) -> None:
-    """Add one copy of each row whose `keys` the table does not hold yet, for input that may be delivered again."""
+    """Add one copy of each row whose `keys` the table does not hold yet, for input that may be delivered again.
+
+    Only the rows' own range of the first key is read from a large table. Where that key grows over time, as
+    request and update ids do, the scan skips all older files by their statistics.
+    """
 
     def unseen(held: DataFrame) -> DataFrame:
+        if not is_small(held):
+            held = held.where(F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first()))
         return rows.distinct().join(narrowed_to(held, rows, keys), list(keys), "left_anti")
 
     append_missing(rows.sparkSession, name, unseen, batch)
@@ -112,10 +119,24 @@ def append_columns(
     append_table(cast_to_schema(rows, table.schema, strict), target, batch)
 
 
+def publish(rows: DataFrame, name: str) -> None:
+    """Make a table hold just these rows. It stays readable throughout, unless its columns change too."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
+        rewrite_table(spark, name, lambda _: rows)
+    else:
+        save_table(rows, name)
+
+
 def rewrite_table(
-    spark: SparkSession, name: str, change: Change, batch: Batch | None = None, affected: Change | None = None
+    spark: SparkSession,
+    name: str,
+    change: Change,
+    batch: Batch | None = None,
+    affected: Change | None = None,
+    file_rows: int | None = None,
 ) -> None:
-    """Replace a table's rows by `change(rows)`.
+    """Replace a table's rows by `change(rows)`, in files of at most `file_rows` if that is given.
 
     For a partitioned table, `affected(rows)` may give the rows that are about to be removed, changed or
     added. Then only their partitions are passed to `change` and written again.
@@ -125,10 +146,11 @@ def rewrite_table(
         return
     version = new_version()
     folder = version_folder(spark, name, version)
+    options = {"maxRecordsPerFile": file_rows} if file_rows else {}
     if table.partition_columns:
-        _write_partitions(spark, table, change, affected, folder)
+        _write_partitions(spark, table, change, affected, folder, options)
     else:
-        _conformed(change(spark.table(name)), table).write.parquet(folder)
+        _conformed(change(spark.table(name)), table).write.options(**options).parquet(folder)
     _commit(spark, table, "partitions" if table.partition_columns else "replace", version, batch)
 
 
@@ -157,7 +179,7 @@ def merge_into_table(source: DataFrame, name: str, merge: Merge, batch: Batch |
 
 
 def _write_partitions(
-    spark: SparkSession, table: TableInfo, change: Change, affected: Change | None, folder: str
+    spark: SparkSession, table: TableInfo, change: Change, affected: Change | None, folder: str, options: dict[str, int]
 ) -> None:
     """Write each affected partition to a subfolder, and list them; some may have lost all their rows."""
     current = spark.table(table.name)
@@ -170,7 +192,7 @@ def _write_partitions(
     is_listed = _partition_id(table).isin(list(partitions))
     rows = _conformed(change(current.where(is_listed)), table)
     rows = fail_on(rows, F.when(~is_listed, values.cast("string")), "Row outside the affected partitions")
-    rows.withColumn("_part", _partition_id(table)).write.partitionBy("_part").parquet(folder)
+    rows.withColumn("_part", _partition_id(table)).write.options(**options).partitionBy("_part").parquet(folder)
     filesystem.write_note(spark, f"{folder}/_partitions.json", json.dumps(partitions))
 
 
