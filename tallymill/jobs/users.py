@@ -3,6 +3,8 @@
 The table has six required columns and no key: a person who is loaded twice is stored twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,16 @@ from tallymill.jobs.user_answers import USER_COLUMNS, first_users, judge_answers
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.constraints import fail_on
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.operators.routing import union_branches
 from tallymill.schemas import USERS
-from tallymill.sources.csv_files import bulk_load, export_csv
-from tallymill.sources.scratch import store_once
-from tallymill.sources.table_writes import Batch, append_table, is_applied, rewrite_table
+from tallymill.session import side_by_side
+from tallymill.sources.csv_files import export_csv, read_export
+from tallymill.sources.jdbc import Connection
+from tallymill.sources.scratch import store_once, stored_briefly
+from tallymill.sources.table_writes import Batch, append_table, rewrite_table
 from tallymill.sources.tables import describe_table, ensure_table
-from tallymill.sources.web_service import AnswerSource, fetch_once
+from tallymill.sources.warehouse import table_at
+from tallymill.sources.web_service import PIECE_REQUESTS, AnswerSource, fetch_once
 
 REJECTED_REQUESTS = "request_id bigint, url string, status int, reason string, missing string"
 REJECTED_FILES = "file_id bigint, reason string, content string"
@@ -33,29 +39,33 @@ def ingest_users(
     quarantine_table: str,
     run_folder: str,
     strict: bool = False,
-    waves: int = 1,
+    piece_requests: int = PIECE_REQUESTS,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Fetch each request, append the first user of its answer to `target`, and return that table.
 
     A request that yields no complete user is quarantined with the reason, or with `strict` fails the job
     before anything is loaded. `run_folder` keeps the answers and the CSV hand-off, and identifies the run:
-    starting again with the same folder neither fetches nor appends a request twice. Give a long run several
-    `waves`, so that a stop while fetching loses only the answers of one.
+    starting again with the same folder appends no request twice, and repeats at most `piece_requests` calls.
+    `target` is in the Spark catalog unless a `connection` says otherwise.
     """
     spark, run = requests.sparkSession, Batch(run_folder)
-    ensure_table(spark, target, USERS)
-    if is_applied(spark, target, run):
-        return spark.table(target)
+    users = table_at(spark, target, connection)
+    users.ensure(USERS)
 
     def judged_answers() -> DataFrame:
-        return judge_answers(fetch_once(requests, source, f"{run_folder}/answers", waves)).drop("body")
+        return judge_answers(fetch_once(requests, source, f"{run_folder}/answers", piece_requests)).drop("body")
 
     judged = store_once(spark, f"{run_folder}/judged", judged_answers)
     judged = judged.withColumn("reason", F.nullif("verdict", F.lit("ok")))
-    accepted = _set_aside(judged, "request_id", quarantine_table, REJECTED_REQUESTS, run, strict)
-    export_csv(accepted.select(spark.table(target).columns), f"{run_folder}/handoff", quote_all=True)
-    bulk_load(spark, f"{run_folder}/handoff", target, batch=run)
-    return spark.table(target)
+
+    def hand_over(accepted: DataFrame) -> None:
+        layout = users.read().schema
+        export_csv(accepted.select(layout.names), f"{run_folder}/handoff", quote_all=True)
+        users.append(read_export(spark, f"{run_folder}/handoff", layout), run)
+
+    _sort_out(judged, "request_id", quarantine_table, REJECTED_REQUESTS, run, strict, hand_over)
+    return users.read()
 
 
 def load_user_files(
@@ -82,37 +92,42 @@ def load_user_files(
         .when(F.exists("records", lambda record: F.array_size(record) != len(columns)), "field_count")
         .when(F.exists("records", holds_null), "null")
     )
-    judged = parsed.withColumn("reason", reason)
-    accepted = _set_aside(judged, "file_id", quarantine_table, REJECTED_FILES, Batch(run_id), strict)
     fields = [F.nullif(F.get("record", position), F.lit(_NULL_FIELD)) for position in range(len(columns))]
-    rows = accepted.select(F.explode("records").alias("record")).select(*map(unquote, fields)).toDF(*columns)
-    append_table(rows, target, Batch(run_id))
+
+    def load(accepted: DataFrame) -> None:
+        rows = accepted.select(F.explode("records").alias("record")).select(*map(unquote, fields)).toDF(*columns)
+        append_table(rows, target, Batch(run_id))
+
+    rejected_content = F.when(F.col("reason").isNotNull(), F.col("content"))
+    with stored_briefly(parsed.withColumn("reason", reason).withColumn("content", rejected_content), "files") as judged:
+        _sort_out(judged, "file_id", quarantine_table, REJECTED_FILES, Batch(run_id), strict, load)
     return spark.table(target)
 
 
-def current_users(stored_users: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per username: as last fetched, or else as stored.
+def upsert_users(stored_users: DataFrame, responses: DataFrame, target: str) -> DataFrame:
+    """Merge users into `target`, which holds one row per username: as last fetched, or else as stored.
 
-    `outcome` is 'inserted' for a name that was only fetched, 'kept' if only stored, and 'updated' if both.
+    `outcome` is 'inserted' for a name that was only fetched, 'kept' if only stored, and 'updated' if both or if
+    a later run brought a newer answer. Users of earlier runs stay, and running again leaves the same rows.
     """
-    recency = ("fetched_at", "response_id")
-    versions = first_users(responses, *recency).unionByName(stored_users, allowMissingColumns=True)
-    latest = greatest_per_key(
-        versions,
-        ["username"],
-        [*recency, "email", "firstname", "lastname", "country", "password"],
-        was_stored=F.some(F.col("response_id").isNull()),
-    )
-    outcome = F.when(F.col("response_id").isNull(), "kept").when(F.col("was_stored"), "updated")
-    return latest.select(*USER_COLUMNS, outcome.otherwise("inserted").alias("outcome"))
+    spark, recency = stored_users.sparkSession, ("fetched_at", "response_id")
+    arrivals = union_branches(first_users(responses, *recency), stored_users.withColumn("outcome", F.lit("kept")))
+
+    def merged(held: DataFrame) -> DataFrame:
+        latest = greatest_per_key(
+            union_branches(held, arrivals),
+            ["username"],
+            [*recency, "email", "firstname", "lastname", "country", "password"],
+            was_stored=F.some(F.col("outcome") != "inserted"),
+            held_answer=F.max(F.when(F.col("outcome") == "inserted", F.struct(*recency))),
+        )
+        replaces_a_row = F.col("was_stored") | (F.col("held_answer") < F.struct(*recency))
+        outcome = F.when(F.col("response_id").isNull(), "kept").when(replaces_a_row, "updated")
+        return latest.withColumn("outcome", outcome.otherwise("inserted"))
 
-
-def upsert_users(stored_users: DataFrame, responses: DataFrame, target: str) -> DataFrame:
-    """Make `target` hold the `current_users`, and return it. Running it again leaves the same rows."""
-    spark = stored_users.sparkSession
-    ensure_table(spark, target, f"{USERS}, outcome string not null")
-    rewrite_table(spark, target, lambda _: current_users(stored_users, responses))
-    return spark.table(target)
+    ensure_table(spark, target, f"{USERS}, outcome string not null, fetched_at timestamp_ntz, response_id bigint")
+    rewrite_table(spark, target, merged)
+    return spark.table(target).drop(*recency)
 
 
 def users_by_country(users: DataFrame) -> DataFrame:
@@ -130,11 +145,17 @@ def users_by_country(users: DataFrame) -> DataFrame:
     )
 
 
-def _set_aside(judged: DataFrame, id_col: str, table: str, schema: str, run: Batch, strict: bool) -> DataFrame:
-    """The rows without a `reason` against them. The others are quarantined, or fail the job if `strict`."""
-    reason = F.col("reason")
-    ensure_table(judged.sparkSession, table, schema)
+def _sort_out(
+    judged: DataFrame, id_col: str, table: str, schema: str, run: Batch, strict: bool, load: Callable[[DataFrame], None]
+) -> None:
+    """Load the rows without a `reason` against them. The others are quarantined, or fail the job if `strict`."""
+    spark, reason = judged.sparkSession, F.col("reason")
     if strict:
-        return fail_on(judged, F.concat(reason, F.lit(f" at {id_col} "), F.col(id_col)), "Rejected input")
-    append_table(judged.where(reason.isNotNull()), table, run)
-    return judged.where(reason.isNull())
+        ensure_table(spark, table, schema)
+        load(fail_on(judged, F.concat(reason, F.lit(f" at {id_col} "), F.col(id_col)), "Rejected input"))
+    else:
+        side_by_side(
+            spark,
+            lambda: append_table(judged.where(reason.isNotNull()), table, run, create=schema),
+            lambda: load(judged.where(reason.isNull())),
+        )

@@ -17,12 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.operators.ranking import greatest_per_key, top_per_group
 from tallymill.schemas import as_struct
-from tallymill.sources.scratch import read_if_present
+from tallymill.sources import filesystem
+from tallymill.sources.scratch import new_folder, read_if_present
 
 OK = 200
 _LAST_TRY = "request_id bigint, url string, tries int, status int, body string"
 RESULTS = f"{_LAST_TRY}, error string"
 
+PIECE_REQUESTS = 64_000
+_FILES_PER_PIECE = 64
+_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Answer(NamedTuple):
     """The outcome of one try. A failed connection has no status."""
@@ -35,8 +40,15 @@ class Answer(NamedTuple):
 # Given a request row, yields the answers to its successive tries. A try is made only when it is asked for.
 Transport = Callable[[Mapping[str, Any]], Iterator[Answer]]
 
-# Turns distinct requests `(request_id, url)` into one row of `RESULTS` each.
-AnswerSource = Callable[[DataFrame], DataFrame]
+
+class AnswerSource(NamedTuple):
+    """Turns distinct requests `(request_id, url)` into one row of `RESULTS` each.
+
+    `prepare` runs once over all of them and makes no calls. `fetch` then gets its rows a piece at a time.
+    """
+
+    fetch: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests
 
 
 @dataclass(frozen=True)
@@ -92,17 +104,24 @@ def fetch_json(
     return _with_error(requests.repartition(tasks, "request_id").mapInArrow(fetch, _LAST_TRY))
 
 
-def fetch_once(requests: DataFrame, source: AnswerSource, folder: str, waves: int = 1) -> DataFrame:
+def fetch_once(
+    requests: DataFrame, source: AnswerSource, folder: str, piece_requests: int = PIECE_REQUESTS
+) -> DataFrame:
     """Fetch the requests that `folder` holds no result for, and return all the results stored there.
 
-    The work is stored in `waves` parts, so a stop loses at most one part and a restart fetches the rest.
+    The open requests are listed once, then fetched and stored in pieces of at most `piece_requests`. A stop loses
+    no more than one piece, and where storage can rename files, only the share of the tasks that were running.
     """
     spark = requests.sparkSession
     distinct = requests.groupBy("request_id").agg(F.min("url").alias("url"))
-    for wave in range(waves):
-        due = distinct.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-        unfinished = due.join(read_if_present(spark, folder, RESULTS), "request_id", "left_anti")
-        source(unfinished).write.mode("append").parquet(folder)
+    due = source.prepare(distinct.join(read_if_present(spark, folder, RESULTS), "request_id", "left_anti"))
+    files_per_piece = min(_FILES_PER_PIECE, piece_requests)
+    with filesystem.temporary_folder(spark, new_folder(spark, "requests")) as listing:
+        due.write.option("maxRecordsPerFile", piece_requests // files_per_piece).parquet(listing)
+        files = [f"{listing}/{name}" for name in filesystem.list_names(spark, listing)]
+        for start in range(0, len(files), files_per_piece):
+            piece = spark.read.schema(due.schema).parquet(*files[start : start + files_per_piece])
+            source.fetch(piece).write.options(**_COMMIT_EACH_TASK).mode("append").parquet(folder)
     return read_if_present(spark, folder, RESULTS)
 
 
@@ -110,7 +129,7 @@ def live_service(
     transport: Transport | None = None, max_tries: int = 3, max_in_flight: int | None = None
 ) -> AnswerSource:
     """Answers fetched over the network."""
-    return lambda requests: fetch_json(requests, transport or HttpTransport(), max_tries, max_in_flight)
+    return AnswerSource(lambda requests: fetch_json(requests, transport or HttpTransport(), max_tries, max_in_flight))
 
 
 def replayed_service(recording: DataFrame, max_tries: int = 3, max_in_flight: int | None = None) -> AnswerSource:
@@ -123,7 +142,10 @@ def replayed_service(recording: DataFrame, max_tries: int = 3, max_in_flight: in
     def play(request: Mapping[str, Any]) -> Iterator[Answer]:
         return (Answer(step["url"], step["status"], step["body"]) for step in request["script"] or ())
 
-    return lambda requests: fetch_json(requests.join(scripts, "request_id", "left"), play, max_tries, max_in_flight)
+    return AnswerSource(
+        prepare=lambda requests: requests.join(scripts, "request_id", "left"),
+        fetch=lambda scripted: fetch_json(scripted, play, max_tries, max_in_flight),
+    )
 
 
 def recorded_outcomes(recording: DataFrame) -> AnswerSource:
@@ -134,7 +156,7 @@ def recorded_outcomes(recording: DataFrame) -> AnswerSource:
         "request_id", F.struct(succeeded, *turn).alias("rank"), F.col("attempt").alias("tries"), "status", "body"
     )
     outcomes = greatest_per_key(tries, ["request_id"], ["rank"]).drop("rank")
-    return lambda requests: _with_error(requests.join(outcomes, "request_id", "left").fillna({"tries": 0}))
+    return AnswerSource(_with_error, lambda requests: requests.join(outcomes, "request_id", "left").fillna(0, "tries"))
 
 
 def _last_try(request: Mapping[str, Any], transport: Transport, max_tries: int) -> dict[str, Any]:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 from itertools import islice
 from urllib import request as urllib_request
 from urllib.error import HTTPError, URLError
@@ -10,13 +11,14 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import TaskContext
 
-from tallymill.jobs.documents import REQUEST_DETAILS, publish_requests
+from tallymill.jobs.documents import REQUEST_DETAILS, deliver_requests, publish_requests
+from tallymill.plans import publishing
 from tallymill.schemas import INDEX_REQUESTS
 from tallymill.sources import web_service
-from tallymill.sources.search_index import BulkEndpoint, FolderIndex, as_documents, index_documents
+from tallymill.sources.search_index import BulkEndpoint, FolderHosts, FolderIndex, as_documents, index_documents
 from tallymill.sources.web_service import Answer, HttpTransport, fetch_json, fetch_once, live_service
 from tests.compare import assert_rows
-from tests.frames import at
+from tests.frames import at, read_rows
 from tests.stops import run_with_stops
 
 REQUESTS = "request_id bigint, url string"
@@ -48,29 +50,31 @@ def test_requests_in_flight_are_limited(frame):
     assert results.select("body").distinct().count() == 3
 
 
-def test_a_restart_fetches_only_unfinished_requests(frame, tmp_path):
-    calls = tmp_path / "calls.log"
+@pytest.mark.parametrize("settings, most_repeated", [({}, 25), ({"piece_requests": 16}, 16)])
+def test_a_restart_fetches_only_unfinished_requests(frame, tmp_path, settings, most_repeated):
+    calls, folder = tmp_path / "calls.log", str(tmp_path / "answers")
 
     def transport(request):
         with calls.open("a") as log:
             log.write(f"{request['request_id']}\n")
         yield Answer(request["url"], 200, "")
 
-    requests = frame([(n, "u") for n in range(20)] * 2, REQUESTS)
-    waves_done = []
+    def stopping_at_the_last_call(request):
+        answer = next(transport(request))
+        if len(calls.read_text().split()) == 40:
+            # The other tasks have made their calls, and get time to finish.
+            time.sleep(3)
+            raise InterruptedError("stopped by the test")
+        yield answer
 
-    def stopping_source(wave):
-        if len(waves_done) == 2:
-            raise ConnectionError
-        waves_done.append(wave)
-        return live_service(transport)(wave)
-
-    with pytest.raises(ConnectionError):
-        fetch_once(requests, stopping_source, str(tmp_path / "answers"), waves=4)
-    assert 0 < len(calls.read_text().split()) < 20
-    results = fetch_once(requests, live_service(transport), str(tmp_path / "answers"), waves=3)
-    assert results.count() == len(results.collect()) == 20
-    assert sorted(map(int, calls.read_text().split())) == list(range(20))
+    requests = frame([(n, "u") for n in range(40)] * 2, REQUESTS)
+    with pytest.raises(Exception, match="stopped by the test"):
+        fetch_once(requests, live_service(stopping_at_the_last_call, max_in_flight=8), folder, **settings)
+    results = fetch_once(requests, live_service(transport), folder, **settings)
+    assert sorted(row.request_id for row in results.collect()) == list(range(40))
+    made = calls.read_text()
+    assert 0 < len(made.split()) - 40 <= most_repeated
+    assert fetch_once(requests, live_service(transport), folder).count() == 40 and calls.read_text() == made
 
 
 def test_http_failures_become_answers_and_pauses_grow(monkeypatch):
@@ -132,7 +136,10 @@ def test_restarts_and_stale_requests_change_no_document(spark, frame, db, tmp_pa
     docs = ['{"v":1}', '{"v":2}', "[]", '{"v":', None]
     run_with_stops(lambda: publish([(n, "notes", None, "k", at(n), doc) for n, doc in enumerate(docs)], "monday"))
     publish([(9, "notes", None, "k", at(-1), '{"v":0}')], "tuesday")
-    assert_rows(index.read(spark, REQUEST_DETAILS).select("doc", "sends"), [('{"v":2}', 2)])
+    assert_rows(index.read(spark, REQUEST_DETAILS).select("doc", "sends"), [('{"v":2}', 3)])
+    publish([(19, "notes", None, "k", at(5), '{"v":19}')], "wednesday")
+    publish([(13, "notes", None, "k", at(5), '{"v":13}')], "thursday")
+    assert_rows(index.read(spark, REQUEST_DETAILS).select("send_id", "doc", "sends"), [(19, '{"v":19}', 5)])
     rejected = spark.table(f"{db}.rejected").select("send_id", "reason")
     assert_rows(rejected, [(2, "not_an_object"), (3, "invalid_json"), (4, "no_document")])
 
@@ -154,3 +161,42 @@ def test_bulk_requests_carry_stable_ids_and_refusals_fail_the_task(frame, monkey
     answering(201, 429)
     with pytest.raises(OSError, match=r"status \[429\]"):
         endpoint.send("batch", b"")
+
+
+def test_documents_reach_the_hosts_that_are_up_with_their_type(spark, any_dir):
+    def parsed(doc: str | None):
+        try:
+            return json.loads(doc or "", parse_constant=int)
+        except ValueError:
+            return None
+
+    delivered = {row.send_id: row for row in publishing.deliver_documents_to_hosts(spark, any_dir).collect()}
+    requests = read_rows(any_dir, "index_requests")
+    assert len(delivered) == len(requests)
+    for request in requests:
+        row = delivered[request["send_id"]]
+        if isinstance(parsed(request["doc"]), dict):
+            assert row[1:4] == ("created", request["index_name"], request["doc_type"])
+            assert parsed(row.doc) == parsed(request["doc"]) and row.host in ("search2", "search3")
+        else:
+            assert row[1:] == ("rejected", None, None, None, None)
+
+
+def test_delivering_again_adds_no_copy_and_fails_clearly_without_a_host(spark, frame, db, tmp_path):
+    hosts = FolderHosts(f"file:{tmp_path}/hosts", down=["a", "b"])
+    requests = frame([(n, "notes", "memo", None, at(), "{}") for n in range(3)], INDEX_REQUESTS)
+    for names, tasks in (("a,b,c", 1), ("d, a", 2)):
+        service = BulkEndpoint.at_hosts(names, post=hosts)
+        answers = deliver_requests(requests.repartition(tasks), service, f"{tmp_path}/receipts", f"{db}.bad", "monday")
+        assert_rows(answers, [(n, 201, "created") for n in range(3)])
+    assert hosts.read(spark).count() == 3
+    unreachable = BulkEndpoint.at_hosts("a,b", 9200, ("user", "made-up"), post=hosts)
+    assert unreachable.headers == {"Authorization": "Basic dXNlcjptYWRlLXVw"}
+    with pytest.raises(ConnectionError, match="No search host took batch 1.*https://a:9200/_bulk"):
+        unreachable.send("1", b"")
+
+
+def test_an_index_folder_is_resolved_before_it_goes_to_the_tasks(spark, tmp_path):
+    assert FolderIndex(str(tmp_path)).for_tasks(spark).folder == f"file:{tmp_path}"
+    with pytest.raises(ValueError, match="which file system"):
+        FolderIndex(str(tmp_path)).send("batch", b"")

@@ -12,6 +12,8 @@ from tallymill.schemas import API_RESPONSES, USERS
 from tallymill.sources.table_writes import append_table
 from tallymill.sources.tables import describe_table, ensure_table, save_table
 from tallymill.sources.web_service import recorded_outcomes
+from tallymill.streaming.arrivals import read_arrivals
+from tallymill.streaming.user_service import ingest_user_stream
 from tests.compare import assert_rows
 from tests.frames import at
 from tests.stops import run_with_stops
@@ -97,6 +99,41 @@ def test_upserting_again_leaves_the_same_users(frame, db, recording):
         assert_rows(current, [(*STORED, "kept"), (*FETCHED, "inserted")])
 
 
+def test_upserting_other_users_keeps_the_earlier_ones(frame, db):
+    def upsert(second: int, username: str, email: str):
+        user = USER | {"login": {"username": username, "password": "p"}, "email": email}
+        answers = frame([(second, second, 1, "u", at(second), 200, answer(user))], API_RESPONSES)
+        return upsert_users(frame([], USERS), answers, f"{db}.current").select("username", "email", "outcome")
+
+    upsert(2, "first", "a")
+    assert_rows(upsert(3, "second", "b"), [("first", "a", "inserted"), ("second", "b", "inserted")])
+    upsert(4, "first", "newer")
+    assert_rows(upsert(1, "second", "stale"), [("first", "newer", "updated"), ("second", "b", "inserted")])
+
+
+def test_numbers_keep_their_spelling_in_every_job(frame, db, tmp_path):
+    values = ["12345678901234567890.123", "1e999", "20230901.10", "1.50", "-0", '[1.0,{"a":"2.50, \\"","b":3E+0}]']
+    template = answer(USER | {"location": {"country": "", "coordinates": {"latitude": 1234, "longitude": "1.50"}}})
+    bodies = [template.replace("1234", value) for value in [*values, "01.5", "1.", "{1.5:2}", "1.5.5"]]
+    bodies = [body.replace('"username": "', f'"username": "{n}') for n, body in enumerate(bodies)]
+    answers, expected = responses(frame, *[(n, 200, body) for n, body in enumerate(bodies)]), [(v,) for v in values]
+    answers.write.parquet(f"{tmp_path}/inbox")
+    stream = read_arrivals(answers.sparkSession, f"{tmp_path}/inbox", API_RESPONSES)
+    for users in (
+        flatten_all_users(answers),
+        upsert_users(frame([], USERS), answers, f"{db}.current"),
+        ingest_users(answers, recorded_outcomes(answers), f"{db}.users", f"{db}.rejected", f"{tmp_path}/run"),
+        ingest_user_stream(stream, f"{db}.streamed", f"{db}.set_aside", f"{tmp_path}/job"),
+    ):
+        assert_rows(users.select("password"), expected)
+    places = flatten_all_users(answers).where("response_id IN (1, 3)").select("latitude", "longitude")
+    assert_rows(places, [(None, 1.5), (1.5, 1.5)])
+
+
+def test_a_very_deep_answer_has_all_its_paths_counted(frame):
+    assert payload_paths(responses(frame, (1, 200, "[" * 12_000 + "]" * 12_000))).count() == 12_000
+
+
 def test_verdicts_on_oddly_shaped_answers(frame):
     all_paths = "name.first,name.last,location.country,login.username,login.password,email"
     expected = {
