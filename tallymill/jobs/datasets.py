@@ -149,6 +149,30 @@ def dataset_parts(updates: DataFrame, part_chars: int = 1 << 24) -> DataFrame:
     )
 
 
+def fixed_size_parts(updates: DataFrame, part_chars: int) -> DataFrame:
+    """Each dataset's text in parts of exactly `part_chars` code points, of which only the last may be shorter.
+
+    `part_no` counts from 1, and an empty text is one empty part. Unlike `dataset_parts`, this cuts inside updates,
+    so the size of a part is bounded whatever the size of an update.
+    """
+    if part_chars < 1:
+        raise ValueError("A part must hold at least one character")
+    dataset, order, length = ["tenant_id", "dataset"], ["updated_at", "update_id"], F.length("payload")
+    pieces = distinct_updates(updates, *dataset, "updated_at", "payload").fillna({"payload": ""})
+    placed = in_order(pieces, dataset, order, find_hot_keys(updates, dataset)).totals(end=length).frame()
+
+    start = F.when(length > 0, F.col("end") - length).otherwise(0)
+    room = (part_chars - start % part_chars).cast("int")
+    further = F.regexp_extract_all(F.substr("payload", room + 1), F.lit(f"(?s).{{1,{part_chars}}}+"), 0)
+    cuts = F.posexplode(F.array_prepend(further, F.left("payload", room))).alias("step", "cut")
+    first_part = F.call_function("div", start, F.lit(part_chars)) + 1
+    return (
+        placed.select(*dataset, *order, first_part.alias("first_part"), cuts)
+        .groupBy(*dataset, (F.col("first_part") + F.col("step")).alias("part_no"))
+        .agg(F.sum(F.length("cut")).alias("chars"), _joined_in_order("cut", *order).alias("content"))
+    )
+
+
 def whole_datasets(updates: DataFrame) -> DataFrame:
     """Each dataset's full text in one row, as a consumer that reads the whole file sees it.
 
@@ -176,4 +200,5 @@ def _per_input(measure: str, value: Column) -> dict[str, Column]:
 
 
 def _joined_in_order(text: str, *order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
+    filled = F.when(F.col(text) != "", F.struct(*order, text))
+    return F.array_join(F.sort_array(F.collect_list(filled))[text], "")

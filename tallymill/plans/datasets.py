@@ -92,3 +92,19 @@ SELECT tenant_id, dataset, count(*) AS updates, CAST(coalesce(sum(length(payload
     coalesce(string_agg(payload, '' ORDER BY updated_at, update_id), '') AS content
 FROM updates GROUP BY 1, 2
 """
+
+
+def read_dataset_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each dataset's full text as numbered parts of 1,024 characters, however large it is."""
+    return datasets.fixed_size_parts(read_input(spark, data_dir, "dataset_updates"), part_chars=1024)
+
+
+READ_DATASET_PARTS_SQL = f"""
+WITH numbered AS (
+    SELECT *, unnest(generate_series(1, greatest((chars + 1023) // 1024, 1))) AS part_no
+    FROM ({READ_WHOLE_DATASETS_SQL})
+), parts AS (
+    SELECT *, substring(content, 1024 * part_no - 1023, 1024) AS part FROM numbered
+)
+SELECT tenant_id, dataset, part_no, length(part) AS chars, part AS content FROM parts
+"""

@@ -1,6 +1,9 @@
 """The producer and the consumer of datasets."""
 
-from tallymill.jobs.datasets import consume, dataset_parts, produce
+from collections import Counter
+
+from tallymill.jobs.dataset_folders import append_updates, compact_datasets
+from tallymill.jobs.datasets import consume, dataset_parts, fixed_size_parts, produce
 from tallymill.schemas import DATASET_UPDATES
 from tests.compare import assert_rows
 from tests.frames import at
@@ -37,3 +40,25 @@ def test_parts_are_bounded_and_join_up_to_the_whole_text(frame, at_any_size):
     assert "".join(part.content for part in parts) == "".join(filter(None, payloads))
     assert sum(part.updates for part in parts) == 200
     assert max(part.chars for part in parts) < 55
+
+
+def test_fixed_size_parts_cut_inside_updates_but_not_inside_characters(frame, at_any_size):
+    payloads = [None, "ab", "", "😀" * 11, "\r\n", "cdefg"]
+    rows = [(n, 1, "a", at(n // 2), at(), payload) for n, payload in enumerate(payloads)]
+    rows.append((9, 1, "A", at(), at(), None))
+    text = "".join(filter(None, payloads))
+    expected = [(1, "a", 1 + start // 4, 4, text[start : start + 4]) for start in range(0, 20, 4)]
+    assert_rows(fixed_size_parts(frame(rows[::-1] * 2, DATASET_UPDATES), 4), [*expected, (1, "A", 1, 0, "")])
+
+
+def test_compaction_survives_stops_takes_appends_and_then_changes_nothing(spark, frame, db):
+    table, rows = f"{db}.datasets", [(n, 1, ("a", "A", "a", "")[n % 4], at(), at(n), None) for n in range(120)]
+    append_updates(frame(rows[:100], DATASET_UPDATES).repartition(20), table)
+    compacted = run_with_stops(lambda: compact_datasets(spark, table, 20), 4).collect()
+    assert sorted(row[:6] for row in compacted) == rows[:100]
+    sizes = Counter((row.dataset, row.stored_in) for row in compacted)
+    assert max(sizes.values()) <= 20 and len(sizes) == len({row.stored_in for row in compacted})
+    assert Counter(dataset for dataset, _ in sizes) <= Counter({"a": 6, "A": 4, "": 4})
+    assert_rows(compact_datasets(spark, table, 20), compacted)
+    append_updates(frame(rows[100:], DATASET_UPDATES), table)
+    assert_rows(compact_datasets(spark, table, 20).drop("stored_in"), rows)
