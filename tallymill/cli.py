@@ -10,13 +10,19 @@ from pyspark.sql import SparkSession
 from tallymill.jobs import datasets
 from tallymill.jobs.daily_loads import DailyStore
 from tallymill.jobs.orders import MIN_AMOUNT, MIN_TOTAL
-from tallymill.jobs.purchase_report import ReportTables, run_purchase_report, run_purchase_report_from_files
+from tallymill.jobs.purchase_report import (
+    ReportTables,
+    run_purchase_report,
+    run_purchase_report_from_files,
+    run_warehouse_report,
+)
 from tallymill.jobs.users import ingest_users
 from tallymill.plans.registry import PLANS
 from tallymill.schemas import API_RESPONSES, ORDER_FEED, ORDER_FILES
 from tallymill.session import build_session
-from tallymill.sources.table_upkeep import compact_table, superseded_folders
-from tallymill.sources.web_service import live_service, replayed_service
+from tallymill.sources.table_upkeep import compact_partitions, compact_table, superseded_folders
+from tallymill.sources.warehouse import table_at
+from tallymill.sources.web_service import PIECE_REQUESTS, live_service, replayed_service
 from tallymill.streaming.arrivals import read_arrivals
 from tallymill.streaming.order_files import load_order_file_stream
 from tallymill.streaming.orders import maintain_daily_revenue, merge_order_stream
@@ -48,9 +54,15 @@ def _orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new orders into the reporting table and rebuild the purchase report."""
     tables = ReportTables(args.customers, args.reporting, args.report, args.enriched)
     settings = {"run_id": args.run_id, "min_amount": args.min_amount, "min_total": args.min_total}
+    if args.connection and (args.files or args.enriched):
+        raise SystemExit("--connection cannot be combined with --files or --enriched")
     if args.files:
-        quarantine = args.quarantine or f"{args.reporting}_quarantine"
+        quarantine, settings["receipts_table"] = args.quarantine or f"{args.reporting}_quarantine", args.receipts
         report = run_purchase_report_from_files(spark, args.files, tables, quarantine, **settings)
+    elif args.connection:
+        names, connection = (args.customers, args.reporting, args.report), dict(args.connection)
+        connected = [table_at(spark, name, connection) for name in names]
+        report = run_warehouse_report(spark.table(args.lines), *connected, **settings)
     else:
         report = run_purchase_report(spark, args.lines, tables, **settings)
     print(f"{args.report} has {report.count()} rows")
@@ -61,7 +73,8 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> None:
     limits = {"max_tries": args.max_tries, "max_in_flight": args.max_in_flight}
     source = replayed_service(spark.table(args.recording), **limits) if args.recording else live_service(**limits)
     requests = spark.table(args.requests)
-    users = ingest_users(requests, source, args.target, args.quarantine, args.run_folder, args.strict, args.waves)
+    settings = {"strict": args.strict, "piece_requests": args.piece_requests, "connection": dict(args.connection)}
+    users = ingest_users(requests, source, args.target, args.quarantine, args.run_folder, **settings)
     print(f"{args.target} has {users.count()} rows")
 
 
@@ -115,7 +128,10 @@ def _stream_users(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table in files of a good size, and list the folders that it no longer reads."""
-    compact_table(spark, args.table)
+    if args.file_rows:
+        compact_partitions(spark, args.table, args.file_rows)
+    else:
+        compact_table(spark, args.table)
     print(*superseded_folders(spark, args.table), sep="\n")
 
 
@@ -143,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_stream_options(command("stream-revenue", _stream_revenue, "customers", "target"))
     _add_stream_options(command("stream-files", _stream_files, "target", "quarantine"))
     _add_stream_options(command("stream-users", _stream_users, "target", "quarantine"))
-    command("compact", _compact, "table")
+    command("compact", _compact, "table").add_argument(
+        "--file-rows", type=int, help="rewrite only the partitions that need it, in files of at most so many rows"
+    )
     return parser
 
 
@@ -161,6 +179,8 @@ def _add_order_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--run-id", required=True, help="give the same id to resume a stopped run")
     options.add_argument("--enriched", metavar="TABLE", help="also keep the reporting rows with their figures")
     options.add_argument("--quarantine", metavar="TABLE", help="for the unusable files and lines of --files")
+    options.add_argument("--receipts", metavar="TABLE", help="for the outcome of each of the --files")
+    _add_connection_option(options, "the customers, reporting and report tables")
     options.add_argument("--min-amount", type=Decimal, default=MIN_AMOUNT, help="report only larger orders")
     options.add_argument("--min-total", type=Decimal, default=MIN_TOTAL, help="show only larger customer totals")
 
@@ -170,7 +190,8 @@ def _add_user_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--recording", metavar="TABLE", help="recorded answers to use instead of the network")
     options.add_argument("--max-tries", type=int, default=3)
     options.add_argument("--max-in-flight", type=int, help="open requests at once; by default one per core")
-    options.add_argument("--waves", type=int, default=1, help="store the answers in this many parts as they come")
+    options.add_argument("--piece-requests", type=int, default=PIECE_REQUESTS, help="store answers after so many")
+    _add_connection_option(options, "the target")
     options.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
 
@@ -190,6 +211,13 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--batch-bytes", type=int, help="the most input that one micro-batch takes")
 
 
+def _add_connection_option(options: argparse.ArgumentParser, tables: str) -> None:
+    description = f"a JDBC option, such as url, of the SQL database that holds {tables}"
+    options.add_argument(
+        "--connection", action="append", default=[], type=_setting, metavar="KEY=VALUE", help=description
+    )
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -20,7 +20,7 @@ from tallymill.operators.sizes import spread
 from tallymill.operators.skew import lookup_join
 from tallymill.session import side_by_side
 from tallymill.sources.landing import LandingFolder
-from tallymill.sources.scratch import stored, stored_briefly
+from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, append_table
 
 # The columns that every order file must name, and the types they are loaded as.
@@ -33,6 +33,10 @@ _FILE_IDENTITY = ("file_id", "file_path", "arrived_at")
 _ORIGIN = "file_id bigint, file_path string, arrived_at timestamp_ntz, line_no bigint"
 LOADED_LINES = ", ".join([_ORIGIN, *(f"{name} {type_}" for name, type_ in FILE_COLUMNS.items())])
 QUARANTINED_LINES = f"{_ORIGIN}, problem string, raw_text string"
+FILE_RECEIPTS = (
+    "file_id bigint, file_path string, outcome string, "
+    "good_lines bigint, bad_lines bigint, matched bigint, inserted bigint"
+)
 
 _VALID_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
@@ -43,18 +47,45 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     The problem is 'header' if the file's header is unusable, 'fields' for broken quoting or a wrong number
     of fields, or 'amount'. A rejected file also gets a row for its line 1, with 'header' or 'empty'.
     """
-    return _without_good_headers(_judged_lines(files))
+    return without_good_headers(judge_order_files(files))
 
 
-def parse_landed_files(landing: LandingFolder) -> DataFrame:
-    """`parse_order_files` for the files of a landing folder, however large they are."""
-    parsed = parse_order_files(landing.small_files())
-    if not landing.has_large_files():
-        return parsed
-    lines = landing.lines_of_large_files()
-    first_lines = lines.where(F.col("line_no") == 1).select("file_id", F.concat("line", F.lit("\n")).alias("content"))
-    layouts = stored(_with_header(first_lines).select("file_id", _layout().alias("layout")), "layouts")
-    return parsed.unionByName(_without_good_headers(_judged(_with_fields(lookup_join(lines, layouts, ["file_id"])))))
+def judge_order_files(files: DataFrame, *keep: str) -> DataFrame:
+    """`parse_order_files` with a row for line 1 of every file, rejected or not, and the further columns `keep`."""
+    described = with_costly_column(_with_header(files), "layout", _layout())
+    return _judged(_numbered_lines(described, *_FILE_IDENTITY, *keep, "layout"), keep)
+
+
+def judge_landed_files(landing: LandingFolder) -> DataFrame:
+    """`judge_order_files` for the files of a landing folder, by the same rules whatever their size."""
+    lines = judge_order_files(landing.parts(), "continued", "skipped_lines")
+    own_lines = lines.where(~F.col("continued") | (F.col("line_no") > 1))
+    return own_lines.withColumn("line_no", F.col("line_no") + F.col("skipped_lines")).drop("continued", "skipped_lines")
+
+
+def without_good_headers(judged: DataFrame) -> DataFrame:
+    """From `judge_order_files` to `parse_order_files`."""
+    return judged.where((F.col("line_no") > 1) | F.col("problem").isNotNull())
+
+
+def file_receipts(judged: DataFrame, source: DataFrame, reporting: DataFrame) -> DataFrame:
+    """Per judged file: its `outcome`, its good and bad lines, and how many of them merging `source` matches or inserts.
+
+    The outcome is 'loaded', 'empty' or 'bad_header'. `reporting` is the table before the merge.
+    """
+    is_data, problem = F.col("line_no") > 1, F.col("problem")
+    outcome = F.when(F.some(problem == "empty"), "empty").when(F.some(problem == "header"), "bad_header")
+    files = judged.groupBy("file_id", "file_path").agg(
+        outcome.otherwise("loaded").alias("outcome"),
+        F.count_if(is_data & problem.isNull()).alias("good_lines"),
+        F.count_if(is_data & problem.isNotNull()).alias("bad_lines"),
+    )
+    known = reporting.select("order_id", F.lit(True).alias("known")).distinct()
+    merged = lookup_join(source.select("file_id", "line_no", "order_id").distinct(), known, ["order_id"])
+    effects = merged.groupBy("file_id").agg(
+        F.count("known").alias("matched"), F.count_if(F.col("known").isNull()).alias("inserted")
+    )
+    return files.join(effects, "file_id", "left").fillna(0, ["matched", "inserted"])
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:
@@ -85,7 +116,7 @@ def audit_order_files(files: DataFrame) -> DataFrame:
     is_data, problem = F.col("line_no") > 1, F.col("problem")
     verdict = F.when(F.some(problem == "empty"), "empty").when(F.some(problem == "header"), "bad_header")
     return (
-        _judged_lines(files)
+        judge_order_files(files)
         .groupBy("file_id", "file_path")
         .agg(
             verdict.otherwise("ok").alias("verdict"),
@@ -178,16 +209,7 @@ def _layout() -> Column:
     return F.struct(*places, F.array_size("header").alias("width"), problem.alias("problem"))
 
 
-def _judged_lines(files: DataFrame) -> DataFrame:
-    described = with_costly_column(_with_header(files), "layout", _layout())
-    return _judged(_numbered_lines(described, *_FILE_IDENTITY, "layout"))
-
-
-def _without_good_headers(judged: DataFrame) -> DataFrame:
-    return judged.where((F.col("line_no") > 1) | F.col("problem").isNotNull())
-
-
-def _judged(lines: DataFrame) -> DataFrame:
+def _judged(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Read each line's `fields` by its file's `layout`, or name the `problem` that prevents it."""
     texts = {name: unquote(F.get("fields", F.col("layout")[name])) for name in FILE_COLUMNS}
     is_data = F.col("line_no") > 1
@@ -203,4 +225,4 @@ def _judged(lines: DataFrame) -> DataFrame:
         for name, type_ in FILE_COLUMNS.items()
     ]
     raw_text = F.when(F.col("problem").isNotNull(), F.col("line")).alias("raw_text")
-    return judged.select(*_FILE_IDENTITY, "line_no", *values, "problem", raw_text)
+    return judged.select(*_FILE_IDENTITY, *keep, "line_no", *values, "problem", raw_text)

@@ -57,35 +57,41 @@ def orders_to_merge(
 
     The result has the reporting table's columns and the `arrival` columns.
     """
-    keyed, unkeyed = _joined_lines(orders, customers, min_amount, arrival)
-    return with_parsed_date(greatest_per_key(keyed, ["order_id"], arrival).unionByName(unkeyed))
+    lines = _joined_lines(orders, customers, min_amount, arrival)
+    last_line = F.max(F.struct(*arrival, *REPORTING_COLUMNS))
+    return with_parsed_date(_one_per_order(lines, last_line))
 
 
 def orders_to_merge_daily(orders: DataFrame, customers: DataFrame, min_amount: Threshold = MIN_AMOUNT) -> DataFrame:
     """One merge source with the effect of merging each arrival day's `orders_to_merge` in turn."""
-    keyed, unkeyed = _joined_lines(orders, customers, min_amount, FEED_ORDER)
+    lines = _joined_lines(orders, customers, min_amount, FEED_ORDER)
     last_of_first_day = F.struct(-F.unix_date(F.col("arrived_at").cast("date")), *FEED_ORDER)
-    combined = _fold_merges(keyed, inserted=F.max_by(F.struct(*REPORTING_COLUMNS), last_of_first_day))
-    return with_parsed_date(combined.unionByName(unkeyed.select(*REPORTING_COLUMNS)))
+    return _fold_merges(lines, inserted=F.max_by(F.struct(*REPORTING_COLUMNS), last_of_first_day))
 
 
 def orders_to_merge_singly(orders: DataFrame, accounts: DataFrame, min_amount: Threshold = MIN_AMOUNT) -> DataFrame:
     """One merge source with the effect of merging lines one by one. `accounts` has one row per customer."""
     lines = _with_account(filter_orders(orders, min_amount), accounts)
-    has_key = F.col("order_id").isNotNull()
-    first_line = F.min_by(F.struct(*REPORTING_COLUMNS), F.struct(*FEED_ORDER))
-    combined = _fold_merges(lines.where(has_key), inserted=first_line)
-    return with_parsed_date(combined.unionByName(lines.where(~has_key).select(*REPORTING_COLUMNS)))
+    return _fold_merges(lines, inserted=F.min_by(F.struct(*REPORTING_COLUMNS), F.struct(*FEED_ORDER)))
 
 
 def _fold_merges(lines: DataFrame, inserted: Column) -> DataFrame:
     """Collapse successive merges of each order: the line that `inserted` picks, with the last customer."""
     moved = REPORTING_MERGE.update_columns
-    ends = lines.groupBy("order_id").agg(
-        inserted.alias("first"), F.max_by(F.struct(*moved), F.struct(*FEED_ORDER)).alias("last")
-    )
-    owner = {"order_id": "order_id"} | {name: f"last.{name}" for name in moved}
-    return ends.select([owner.get(name, f"first.{name}") for name in REPORTING_COLUMNS])
+    last = F.max_by(F.struct(*moved), F.struct(*FEED_ORDER))
+    row = F.struct([(last if name in moved else inserted)[name].alias(name) for name in REPORTING_COLUMNS])
+    return with_parsed_date(_one_per_order(lines, row))
+
+
+def _one_per_order(lines: DataFrame, row: Column) -> DataFrame:
+    """The aggregate `row` of each order, and every line without an order id, in one pass over the lines.
+
+    Such a line is a group of its own together with its exact copies, which are counted and restored.
+    """
+    unkeyed = F.col("order_id").isNull()
+    groups = lines.groupBy("order_id", F.when(unkeyed, F.struct(*lines.columns)))
+    reduced = groups.agg(row.alias("row"), F.greatest(F.count_if(unkeyed), F.lit(1)).alias("copies"))
+    return reduced.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def with_parsed_date(orders: DataFrame) -> DataFrame:
@@ -93,20 +99,17 @@ def with_parsed_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("purchase_date", parse_date(F.col("purchase_date")))
 
 
-def _joined_lines(
-    orders: DataFrame, customers: DataFrame, min_amount: Threshold, arrival: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Large lines with and without an order id, joined to their customer.
+def _joined_lines(orders: DataFrame, customers: DataFrame, min_amount: Threshold, arrival: Sequence[str]) -> DataFrame:
+    """Large lines joined to their customer.
 
-    Only one row per order id survives the merge, so those lines meet just the current account. That keeps
+    Only one row per order id survives the merge, so lines that have one meet just the current account. That keeps
     a customer with many lines and many account rows from producing their product.
     """
     lines = filter_orders(orders, min_amount).select(*arrival, "order_id", "customer_id", "purchase_date", "amount")
-    has_key = F.col("order_id").isNotNull()
-    return (
-        _with_account(lines.where(has_key), current_accounts(customers)),
-        _with_account(lines.where(~has_key), customers),
-    )
+    current = current_accounts(customers)
+    accounts = current.withColumn("keyed", F.lit(True)).union(customers.select(*current.columns, F.lit(False)))
+    flagged = lines.withColumn("keyed", F.col("order_id").isNotNull())
+    return lookup_join(flagged, accounts, ["customer_id", "keyed"], "inner").drop("keyed")
 
 
 def _with_account(orders: DataFrame, customers: DataFrame) -> DataFrame:

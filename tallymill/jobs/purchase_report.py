@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.money import UNROUNDED_MEAN
 from tallymill.jobs.order_files import (
     FILE_ORDER,
-    parse_landed_files,
-    parse_order_files,
+    FILE_RECEIPTS,
+    file_receipts,
+    judge_landed_files,
+    judge_order_files,
     quarantine_problems,
     usable_lines,
+    without_good_headers,
 )
 from tallymill.jobs.orders import MIN_AMOUNT, MIN_TOTAL, REPORTING_MERGE, Threshold, orders_to_merge
 from tallymill.jobs.purchase_figures import enrich_purchases
 from tallymill.operators.columns import cast_to_schema, lowercase_columns
-from tallymill.schemas import ORDER_FILES, PURCHASE_REPORT, REPORTING_ORDERS, as_struct
+from tallymill.schemas import ORDER_FILES, PURCHASE_REPORT, REPORTING_ORDERS
 from tallymill.session import side_by_side
 from tallymill.sources.landing import LandingFolder
-from tallymill.sources.scratch import stored_if_large
-from tallymill.sources.table_writes import Batch, append_columns, is_applied, merge_into_table
-from tallymill.sources.tables import database_of, ensure_table, replace_table, save_table, temp_scope
+from tallymill.sources.scratch import stored_briefly, stored_if_large
+from tallymill.sources.table_writes import Batch, append_table, is_applied, merge_into_table, publish
+from tallymill.sources.tables import database_of, ensure_table, save_table, temp_scope
+from tallymill.sources.warehouse import Table
 
 FolderLayout = Literal["csv", "parquet"]
 
@@ -85,36 +89,64 @@ def run_purchase_report_from_files(
     min_amount: Threshold = MIN_AMOUNT,
     min_total: Threshold = MIN_TOTAL,
     layout: FolderLayout = "csv",
+    receipts_table: str | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """`run_purchase_report` for order files, setting unusable files and lines aside with a reason.
 
-    The folder holds the CSV files themselves or, with `layout='parquet'`, an archive with a row per file.
+    The folder holds the CSV files themselves, as a `LandingFolder` with an optional `manifest`, or with
+    `layout='parquet'` an archive with a row per file. `receipts_table` gets the `file_receipts` of every file.
     """
-    customers = lowercase_columns(spark.table(tables.customers))
+    customers, run = lowercase_columns(spark.table(tables.customers)), Batch(run_id)
     ensure_table(spark, tables.reporting, REPORTING_ORDERS)
-    if not is_applied(spark, tables.reporting, Batch(run_id)):
+    if not is_applied(spark, tables.reporting, run):
         with temp_scope(spark, database_of(spark, tables.reporting)) as scope:
-            lines = scope.materialize(_parse_folder(spark, input_folder, layout))
+            judged = scope.materialize(_judge_folder(spark, input_folder, layout, manifest))
+            lines = without_good_headers(judged)
             source, _ = side_by_side(
                 spark,
                 lambda: scope.materialize(orders_to_merge(usable_lines(lines), customers, min_amount, FILE_ORDER)),
-                lambda: quarantine_problems(lines, quarantine_table, Batch(run_id)),
+                lambda: quarantine_problems(lines, quarantine_table, run),
             )
-            merge_into_table(source, tables.reporting, REPORTING_MERGE, Batch(run_id))
+            if receipts_table is not None:
+                receipts = file_receipts(judged, source, spark.table(tables.reporting))
+                append_table(receipts, receipts_table, run, create=FILE_RECEIPTS)
+            merge_into_table(source, tables.reporting, REPORTING_MERGE, run)
     return rebuild_report(spark, tables, min_total)
 
 
+def run_warehouse_report(
+    orders: DataFrame,
+    customers: Table,
+    reporting: Table,
+    report: Table,
+    run_id: str,
+    min_amount: Threshold = MIN_AMOUNT,
+    min_total: Threshold = MIN_TOTAL,
+) -> DataFrame:
+    """`run_purchase_report` on tables from `table_at`, each of which may be in an SQL database."""
+    reporting.ensure(REPORTING_ORDERS)
+    if not reporting.has_taken(Batch(run_id)):
+        source = orders_to_merge(lowercase_columns(orders), customers.read(), min_amount)
+        with stored_briefly(source, "merge-source") as stored_source:
+            reporting.merge(stored_source, REPORTING_MERGE, Batch(run_id))
+    report.replace(cast_to_schema(enrich_purchases(reporting.read(), min_total, UNROUNDED_MEAN), PURCHASE_REPORT))
+    return report.read()
+
+
 def rebuild_report(spark: SparkSession, tables: ReportTables, min_total: Threshold = MIN_TOTAL) -> DataFrame:
-    """Replace the report: a row per reporting row, with both figures rounded to whole units."""
+    """Replace the report: a row per reporting row, with both figures rounded to whole units.
+
+    The old report stays readable until the new one is complete.
+    """
     enriched = enrich_purchases(spark.table(tables.reporting), min_total, UNROUNDED_MEAN)
     if tables.enriched is not None:
         enriched = save_table(enriched, tables.enriched)
-    replace_table(spark, tables.report, PURCHASE_REPORT)
-    append_columns(enriched, tables.report, as_struct(PURCHASE_REPORT).names)
+    publish(cast_to_schema(enriched, PURCHASE_REPORT), tables.report)
     return spark.table(tables.report)
 
 
-def _parse_folder(spark: SparkSession, folder: str, layout: FolderLayout) -> DataFrame:
+def _judge_folder(spark: SparkSession, folder: str, layout: FolderLayout, manifest: DataFrame | None) -> DataFrame:
     if layout == "parquet":
-        return parse_order_files(spark.read.schema(ORDER_FILES).parquet(folder))
-    return parse_landed_files(LandingFolder(spark, folder))
+        return judge_order_files(spark.read.schema(ORDER_FILES).parquet(folder))
+    return judge_landed_files(LandingFolder(spark, folder, manifest))

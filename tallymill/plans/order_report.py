@@ -1,7 +1,11 @@
 """The order job as a whole, and its steps one by one."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.dates import zoneless
 from tallymill.jobs import orders, purchase_figures
 from tallymill.jobs import purchase_report as report_job
 from tallymill.jobs.purchase_report import ReportTables, run_purchase_report, run_purchase_report_from_files
@@ -9,6 +13,9 @@ from tallymill.operators.transforms import sql_transform
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.workspace import Workspace, input_path, read_input, read_inputs
 from tallymill.sources.tables import save_table, temp_scope
+from tallymill.sources.warehouse import table_at
+
+SECOND_RUN_FROM = datetime(2023, 9, 1)
 
 _REPORT = f"""{sql.MERGED}, {sql.enriched("merged", places=0)}
 SELECT customer_name, purchase_date,
@@ -42,6 +49,33 @@ WITH {sql.FILE_LINES}, {sql.joined("file_lines")},
 """
 
 
+def warehouse_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order job twice on tables behind a connection, with a catalog database in place of the warehouse."""
+    run = Workspace(spark, data_dir)
+    inputs, connection = ("customer_accounts", "reporting_orders"), {"database": run.database}
+    for name in inputs:
+        run.link(name)
+    tables = [table_at(spark, name, connection) for name in (*inputs, "report")]
+    is_early = F.col("arrived_at") < zoneless(SECOND_RUN_FROM)
+    for run_id, due in (("first", is_early), ("second", ~is_early)):
+        report = report_job.run_warehouse_report(run.read("order_feed").where(due), *tables, run_id)
+    return report
+
+
+WAREHOUSE_ORDER_JOB_SQL = f"""
+WITH first_run AS (
+    WITH {sql.joined(f"(FROM order_feed WHERE arrived_at < '{SECOND_RUN_FROM}')")},
+        {sql.merge_source(sql.LAST_LINE_FIRST)}, {sql.MERGED}
+    FROM merged
+)
+FROM (
+    WITH reporting_orders AS (FROM first_run),
+        {sql.joined(f"(FROM order_feed WHERE arrived_at >= '{SECOND_RUN_FROM}')")},
+        {sql.merge_source(sql.LAST_LINE_FIRST)}, {_REPORT}
+)
+"""
+
+
 def purchase_report_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the purchase report as the next merge would leave it, without changing any table."""
     return report_job.purchase_report(

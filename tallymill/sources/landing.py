@@ -1,58 +1,126 @@
-"""Reading the files that senders have put into a landing folder, without assuming a common layout."""
+"""Reading the files that senders have put into a landing folder, without assuming a common layout.
 
+Spark's own readers pass over empty files and over names that begin with an underscore or a dot. A load that must
+account for every delivery cannot, so the tasks open the files themselves.
+"""
+
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import as_zoneless
+from tallymill.sources import filesystem
 from tallymill.sources.scratch import stored
+from tallymill.sources.task_storage import open_storage
+
+# What Hadoop's writers leave beside the files they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+_SCAN_BYTES = 64 << 10
+_LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us")})
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The files below `folder` whose names match `pattern`, each known by `(file_id, file_path, arrived_at)`.
+    """All files below `folder`, each known by `(file_id, file_path, arrived_at)`.
 
-    Files of up to `small_file_bytes` are read whole, which needs no shuffle. Larger ones are split between tasks.
+    A file arrived when it was last modified, and its id is a hash of that time and its path. A `manifest` with one
+    row per `file_name`, relative to the folder, may give the `file_id` and `arrived_at` instead.
     """
 
     spark: SparkSession
     folder: str
-    pattern: str = "*.csv"
-    small_file_bytes: int = 16 << 20
+    manifest: DataFrame | None = None
+    part_bytes: int = 16 << 20
 
-    def small_files(self) -> DataFrame:
-        """One row per small file, with its `content`."""
-        files = self._read("binaryFile").where(F.col("_metadata.file_size") <= self.small_file_bytes)
-        return files.select(*_origin(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    def parts(self) -> DataFrame:
+        """Each file as one or more parts of about `part_bytes`, which can be parsed like files of their own.
 
-    def has_large_files(self) -> bool:
-        """Tells from the folder's listing, without opening a file."""
-        return not self._read("binaryFile").where(F.col("_metadata.file_size") > self.small_file_bytes).isEmpty()
+        A part's `content` is whole lines. One that is `continued` repeats the file's first line before its own,
+        and `skipped_lines` is the number of lines between the two.
+        """
+        folder = filesystem.qualified(self.spark, self.folder)
+        listing = _list_files(folder)
+        files = self.spark.createDataFrame(listing, "file_name string, size bigint, modified timestamp_ntz")
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(self.part_bytes))
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(listing["size"].to_pylist()) // self.part_bytes)
+        ranges = self._identified(files, folder).withColumn("start", F.explode(starts))
+        ranges = ranges.withColumn("end", F.col("start") + self.part_bytes)
 
-    def lines_of_large_files(self) -> DataFrame:
-        """One row per `line` of the large files, with its `line_no` counted from 1. Lines end at LF or CRLF.
+        def with_bytes(rows: DataFrame, column: str, read: Callable) -> DataFrame:
+            return _read_ranges(rows.repartition(tasks, "file_name", "start"), folder, column, read)
 
-        Each split numbers its own lines, and the line counts of the splits before it are added afterwards.
-        """
-        split = ["file_id", "file_block_start"]
-        text = self._read("text", lineSep="\n").where(F.col("_metadata.file_size") > self.small_file_bytes)
-        line = F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line")
-        unnumbered = text.select(*_origin(), "_metadata.file_block_start", line)
-        # Another scan might cut the files differently, so positions are only comparable within one stored copy.
-        lines = stored(unnumbered.withColumn("position", F.monotonically_increasing_id()), "lines")
-
-        last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("file_block_start"))
-        offsets = lines.groupBy(split).agg((last_line_no - F.max("position")).alias("offset"))
-        line_no = (F.col("position") + F.col("offset")).alias("line_no")
-        numbered = lines.join(stored(offsets, "line-offsets"), split)
-        return numbered.select("file_id", "file_path", "arrived_at", line_no, "line")
-
-    def _read(self, file_format: str, **options: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(**options)
-        return reader.load(self.folder, pathGlobFilter=self.pattern, recursiveFileLookup=True)
-
-
-def _origin() -> list[Column]:
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return [F.xxhash64(path, modified).alias("file_id"), path, as_zoneless(modified).alias("arrived_at")]
+        earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        counted = with_bytes(ranges, "line_ends bigint", _count_line_ends)
+        numbered = counted.withColumn("skipped_lines", F.zeroifnull(F.sum("line_ends").over(earlier)))
+        parts = with_bytes(numbered, "content binary", _read_part).select(
+            "file_id",
+            "file_path",
+            "arrived_at",
+            (F.col("start") > 0).alias("continued"),
+            "skipped_lines",
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
+        # Stored, the parts have a size that later steps can plan by, and no longer depend on the senders' files.
+        return stored(parts, "landed")
+
+    def _identified(self, files: DataFrame, folder: str) -> DataFrame:
+        files = files.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_name"))
+        own = {"file_id": F.xxhash64("file_path", "modified"), "arrived_at": F.col("modified")}
+        if self.manifest is None:
+            return files.withColumns(own)
+        listed = files.join(self.manifest.select("file_name", *own), "file_name", "left")
+        return listed.withColumns({name: F.coalesce(name, value) for name, value in own.items()})
+
+
+def _list_files(folder: str) -> pa.Table:
+    storage, root = open_storage(folder)
+    files = [
+        {"file_name": file.path.removeprefix(f"{root}/"), "size": file.size, "modified": file.mtime_ns // 1000}
+        for file in storage.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        if file.is_file and not _BOOKKEEPING.fullmatch(file.base_name)
+    ]
+    return pa.Table.from_pylist(files, _LISTING)
+
+
+def _read_ranges(ranges: DataFrame, folder: str, column: str, read: Callable) -> DataFrame:
+    """Add a `column`, given as name and type, that is `read(file, start, end)` for each range."""
+    name, sql_type = column.split()
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_storage(folder)
+        for batch in batches:
+            for number, row in enumerate(batch.select(["file_name", "start", "end"]).to_pylist()):
+                with storage.open_input_file(f"{root}/{row['file_name']}") as file:
+                    value = read(file, row["start"], row["end"])
+                yield batch.slice(number, 1).append_column(name, pa.array([value]))
+
+    return ranges.mapInArrow(read_all, ranges.withColumn(name, F.lit(None).cast(sql_type)).schema)
+
+
+def _count_line_ends(file: pa.NativeFile, start: int, end: int) -> int:
+    """The number of lines, other than the file's first, that begin in a range. The last range need not be read."""
+    first = max(start - 1, 0)
+    return file.read_at(end - 1 - first, first).count(b"\n") if end < file.size() else 0
+
+
+def _read_part(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The lines that begin in a range, after the file's first line if that is not among them."""
+    first = _next_line(file, start, limit=end)
+    if first >= min(end, file.size()):
+        return b""
+    heading = file.read_at(_next_line(file, 1, limit=first), 0) if start else b""
+    return heading + file.read_at(_next_line(file, end, limit=file.size()) - first, first)
+
+
+def _next_line(file: pa.NativeFile, position: int, limit: int) -> int:
+    """Where the first line from `position` on begins; `limit` or more if none begins before that."""
+    if position == 0:
+        return 0
+    for at in range(position - 1, min(limit, file.size()), _SCAN_BYTES):
+        if (found := file.read_at(_SCAN_BYTES, at).find(b"\n")) >= 0:
+            return at + found + 1
+    return limit

@@ -11,6 +11,7 @@ from tallymill.operators.barrier import all_sources_ready
 from tallymill.operators.ordered import in_order
 from tallymill.operators.quantiles import exact_cut_points
 from tallymill.operators.skew import find_hot_keys, lookup_join
+from tallymill.operators.transforms import sql_transform
 from tests.compare import assert_rows, rows_of
 from tests.frames import at, largest_task_share, physical_plan, session_settings
 
@@ -133,3 +134,10 @@ def test_a_long_history_of_one_key(frame, as_if_large, required):
     updates += [(None, draw.choice("abcd"), at(draw.randrange(400))) for _ in range(500)]
     ready = all_sources_ready(frame(updates, UPDATES), "key", "source", "ts", list(required))
     assert_rows(ready, cycles_one_by_one(updates, required))
+
+
+def test_a_hot_key_in_a_callers_sql_is_split_between_tasks(spark, as_if_large):
+    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    tables = {"facts": skewed(spark, 100_000, 7), "lookup": spark.range(1000).toDF("key")}
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": "32k" for name in thresholds}):
+        assert largest_task_share(sql_transform(spark, "FROM {facts} JOIN {lookup} USING (key)", **tables)) < 0.2

@@ -1,5 +1,6 @@
 """The order job from end to end. Customers, orders and damaged files are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -7,21 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import purchase_figures as figures
-from tallymill.jobs.order_files import parse_landed_files
+from tallymill.jobs.order_files import judge_landed_files, judge_order_files
 from tallymill.jobs.orders import filter_orders, orders_to_merge
 from tallymill.jobs.purchase_report import (
     ReportTables,
     purchase_report,
+    rebuild_report,
     run_purchase_report,
     run_purchase_report_from_files,
 )
 from tallymill.plans.order_report import PURCHASE_REPORT_SQL
 from tallymill.plans.workspace import read_input, read_inputs
-from tallymill.schemas import CUSTOMER_ACCOUNTS, ORDER_FEED, REPORTING_ORDERS
+from tallymill.schemas import CUSTOMER_ACCOUNTS, ORDER_FEED, ORDER_FILES, REPORTING_ORDERS
 from tallymill.sources.landing import LandingFolder
 from tallymill.sources.tables import save_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.frames import at, physical_plan, read_rows, session_settings
+from tests.frames import at, physical_plan, read_rows
 from tests.stops import run_with_stops
 
 ORDERS = [
@@ -100,16 +102,52 @@ def test_a_folder_of_csv_files_gives_the_same_report_despite_stops(spark, db, ta
     )
 
 
-def test_files_read_in_splits_give_the_same_lines_as_files_read_whole(spark, odd_dir, tmp_path):
-    for file in read_rows(odd_dir, "order_files"):
-        if file["content"]:
-            (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"].removesuffix("\r").encode())
-    whole = rows_of(parse_landed_files(LandingFolder(spark, str(tmp_path))))
-    mostly_large = LandingFolder(spark, str(tmp_path), small_file_bytes=100)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}
-    with session_settings(spark, tiny_splits):
-        assert mostly_large.has_large_files()
-        assert rows_of(parse_landed_files(mostly_large)) == whole
+def test_files_read_in_parts_give_the_same_lines_as_their_whole_content(spark, frame, odd_dir, tmp_path):
+    header = "order_id,customer_id,purchase_date,amount"
+    contents = [file["content"] for file in read_rows(odd_dir, "order_files")]
+    contents += [f"{header}\no1,c,1/1/2021,200\r", f"\ufeff\ufeff{header}\no,c,d,1"]
+    contents.append(f"{header}\n" + "\ufeffo,c,d,1\n" * 9)
+    rows = [(n, f"file:{tmp_path}/{n}", at(n), content) for n, content in enumerate([*contents, "\n" * 70, "x" * 200])]
+    for number, _, _, content in rows:
+        (tmp_path / str(number)).write_bytes((content or "").encode())
+    files = frame(rows, ORDER_FILES)
+    manifest, expected = files.withColumn("file_name", files.file_id.cast("string")), rows_of(judge_order_files(files))
+    for part_bytes in (7, 42, 1 << 20):
+        assert rows_of(judge_landed_files(LandingFolder(spark, str(tmp_path), manifest, part_bytes))) == expected
+
+
+def test_every_delivered_file_gets_a_receipt_whatever_its_name(spark, db, tables, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    header = "order_id,customer_id,purchase_date,amount\n"
+    files = {"empty.csv": "", "UP.CSV": f"{header}known,bo,,200\nx", "_x.csv": f"{header}new,bo,,200", ".note": "a\nb"}
+    for name, content in (files | {"bare.csv": header, "_SUCCESS": ""}).items():
+        (landing / name).write_text(content)
+    run_purchase_report_from_files(spark, str(landing), tables, f"{db}.rejected", "monday", receipts_table=f"{db}.seen")
+    name = F.substring_index("file_path", "/", -1)
+    assert_rows(
+        spark.table(f"{db}.seen").withColumn("file_path", name).drop("file_id"),
+        [
+            ("empty.csv", "empty", 0, 0, 0, 0),
+            ("UP.CSV", "loaded", 1, 1, 1, 0),
+            ("_x.csv", "loaded", 1, 0, 0, 1),
+            (".note", "bad_header", 0, 1, 0, 0),
+            ("bare.csv", "loaded", 0, 0, 0, 0),
+        ],
+    )
+    assert_rows(spark.table(f"{db}.rejected").select(name).distinct(), [("empty.csv",), ("UP.CSV",), (".note",)])
+
+
+def test_the_old_report_stays_readable_if_the_new_one_fails(spark, db, tables):
+    tables = replace(tables, enriched=None)
+    run_purchase_report(spark, f"{db}.feed", tables, "monday")
+    with pytest.raises(Exception, match="no report today"):
+        rebuild_report(spark, tables, min_total=F.raise_error(F.lit("no report today")).cast("int"))
+    assert_rows(spark.table(tables.report), REPORT)
+
+
+def test_the_merge_source_scans_the_feed_once(spark, data_dir, as_if_large):
+    source = orders_to_merge(*read_inputs(spark, data_dir, "order_feed", "customer_accounts"))
+    assert physical_plan(source).count("order_feed.parquet") == 1
 
 
 def test_the_report_can_be_previewed_as_one_query_inside_the_jvm(spark, data_dir):
