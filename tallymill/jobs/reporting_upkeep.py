@@ -40,24 +40,18 @@ def last_merged_day(spark: SparkSession, table: str) -> date | None:
 
 
 def merge_days(
-    feed: DataFrame,
-    customers: DataFrame,
-    table: str,
-    through: date | None = None,
-    min_amount: Threshold = MIN_AMOUNT,
+    feed: DataFrame, customers: DataFrame, table: str, through: date, min_amount: Threshold = MIN_AMOUNT
 ) -> None:
     """Bring the table to where one merge per arrival day would have left it, with a single rewrite.
 
-    It starts after `last_merged_day` and ends with `through`, by default the feed's last day. The table
-    records that day together with the rows, so no day is applied twice.
+    It starts after `last_merged_day` and ends with `through`, which must be a day whose lines have all arrived.
+    The table records that day together with the rows, so no day is applied twice; later lines wait for a later call.
     """
     arrived_at = F.col("arrived_at")
     done = last_merged_day(feed.sparkSession, table)
     due = feed if done is None else feed.where(arrived_at >= _midnight_after(done))
-    through = through or due.agg(F.max(arrived_at).cast("date")).first()[0]
-    if through is not None:
-        source = orders_to_merge_daily(due.where(arrived_at < _midnight_after(through)), customers, min_amount)
-        merge_into_table(source, table, REPORTING_MERGE, Batch(_DAILY_MERGE, through.toordinal()))
+    source = orders_to_merge_daily(due.where(arrived_at < _midnight_after(through)), customers, min_amount)
+    merge_into_table(source, table, REPORTING_MERGE, Batch(_DAILY_MERGE, through.toordinal()))
 
 
 def with_current_details(reporting: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,9 +10,7 @@ from tallymill.jobs.orders import REPORTING_MERGE, orders_to_merge
 from tallymill.operators.merge import Merge
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.workspace import Workspace, read_inputs
-from tallymill.schemas import REPORTING_ORDERS
-from tallymill.sources.table_writes import Batch, append_table, merge_into_table
-from tallymill.sources.tables import ensure_table
+from tallymill.sources.table_writes import Batch, merge_into_table
 
 _MERGE_INPUTS = ("order_feed", "customer_accounts", "reporting_orders")
 
@@ -28,9 +26,8 @@ MERGE_UPSERT_SQL = f"WITH {sql.FEED_SOURCE}, {sql.MERGED} SELECT * FROM merged"
 def merge_into_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert into a reporting table that is partitioned by purchase year, writing only the years that change."""
     run = Workspace(spark, data_dir)
-    table, year = run.table("reporting_by_year"), {"purchase_year": F.year("purchase_date")}
-    ensure_table(spark, table, f"{REPORTING_ORDERS}, purchase_year int", partition_by=list(year))
-    append_table(run.read("reporting_orders").withColumns(year), table, Batch("initial copy"))
+    year = {"purchase_year": F.year("purchase_date")}
+    table = run.partitioned_copy("reporting_orders", year)
     source = orders_to_merge(run.read("order_feed"), run.read("customer_accounts")).withColumns(year)
     merge_into_table(source, table, REPORTING_MERGE, Batch(run.run_id))
     return spark.table(table)
@@ -65,8 +62,10 @@ SELECT * FROM updated UNION ALL BY NAME SELECT customer_id, customer_name FROM i
 def merge_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the reporting table up as if the merge had run on every day's arrivals."""
     run = Workspace(spark, data_dir)
-    table = run.link("reporting_orders")
-    reporting_upkeep.merge_days(run.read("order_feed"), run.read("customer_accounts"), table)
+    table, feed = run.link("reporting_orders"), run.read("order_feed")
+    # The folder's feed gets no more lines, so even its last day is closed.
+    if last_day := feed.agg(F.max("arrived_at").cast("date")).first()[0]:
+        reporting_upkeep.merge_days(feed, run.read("customer_accounts"), table, last_day)
     return spark.table(table)
 
 

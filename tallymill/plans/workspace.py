@@ -2,13 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill.schemas import INPUT_TABLES
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import new_folder
 from tallymill.sources.table_writes import Batch, append_table
-from tallymill.sources.tables import link_table
+from tallymill.sources.tables import ensure_table, link_table
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,10 @@ class Workspace:
         """A table that starts as a copy of an input. Asking again keeps the table and its rows as they are."""
         append_table(self.read(name), self.table(name), Batch("initial copy"), create=INPUT_TABLES[name])
         return self.table(name)
+
+    def partitioned_copy(self, name: str, partition_values: dict[str, Column]) -> str:
+        """`copy`, partitioned by columns that are derived from the input's own."""
+        rows = self.read(name).withColumns(partition_values)
+        ensure_table(self.spark, self.table(name), rows.schema, partition_by=list(partition_values))
+        append_table(rows, self.table(name), Batch("initial copy"))
+        return self.table(name)

@@ -11,8 +11,9 @@ from tallymill.jobs.daily_loads import DailyStore
 from tallymill.jobs.orders import REPORTING_MERGE, orders_to_merge
 from tallymill.plans import merges
 from tallymill.plans.workspace import Workspace
-from tallymill.schemas import ORDER_FEED
+from tallymill.schemas import CUSTOMER_ACCOUNTS, ORDER_FEED, REPORTING_ORDERS
 from tallymill.sources.table_writes import Batch, merge_into_table
+from tallymill.sources.tables import ensure_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.frames import at, physical_plan, read_rows
 from tests.stops import run_with_stops
@@ -39,10 +40,19 @@ def test_catching_up_resumes_after_the_last_applied_day(spark, run, odd_dir):
     upkeep.merge_days(*inputs, table, through=date(2023, 1, 5))
     assert upkeep.last_merged_day(spark, table) == date(2023, 3, 12)
     for _ in range(2):
-        upkeep.merge_days(*inputs, table)
+        upkeep.merge_days(*inputs, table, through=date(2024, 12, 31))
     assert_matches_sql(spark.table(table), merges.MERGE_DAILY_RUNS_SQL, odd_dir)
 
 
+def test_a_day_that_is_still_open_is_merged_whole_later(spark, frame, db):
+    lines = [(hour, at(hours=hour), f"at {hour}", "c", None, 200) for hour in (-3, 9, 18)]
+    customers = frame([("c", "C", "retail")], CUSTOMER_ACCOUNTS)
+    ensure_table(spark, f"{db}.reporting", REPORTING_ORDERS)
+    upkeep.merge_days(frame(lines[:2], ORDER_FEED), customers, f"{db}.reporting", START - timedelta(days=1))
+    upkeep.merge_days(frame(lines, ORDER_FEED), customers, f"{db}.reporting", START)
+    assert_rows(spark.table(f"{db}.reporting").select("order_id"), [(line[2],) for line in lines])
+
+
 def test_a_batch_of_changes_moves_the_totals_once(spark, run, odd_dir):
     table = run.table("totals")
     upkeep.store_customer_totals(run.read("reporting_orders"), table)
