@@ -62,10 +62,11 @@ QUALIFY row_number() OVER (PARTITION BY a.update_id ORDER BY b.updated_at, b.upd
 def stream_merge_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the reporting table current by merging order lines into it as they arrive."""
     run = Workspace(spark, data_dir)
-    customers, table = run.read("customer_accounts"), run.link("reporting_orders")
+    customers, year = run.read("customer_accounts"), {"purchase_year": F.year("purchase_date")}
+    table = run.partitioned_copy("reporting_orders", year)
     for lines in _replayed(run, "order_feed", "arrived_at"):
-        merged = orders.merge_order_stream(lines, customers, table, run.path("job"))
-    return merged
+        merged = orders.merge_order_stream(lines, customers, table, run.path("job"), partition_values=year)
+    return merged.drop(*year)
 
 
 STREAM_MERGE_REPORTING_SQL = f"""

@@ -6,6 +6,7 @@ rest is carried to the next batch. When a stream has ended, `finish` settles the
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import zoneless
 from tallymill.jobs.datasets import ALLOWED_DELAY, CONSUMER_INPUTS, following_updates, is_late
 from tallymill.operators.barrier import all_sources_ready
+from tallymill.operators.sizes import is_small
 from tallymill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallymill.session import side_by_side
+from tallymill.sources.scratch import stored_briefly
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchFolders
 
@@ -64,6 +67,11 @@ class ReadySignals:
         return BatchFolders(self.spark, f"{self.folder}/carried", schema)
 
     def _add_batch(self, batch: DataFrame, number: int) -> None:
+        # Several steps need the batch, so one that is costly to read is read once.
+        with nullcontext(batch) if is_small(batch) else stored_briefly(batch, "updates") as updates:
+            self._settle(updates, number)
+
+    def _settle(self, batch: DataFrame, number: int) -> None:
         came_late = is_late(self.allowed_delay)
         (last_receipt,), _ = side_by_side(
             self.spark,

@@ -13,36 +13,37 @@ from tallymill.sources.tables import ensure_table
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchFolders
 
-_DELIVERIES = "file_path string, arrived_at timestamp_ntz, file_id bigint"
+_DELIVERIES = "file_path string, arrived_at timestamp_ntz, file_id bigint, loaded_in bigint"
 
 
 def load_order_file_stream(files: DataFrame, table: str, quarantine_table: str, folder: str) -> DataFrame:
     """Keep in `table` the good lines of each path's latest delivery, in whatever order deliveries come.
 
     A newer delivery replaces the path's lines even if it is empty or unusable. The table is partitioned by
-    the batch that loaded a line, so a batch writes its own partition and rewrites only those that lose lines.
+    the batch that loaded a line, so a batch writes its own partition and opens only those that may lose lines.
     """
     spark = files.sparkSession
     deliveries = BatchFolders(spark, f"{folder}/deliveries", _DELIVERIES)
     ensure_table(spark, table, f"{LOADED_LINES}, loaded_in bigint", partition_by=["loaded_in"])
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        landed = batch.select("file_path", "arrived_at", "file_id")
+        landed = batch.select("file_path", "arrived_at", "file_id", F.lit(number).alias("loaded_in"))
         rivals = deliveries.read(before=number).join(landed.select("file_path").distinct(), "file_path", "left_semi")
         newest = greatest_per_key(landed.unionByName(rivals), ["file_path"], ["arrived_at", "file_id"])
+        contested = [earlier for (earlier,) in rivals.select("loaded_in").distinct().collect()]
         with stored_briefly(parse_order_files(batch), "order-lines") as parsed:
-            write = Batch(folder, number)
+            write, lines = Batch(folder, number), usable_lines(parsed)
             side_by_side(
                 spark,
                 lambda: quarantine_problems(parsed, quarantine_table, write),
-                lambda: _replace_lines(usable_lines(parsed), deliveries.write(newest, number), table, write),
+                lambda: _replace_lines(lines, deliveries.write(newest, number), contested, table, write),
             )
 
     for_each_batch(files, folder, load_batch)
     return read_settled(spark, table)
 
 
-def _replace_lines(lines: DataFrame, current: DataFrame, table: str, batch: Batch) -> None:
+def _replace_lines(lines: DataFrame, current: DataFrame, contested: list[int], table: str, batch: Batch) -> None:
     """Add a batch's lines, and leave for each of its paths only those of the `current` delivery."""
     current_files = current.select("file_path", F.col("file_id").alias("current_id"))
 
@@ -56,5 +57,5 @@ def _replace_lines(lines: DataFrame, current: DataFrame, table: str, batch: Batc
         table,
         change=lambda rows: superseded(rows, False).unionByName(added),
         batch=batch,
-        affected=lambda rows: superseded(rows, True).unionByName(added),
+        affected=lambda rows: superseded(rows.where(F.col("loaded_in").isin(contested)), True).unionByName(added),
     )

@@ -1,8 +1,9 @@
 """Jobs on the stream of order lines. Each keeps its progress and working data in its own `folder`."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import as_instant, as_zoneless, interval, zoneless
@@ -21,8 +22,10 @@ from tallymill.jobs.orders import (
 )
 from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key, least_per_key
+from tallymill.operators.sizes import narrowed_to
 from tallymill.operators.skew import lookup_join
 from tallymill.schemas import ORDER_FEED
+from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, merge_into_table, read_settled, rewrite_table
 from tallymill.sources.tables import ensure_table
@@ -36,17 +39,24 @@ _LINE = "order_id string, arrived_at timestamp_ntz, line_id bigint, amount decim
 
 
 def merge_order_stream(
-    lines: DataFrame, customers: DataFrame, table: str, folder: str, min_amount: Threshold = MIN_AMOUNT
+    lines: DataFrame,
+    customers: DataFrame,
+    table: str,
+    folder: str,
+    min_amount: Threshold = MIN_AMOUNT,
+    partition_values: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Merge lines that come in arrival order into the reporting table, as if one by one, and return it.
 
-    Each batch is one merge. Partition a large table, so that only partitions with a change are written.
+    Each batch is one merge. Partition a large table, so that only partitions with a change are written;
+    `partition_values` derives the partition columns that a reporting row does not have by itself.
     """
     accounts = current_accounts(customers)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         # Once stored, a batch has a known size, and a small one reaches the table without shuffling it.
-        with stored_briefly(orders_to_merge_singly(batch, accounts, min_amount), "merge-source") as source:
+        rows = orders_to_merge_singly(batch, accounts, min_amount).withColumns(dict(partition_values or {}))
+        with stored_briefly(rows, "merge-source") as source:
             merge_into_table(source, table, REPORTING_MERGE, Batch(folder, number))
 
     for_each_batch(filter_orders(lines, min_amount), folder, merge_batch)
@@ -96,7 +106,7 @@ def maintain_daily_revenue(
         typed = lookup_join(batch, types, ["customer_id"], "inner").drop("customer_id")
         own_order = typed.withColumn("alone", F.when(F.col("order_id").isNull(), F.col("line_id")))
         added = counted.write(with_parsed_date(greatest_per_key(own_order, ["order_id", "alone"], FEED_ORDER)), number)
-        outdated = _outdated_lines(added, counted.read(before=number))
+        outdated = _outdated_lines(added, narrowed_to(counted.read(before=number), added, ["order_id"]))
         entries = _revenue_entries(added, 1).union(_revenue_entries(outdated, -1))
         rewrite_table(spark, table, lambda totals: _summed(totals.union(entries)), Batch(folder, number))
 
@@ -107,20 +117,32 @@ def maintain_daily_revenue(
 def alert_high_value(lines: DataFrame, folder: str, min_total: Threshold = MIN_TOTAL) -> DataFrame:
     """Store one alert per customer, at the line that first takes its running total above `min_total`.
 
-    Lines come in arrival order, and each order of a customer counts once. Only customers without an alert
-    have their orders carried from batch to batch. Returns all alerts so far.
+    Lines come in arrival order, and each order of a customer counts once. Customers without an alert have one
+    total carried from batch to batch, and their order ids are only ever appended. Returns all alerts so far.
     """
-    spark = lines.sparkSession
+    spark, order = lines.sparkSession, ["customer_id", "order_id"]
     alerts = BatchFolders(spark, f"{folder}/alerts", ALERTS)
-    watched = BatchFolders(spark, f"{folder}/watched", f"customer_id string, {_LINE}")
+    counted = BatchFolders(spark, f"{folder}/counted", f"customer_id string, {_LINE}")
+    totals = BatchFolders(spark, f"{folder}/totals", "customer_id string, amount decimal(28,2), weight bigint")
 
     def alert_batch(batch: DataFrame, number: int) -> None:
-        candidates = watched.latest(before=number).unionByName(batch)
-        unalerted = lookup_join(candidates, alerts.read(before=number), ["customer_id"], "left_anti")
-        orders = watched.write(least_per_key(unalerted, ["customer_id", "order_id"], FEED_ORDER), number)
-        running = in_order(orders, ["customer_id"], FEED_ORDER).totals(running_total=F.col("amount"), orders=F.lit(1))
-        above = running.frame().where(F.col("running_total") > min_total)
-        alerts.write(least_per_key(above, ["customer_id"], FEED_ORDER), number)
+        def unalerted(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, alerts.read(before=number), ["customer_id"], "left_anti")
+
+        first_lines = least_per_key(unalerted(batch), order, FEED_ORDER)
+        seen = narrowed_to(counted.read(before=number).select(order), batch, order)
+        added = counted.write(first_lines.join(seen, order, "left_anti"), number).withColumn("weight", F.lit(1))
+        # A carried total has no arrival time, which puts it before its customer's new lines.
+        entries = added.unionByName(unalerted(totals.latest(before=number)), allowMissingColumns=True)
+        sums = {"running_total": F.col("amount"), "orders": F.col("weight")}
+        running = in_order(entries, ["customer_id"], FEED_ORDER).totals(**sums).frame()
+        above = running.where(F.col("running_total") > min_total)
+        carried = entries.groupBy("customer_id").agg(F.sum("amount").alias("amount"), F.sum("weight").alias("weight"))
+        side_by_side(
+            spark,
+            lambda: alerts.write(least_per_key(above, ["customer_id"], FEED_ORDER), number),
+            lambda: totals.write(carried, number),
+        )
 
     for_each_batch(lines.drop("purchase_date").dropna(), folder, alert_batch)
     return alerts.read()

@@ -54,7 +54,8 @@ def detect_failure_bursts(
 
     Failures within one slot of time as long as `gap` always belong together, so they are first reduced to a
     row per host and slot, which spreads even a single host's outage over many tasks. A late failure may join
-    two bursts. Distinct requests are counted again only for the bursts that a batch changes.
+    two bursts. Distinct requests are counted again only for the bursts that a batch changes, from the stored
+    failures in their span of time.
     """
     spark = answers.sparkSession
     failures = BatchFolders(spark, f"{folder}/failures", f"{_SPAN}, slot bigint, request_id bigint")
@@ -94,7 +95,9 @@ def _joined_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
 def _with_requests(bursts: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:
     changed = bursts.where(F.col("requests").isNull()).drop("requests")
     covered = changed.withColumn("slot", F.explode(F.sequence(_slot("started_at", gap), _slot("ended_at", gap))))
-    tries = lookup_join(failures.select("host", "slot", "request_id"), covered, ["host", "slot"], "inner")
+    reach = changed.agg(F.min(_slot("started_at", gap)), F.max(_slot("ended_at", gap))).first()
+    nearby = failures.where(F.col("slot").between(*reach))
+    tries = lookup_join(nearby.select("host", "slot", "request_id"), covered, ["host", "slot"], "inner")
     recounted = tries.groupBy(changed.columns).agg(F.count_distinct("request_id").alias("requests"))
     return bursts.dropna(subset="requests").unionByName(recounted)
 

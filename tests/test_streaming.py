@@ -179,3 +179,10 @@ def test_a_late_failure_joins_two_bursts(land, tmp_path):
 
     assert bursts_after(0, 1, 2, 12, 13, 14).count() == 2
     assert_rows(bursts_after(7), [("a.test", at(), at(minutes=14), 7, 2)])
+
+
+def test_a_day_takes_late_lines_within_its_grace_and_is_emitted_once_across_restarts(land, tmp_path):
+    for hours in ([1, 25], [2], [31], [3, 60]):
+        lines = land([(hour, at(hours=hour), "o", "c", None, 200) for hour in hours], ORDER_FEED)
+        closed = consume_updates(orders.closed_day_totals(lines, grace=timedelta(hours=6)), str(tmp_path / "job"))
+    assert_rows(closed.select("run_day", "lines"), [(at().date(), 2), (at(days=1).date(), 2)])
