@@ -63,8 +63,3 @@ def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sampl
         drawn.unpersist()
     sample = sample.group_by(["text", "label"]).aggregate([]).sort_by([("text", "ascending"), ("label", "ascending")])
     return Examples(sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_numpy())
-
-
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    """The probability with the given log odds, without overflow."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)

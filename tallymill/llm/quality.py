@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.examples import Examples, SampleBound, draw_examples, logistic
+from tallymill.llm.examples import Examples, SampleBound, draw_examples
+from tallymill.llm.linear_models import logistic
 from tallymill.llm.ragged import offsets_of, owners, ranges, reduce_lists
 from tallymill.llm.tasks import broadcast, over_texts
 from tallymill.llm.words import GOLDEN, Words, hash_strings, marked_characters

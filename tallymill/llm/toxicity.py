@@ -11,28 +11,26 @@ learning", 2002). A text's score weighs its worst sentence and how densely it ho
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.examples import Examples, SampleBound, draw_examples, logistic
-from tallymill.llm.ragged import binary_array, bytes_of, offsets_of, owners, ranges, reduce_lists, run_starts
+from tallymill.llm.examples import Examples, SampleBound, draw_examples
+from tallymill.llm.linear_models import calibration, linear_svm, logistic
+from tallymill.llm.ragged import owners, reduce_lists, run_starts
+from tallymill.llm.sentences import Sentences
 from tallymill.llm.string_kernel import SUBSEQUENCE_BITS, Landmarks, Sparse, feature_vectors
 from tallymill.llm.tasks import Memo, broadcast, over_texts
-from tallymill.llm.words import Words, bare
 from tallymill.operators.sizes import spread
 
 THRESHOLD = 0.3
 
 # Words that are less alike than this count as unrelated, which keeps the kernel sparse.
 _SIMILARITY_FLOOR = 0.15
-_MAX_SENTENCE_WORDS = 24
-_MAX_WORD_CHARACTERS = 64
 _SUBSEQUENCE_WEIGHT = 2
 _SURELY_SUSPECT = np.log(50)
 _TRAINING_PASSES = 3
@@ -59,7 +57,7 @@ class ToxicityModel:
 
         Unless there are words under both labels, the model has no landmarks and gives every text the score 0.
         """
-        sentences, labels = _Sentences.of(examples.texts), examples.labels
+        sentences, labels = Sentences.of(examples.texts), examples.labels
         text_of = owners(sentences.text_offsets)
         if len(np.unique(labels[text_of])) < 2:
             return ToxicityModel(Landmarks.of(pa.array([], pa.string())), np.zeros(0), 0.0, np.array([-np.inf, 0, 0]))
@@ -83,16 +81,16 @@ class ToxicityModel:
         look_alikes = np.argsort(-mistaken, kind="stable")[: n_landmarks // 2]
         landmarks, weights, bias, shares = train(np.union1d(suspects, look_alikes))
 
-        plain, altered = (texts.summaries(texts.sums(shares) + bias) for texts in (sentences, disguised))
+        plain, altered = (_summaries(texts, texts.sums(shares) + bias) for texts in (sentences, disguised))
         clean = plain[np.append(np.flatnonzero(labels == 0), np.tile(saved, 3))]
         toxic = np.vstack([plain[labels == 1], altered[labels == 1]])
-        return ToxicityModel(landmarks, weights, bias, _calibration(clean, toxic))
+        return ToxicityModel(landmarks, weights, bias, calibration(clean, toxic))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        sentences = _Sentences.of(texts)
+        sentences = Sentences.of(texts)
         margins = sentences.sums(self._word_shares(sentences.vocabulary).to_numpy()) + self.bias
-        return logistic(sentences.summaries(margins) @ self.text_weights)
+        return logistic(_summaries(sentences, margins) @ self.text_weights)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`: 1 from `threshold` on.
@@ -123,80 +121,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound
     return ToxicityModel.fit(draw_examples(docs, labels, bound).without_copies())
 
 
-@dataclass(frozen=True)
-class _Sentences:
-    """The distinct words of each sentence, as `ids` and `offsets`, and each text's offset among the sentences."""
-
-    vocabulary: pa.Array
-    ids: np.ndarray
-    offsets: np.ndarray
-    text_offsets: np.ndarray
-
-    @staticmethod
-    def of(texts: pa.Array) -> _Sentences:
-        """Words lose their case and punctuation. Overlong words and sentences are cut into several."""
-        written = Words.of(_join_spaced_letters(texts))
-        if (pc.max(pc.utf8_length(written.vocabulary)).as_py() or 0) > _MAX_WORD_CHARACTERS:
-            overlong = rf"([^\x20\x09-\x0D]{{{_MAX_WORD_CHARACTERS}}})"
-            written = Words.of(pc.replace_substring_regex(_join_spaced_letters(texts), overlong, r"\1 "))
-        closes = pc.match_substring_regex(written.vocabulary, r"""[.!?]["')]*$""").to_numpy(zero_copy_only=False)
-        begins = np.append(True, closes[written.ids])
-        begins[written.offsets] = True
-        bounds = np.flatnonzero(begins)
-        begins = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds)) % _MAX_SENTENCE_WORDS == 0
-        bounds = np.append(np.flatnonzero(begins), len(begins))
-
-        words = Words(written.vocabulary, written.ids, bounds).rewritten(bare)
-        ids, offsets = _distinct_per_list(words.ids, words.offsets)
-        filled = np.flatnonzero(np.diff(offsets))
-        text_offsets = np.searchsorted(bounds[filled], written.offsets)
-        return _Sentences(words.vocabulary, ids, np.append(offsets[filled], len(ids)), text_offsets)
-
-    def disguised(self, words: np.ndarray) -> _Sentences:
-        """The same sentences with a character inserted into the middle of these words, for training on both."""
-        plain = self.vocabulary.take(words).to_pylist()
-        variants = pa.array([f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in plain])
-        new_ids = np.arange(len(self.vocabulary))
-        new_ids[words] = len(self.vocabulary) + np.arange(len(words))
-        return replace(self, vocabulary=pa.concat_arrays([self.vocabulary, variants]), ids=new_ids[self.ids])
-
-    def sums(self, per_word: np.ndarray) -> np.ndarray:
-        return reduce_lists(np.add, per_word[self.ids], self.offsets)
-
-    def summaries(self, margins: np.ndarray) -> np.ndarray:
-        """For each text: 1, how toxic its worst sentence is, and how densely it holds toxic ones."""
-        toxic = np.clip((margins + 1) / 2, 0, 1)
-        n_words = np.diff(self.offsets[self.text_offsets])
-        density = reduce_lists(np.add, toxic**2, self.text_offsets) / (1 + n_words / _DENSITY_PRIOR_WORDS)
-        worst = reduce_lists(np.maximum, toxic, self.text_offsets)
-        return np.column_stack([np.ones(len(worst)), worst, np.sqrt(density)])
-
-    def kernel_sums(self, chosen: np.ndarray, kernel: Sparse, n_landmarks: int) -> np.ndarray:
-        """The kernel of each chosen sentence and each landmark, given that of each word."""
-        lengths = np.diff(self.offsets)[chosen]
-        words = self.ids[ranges(self.offsets[chosen], lengths)]
-        first, end = (np.searchsorted(kernel.rows, words, side) for side in ("left", "right"))
-        cells, rows = ranges(first, end - first), np.repeat(owners(offsets_of(lengths)), end - first)
-        sums = np.bincount(rows * n_landmarks + kernel.columns[cells], kernel.values[cells], len(chosen) * n_landmarks)
-        return sums.astype(np.float32).reshape(len(chosen), n_landmarks)
-
-
-def _join_spaced_letters(texts: pa.Array) -> pa.Array:
-    """Turn `l i k e` into `l-i-k-e`, which is one word."""
-    data, offsets = bytes_of(pc.binary_join_element_wise("\n", texts, "\n", ""))
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    lone = letter & np.roll(data <= 0x20, 1) & ~np.roll(letter | (data >= 0x80), -1)
-    joined = data.copy()
-    joined[(data == 0x20) & np.roll(lone, 1) & np.roll(lone, -1)] = ord("-")
-    return binary_array(joined, offsets).view(pa.string())
-
-
-def _distinct_per_list(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(owners(offsets) << 32 | ids)
-    firsts = np.flatnonzero(run_starts(keys))
-    return keys[firsts].astype(np.int32), np.searchsorted(firsts, offsets)
-
-
 def _best_of_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The place of the greatest value in each list that has any."""
     owner = owners(offsets)
@@ -204,9 +128,9 @@ def _best_of_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return places[run_starts(owner[places])]
 
 
-def _suspicion(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
+def _suspicion(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     """How strongly each word, and on average its subsequences, lean to toxic texts. Training starts from this."""
-    ids, offsets = _distinct_per_list(sentences.ids, sentences.offsets[sentences.text_offsets])
+    ids, offsets = sentences.words_of_texts()
     n_words, label = len(sentences.vocabulary), labels[owners(offsets)]
     word_counts = np.array([np.bincount(ids[label == side], minlength=n_words) for side in (0, 1)], np.float64)
     part_counts = np.zeros((2, 1 << SUBSEQUENCE_BITS))
@@ -229,8 +153,8 @@ def _lean(counts: np.ndarray) -> np.ndarray:
 
 
 def _train_machine(
-    sentences: _Sentences,
-    disguised: _Sentences,
+    sentences: Sentences,
+    disguised: Sentences,
     labels: np.ndarray,
     suspicion: np.ndarray,
     kernel: Sparse,
@@ -255,7 +179,7 @@ def _train_machine(
         near_margin = np.union1d(near_margin, clean[np.argsort(-margins[clean])[:_CLEAN_SENTENCES_PER_PASS]])
         cases = ((sentences, toxic), (disguised, toxic), (sentences, near_margin))
         features = np.vstack([among.kernel_sums(chosen, kernel, len(whitening)) @ whitening for among, chosen in cases])
-        direction, bias = _linear_svm(features, np.repeat([1, -1], [2 * len(toxic), len(near_margin)]), cost)
+        direction, bias = linear_svm(features, np.repeat([1, -1], [2 * len(toxic), len(near_margin)]), cost)
 
         weights = whitening @ direction
         margins = sentences.sums(kernel.times(weights, len(disguised.vocabulary))) + bias
@@ -273,35 +197,10 @@ def _whitening(landmarks: Landmarks) -> np.ndarray:
     return (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32)
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias for the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    rows, signs = np.column_stack([features, np.ones(len(features), np.float32)]), signs.astype(np.float32)
-    ridge = np.append(np.ones(features.shape[1]), 1e-2) / (2 * cost)
-
-    def shortfalls(solution: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (rows @ solution.astype(np.float32)), 0)
-
-    def loss(solution: np.ndarray) -> float:
-        return np.sum(shortfalls(solution) ** 2) + ridge @ solution**2
-
-    solution = np.zeros(len(ridge))
-    for _ in range(30):
-        support = shortfalls(solution) > 0
-        inside, before = rows[support], loss(solution)
-        step = np.linalg.solve(inside.T @ inside + np.diag(ridge), inside.T @ signs[support]) - solution
-        solution = min((solution + step / 2**halvings for halvings in range(4)), key=loss)
-        if loss(solution) > 0.999 * before:
-            break
-    return solution[:-1], float(solution[-1])
-
-
-def _calibration(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights that turn a text's summary into log odds, by logistic regression on softened labels (Platt, 1999)."""
-    rows = np.vstack([clean, toxic])
-    targets = np.repeat([1 / (len(clean) + 2), 1 - 1 / (len(toxic) + 2)], [len(clean), len(toxic)])
-    weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-6] + [0.1] * (rows.shape[1] - 1))
-    for _ in range(30):
-        fitted = logistic(rows @ weights)
-        curvature = rows.T @ (rows * (fitted * (1 - fitted))[:, None]) + ridge
-        weights -= np.linalg.solve(curvature, rows.T @ (fitted - targets) + ridge @ weights)
-    return weights
+def _summaries(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+    """For each text: 1, how toxic its worst sentence is, and how densely it holds toxic ones."""
+    toxic = np.clip((margins + 1) / 2, 0, 1)
+    n_words = np.diff(sentences.offsets[sentences.text_offsets])
+    density = reduce_lists(np.add, toxic**2, sentences.text_offsets) / (1 + n_words / _DENSITY_PRIOR_WORDS)
+    worst = reduce_lists(np.maximum, toxic, sentences.text_offsets)
+    return np.column_stack([np.ones(len(worst)), worst, np.sqrt(density)])
