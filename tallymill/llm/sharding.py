@@ -35,12 +35,13 @@ def shard_contiguously(rows: DataFrame, shards: int, size: Column, group: Column
         raise ValueError("There must be at least one shard")
     columns = ["doc_id", F.greatest(size.cast("long"), F.lit(1)).alias("size"), group.alias("group")]
     with working_tables(rows.sparkSession, "sharding") as store:
-        members = store(rows.select(*columns, F.lit(1).alias("one"), F.struct("doc_id", *carried).alias("row")))
+        members = rows.select(*columns, F.lit(1).alias("one"), F.struct("doc_id", *carried).alias("row"))
+        members = store(members.withColumn("tie_break", F.monotonically_increasing_id()))
         groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         groups = with_running_totals(groups, ["group"], {"start": "size", "first_row": "rows"}, store)
         line = _GroupLine(store(groups.drop("group").withColumn("end", F.col("start") + F.col("size"))))
         first_rows = np.array([cut.row for cut in _even_cuts(line, shards, _least_capacity(line, shards))])
-        numbered = with_running_totals(members, ["group", "doc_id"], {"number": "one"})
+        numbered = with_running_totals(members, ["group", "doc_id", "tie_break"], {"number": "one"})
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
