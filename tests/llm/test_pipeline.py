@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallymill.llm.__main__ import main
 from tallymill.sources.scratch import stored
 from tests.frames import arrow_table
 from tests.llm.corpus import CLASHING, ODD_DOCS, edited, odd_rows, prose
@@ -53,3 +54,8 @@ def test_each_stage_drops_just_its_own_cases(spark, folder):
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_plan_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["personal_data_spans", "--data", folder, "--output", f"{tmp_path}/spans"])
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == spark.read.parquet(f"{folder}/documents.parquet").count()
