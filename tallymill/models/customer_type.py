@@ -13,8 +13,9 @@ from tallymill.operators.routing import union_branches
 from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored
 
-# Every word of every name is hashed into one of this many features.
-_NAME_FEATURES = 1 << 14
+# Every word of every name is hashed into two of this many features, so that two words hardly ever look the same.
+_NAME_FEATURES = 1 << 12
+_WORD_HASHES = 16 * _NAME_FEATURES
 
 _BEHAVIOUR = ("has_orders", "orders", "mean_amount", "largest_amount")
 
@@ -45,12 +46,12 @@ def predict_customer_types(customers: DataFrame, feed: DataFrame, folds: int = 3
 def _described(customers: DataFrame, feed: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(fold(F.col("customer_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
     # Gathering hashes from a fixed range keeps the row of a customer with very many names bounded.
-    word_hash = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), F.lit(16 * _NAME_FEATURES)))
+    hashes = F.transform(words, lambda word: F.array(F.xxhash64(word) % _WORD_HASHES, F.crc32(word) % _WORD_HASHES))
     accounts = (
         customers.dropna(subset="customer_id")
-        .withColumn("word", F.explode_outer(words))
+        .withColumn("word", F.explode_outer(F.flatten(hashes)))
         .groupBy("customer_id")
-        .agg(F.max(fold(F.col("type"))).alias("known_type"), F.collect_set(word_hash).alias("words"))
+        .agg(F.max(fold(F.col("type"))).alias("known_type"), F.collect_set("word").alias("words"))
     )
     size = log_amount(F.col("amount"))
     behaviour = feed.groupBy("customer_id").agg(
