@@ -17,7 +17,7 @@ from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.routing import union_branches
 from tallymill.schemas import USERS
 from tallymill.session import side_by_side
-from tallymill.sources.csv_files import export_csv, read_export
+from tallymill.sources.csv_files import bulk_load, export_csv
 from tallymill.sources.jdbc import Connection
 from tallymill.sources.scratch import store_once, stored_briefly
 from tallymill.sources.table_writes import Batch, append_table, rewrite_table
@@ -60,9 +60,9 @@ def ingest_users(
     judged = judged.withColumn("reason", F.nullif("verdict", F.lit("ok")))
 
     def hand_over(accepted: DataFrame) -> None:
-        layout = users.read().schema
-        export_csv(accepted.select(layout.names), f"{run_folder}/handoff", quote_all=True)
-        users.append(read_export(spark, f"{run_folder}/handoff", layout), run)
+        if not users.has_taken(run):
+            export_csv(accepted.select(users.read().columns), f"{run_folder}/handoff", quote_all=True)
+            bulk_load(spark, f"{run_folder}/handoff", target, batch=run, connection=connection)
 
     _sort_out(judged, "request_id", quarantine_table, REJECTED_REQUESTS, run, strict, hand_over)
     return users.read()

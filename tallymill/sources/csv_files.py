@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.columns import lowercase_columns
 from tallymill.schemas import Schema
 from tallymill.sources import filesystem
-from tallymill.sources.table_writes import Batch, append_table
+from tallymill.sources.jdbc import Connection
+from tallymill.sources.table_writes import Batch
+from tallymill.sources.warehouse import table_at
 
 MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -67,6 +69,14 @@ def read_export(
     return spark.read.options(**DIALECT).csv(path, schema, header=header, sep=sep, nullValue=uuid.uuid4().hex)
 
 
-def bulk_load(spark: SparkSession, path: str, target: str, sep: str = ",", batch: Batch | None = None) -> None:
+def bulk_load(
+    spark: SparkSession,
+    path: str,
+    target: str,
+    sep: str = ",",
+    batch: Batch | None = None,
+    connection: Connection | None = None,
+) -> None:
     """Append headerless CSV to a table by position: wholly, or not at all if any record does not fit."""
-    append_table(read_export(spark, path, spark.table(target).schema, sep=sep), target, batch)
+    table = table_at(spark, target, connection)
+    table.append(read_export(spark, path, table.read().schema, sep=sep), batch)

@@ -57,7 +57,7 @@ class CatalogTable:
         """Whether an append or merge of this batch has been completed."""
         return is_applied(self.spark, self.name, batch)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, once per batch."""
         append_table(rows, self.name, batch)
 
@@ -95,9 +95,9 @@ class DatabaseTable:
         with self._transaction() as statement:
             return statement.executeQuery(f"SELECT 1 FROM {_TAKEN} WHERE batch_key = '{self._key(batch)}'").next()
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.has_taken(batch):
-            self._move_in(rows, lambda _: [self._note(batch)])
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if not (batch and self.has_taken(batch)):
+            self._move_in(rows, lambda _: [self._note(batch)] if batch else [])
 
     def merge(self, source: DataFrame, merge: Merge, batch: Batch) -> None:
         """Only the rows that the source matches or adds are sent; they replace the stored rows of their keys."""
