@@ -18,6 +18,9 @@ from tallymill.operators.skew import find_hot_keys, lookup_join
 from tallymill.sources.filesystem import temporary_folder
 from tallymill.sources.scratch import new_folder, read_if_present, stored
 
+# By default a stream passes over a new file if it has already read one that is a week younger.
+_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = "locator struct<file string, row long>"
 _SEEN = f"doc_id long, digest binary, {_LOCATOR}"
@@ -52,7 +55,7 @@ class DuplicateStream:
 
     def catch_up(self, batch_bytes: int = 1 << 40) -> None:
         """Read the files that are new since the last call, `batch_bytes` at a time. After a stop, call it again."""
-        reader = self.spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(_DOCUMENTS).options(**_ALL_FILES, maxBytesPerTrigger=batch_bytes)
         arrivals = reader.parquet(_as_pattern(self.source))
         seen = arrivals.select("doc_id", self.digest(whole_text()).alias("digest"), _locator())
         # Within a stream, the current time is that of the batch, which makes the first holder stay the first.
@@ -97,7 +100,7 @@ class DuplicateStream:
         """The hits whose bytes differ from their original's. Only the files that hold either are opened."""
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        source = hits.sparkSession.read.schema(_DOCUMENTS).parquet(_as_pattern(self.source))
+        source = hits.sparkSession.read.schema(_DOCUMENTS).options(**_ALL_FILES).parquet(_as_pattern(self.source))
         texts = source.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text().alias("text"))
         texts = store(texts.join(wanted.distinct().hint("shuffle_hash"), "locator", "left_semi"))
 

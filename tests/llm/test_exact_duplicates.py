@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +34,7 @@ def test_state_outlasts_runs_and_colliding_digests_merge_nothing(spark, inbox, t
     land(inbox, "z first", [(5, "apple"), (6, "apricot"), (7, "berry"), (8, None)])
     stream.catch_up()
     land(inbox, "a second", [(1, "apricot"), (9, "apple"), (2, "Berry"), (3, "berry "), (4, "")])
+    os.utime(inbox / "a second.parquet", (1000, 1000))
     stream.catch_up()
     stream.catch_up()
     pairs = [(5, 9), (9, 9), (6, 6), (1, 6), (8, 8), (4, 8)]
