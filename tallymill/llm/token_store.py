@@ -69,8 +69,10 @@ class TokenStore:
                 )
                 start += len(matrix)
 
-        order = ["doc_id", F.xxhash64("text")]
-        shards = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(build, _SHARD)
+        # The last key lets a pile of identical rows be divided between tasks.
+        order = ["doc_id", F.xxhash64("text"), "origin"]
+        texts = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
+        shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(build, _SHARD)
         writer = shards.withColumn("slice", F.spark_partition_id()).write
         writer.options(compression="zstd", maxRecordsPerFile=1).parquet(folder)
         return TokenStore(docs.sparkSession, folder)
