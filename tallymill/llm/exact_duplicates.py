@@ -32,6 +32,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
