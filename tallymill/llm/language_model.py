@@ -125,7 +125,7 @@ def train_class_model(
 ) -> ClassModel:
     """Learn the model from all the documents, in two passes. A repeated row counts again.
 
-    The driver holds only the `lexicon_size` commonest tokens and the pair counts of `own_units + bundles` units.
+    The session holds only the `lexicon_size` commonest tokens and the pair counts of `own_units + bundles` units.
     The size of the lexicon decides which counts are broadcast and which are joined, not what they are.
     """
     if n_classes < 2 or bundles < 1:

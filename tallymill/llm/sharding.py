@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.steps import with_running_totals, working_tables
 
 # One lookup fetches the groups around this many cuts, at most this far to either side, and so many lookups are
-# remembered. Together they bound the driver's memory, whatever the number of groups.
+# remembered. Together they bound the session's own memory, whatever the number of groups.
 _CUTS_PER_LOOKUP = 32
 _MAX_REACH = 1 << 19
 _LOOKUPS_KEPT = 12

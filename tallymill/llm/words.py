@@ -39,11 +39,11 @@ class Words:
 
     def with_ends(self) -> Words:
         """Close every text with the empty word, which stands for its end."""
-        return Words(
-            pa.concat_arrays([self.vocabulary, pa.array([""])]),
-            np.insert(self.ids, self.offsets[1:], len(self.vocabulary)),
-            self.offsets + np.arange(len(self.offsets)),
-        )
+        vocabulary = self.vocabulary
+        if (end := pc.index(vocabulary, "").as_py()) < 0:
+            vocabulary, end = pa.concat_arrays([vocabulary, pa.array([""])]), len(vocabulary)
+        ids = np.insert(self.ids, self.offsets[1:], end)
+        return Words(vocabulary, ids, self.offsets + np.arange(len(self.offsets)))
 
     @property
     def lengths(self) -> np.ndarray:

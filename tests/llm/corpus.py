@@ -6,7 +6,11 @@ import string
 from pathlib import Path
 
 import duckdb
+from tokenizers import Tokenizer
 
+from tallymill.llm.tokens import tokenizer_path
+
+BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 DOCS = "doc_id long, text string"
 
 # Further columns named like those that the operators use themselves.
@@ -33,6 +37,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_ASCII_LOWER))
 
 
+def library_ids(name: str, texts: list, end_id: int) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
+
+
 def odd_rows() -> list[tuple]:
     """Rows for `ODD_DOCS`: null ids and texts, blank and very long texts, repeated rows and a repeated id."""
     pairs = [

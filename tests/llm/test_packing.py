@@ -10,8 +10,7 @@ from tallymill.llm import plans
 from tallymill.llm.packing import best_fit_moves, pack_documents
 from tallymill.llm.tokens import Encoder, tokenizer_path
 from tests.frames import read_rows
-from tests.llm.corpus import odd_rows
-from tests.llm.test_tokens import WORD_BPE, library_ids
+from tests.llm.corpus import WORD_BPE, library_ids, odd_rows
 
 
 def plain_best_fit(lengths: list[int], capacity: int) -> list[int]:

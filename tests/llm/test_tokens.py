@@ -9,7 +9,6 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from tallymill.llm import plans
 from tallymill.llm.tasks import Memo
@@ -18,9 +17,9 @@ from tallymill.llm.tokens import Encoder, tokenizer_path
 from tallymill.llm.wavelet import WaveletMatrix
 from tests.compare import assert_rows
 from tests.frames import read_rows
-from tests.llm.corpus import DOCS, odd_rows, prose
+from tests.llm.corpus import BYTE_BPE, DOCS, WORD_BPE, library_ids, odd_rows, prose
 
-BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
+# White space of every kind, combining marks, and letters that normalizing or lower-casing changes.
 AWKWARD = [
     *" \n\t\r\x0b\x1c\x00\x7f\x85\xa0 ᠎  　̸́​",
     *"aAzZ09.,'<=>×÷ßéÉİΣςĠ한😀",
@@ -28,11 +27,6 @@ AWKWARD = [
 ]
 
 
-def library_ids(name: str, texts: list, end_id: int) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
-    return [[*found.ids, end_id] for found in tokenizer.encode_batch([t or "" for t in texts], False, False)]
-
-
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     ids, offsets = encoder.encode(pa.array(["cut off", *texts])[1:])
     return [ids[start:end].tolist() for start, end in pairwise(offsets)]
