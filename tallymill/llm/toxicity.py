@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,27 +65,14 @@ class ToxicityModel:
 
         # The machine finds its own training texts cleaner than new ones, so some are saved for the calibration.
         saved = np.unique(text_of[labels[text_of] == 0])[1::3]
-        roles = np.where(np.isin(np.arange(len(labels)), saved), -1, labels)
-        suspicion = _suspicion(sentences, roles)
-        suspects = np.argsort(-suspicion, kind="stable")[: n_landmarks // 2]
-        disguised = sentences.disguised(suspects)
-
-        def train(words: np.ndarray) -> tuple[Landmarks, np.ndarray, float, np.ndarray]:
-            landmarks = Landmarks.of(sentences.vocabulary.take(words))
-            kernel = landmarks.similarities(disguised.vocabulary, _SIMILARITY_FLOOR)
-            weights, bias = _train_machine(sentences, disguised, roles, suspicion, kernel, _whitening(landmarks), cost)
-            return landmarks, weights, bias, kernel.times(weights, len(disguised.vocabulary))
-
-        # Harmless words that resemble an insult can be told from it only if they are landmarks too.
-        clean_uses = np.bincount(sentences.ids[roles[text_of][owners(sentences.offsets)] == 0])
-        mistaken = np.maximum(train(suspects)[-1][: len(clean_uses)], 0) ** 4 * clean_uses
-        look_alikes = np.argsort(-mistaken, kind="stable")[: n_landmarks // 2]
-        landmarks, weights, bias, shares = train(np.union1d(suspects, look_alikes))
-
-        plain, altered = (_summaries(texts, texts.sums(shares) + bias) for texts in (sentences, disguised))
+        training = _Training(sentences, np.where(np.isin(np.arange(len(labels)), saved), -1, labels), n_landmarks, cost)
+        first = training.machine(training.suspects)
+        machine = training.machine(np.union1d(training.suspects, training.look_alikes(first)))
+
+        plain, altered = (_summaries(texts, machine.margins(texts)) for texts in (sentences, training.disguised))
         clean = plain[np.append(np.flatnonzero(labels == 0), np.tile(saved, 3))]
         toxic = np.vstack([plain[labels == 1], altered[labels == 1]])
-        return ToxicityModel(landmarks, weights, bias, calibration(clean, toxic))
+        return ToxicityModel(machine.landmarks, machine.weights, machine.bias, calibration(clean, toxic))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -121,6 +109,82 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound
     return ToxicityModel.fit(draw_examples(docs, labels, bound).without_copies())
 
 
+class _Machine(NamedTuple):
+    """A trained machine, with the share in a margin of each word of the training texts."""
+
+    landmarks: Landmarks
+    weights: np.ndarray
+    bias: float
+    word_shares: np.ndarray
+
+    def margins(self, sentences: Sentences) -> np.ndarray:
+        return sentences.sums(self.word_shares) + self.bias
+
+
+@dataclass(frozen=True)
+class _Training:
+    """Sentences with a label per text, of which -1 keeps a text out."""
+
+    sentences: Sentences
+    labels: np.ndarray
+    n_landmarks: int
+    cost: float
+
+    @cached_property
+    def suspects(self) -> np.ndarray:
+        return np.argsort(-self._suspicion, kind="stable")[: self.n_landmarks // 2]
+
+    @cached_property
+    def disguised(self) -> Sentences:
+        return self.sentences.disguised(self.suspects)
+
+    def look_alikes(self, machine: _Machine) -> np.ndarray:
+        """The words of clean texts that a machine mistakes most. Only as landmarks can they be told from insults."""
+        uses = np.bincount(self.sentences.ids[self._sentence_labels[owners(self.sentences.offsets)] == 0])
+        mistaken = np.maximum(machine.word_shares[: len(uses)], 0) ** 4 * uses
+        return np.argsort(-mistaken, kind="stable")[: self.n_landmarks // 2]
+
+    def machine(self, landmark_words: np.ndarray) -> _Machine:
+        """Each pass picks the sentences that matter, and fits the machine to those.
+
+        Toxic examples are each toxic text's worst sentence, those whose words are as suspect as in most of these, and
+        those that outscore nearly all clean ones. Clean examples are a spread of sentences and all that come near the
+        margin; the others cannot be support vectors, and need no features.
+        """
+        sentences, label = self.sentences, self._sentence_labels
+        landmarks, words = Landmarks.of(sentences.vocabulary.take(landmark_words)), self.disguised.vocabulary
+        kernel, whitening = landmarks.similarities(words, _SIMILARITY_FLOOR), _whitening(landmarks)
+
+        margins = reduce_lists(np.maximum, self._suspicion[sentences.ids], sentences.offsets)
+        worst = _best_of_each(margins, sentences.text_offsets)
+        standing_out = suspect = margins >= min(np.quantile(margins[worst[label[worst] == 1]], 0.25), _SURELY_SUSPECT)
+        clean = np.flatnonzero(label == 0)
+        near_margin = clean[:: 1 + len(clean) // _CLEAN_SENTENCES_PER_PASS]
+        for _ in range(_TRAINING_PASSES):
+            toxic = np.union1d(worst, np.flatnonzero(standing_out))
+            toxic = toxic[label[toxic] == 1]
+            near_margin = np.union1d(near_margin, clean[np.argsort(-margins[clean])[:_CLEAN_SENTENCES_PER_PASS]])
+            cases = ((sentences, toxic), (self.disguised, toxic), (sentences, near_margin))
+            features = [among.kernel_sums(chosen, kernel, len(landmarks)) @ whitening for among, chosen in cases]
+            signs = np.repeat([1, -1], [2 * len(toxic), len(near_margin)])
+            direction, bias = linear_svm(np.vstack(features), signs, self.cost)
+
+            weights = whitening @ direction
+            machine = _Machine(landmarks, weights, bias, kernel.times(weights, len(words)))
+            margins = machine.margins(sentences)
+            worst = _best_of_each(margins, sentences.text_offsets)
+            standing_out = suspect | (margins > max(np.quantile(margins[clean], 0.999), 0))
+        return machine
+
+    @cached_property
+    def _suspicion(self) -> np.ndarray:
+        return _suspicion(self.sentences, self.labels)
+
+    @cached_property
+    def _sentence_labels(self) -> np.ndarray:
+        return self.labels[owners(self.sentences.text_offsets)]
+
+
 def _best_of_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The place of the greatest value in each list that has any."""
     owner = owners(offsets)
@@ -152,42 +216,6 @@ def _lean(counts: np.ndarray) -> np.ndarray:
     return np.log((toxic + 1) / (clean * toxic.sum() / max(clean.sum(), 1) + 1))
 
 
-def _train_machine(
-    sentences: Sentences,
-    disguised: Sentences,
-    labels: np.ndarray,
-    suspicion: np.ndarray,
-    kernel: Sparse,
-    whitening: np.ndarray,
-    cost: float,
-) -> tuple[np.ndarray, float]:
-    """Landmark weights and bias. Each pass picks the sentences that matter, and fits the machine to those.
-
-    Toxic examples are each toxic text's worst sentence, those whose words are as suspect as in most of these, and
-    those that outscore nearly all clean ones. Clean examples are a spread of sentences and all that come near the
-    margin; the others cannot be support vectors, and need no features.
-    """
-    label = labels[owners(sentences.text_offsets)]
-    margins = reduce_lists(np.maximum, suspicion[sentences.ids], sentences.offsets)
-    worst = _best_of_each(margins, sentences.text_offsets)
-    standing_out = suspect = margins >= min(np.quantile(margins[worst[label[worst] == 1]], 0.25), _SURELY_SUSPECT)
-    clean = np.flatnonzero(label == 0)
-    near_margin = clean[:: 1 + len(clean) // _CLEAN_SENTENCES_PER_PASS]
-    for _ in range(_TRAINING_PASSES):
-        toxic = np.union1d(worst, np.flatnonzero(standing_out))
-        toxic = toxic[label[toxic] == 1]
-        near_margin = np.union1d(near_margin, clean[np.argsort(-margins[clean])[:_CLEAN_SENTENCES_PER_PASS]])
-        cases = ((sentences, toxic), (disguised, toxic), (sentences, near_margin))
-        features = np.vstack([among.kernel_sums(chosen, kernel, len(whitening)) @ whitening for among, chosen in cases])
-        direction, bias = linear_svm(features, np.repeat([1, -1], [2 * len(toxic), len(near_margin)]), cost)
-
-        weights = whitening @ direction
-        margins = sentences.sums(kernel.times(weights, len(disguised.vocabulary))) + bias
-        worst = _best_of_each(margins, sentences.text_offsets)
-        standing_out = suspect | (margins > max(np.quantile(margins[clean], 0.999), 0))
-    return weights, bias
-
-
 def _whitening(landmarks: Landmarks) -> np.ndarray:
     """The inverse square root of the landmarks' own kernel matrix, which turns kernel values into Nyström features."""
     own, matrix = landmarks.similarities(landmarks.words), np.zeros((len(landmarks), len(landmarks)))
