@@ -1,8 +1,11 @@
 import random
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,26 @@ def test_the_largest_shard_is_as_small_as_any_cut_makes_it(frame, monkeypatch, g
     assert max(sizes.values()) == least_largest_shard(group_sizes, shards)
 
 
+def test_the_search_finds_the_least_capacity_for_many_size_lists():
+    class ListedLine:
+        def __init__(self, sizes: list[int]) -> None:
+            self.bounds, self.total, self.largest = list(accumulate(sizes, initial=0)), sum(sizes), max(sizes)
+
+        def around(self, point: int, stride: int) -> list:
+            point = min(max(point, 0), self.total)
+            places = (bisect_right(self.bounds, point) - 1, bisect_left(self.bounds, point))
+            return [sharding._Cut(self.bounds[place], place) for place in places]
+
+    draw = random.Random(0)
+    for _ in range(1500):
+        sizes = [draw.randint(1, draw.choice([2, 20, 500])) for _ in range(draw.randint(1, 14))]
+        line, shards = ListedLine(sizes), draw.randint(1, 8)
+        capacity = sharding._least_capacity(line, shards)
+        loads = np.diff([*(cut.at for cut in sharding._even_cuts(line, shards, capacity)), line.total])
+        assert capacity == loads.max() == least_largest_shard(sizes, shards)
+        assert loads[: len(sizes)].min() > 0
+
+
 def test_the_corpus_fills_even_shards_and_copies_stay_together(spark, data_dir, as_if_large):
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in read_rows(data_dir, "documents")}
     placed = plans.document_shards(spark, data_dir).collect()
