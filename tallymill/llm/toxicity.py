@@ -24,7 +24,7 @@ from tallymill.llm.examples import Examples, SampleBound, draw_examples
 from tallymill.llm.linear_models import calibration, linear_svm, logistic
 from tallymill.llm.ragged import owners, reduce_lists, run_starts
 from tallymill.llm.sentences import Sentences
-from tallymill.llm.string_kernel import SUBSEQUENCE_BITS, Landmarks, Sparse, feature_vectors
+from tallymill.llm.string_kernel import SUBSEQUENCE_BITS, Landmarks, feature_vectors
 from tallymill.llm.tasks import Memo, broadcast, over_texts
 from tallymill.operators.sizes import spread
 
