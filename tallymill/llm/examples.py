@@ -1,6 +1,9 @@
-"""Drawing the bounded sample of labelled texts that a classifier is fitted on."""
+"""Fitting a classifier on a bounded sample of labelled texts."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +41,12 @@ class Examples:
         return Examples(self.texts.take(firsts), self.labels[firsts])
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> Examples:
-    """A repeatable sample of the documents that `labels` (`doc_id`, `label`) marks with 0 or 1.
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, fit: Callable[[Examples], tuple], bound: SampleBound = SampleBound()
+) -> tuple:
+    """Call `fit` on a repeatable sample of the documents that `labels` (`doc_id`, `label`) marks with 0 or 1.
+
+    It runs in a task, and only the arrays and numbers that it returns come back.
 
     Documents are taken in the order of a hash of their id; one that would exceed the bytes is passed over, never
     cut. Null ids and other labels are ignored, and a text counts once per label however often it is repeated.
@@ -57,9 +64,18 @@ def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sampl
             if size <= room[label]:
                 room[label] -= size
                 chosen.append(draw)
+        if not chosen:
+            return fit(Examples(pa.array([], pa.string()), np.zeros(0, np.int32)))
         wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-        sample = drawn.join(F.broadcast(wanted), "draw", "left_semi").toArrow()
+        sample = drawn.join(F.broadcast(wanted), "draw", "left_semi").repartition(1)
+        ((parameters,),) = sample.mapInArrow(partial(_fit_in_task, fit), "parameters binary").collect()
     finally:
         drawn.unpersist()
-    sample = sample.group_by(["text", "label"]).aggregate([]).sort_by([("text", "ascending"), ("label", "ascending")])
-    return Examples(sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_numpy())
+    return pickle.loads(parameters)
+
+
+def _fit_in_task(fit: Callable[[Examples], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = pa.Table.from_batches(batches).group_by(["text", "label"], use_threads=False).aggregate([])
+    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+    examples = Examples(sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_numpy())
+    yield pa.record_batch({"parameters": [pickle.dumps(fit(examples))]})

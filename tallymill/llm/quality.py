@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.examples import Examples, SampleBound, draw_examples
+from tallymill.llm.examples import Examples, SampleBound, fit_on_sample
 from tallymill.llm.linear_models import logistic
 from tallymill.llm.ragged import offsets_of, owners, ranges, reduce_lists
 from tallymill.llm.tasks import broadcast, over_texts
@@ -87,7 +87,12 @@ class FoldedModel:
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> QualityModel:
     """Fit the classifier on a sample, within `bound`, of the documents that `labels` (`doc_id`, `label`) marks."""
-    return QualityModel.fit(draw_examples(docs, labels, bound).without_copies())
+
+    def fit(examples: Examples) -> tuple:
+        model = QualityModel.fit(examples.without_copies())
+        return model.embeddings, model.weights, model.biases
+
+    return QualityModel(*fit_on_sample(docs, labels, fit, bound))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.examples import Examples, SampleBound, draw_examples
+from tallymill.llm.examples import Examples, SampleBound, fit_on_sample
 from tallymill.llm.linear_models import calibration, linear_svm, logistic
 from tallymill.llm.ragged import owners, reduce_lists, run_starts
 from tallymill.llm.sentences import Sentences
@@ -106,7 +106,13 @@ class ToxicityModel:
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
     """Fit the classifier on a sample, within `bound`, of the documents that `labels` (`doc_id`, `label`) marks."""
-    return ToxicityModel.fit(draw_examples(docs, labels, bound).without_copies())
+
+    def fit(examples: Examples) -> tuple:
+        model = ToxicityModel.fit(examples.without_copies())
+        return model.landmarks.words, model.weights, model.bias, model.text_weights
+
+    words, *parameters = fit_on_sample(docs, labels, fit, bound)
+    return ToxicityModel(Landmarks.of(words), *parameters)
 
 
 class _Machine(NamedTuple):

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import plans
-from tallymill.llm.examples import Examples, SampleBound, draw_examples
+from tallymill.llm.examples import Examples, SampleBound, fit_on_sample
 from tallymill.llm.quality import QualityModel, train_quality_model
 from tallymill.llm.string_kernel import DECAY, LENGTHS, MAX_SKIPPED, Landmarks
 from tallymill.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
@@ -85,7 +85,8 @@ def test_a_text_is_read_to_its_end_and_apart_from_its_neighbours(toxicity):
 def test_the_sample_keeps_to_its_bound_and_cuts_no_text(frame):
     rows = [(number, prose(number, 2000 if number % 10 == 0 else 20)) for number in range(200)]
     labels = frame([(number, int(number < 30)) for number in range(200)] + [(None, 1), (5, None), (6, 7)], LABELS)
-    sample = draw_examples(frame(rows, DOCS), labels, SampleBound(documents=25, bytes=3000))
+    bound = SampleBound(documents=25, bytes=3000)
+    sample = Examples(*fit_on_sample(frame(rows, DOCS), labels, lambda drawn: (drawn.texts, drawn.labels), bound))
     assert set(sample.texts.to_pylist()) < {text for _, text in rows}
     for side in (0, 1):
         texts = sample.texts.filter(sample.labels == side).to_pylist()
