@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.ragged import chunks
+from tallymill.llm.words import hash_strings
 
 # Array code needs tens of bytes per byte of text, so it gets the batches from Spark in slices of this size.
 SLICE_BYTES = 3 << 20
@@ -70,23 +71,40 @@ class _WithItsCode:
 class Memo:
     """Remembers the results of a costly function of strings, such as words, within a fixed number of bytes."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: pa.RecordBatch | None = None
+        self._known = self._computed(pa.array([], pa.string()))
+        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __call__(self, keys: pa.Array) -> pa.Array:
         """The result for each of the distinct `keys`."""
-        if self._known is None:
-            self._known = pa.record_batch({"key": keys[:0], "value": self._compute(keys[:0])})
-        places = places_in(self._known["key"], keys)
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known) + np.arange(len(missing))
-        new_keys = keys.take(missing)
-        known = pa.concat_batches([self._known, pa.record_batch({"key": new_keys, "value": self._compute(new_keys)})])
-        # Common keys come early, so a full memo keeps its older half.
-        self._known = known if known.nbytes <= self._max_bytes else known[: len(self._known) // 2]
-        return known["value"].take(places)
+        hashes = hash_strings(keys)
+        order, places = np.argsort(hashes), np.full(len(keys), -1, np.int32)
+        slots = np.searchsorted(self._sorted_hashes, hashes[order])
+        if len(self._known):
+            places[order] = self._places.take(slots, mode="clip")
+            places[pc.not_equal(self._known["key"].take(places), keys).to_numpy(zero_copy_only=False)] = -1
+
+        is_new, count = places[order] < 0, len(self._known)
+        new = order[is_new]
+        places[new] = count + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, self._computed(keys.take(new))])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        results = self._known["value"].take(places)
+        if self._known.nbytes > self._max_bytes:
+            self._keep_oldest(count // 2)
+        return results
+
+    def _computed(self, keys: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"key": keys, "value": self._compute(keys)})
+
+    def _keep_oldest(self, count: int) -> None:
+        """Common keys come early, so these are the ones worth keeping."""
+        kept = self._places < count
+        self._known, self._places = self._known[:count], self._places[kept]
+        self._sorted_hashes = self._sorted_hashes[kept]
 
 
 def places_in(many: pa.Array, few: pa.Array) -> np.ndarray:
