@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.json_text import json_kind
 from tallymill.operators.columns import with_costly_column
 from tallymill.operators.constraints import fail_on
-from tallymill.operators.routing import union_branches
 from tallymill.session import side_by_side
-from tallymill.sources.scratch import no_rows
-from tallymill.sources.staging import new_reference, stage_at, unstage
+from tallymill.sources.staging import new_reference, stage_at, unstage, unstage_json
 from tallymill.sources.table_writes import Batch, append_table
 
 STAGED_VALUES = "value_id bigint, run_id string, task_id string, kind string, payload string, reference string"
@@ -46,7 +44,7 @@ def unstage_values(references: DataFrame) -> DataFrame:
     spark = references.sparkSession
     wanted = references.select("reference").distinct()
     stagings = references.select(F.regexp_replace("reference", r"#[^#]*\z", "")).distinct().collect()
-    staged = union_branches(no_rows(spark, STAGED_VALUES), *[unstage(spark, staging) for (staging,) in stagings])
+    staged = unstage_json(spark, [staging for (staging,) in stagings], STAGED_VALUES)
     found = wanted.join(staged, "reference", "left")
     dangling = F.when(F.col("kind").isNull(), F.col("reference"))
     return fail_on(found, dangling, "Nothing is staged under").select(staged.columns)

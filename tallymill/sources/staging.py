@@ -6,16 +6,20 @@ reference. The reference alone is enough to get the same columns, types and valu
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.functions.json_text import NO_SIZE_LIMITS
+from tallymill.schemas import Schema
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import DIALECT, MICROSECOND_FORMATS, RECORDS_PER_FILE
 from tallymill.sources.filesystem import path_segment
+from tallymill.sources.scratch import no_rows
 
 _LAYOUT_NOTE = "_layout.json"
+_JSON_OPTIONS = {**MICROSECOND_FORMATS, **NO_SIZE_LIMITS, "ignoreNullFields": "false", "mode": "FAILFAST"}
 
 
 def new_reference(root: str, run_id: str, step: str, file_format: str) -> str:
@@ -40,7 +44,7 @@ def stage_at(df: DataFrame, reference: str) -> str:
         # A fresh null marker cannot be confused with any text, not even in a table of one column.
         options = {**DIALECT, "header": "true", "nullValue": f"null-{uuid.uuid4().hex[:16]}"}
     else:
-        options = {**MICROSECOND_FORMATS, **NO_SIZE_LIMITS, "ignoreNullFields": "false", "mode": "FAILFAST"}
+        options = _JSON_OPTIONS
     df.write.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).save(reference, file_format)
     layout = {"schema": df.schema.jsonValue(), "options": options}
     filesystem.write_note(df.sparkSession, f"{reference}/{_LAYOUT_NOTE}", json.dumps(layout))
@@ -58,6 +62,13 @@ def unstage(spark: SparkSession, reference: str) -> DataFrame:
     return spark.read.options(**layout["options"]).load(reference, file_format, schema)
 
 
+def unstage_json(spark: SparkSession, references: Sequence[str], schema: Schema) -> DataFrame:
+    """Read back any number of JSON stagings of one known schema, in a single scan."""
+    if not references:
+        return no_rows(spark, schema)
+    return spark.read.options(**_JSON_OPTIONS).load(list(references), "json", schema)
+
+
 def _format_of(reference: str) -> str:
     file_format = reference.rpartition(".")[2]
     if file_format not in ("csv", "json"):

@@ -21,7 +21,7 @@ from tallymill.sources.staging import stage_csv, stage_json, unstage
 from tallymill.sources.tables import ensure_table, save_table
 from tallymill.sources.text_files import append_text, scan_text
 from tests.compare import assert_rows
-from tests.frames import at, read_rows
+from tests.frames import at, physical_plan, read_rows
 from tests.odd_tables import TEXTS
 
 AWKWARD = [*TEXTS, '"', '""', '\\"', "\r", "a\r", "\n", "\r\n", "\t", "#a", "\x00", "\ufeffa", "x" * 100_000]
@@ -128,6 +128,8 @@ def test_values_from_several_stagings_are_read_by_reference(spark, frame, db, tm
     values = frame([(1, "run#1", "a/b", at(), "9" * 50), (2, "run#1", "a/b", at(), '{"cut":')], TASK_VALUES)
     first, second = (stage_values(values, str(tmp_path / "staged"), f"{db}.rejected", "run") for _ in range(2))
     assert_rows(unstage_values(first.union(second)).select("value_id", "payload"), [(1, "9" * 50)] * 2)
+    references = frame(first.union(second).select("reference").collect(), "reference string")
+    assert physical_plan(unstage_values(references)).count("ReadSchema") == 1
     assert_rows(spark.table(f"{db}.rejected").select("value_id", "reason"), [(2, "invalid_json")])
     with pytest.raises(Exception, match="Nothing is staged under"):
         unstage_values(first.withColumn("reference", F.concat("reference", F.lit("0")))).collect()
