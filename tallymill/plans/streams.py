@@ -147,8 +147,9 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each arrival day's control totals once, as soon as the stream has moved past that day."""
     run = Workspace(spark, data_dir)
     for lines in _replayed(run, "order_feed", "arrived_at"):
-        closed = arrivals.consume_updates(orders.closed_day_totals(lines), run.path("job"))
-    return closed
+        closed = orders.close_days(lines, run.path("job"))
+    # A replay comes in order of arrival, so no day is restated.
+    return closed.drop("restated")
 
 
 STREAM_CLOSED_DAYS_SQL = f"""

@@ -36,6 +36,8 @@ class BatchFolders:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch alone, for what one batch carries over to the next."""
+        if before and filesystem.is_complete(self.spark, self._folder(before - 1)):
+            return self._read([before - 1])
         return self._read(self._numbers(before)[-1:])
 
     def close(self, last_rows: DataFrame) -> DataFrame:

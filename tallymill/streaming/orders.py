@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import as_instant, as_zoneless, interval, zoneless
+from tallymill.functions.dates import interval, zoneless
 from tallymill.functions.money import total_of
 from tallymill.jobs.feed_quality import find_resends
 from tallymill.jobs.orders import (
@@ -34,6 +34,7 @@ from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
 
 DAILY_REVENUE = "purchase_day date, type string, orders bigint, revenue decimal(28,2)"
 ALERTS = "customer_id string, line_id bigint, arrived_at timestamp_ntz, running_total decimal(28,2), orders bigint"
+CLOSED_DAYS = "run_day date, lines bigint, large_lines bigint, amount decimal(28,2), restated boolean"
 
 _LINE = "order_id string, arrived_at timestamp_ntz, line_id bigint, amount decimal(18,2)"
 
@@ -148,22 +149,35 @@ def alert_high_value(lines: DataFrame, folder: str, min_total: Threshold = MIN_T
     return alerts.read()
 
 
-def closed_day_totals(
-    lines: DataFrame, grace: timedelta = timedelta(0), min_amount: Threshold = MIN_AMOUNT
+def close_days(
+    lines: DataFrame, folder: str, grace: timedelta = timedelta(0), min_amount: Threshold = MIN_AMOUNT
 ) -> DataFrame:
-    """A stream with each arrival day's control totals, emitted once lines from `grace` after its end have come."""
-    return (
-        lines.withColumn("seen_at", as_instant(F.col("arrived_at")))
-        .withWatermark("seen_at", f"{int(grace.total_seconds())} seconds")
-        .groupBy(F.window("seen_at", "1 day"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.col("amount") > min_amount).alias("large_lines"),
-            total_of("amount").alias("amount"),
-        )
-        .select(as_zoneless(F.col("window.start")).cast("date").alias("run_day"), "lines", "large_lines", "amount")
+    """Store each arrival day's control totals once lines from `grace` after its end have come, and return them all.
+
+    No line is too late to count: those for a closed day bring a further row with the day's new totals, marked as
+    `restated`. A watermark would drop them, and even without one the stream's state is just a row per day.
+    """
+    emitted = BatchFolders(lines.sparkSession, f"{folder}/closed", CLOSED_DAYS)
+    running = lines.groupBy(F.col("arrived_at").cast("date").alias("run_day")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("amount") > min_amount).alias("large_lines"),
+        total_of("amount").alias("amount"),
+        F.max("arrived_at").alias("last_arrival"),
     )
 
+    def emit_changes(all_days: DataFrame, number: int) -> None:
+        with stored_briefly(all_days, "days") as days:
+            (newest,) = days.agg(F.max("last_arrival")).first()
+            if newest is None:
+                return
+            stated = emitted.read(before=number).groupBy("run_day").agg(F.max("lines").alias("stated"))
+            closed = days.where(F.col("run_day") < (newest - grace).date()).join(stated, "run_day", "left")
+            changed = closed.where(F.col("lines") > F.zeroifnull("stated"))
+            emitted.write(changed.withColumn("restated", F.col("stated").isNotNull()), number)
+
+    for_each_batch(running, folder, emit_changes, output_mode="complete")
+    return emitted.read()
+
 
 def _outdated_lines(added: DataFrame, earlier: DataFrame) -> DataFrame:
     """For each added order that was counted before, the older of its added and its counted line."""

@@ -11,9 +11,10 @@ from tallymill.jobs.order_files import FILE_COLUMNS
 from tallymill.plans import streams
 from tallymill.plans.workspace import Workspace
 from tallymill.schemas import API_RESPONSES, DATASET_UPDATES, INPUT_TABLES, ORDER_FEED
+from tallymill.sources import filesystem
 from tallymill.streaming import orders, user_service
 from tallymill.streaming.arrivals import consume_updates, read_arrivals
-from tallymill.streaming.batch_folders import BatchCalendar
+from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
 from tallymill.streaming.dataset_updates import ReadySignals, UpdatePairs
 from tallymill.streaming.order_files import load_order_file_stream
 from tests.compare import assert_matches_sql, assert_rows
@@ -181,8 +182,23 @@ def test_a_late_failure_joins_two_bursts(land, tmp_path):
     assert_rows(bursts_after(7), [("a.test", at(), at(minutes=14), 7, 2)])
 
 
-def test_a_day_takes_late_lines_within_its_grace_and_is_emitted_once_across_restarts(land, tmp_path):
-    for hours in ([1, 25], [2], [31], [3, 60]):
+def test_a_day_waits_out_its_grace_and_is_restated_for_later_lines(land, tmp_path):
+    def job(*hours: int):
         lines = land([(hour, at(hours=hour), "o", "c", None, 200) for hour in hours], ORDER_FEED)
-        closed = consume_updates(orders.closed_day_totals(lines, grace=timedelta(hours=6)), str(tmp_path / "job"))
-    assert_rows(closed.select("run_day", "lines"), [(at().date(), 2), (at(days=1).date(), 2)])
+        return partial(orders.close_days, lines, str(tmp_path / "job"), grace=timedelta(hours=6))
+
+    first_day = (at().date(), 2, 2, 400, False)
+    assert job(1, 25)().isEmpty()
+    assert_rows(job(2, 30)(), [first_day])
+    all_rows = [first_day, (at().date(), 3, 3, 600, True), (at(days=1).date(), 2, 2, 400, False)]
+    assert_rows(run_with_stops(job(3, 60)), all_rows)
+    assert_rows(job(61)(), all_rows)
+
+
+def test_carried_rows_are_found_without_listing_all_batches(spark, frame, tmp_path, monkeypatch):
+    carried = BatchFolders(spark, str(tmp_path), "n int")
+    for number in (0, 1, 4):
+        carried.write(frame([(number,)], "n int"), number)
+    assert_rows(carried.latest(before=4), [(1,)])
+    monkeypatch.delattr(filesystem, "list_names")
+    assert_rows(carried.latest(before=5), [(4,)])
