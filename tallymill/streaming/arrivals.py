@@ -12,10 +12,13 @@ from tallymill.sources import filesystem
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# By default a stream passes over a new file if it has already read one that is a week younger.
+ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: Schema, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land below `inbox`, as a stream in order of landing."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**ALL_FILES)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(inbox)
