@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.columns import cast_to_schema
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import no_rows
+from tallymill.streaming.arrivals import read_arrivals
 
 _CLOSING_BATCH = 2**63 - 1
 
@@ -40,6 +41,11 @@ class BatchFolders:
             return self._read([before - 1])
         return self._read(self._numbers(before)[-1:])
 
+    def as_stream(self) -> DataFrame:
+        """All batches as a stream, to be run only once their writer has caught up and left none unfinished."""
+        filesystem.make_folder(self.spark, self.root)
+        return read_arrivals(self.spark, self.root, self.schema)
+
     def close(self, last_rows: DataFrame) -> DataFrame:
         """Store the rows that follow the end of the stream, and return the whole output."""
         self.write(last_rows, _CLOSING_BATCH)

@@ -22,15 +22,14 @@ from tallymill.jobs.orders import (
 )
 from tallymill.operators.ordered import in_order
 from tallymill.operators.ranking import greatest_per_key, least_per_key
-from tallymill.operators.sizes import narrowed_to
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import find_hot_keys, lookup_join
 from tallymill.schemas import ORDER_FEED
-from tallymill.session import side_by_side
 from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, merge_into_table, read_settled, rewrite_table
 from tallymill.sources.tables import ensure_table
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
+from tallymill.streaming.keyed_state import first_per_key, for_each_update, replacements, store_updates
 
 DAILY_REVENUE = "purchase_day date, type string, orders bigint, revenue decimal(28,2)"
 ALERTS = "customer_id string, line_id bigint, arrived_at timestamp_ntz, running_total decimal(28,2), orders bigint"
@@ -95,58 +94,42 @@ def maintain_daily_revenue(
 ) -> DataFrame:
     """Keep orders and revenue per purchase day and customer type in `table`, and return it.
 
-    An order counts with its latest large line, in whatever order and however late lines come. A batch adds
-    its own lines to the totals; where an order was counted before, the older of the two is taken out again.
+    An order counts with its latest large line, in whatever order and however late lines come. One stream reduces
+    each batch to a line per order. A second keeps those lines as its state, and for each order of a batch adds the
+    line that counts now to the totals and takes out the one that counted before.
     """
     spark = lines.sparkSession
-    counted = BatchFolders(spark, f"{folder}/counted", f"{_LINE}, purchase_date date, type string")
+    reduced = BatchFolders(spark, f"{folder}/reduced/output", f"{_LINE}, purchase_date date, type string")
     types = customers.groupBy("customer_id").agg(F.max("type").alias("type"))
+    alone = F.when(F.col("order_id").isNull(), F.col("line_id")).alias("alone")
     ensure_table(spark, table, DAILY_REVENUE)
 
-    def add_batch(batch: DataFrame, number: int) -> None:
-        typed = lookup_join(batch, types, ["customer_id"], "inner").drop("customer_id")
-        own_order = typed.withColumn("alone", F.when(F.col("order_id").isNull(), F.col("line_id")))
-        added = counted.write(with_parsed_date(greatest_per_key(own_order, ["order_id", "alone"], FEED_ORDER)), number)
-        outdated = _outdated_lines(added, narrowed_to(counted.read(before=number), added, ["order_id"]))
-        entries = _revenue_entries(added, 1).union(_revenue_entries(outdated, -1))
+    def reduce_batch(batch: DataFrame, number: int) -> None:
+        typed = lookup_join(batch, types, ["customer_id"], "inner").drop("customer_id").select("*", alone)
+        reduced.write(with_parsed_date(greatest_per_key(typed, ["order_id", "alone"], FEED_ORDER)), number)
+
+    def add_batch(orders: DataFrame, number: int) -> None:
+        entries = _revenue_entries(orders.select("current.*"), 1).union(_revenue_entries(orders.select("former.*"), -1))
         rewrite_table(spark, table, lambda totals: _summed(totals.union(entries)), Batch(folder, number))
 
-    for_each_batch(filter_orders(lines, min_amount), folder, add_batch)
+    for_each_batch(filter_orders(lines, min_amount), f"{folder}/reduced", reduce_batch)
+    for_each_update(replacements(reduced.as_stream(), ["order_id", alone], FEED_ORDER), f"{folder}/orders", add_batch)
     return read_settled(spark, table)
 
 
 def alert_high_value(lines: DataFrame, folder: str, min_total: Threshold = MIN_TOTAL) -> DataFrame:
     """Store one alert per customer, at the line that first takes its running total above `min_total`.
 
-    Lines come in arrival order, and each order of a customer counts once. Customers without an alert have one
-    total carried from batch to batch, and their order ids are only ever appended. Returns all alerts so far.
+    Lines come in arrival order, and each order of a customer counts once. Three streams follow each other, whose
+    states are the orders seen, each customer's total, and the customers alerted. Returns all alerts so far.
     """
-    spark, order = lines.sparkSession, ["customer_id", "order_id"]
-    alerts = BatchFolders(spark, f"{folder}/alerts", ALERTS)
-    counted = BatchFolders(spark, f"{folder}/counted", f"customer_id string, {_LINE}")
-    totals = BatchFolders(spark, f"{folder}/totals", "customer_id string, amount decimal(28,2), weight bigint")
-
-    def alert_batch(batch: DataFrame, number: int) -> None:
-        def unalerted(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, alerts.read(before=number), ["customer_id"], "left_anti")
-
-        first_lines = least_per_key(unalerted(batch), order, FEED_ORDER)
-        seen = narrowed_to(counted.read(before=number).select(order), batch, order)
-        added = counted.write(first_lines.join(seen, order, "left_anti"), number).withColumn("weight", F.lit(1))
-        # A carried total has no arrival time, which puts it before its customer's new lines.
-        entries = added.unionByName(unalerted(totals.latest(before=number)), allowMissingColumns=True)
-        sums = {"running_total": F.col("amount"), "orders": F.col("weight")}
-        running = in_order(entries, ["customer_id"], FEED_ORDER).totals(**sums).frame()
-        above = running.where(F.col("running_total") > min_total)
-        carried = entries.groupBy("customer_id").agg(F.sum("amount").alias("amount"), F.sum("weight").alias("weight"))
-        side_by_side(
-            spark,
-            lambda: alerts.write(least_per_key(above, ["customer_id"], FEED_ORDER), number),
-            lambda: totals.write(carried, number),
-        )
-
-    for_each_batch(lines.drop("purchase_date").dropna(), folder, alert_batch)
-    return alerts.read()
+    first_lines = first_per_key(lines.drop("purchase_date").dropna(), ["customer_id", "order_id"], FEED_ORDER)
+    counted = store_updates(first_lines, f"{folder}/counted", f"customer_id string, {_LINE}").as_stream()
+    counted = counted.withColumn("weight", F.lit(1))
+    entries = counted.unionByName(_customer_sums(counted, F.lit(1)), allowMissingColumns=True)
+    above = store_updates(entries, f"{folder}/above", ALERTS, lambda batch: _first_lines_above(batch, min_total))
+    first_above = first_per_key(above.as_stream(), ["customer_id"], FEED_ORDER)
+    return store_updates(first_above, f"{folder}/alerts", ALERTS).read()
 
 
 def close_days(
@@ -179,11 +162,19 @@ def close_days(
     return emitted.read()
 
 
-def _outdated_lines(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For each added order that was counted before, the older of its added and its counted line."""
-    line = F.struct(*FEED_ORDER, "purchase_date", "type", "amount")
-    rivals = earlier.select("order_id", line.alias("old")).join(added.select("order_id", line.alias("new")), "order_id")
-    return rivals.groupBy("order_id").agg(F.least(F.max("old"), F.max("new")).alias("line")).select("line.*")
+def _first_lines_above(entries: DataFrame, min_total: Threshold) -> DataFrame:
+    """Each customer's first line above `min_total`, given a batch's lines and the totals that they lead to."""
+    is_line = F.col("line_id").isNotNull()
+    # An opening total has no arrival time, which puts it before its customer's lines.
+    opening = _customer_sums(entries, F.when(is_line, -1).otherwise(1))
+    steps = entries.where(is_line).unionByName(opening, allowMissingColumns=True)
+    ordered = in_order(steps, ["customer_id"], FEED_ORDER, find_hot_keys(entries, ["customer_id"]))
+    running = ordered.totals(running_total=F.col("amount"), orders=F.col("weight")).frame()
+    return least_per_key(running.where(F.col("running_total") > min_total).where(is_line), ["customer_id"], FEED_ORDER)
+
+
+def _customer_sums(entries: DataFrame, sign: Column) -> DataFrame:
+    return entries.groupBy("customer_id").agg(*[F.sum(sign * F.col(name)).alias(name) for name in ("amount", "weight")])
 
 
 def _revenue_entries(lines: DataFrame, sign: int) -> DataFrame:

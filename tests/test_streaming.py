@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is split, ordered or interrupted."""
 
+import os
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
@@ -129,6 +130,43 @@ def test_a_consumer_run_takes_only_new_files_even_if_its_commit_was_lost(land, t
         assert_rows(consume_updates(stream, str(folder)), [(1,), (1,), (2,)])
 
 
+def test_a_file_is_consumed_however_old_it_is_when_it_lands(land, tmp_path):
+    consume_updates(land([(1,)], "n int"), str(tmp_path / "job"))
+    known = set((tmp_path / "inbox").glob("part-*"))
+    stream = land([(2,)], "n int")
+    for file in set((tmp_path / "inbox").glob("part-*")) - known:
+        os.utime(file, (at().timestamp(),) * 2)
+    assert_rows(consume_updates(stream, str(tmp_path / "job")), [(1,), (2,)])
+
+
+def test_an_order_counts_with_its_latest_line_over_many_batches(spark, frame, land, db, tmp_path):
+    def line(hour: int, purchase_date: str, amount: int) -> tuple:
+        return hour, at(hours=hour), "o", "c", purchase_date, amount
+
+    def totals_after(*deliveries: list[tuple]):
+        for lines in deliveries:
+            land(lines, ORDER_FEED)
+        file_by_file = read_arrivals(spark, str(tmp_path / "inbox"), ORDER_FEED, max_batch_bytes=1)
+        customers = frame([("c", "retail")], "customer_id string, type string")
+        return orders.maintain_daily_revenue(file_by_file, customers, f"{db}.revenue", str(tmp_path / "job"))
+
+    corrected = [(at(days=1).date(), "retail", 1, 300)]
+    assert_rows(totals_after([line(1, "1/1/2023", 200)], [line(5, "1/2/2023", 300)]), corrected)
+    assert_rows(totals_after([line(3, "1/3/2023", 400)]), corrected)
+    assert totals_after([line(6, "1/4/2023", 500), line(7, "no date", 600)]).isEmpty()
+
+
+def test_a_total_that_falls_and_rises_again_alerts_once(land, tmp_path):
+    def alerts_after(*lines: tuple[int, str, int]):
+        stream = land([(hour, at(hours=hour), order, "c", None, amount) for hour, order, amount in lines], ORDER_FEED)
+        return orders.alert_high_value(stream, str(tmp_path / "job"))
+
+    alert = [("c", 3, at(hours=3), 301, 2)]
+    assert alerts_after((1, "a", 200)).isEmpty()
+    assert_rows(alerts_after((2, "a", 500), (3, "b", 101), (4, "c", -250)), alert)
+    assert_rows(alerts_after((5, "d", 900)), alert)
+
+
 def test_a_signal_waits_until_no_earlier_update_can_come(spark, land, tmp_path):
     def update(dataset: str, minute: int, received: int) -> tuple:
         return minute, 1, dataset, at(minutes=minute), at(minutes=received), None
