@@ -54,18 +54,21 @@ def detect_failure_bursts(
 
     Failures within one slot of time as long as `gap` always belong together, so they are first reduced to a
     row per host and slot, which spreads even a single host's outage over many tasks. A late failure may join
-    two bursts. Distinct requests are counted again only for the bursts that a batch changes, from the stored
-    failures in their span of time.
+    two bursts. A batch stores only the bursts that it changes, counted from the stored failures in their span of
+    time. Bursts only grow, so each new version covers the ones that it replaces.
     """
     spark = answers.sparkSession
     failures = BatchFolders(spark, f"{folder}/failures", f"{_SPAN}, slot bigint, request_id bigint")
-    bursts = BatchFolders(spark, f"{folder}/bursts", f"{_SPAN}, requests bigint")
+    bursts = BatchFolders(spark, f"{folder}/bursts", f"{_SPAN}, requests bigint, first_slot bigint, last_slot bigint")
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        added = failures.write(batch.groupBy("host", "slot", "request_id").agg(*_extent()), number)
-        slots = added.groupBy("host", "slot").agg(*_extent())
-        spans = bursts.latest(before=number).unionByName(slots, allowMissingColumns=True)
-        bursts.write(_with_requests(_joined_spans(spans, gap), failures.read(before=number + 1), gap), number)
+        reduced = batch.groupBy("host", "slot", "request_id").agg(*_extent(), F.count("*").alias("failures"))
+        added = failures.write(reduced, number)
+        first, last = added.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        nearby = bursts.read(before=number).where((F.col("last_slot") >= first) & (F.col("first_slot") <= last))
+        spans = nearby.unionByName(added.groupBy("host", "slot").agg(*_extent()), allowMissingColumns=True)
+        changed = _joined_spans(spans, gap, F.some(F.isnull("requests")).alias("gained")).where("gained")
+        bursts.write(_with_counts(changed, failures.read(before=number + 1), gap), number)
 
     failed = answers.where(~F.col("status").eqNullSafe(OK)).select(
         F.regexp_extract("url", "://([^/]*)", 1).alias("host"),
@@ -73,33 +76,32 @@ def detect_failure_bursts(
         "request_id",
         F.col("fetched_at").alias("started_at"),
         F.col("fetched_at").alias("ended_at"),
-        F.lit(1).alias("failures"),
     )
     for_each_batch(failed, folder, add_batch)
-    return bursts.latest().where(F.col("failures") >= min_failures)
+    current = _joined_spans(bursts.read(), gap, *[F.max(name).alias(name) for name in ("failures", "requests")])
+    return current.where(F.col("failures") >= min_failures)
 
 
-def _joined_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join spans at most `gap` apart. `requests` stays only for a burst that gained nothing."""
+def _joined_spans(spans: DataFrame, gap: timedelta, *aggregates: Column) -> DataFrame:
+    """Join each host's spans that are at most `gap` apart."""
     in_time = Window.partitionBy("host").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_pause", F.col("started_at") > reached + interval(gap))
         .withColumn("burst", F.count_if("after_pause").over(in_time))
         .groupBy("host", "burst")
-        .agg(*_extent(), F.when(F.count("*") == 1, F.max("requests")).alias("requests"))
+        .agg(*_extent(), *aggregates)
         .drop("burst")
     )
 
 
-def _with_requests(bursts: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:
-    changed = bursts.where(F.col("requests").isNull()).drop("requests")
-    covered = changed.withColumn("slot", F.explode(F.sequence(_slot("started_at", gap), _slot("ended_at", gap))))
-    reach = changed.agg(F.min(_slot("started_at", gap)), F.max(_slot("ended_at", gap))).first()
-    nearby = failures.where(F.col("slot").between(*reach))
-    tries = lookup_join(nearby.select("host", "slot", "request_id"), covered, ["host", "slot"], "inner")
-    recounted = tries.groupBy(changed.columns).agg(F.count_distinct("request_id").alias("requests"))
-    return bursts.dropna(subset="requests").unionByName(recounted)
+def _with_counts(bursts: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:
+    bursts = bursts.withColumns({"first_slot": _slot("started_at", gap), "last_slot": _slot("ended_at", gap)})
+    covered = bursts.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
+    nearby = failures.where(F.col("slot").between(*bursts.agg(F.min("first_slot"), F.max("last_slot")).first()))
+    tries = lookup_join(nearby.drop("started_at", "ended_at"), covered, ["host", "slot"], "inner")
+    counts = [F.sum("failures").alias("failures"), F.count_distinct("request_id").alias("requests")]
+    return tries.groupBy(bursts.columns).agg(*counts)
 
 
 def _slot(moment: str, gap: timedelta) -> Column:
@@ -108,8 +110,4 @@ def _slot(moment: str, gap: timedelta) -> Column:
 
 
 def _extent() -> list[Column]:
-    return [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("failures").alias("failures"),
-    ]
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]

@@ -220,6 +220,14 @@ def test_a_late_failure_joins_two_bursts(land, tmp_path):
     assert_rows(bursts_after(7), [("a.test", at(), at(minutes=14), 7, 2)])
 
 
+def test_a_batch_stores_only_the_bursts_that_it_changes(spark, land, tmp_path):
+    for hours in ([0, 1, 2], [5]):
+        stream = land([(h, h, 1, "https://a.test/", at(hours=h), None, None) for h in hours], API_RESPONSES)
+        bursts = user_service.detect_failure_bursts(stream, str(tmp_path / "job"), min_failures=1)
+    assert bursts.count() == 4
+    assert spark.read.parquet(str(tmp_path / "job" / "bursts" / "batch-1")).count() == 1
+
+
 def test_a_day_waits_out_its_grace_and_is_restated_for_later_lines(land, tmp_path):
     def job(*hours: int):
         lines = land([(hour, at(hours=hour), "o", "c", None, 200) for hour in hours], ORDER_FEED)
