@@ -6,8 +6,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tallymill.schemas import INPUT_TABLES
-from tallymill.session import build_session
-from tests.frames import arrow_table, session_settings, write_tables
+from tallymill.session import build_session, with_settings
+from tests.frames import arrow_table, write_tables
 from tests.odd_tables import odd_rows
 
 # Every example is a Spark job, so there are few of them, each with many rows.
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Some tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -74,19 +76,19 @@ def db(spark, tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    with session_settings(spark, AS_IF_LARGE):
+    with with_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request, spark):
     """Runs a test through the code for small inputs and through the code for large ones."""
-    with session_settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+    with with_settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield
 
 
 @pytest.fixture
 def foreign_session(spark):
     """Settings that results must not depend on: a zone with daylight saving, and lenient casts."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}):
+    with with_settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}):
         yield

@@ -12,8 +12,9 @@ from tallymill.operators.ordered import in_order
 from tallymill.operators.quantiles import exact_cut_points
 from tallymill.operators.skew import find_hot_keys, lookup_join
 from tallymill.operators.transforms import sql_transform
+from tallymill.session import with_settings
 from tests.compare import assert_rows, rows_of
-from tests.frames import at, largest_task_share, physical_plan, session_settings
+from tests.frames import at, largest_task_share, physical_plan
 
 UPDATES = "key int, source string, ts timestamp_ntz"
 
@@ -81,7 +82,7 @@ def test_identical_hot_rows_are_left_in_a_shape_that_adaptive_execution_splits(s
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with session_settings(spark, eager_to_split):
+    with with_settings(spark, eager_to_split):
         assert joined.toArrow().num_rows == 400_000
         assert "skew=true" in physical_plan(joined)
 
@@ -104,7 +105,7 @@ def test_sliced_running_values_equal_plain_windows(spark, as_if_large, hot_key):
 
 def test_a_hot_group_is_spread_over_several_tasks(spark, as_if_large):
     rows = spark.range(50_000).withColumn("key", F.lit("only"))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(in_order(rows, ["key"], ["id"]).totals(n=F.lit(1)).frame()) < 0.25
 
 
@@ -139,5 +140,5 @@ def test_a_long_history_of_one_key(frame, as_if_large, required):
 def test_a_hot_key_in_a_callers_sql_is_split_between_tasks(spark, as_if_large):
     thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     tables = {"facts": skewed(spark, 100_000, 7), "lookup": spark.range(1000).toDF("key")}
-    with session_settings(spark, {f"spark.sql.adaptive.{name}": "32k" for name in thresholds}):
+    with with_settings(spark, {f"spark.sql.adaptive.{name}": "32k" for name in thresholds}):
         assert largest_task_share(sql_transform(spark, "FROM {facts} JOIN {lookup} USING (key)", **tables)) < 0.2

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.operators.merge import Merge, merge_upsert
+from tallymill.session import with_settings
 from tests.compare import assert_rows, rows_of
-from tests.frames import largest_task_share, physical_plan, session_settings
+from tests.frames import largest_task_share, physical_plan
 
 SCHEMA = "id int, name string, amount int"
 TARGET = [(1, "old", 10), (1, "old", 11), (2, "kept", 20), (None, "no key", 30)]
@@ -107,7 +108,7 @@ def test_two_large_sides_meet_in_a_single_join(spark, frame, as_if_large):
 
 def test_a_small_source_reaches_a_large_target_by_broadcast(spark, frame):
     target = large_target(spark, 1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         merged = merge_upsert(target, frame([(1, "moved", 9), (4, "new", 9)], SCHEMA), ["id"], ["name"])
         plan = physical_plan(merged)
         assert "BroadcastHashJoin LeftOuter" in plan and "BroadcastHashJoin LeftSemi" in plan

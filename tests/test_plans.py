@@ -5,6 +5,7 @@ import pytest
 from tallymill.plans.registry import PLANS, specification
 from tests.compare import assert_matches_sql
 from tests.frames import physical_plan
+from tests.losses import run_with_losses
 
 SPECIFIED = [name for name in PLANS if specification(name)]
 
@@ -22,6 +23,11 @@ def test_on_odd_rows_treated_as_large(spark, odd_dir, as_if_large, foreign_sessi
     assert "NestedLoopJoin" not in physical_plan(result)
 
 
+@pytest.mark.parametrize("name", ["purchase_report", "produce_and_consume_datasets", "stream_high_value_alerts"])
+def test_when_shuffle_output_is_lost(spark, odd_dir, as_if_large, name):
+    run_with_losses(spark, lambda: assert_matches_sql(PLANS[name](spark, odd_dir), specification(name), odd_dir))
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)

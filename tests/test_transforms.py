@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.transforms import pandas_transform, sql_transform
+from tallymill.session import with_settings
 from tallymill.sources.tables import save_table
 from tests.compare import assert_rows
-from tests.frames import session_settings
 
 
 def test_sql_steps_chain_over_frames_and_tables_with_bound_values(spark, frame, db):
@@ -28,7 +28,7 @@ def test_a_grouped_transform_sees_every_group_whole(spark, many_groups):
         return table.groupby("key", dropna=False).size().rename("size").reset_index()
 
     rows = spark.range(1000).select(F.when(F.col("id") >= 300, F.col("id") % 70).alias("key"))
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         result = pandas_transform(rows, sizes, "key bigint, size bigint", ["key"], many_groups)
         assert_rows(result, [(None, 300), *[(key, 10) for key in range(70)]])
 
