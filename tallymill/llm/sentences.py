@@ -15,6 +15,8 @@ from tallymill.llm.words import Words, bare
 MAX_SENTENCE_WORDS = 24
 MAX_WORD_CHARACTERS = 64
 
+_FIXED_POINT = 1 << 24
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -57,6 +59,14 @@ class Sentences:
         """For each sentence, the sum of a value over its distinct words."""
         return reduce_lists(np.add, per_word[self.ids], self.offsets)
 
+    def passage_sums(self, per_sentence: np.ndarray, words: int) -> np.ndarray:
+        """For each sentence, the sum of a value over its text's sentences that begin within so many words from it."""
+        # Whole numbers keep a text's sums free of rounding errors from the texts before it.
+        totals = offsets_of(np.round(per_sentence * _FIXED_POINT).astype(np.int64))
+        text_ends = self.text_offsets[1:][owners(self.text_offsets)]
+        ends = np.minimum(np.searchsorted(self.offsets, self.offsets[:-1] + words), text_ends)
+        return (totals[ends] - totals[:-1]) / _FIXED_POINT
+
     def words_of_texts(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the distinct words of each whole text."""
         return _distinct_per_list(self.ids, self.offsets[self.text_offsets])

@@ -6,7 +6,8 @@ a sentence's margin, which is computed once per distinct word.
 
 A label may be given to one sentence or to a longer text. All sentences of a clean text are clean, and the toxic
 ones of a toxic text are found during training (Andrews et al., "Support vector machines for multiple-instance
-learning", 2002). A text's score weighs its worst sentence and how densely it holds toxic ones.
+learning", 2002). A text's score weighs its worst sentence and how densely it holds toxic ones, as a whole or in its
+worst passage, so that much clean text cannot hide an abusive part.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ _TRAINING_PASSES = 3
 _CLEAN_SENTENCES_PER_PASS = 1000
 # Added to a text's length, so that one sentence does not make a short text dense.
 _DENSITY_PRIOR_WORDS = 100
+_PASSAGE_WORDS = 200
+# The more passages a text has, the more stray hits its worst one holds by chance.
+_STRAY_HITS_PER_TENFOLD = 1.0
 
 
 @dataclass(frozen=True)
@@ -232,9 +236,11 @@ def _whitening(landmarks: Landmarks) -> np.ndarray:
 
 
 def _summaries(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """For each text: 1, how toxic its worst sentence is, and how densely it holds toxic ones."""
-    toxic = np.clip((margins + 1) / 2, 0, 1)
-    n_words = np.diff(sentences.offsets[sentences.text_offsets])
-    density = reduce_lists(np.add, toxic**2, sentences.text_offsets) / (1 + n_words / _DENSITY_PRIOR_WORDS)
-    worst = reduce_lists(np.maximum, toxic, sentences.text_offsets)
-    return np.column_stack([np.ones(len(worst)), worst, np.sqrt(density)])
+    """For each text: 1, how toxic its worst sentence is, and how densely it or a passage of it holds toxic ones."""
+    toxic, texts = np.clip((margins + 1) / 2, 0, 1), sentences.text_offsets
+    n_words = np.diff(sentences.offsets[texts])
+    overall = reduce_lists(np.add, toxic**2, texts) / (1 + n_words / _DENSITY_PRIOR_WORDS)
+    hits = reduce_lists(np.maximum, sentences.passage_sums(toxic**2, _PASSAGE_WORDS), texts)
+    stray = _STRAY_HITS_PER_TENFOLD * np.log10(1 + n_words / _PASSAGE_WORDS)
+    density = np.maximum(overall, (hits - stray) / (1 + _PASSAGE_WORDS / _DENSITY_PRIOR_WORDS))
+    return np.column_stack([np.ones(len(n_words)), reduce_lists(np.maximum, toxic, texts), np.sqrt(density)])

@@ -82,6 +82,17 @@ def test_a_text_is_read_to_its_end_and_apart_from_its_neighbours(toxicity):
         assert np.allclose(model.probabilities(texts), [model.probabilities(texts[n : n + 1])[0] for n in range(6)])
 
 
+def test_much_clean_text_does_not_hide_an_abusive_passage():
+    def text(seed: int, insults: int) -> str:
+        return " ".join(f"{prose(100 * seed + n, 8)} {INSULTS[(seed + n) % 4] * (n < insults)}." for n in range(15))
+
+    # Some clean texts mention one insult, so the model must go by how many a text holds.
+    texts = [text(seed, 5) for seed in range(40)] + [text(seed, seed % 8 == 0) for seed in range(40, 240)]
+    model = ToxicityModel.fit(Examples(pa.array(texts), np.repeat([1, 0], [40, 200])))
+    mention, abuse = (f"{prose(1, 10_000)} {text(300, insults)} {prose(2, 10_000)}" for insults in (1, 7))
+    assert (model.probabilities(pa.array([mention, abuse])) >= THRESHOLD).tolist() == [False, True]
+
+
 def test_the_sample_keeps_to_its_bound_and_cuts_no_text(frame):
     rows = [(number, prose(number, 2000 if number % 10 == 0 else 20)) for number in range(200)]
     labels = frame([(number, int(number < 30)) for number in range(200)] + [(None, 1), (5, None), (6, 7)], LABELS)
