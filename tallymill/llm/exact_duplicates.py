@@ -12,30 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.steps import Store, one_row_per_key, settings, working_tables
+from tallymill.llm.steps import Store, one_row_per_key, working_tables
 from tallymill.llm.tasks import whole_text
 from tallymill.operators.skew import find_hot_keys, lookup_join
+from tallymill.session import with_settings
 from tallymill.sources.filesystem import temporary_folder
 from tallymill.sources.scratch import new_folder, read_if_present, stored
-
-# By default a stream passes over a new file if it has already read one that is a week younger.
-_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+from tallymill.streaming.arrivals import ALL_FILES
+from tallymill.streaming.keyed_state import STATE_ON_DISK
 
 _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = "locator struct<file string, row long>"
 _SEEN = f"doc_id long, digest binary, {_LOCATOR}"
 _COLLISIONS = f"{_LOCATOR}, colliding_text string"
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "128",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
-    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
-}
-
 
 def sha256(text: Column) -> Column:
     """The 32 bytes of the text's SHA-256 digest."""
@@ -57,7 +47,7 @@ class DuplicateStream:
 
     def catch_up(self, batch_bytes: int = 1 << 40) -> None:
         """Read the files that are new since the last call, `batch_bytes` at a time. After a stop, call it again."""
-        reader = self.spark.readStream.schema(_DOCUMENTS).options(**_ALL_FILES, maxBytesPerTrigger=batch_bytes)
+        reader = self.spark.readStream.schema(_DOCUMENTS).options(**ALL_FILES, maxBytesPerTrigger=batch_bytes)
         arrivals = reader.parquet(_as_pattern(self.source))
         seen = arrivals.select("doc_id", self.digest(whole_text()).alias("digest"), _locator())
         # Within a stream, the current time is that of the batch, which makes the first holder stay the first.
@@ -67,7 +57,7 @@ class DuplicateStream:
 
         writer = seen.unionByName(state.where("holders > 1"), allowMissingColumns=True).writeStream
         writer = writer.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
-        with settings(self.spark, _STATE_ON_DISK):
+        with with_settings(self.spark, STATE_ON_DISK):
             query = writer.foreachBatch(self._record).trigger(availableNow=True).start()
         query.awaitTermination()
 
@@ -102,7 +92,7 @@ class DuplicateStream:
         """The hits whose bytes differ from their original's. Only the files that hold either are opened."""
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        source = hits.sparkSession.read.schema(_DOCUMENTS).options(**_ALL_FILES).parquet(_as_pattern(self.source))
+        source = hits.sparkSession.read.schema(_DOCUMENTS).options(**ALL_FILES).parquet(_as_pattern(self.source))
         texts = source.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text().alias("text"))
         texts = store(texts.join(wanted.distinct().hint("shuffle_hash"), "locator", "left_semi"))
 

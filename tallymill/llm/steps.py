@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.ragged import offsets_of
+from tallymill.session import with_settings
 from tallymill.sources.filesystem import temporary_folder
 from tallymill.sources.scratch import new_folder, stored
 
@@ -18,27 +19,11 @@ Store = Callable[[DataFrame], DataFrame]
 _EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """Gives a function that stores a frame in the shared folder. What it stored is removed after the block."""
     numbers = count()
-    with temporary_folder(spark, new_folder(spark, label)) as folder, settings(spark, _EARLY_SHUFFLE_CLEANUP):
+    with temporary_folder(spark, new_folder(spark, label)) as folder, with_settings(spark, _EARLY_SHUFFLE_CLEANUP):
 
         def store(df: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
