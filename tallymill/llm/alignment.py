@@ -37,3 +37,15 @@ def align(
     top = reduce_lists(np.maximum, best, offsets)
     last = reduce_lists(np.minimum, np.where(best == top[owner], cells, len(cells)), offsets)
     return top >> _PLACE_BITS, top % (1 << _PLACE_BITS) - offsets[:-1], last + 1 - offsets[:-1]
+
+
+def score_bounds(in_item: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each passage, a score that no alignment exceeds, given which of its words occur anywhere in its item.
+
+    At best all of those match, while each other word costs a mismatch or a gap. The bound is the greatest sum over
+    a run of words, which takes one step per word instead of one per cell.
+    """
+    steps = np.where(in_item, MATCH, -min(MISMATCH, GAP))
+    # Each passage starts below all sums before it, so that no run reaches back into another passage.
+    sums = np.cumsum(steps) - np.repeat(MATCH * offsets[:-1], np.diff(offsets))
+    return np.maximum(reduce_lists(np.maximum, sums - np.minimum.accumulate(sums - steps), offsets), 0)

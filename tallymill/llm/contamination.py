@@ -4,6 +4,9 @@ A first pass counts the documents in which each word trigram of the benchmark oc
 seeds. A second pass joins each passage around a seed with the seed's items, and scores the pair by Smith-Waterman
 alignment. Case and punctuation are ignored.
 
+A passage around a common trigram is aligned too, unless an upper bound on its score proves that it is no copy. So
+whether a document is contaminated never depends on how many others hold the same words.
+
 The benchmark is broadcast in blocks of bounded size, so no text is shuffled and no passage can become a hot key.
 """
 
@@ -17,10 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.alignment import MATCH, align
-from tallymill.llm.ragged import chunks, offsets_of, ranges, run_starts
+from tallymill.llm.alignment import MATCH, align, score_bounds
+from tallymill.llm.ragged import chunks, offsets_of, owners, ranges, run_starts
 from tallymill.llm.tasks import broadcast, in_slices, over_texts, readable_text
-from tallymill.llm.words import Words, bare, window_hashes
+from tallymill.llm.words import GOLDEN, Words, bare, window_hashes
 from tallymill.operators.sizes import spread
 from tallymill.sources.scratch import stored
 
@@ -56,7 +59,7 @@ def find_contamination(
     """Each row's `doc_id`, whether it is `contaminated`, and its best alignment with an item of `benchmark`.
 
     `benchmark` has `item_id` and `text`. `score` is the alignment's score and `share` its ratio to that of a perfect
-    copy; both are 0 if no seed matches. For a contaminated document, `item_id` is the item, the greatest in a tie,
+    copy; both are 0 if nothing was aligned. For a contaminated document, `item_id` is the item, the greatest in a tie,
     and the copy spans the words from `first_word` up to `end_word`; otherwise these three are null. Items of fewer
     than three words, null ones included, match nothing. Every `block_bytes` of benchmark take two more passes.
     """
@@ -103,18 +106,22 @@ class _Sequences:
 
 @dataclass(frozen=True)
 class _Grams:
-    """Sorted trigram hashes, with a bitmap that rules out most others at a glance."""
+    """Sorted hashes, such as those of trigrams, with a bitmap that rules out most others at a glance."""
 
     hashes: np.ndarray
 
     def find_in(self, texts: _Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each trigram of the texts that is among these: its place, and the first and number of equal hashes."""
         grams = window_hashes(texts.words, SEED_WORDS)
-        places = np.flatnonzero(self._bitmap[self._slots(grams)])
+        places = np.flatnonzero(self.may_hold(grams))
         first, end = (np.searchsorted(self.hashes, grams[places], side) for side in ("left", "right"))
         found = (end > first) & (places + SEED_WORDS <= texts.offsets[texts.owner(places) + 1])
         return places[found], first[found], (end - first)[found]
 
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every hash that is among these, and for a few others."""
+        return self._bitmap[self._slots(hashes)]
+
     @cached_property
     def _slot_bits(self) -> int:
         return min(len(self.hashes).bit_length() + 7, 25)
@@ -150,9 +157,8 @@ def _best_match(docs: DataFrame, block: pa.RecordBatch, evidence: Evidence) -> C
     distinct, gram_of = np.unique(hashes, return_inverse=True)
     n_docs, frequencies = _document_frequencies(docs, _Grams(distinct))
 
-    seeds = np.flatnonzero(_are_rare(items, places, frequencies[gram_of], n_docs))
-    seeds = seeds[np.argsort(hashes[seeds])]
-    matcher = _Matcher(block["item_id"], items, _Grams(hashes[seeds]), places[seeds], evidence)
+    rare, order = _are_rare(items, places, frequencies[gram_of], n_docs), np.argsort(hashes)
+    matcher = _Matcher(block["item_id"], items, _Grams(hashes[order]), places[order], rare[order], evidence)
     shared = broadcast(docs.sparkSession, matcher)
     return over_texts(lambda texts: shared.value.best_matches(texts), _MATCH_TYPE, "row.text")
 
@@ -194,22 +200,23 @@ def _are_rare(items: _Sequences, places: np.ndarray, frequencies: np.ndarray, n_
 
 @dataclass(frozen=True)
 class _Matcher:
-    """A block of items with its seeds, and for each seed its place among the items' words."""
+    """A block of items with all its trigrams, and for each its place among the items' words and whether it is rare."""
 
     item_ids: pa.Array
     items: _Sequences
-    seeds: _Grams
-    seed_places: np.ndarray
+    grams: _Grams
+    gram_places: np.ndarray
+    rare: np.ndarray
     evidence: Evidence
 
     def best_matches(self, batch: pa.Array) -> pa.Array:
         texts = _Sequences.of(batch)
         best = np.zeros((6, len(batch)), np.int64)
         best[0] = np.arange(len(batch))
-        places, first, count = self.seeds.find_in(texts)
+        places, first, count = self.grams.find_in(texts)
         for hits in chunks(self._cells_before[first + count] - self._cells_before[first], _CELLS_AT_ONCE):
-            seed_places = self.seed_places[ranges(first[hits], count[hits])]
-            found = np.hstack([best, self._alignments(texts, np.repeat(places[hits], count[hits]), seed_places)])
+            grams = ranges(first[hits], count[hits])
+            found = np.hstack([best, self._alignments(texts, np.repeat(places[hits], count[hits]), grams)])
             found = found[:, np.lexsort(found[::-1])]
             best = found[:, np.searchsorted(found[0], best[0], "right") - 1]
 
@@ -225,20 +232,25 @@ class _Matcher:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    def _alignments(self, texts: _Sequences, places: np.ndarray, seed_places: np.ndarray) -> np.ndarray:
-        """Columns of `(text, contaminated, score, item, first_word, end_word)`, one per passage around the hits."""
-        text, item = texts.owner(places), self.items.owner(seed_places)
+    def _alignments(self, texts: _Sequences, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Columns of `(text, contaminated, score, item, first_word, end_word)`, one per passage that is aligned."""
+        gram_places, rare = self.gram_places[grams], self.rare[grams]
+        text, item = texts.owner(places), self.items.owner(gram_places)
         lengths = self._item_lengths[item]
         # Hits that put an item's start in the same stretch of the item's length share a passage. It reaches far
         # enough to either side for a copy with as many inserted words as the item has.
-        stretch = (places - texts.offsets[text] - (seed_places - self.items.offsets[item])) // lengths
-        order = np.lexsort((stretch, item, text, -lengths))
+        stretch = (places - texts.offsets[text] - (gram_places - self.items.offsets[item])) // lengths
+        order = np.lexsort((~rare, stretch, item, text, -lengths))
         order = order[run_starts(text[order], item[order], stretch[order])]
         text, item, lengths, stretch = text[order], item[order], lengths[order], stretch[order]
         starts = np.maximum((stretch - 1) * lengths, 0)
         sizes = np.minimum((stretch + 3) * lengths, np.diff(texts.offsets)[text]) - starts
 
         passages = texts.words[ranges(texts.offsets[text] + starts, sizes)]
+        in_item = self._item_words.may_hold(passages + np.repeat(_item_keys(item), sizes))
+        kept = rare[order] | (score_bounds(in_item, offsets_of(sizes)) >= self.evidence.score_needed(lengths))
+        passages = passages[np.repeat(kept, sizes)]
+        text, item, lengths, starts, sizes = text[kept], item[kept], lengths[kept], starts[kept], sizes[kept]
         score, first, end = align(passages, offsets_of(sizes), self.items.words, self.items.offsets[item], lengths)
         return np.array([text, score >= self.evidence.score_needed(lengths), score, item, starts + first, starts + end])
 
@@ -246,7 +258,16 @@ class _Matcher:
     def _item_lengths(self) -> np.ndarray:
         return np.diff(self.items.offsets)
 
+    @cached_property
+    def _item_words(self) -> _Grams:
+        return _Grams(np.unique(self.items.words + _item_keys(owners(self.items.offsets))))
+
     @cached_property
     def _cells_before(self) -> np.ndarray:
-        """Running total over the seeds of the longest passage that each can call for."""
-        return offsets_of(4 * self._item_lengths[self.items.owner(self.seed_places)])
+        """Running total over the trigrams of the longest passage that each can call for."""
+        return offsets_of(4 * self._item_lengths[self.items.owner(self.gram_places)])
+
+
+def _item_keys(items: np.ndarray) -> np.ndarray:
+    """Added to a word's hash, this tells the word in one item from the same word in another."""
+    return items.astype(np.uint64) * GOLDEN

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from tallymill.llm import plans
-from tallymill.llm.alignment import GAP, MATCH, MISMATCH, align
+from tallymill.llm.alignment import GAP, MATCH, MISMATCH, align, score_bounds
 from tallymill.llm.contamination import find_contamination, without_contamination
 from tallymill.llm.ragged import offsets_of
 from tests.compare import assert_rows
@@ -35,6 +35,15 @@ def test_alignments_side_by_side_equal_those_made_one_by_one():
         assert score == plain_alignment(passage, item) == plain_alignment(passage[start:end], item)
 
 
+def test_no_alignment_exceeds_the_bound_of_its_own_passage():
+    draw = random.Random(0)
+    passages, items = ([draw.choices(range(12), k=draw.randint(1, 20)) for _ in range(300)] for _ in range(2))
+    in_item = [np.isin(passage, item) for passage, item in zip(passages, items)]
+    bounds = score_bounds(np.concatenate(in_item), offsets_of(np.array([len(p) for p in passages])))
+    for passage, item, shared, bound in zip(passages, items, in_item, bounds):
+        assert plain_alignment(passage, item) <= bound <= MATCH * shared.sum()
+
+
 def test_edited_and_widely_spread_copies_are_found_in_any_block(frame):
     items = [(number, prose(1000 + number, 40)) for number in range(6)]
     text, padded = items[5][1], items[3][1].split()
@@ -58,6 +67,18 @@ def test_edited_and_widely_spread_copies_are_found_in_any_block(frame):
     assert [found[number].item_id for number in (1, 2, 3, 4, 5, 10, 201)] == [5, 5, 3, 5, 0, 0, None]
 
 
+def test_an_edited_copy_is_found_however_many_documents_hold_it(frame):
+    # The edits are made up for the test. The second copy keeps one trigram of its item, and the third is too short.
+    items = [prose(1005, 40), prose(1006, 40), prose(1007, 40)]
+    passages = [edited(items[0], *range(3, 40, 5)), edited(items[1], *range(3, 40, 3)), " ".join(items[2].split()[:5])]
+    docs = [(number, f"{prose(number, number)} {passages[number % 3]} {prose(-1, 20)}") for number in range(300)]
+    found = find_contamination(frame(docs, DOCS), frame(list(enumerate(items)), ITEMS)).where("contaminated").collect()
+    assert {row.doc_id: row.item_id for row in found} == {number: number % 3 for number in range(300) if number % 3 < 2}
+    for row in found:
+        text, item = (words.replace(".", "").split() for words in (docs[row.doc_id][1], items[row.item_id]))
+        assert row.score == plain_alignment(text, item)
+
+
 def test_the_corpus_is_flagged_where_it_shares_long_runs_with_the_benchmark(spark, data_dir):
     def runs(text: str, width: int) -> set:
         words = re.sub(r"[^\w\s]", "", text.lower()).split()
