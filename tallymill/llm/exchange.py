@@ -2,8 +2,15 @@
 
 import numpy as np
 
+from tallymill.llm.ragged import run_starts
 
-def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 8) -> np.ndarray:
+MAX_SWEEPS = 8
+
+# A smaller gain in log likelihood may be an error of floating-point arithmetic.
+_LEAST_GAIN = 1e-9
+
+
+def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int = MAX_SWEEPS) -> np.ndarray:
     """A class for each unit, given how often each unit follows each other one.
 
     Units are visited commonest first, and each moves to the class in which the likelihood of the class bigram
@@ -39,6 +46,70 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return members.T @ bigrams @ members
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the corpus's log likelihood that depends on the classes."""
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=0)).sum()
+
+
+def best_classes(pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For many words at once, the class to which each would move if all others stayed. None enters or leaves class 0.
+
+    A word's row of `contexts` counts the other words that follow it by class, then those that precede it by class,
+    and last how often it follows itself.
+    """
+    chosen, words = classes.copy(), np.flatnonzero(contexts.any(axis=1) & (classes > 0))
+    if len(words):
+        own, rows = classes[words].astype(np.int64), np.arange(len(words))
+        gains = _gains_of_many(pairs, own, contexts[words])
+        best = 1 + np.argmax(gains[:, 1:], axis=1)
+        chosen[words] = np.where(gains[rows, best] > gains[rows, own] + _LEAST_GAIN, best, own)
+    return chosen
+
+
+def _gains_of_many(pairs: np.ndarray, own: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """`_gains` for each word after it alone is taken out of its `own` class, at a cost per count that is not zero."""
+    n_classes, rows = len(pairs), np.arange(len(own))
+    leaving, arriving, repeats = contexts[:, :n_classes], contexts[:, n_classes:-1], contexts[:, -1]
+    inner, sizes, totals = pairs.diagonal(), pairs.sum(axis=0), leaving.sum(axis=1) + repeats
+    to_own, from_own, filled = leaving[rows, own], arriving[rows, own], contexts > 0
+
+    # Taken by itself, a count in a given column gains the same for every word.
+    cells = np.column_stack([pairs, pairs.T, inner])
+    word, column = np.divmod(np.flatnonzero(filled), cells.shape[1])
+    kinds, kind = np.unique(contexts[word, column] * cells.shape[1] + column, return_inverse=True)
+    counts, columns = np.divmod(kinds, cells.shape[1])
+    starts = np.flatnonzero(run_starts(word))
+    gains = np.column_stack([np.add.reduceat(row[kind], starts) for row in _growth(cells.take(columns, 1), counts)])
+    distinct_totals, total_of = np.unique(totals, return_inverse=True)
+    gains -= 2 * _growth(sizes, distinct_totals[:, None])[total_of]
+
+    # That is off for the class of a neighbour: several counts meet on its diagonal, and the word has left two cells.
+    word, to = np.divmod(np.flatnonzero(filled[:, :n_classes] | filled[:, n_classes:-1]), n_classes)
+    out, into, again = leaving[word, to], arriving[word, to], repeats[word]
+    ahead, back = pairs[own[word], to], pairs[to, own[word]]
+    errors = np.zeros(len(word))
+    for assumed, shift, added in (
+        (inner[to], out, into),
+        (inner[to], out + into, again),
+        (back, -into, to_own[word]),
+        (ahead, -out, from_own[word]),
+    ):
+        at = np.flatnonzero((shift != 0) & (added > 0))
+        errors[at] += _growth(assumed[at] + shift[at], added[at]) - _growth(assumed[at], added[at])
+    gains[word, to] += errors
+
+    between = np.where(to == own[word], 0, _growth(ahead - out, out) + _growth(back - into, into))
+    within = to_own + from_own + repeats
+    staying = _growth(inner[own] - within, within) - 2 * _growth(sizes[own] - totals, totals)
+    gains[rows, own] = staying + np.bincount(word, between, len(own))
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """By how much `_x_log_x` grows, without subtracting one large number from another."""
+    return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
+
+
 def _add_unit(pairs: np.ndarray, to: int, leaving: np.ndarray, arriving: np.ndarray, repeats: float) -> None:
     pairs[to, :] += leaving
     pairs[:, to] += arriving

@@ -4,8 +4,11 @@ A token's probability is that of its class after the previous token's class, tim
 class. Both are smoothed by adding one, and each class keeps one share for words that it has not seen. The tokens
 of a text are its words, with A to Z in lower case, and then one end token.
 
-Every word is counted exactly. Classes are assigned to *units*, whose number is fixed: a common word is a unit of
-its own, and all other words, unseen ones too, are bundled by their ending.
+Every training word is counted exactly, and is moved between classes by its own contexts. The classes to start from
+are those of a fixed number of *units*: a common word is a unit of its own, and the others are bundled by their ending.
+In the finished model, only unseen words take the class of their bundle.
+
+Words are numbered: first the end token and the bundles, then the lexicon, then all rarer words.
 """
 
 from collections.abc import Iterator
@@ -18,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.exchange import class_bigrams, exchange_clustering
-from tallymill.llm.ragged import binary_array, bytes_of, reduce_lists
+from tallymill.llm.ragged import binary_array, bytes_of, offsets_of, reduce_lists, run_starts
 from tallymill.llm.tasks import broadcast, ids_and_texts, in_slices, places_in
+from tallymill.llm.word_classes import Blocks, exchange_words
 from tallymill.llm.words import Words, hash_strings
 from tallymill.operators.sizes import spread
 from tallymill.operators.skew import lookup_join
-from tallymill.sources.scratch import stored
+from tallymill.sources.scratch import stored, stored_briefly
 
 _END_UNIT = 0
 _ENDING_CHARACTERS = 3
 _LEVELS_PER_DOUBLING = 4
+# `monotonically_increasing_id` counts a partition's rows in this many bits, and holds the partition above them.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -43,24 +49,39 @@ class _Lexicon:
     def n_units(self) -> int:
         return 1 + self.bundles + min(self.own_units, len(self.tokens))
 
+    @property
+    def n_numbers(self) -> int:
+        return 1 + self.bundles + len(self.tokens)
+
     def units(self, tokens: pa.Array) -> np.ndarray:
-        places, bundles = places_in(self.tokens[: self.own_units], tokens), _bundles(tokens, self.bundles)
+        return self.numbers(tokens, places_in(self.tokens[: self.own_units], tokens))
+
+    def numbers(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
+        """The numbers of the tokens at these places in the lexicon. One without a place gets that of its bundle."""
+        bundles = _bundles(tokens, self.bundles)
         return np.where((places < 0) | (bundles == _END_UNIT), bundles, 1 + self.bundles + places)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The result of `train_class_model`. `counts` holds every training `token` with its `count`."""
+    """The result of `train_class_model`. `counts` holds every training `token` with its `count`.
+
+    `rare_words` holds those beyond the lexicon with their `number` too, and `classes` the class of every number.
+    """
 
     counts: DataFrame
     lexicon: _Lexicon
+    rare_words: DataFrame
     classes: np.ndarray
     class_pairs: np.ndarray
     class_types: np.ndarray
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each of some distinct words."""
-        return self.classes[self.lexicon.units(pa.array(words, pa.string()))].tolist()
+        tokens = pa.array(words, pa.string())
+        numbers = self.lexicon.numbers(tokens, places_in(self.lexicon.tokens, tokens))
+        rare = dict(self.rare_words.where(F.col("token").isin(words)).select("token", "number").collect())
+        return [int(self.classes[rare.get(word, number)]) for word, number in zip(words, numbers, strict=True)]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known` (seen in training), `train_tokens` and three measures.
@@ -69,17 +90,24 @@ class ClassModel:
         probability under add-one unigrams, for comparison. An empty text is its end token. A model that was
         trained on nothing knows no token and gives every text the probability 1.
         """
-        texts = stored(self._score_common_tokens(docs).withColumn("row", F.monotonically_increasing_id()), "scores")
-        rare = lookup_join(texts.select("row", F.explode("rare").alias("token")), self.counts, ["token"], "inner")
-        rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(rare["count"] + 1)).alias("more"))
+        texts = _with_rare_words(stored(_look_up(docs, self.lexicon), "scores"), self.rare_words)
+        shared = broadcast(docs.sparkSession, (self.classes, self._log_steps()))
+
+        def add_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes, log_steps = shared.value
+            for batch in in_slices(batches, ["sequence"]):
+                sequence, offsets = classes[_word_numbers(batch)], offsets_of(batch["n_tokens"].to_numpy())
+                steps = reduce_lists(np.add, log_steps[_previous(sequence), sequence], offsets)
+                yield batch.select(["doc_id", "n_tokens", "n_known", "log_counts"]).append_column("log_steps", steps)
 
+        schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
         n_tokens, n_types = int(self.class_pairs.sum()), int(self.class_types.sum())
-        log_counts = F.col("log_counts") + F.zeroifnull("more")
+        log_counts = F.col("log_counts")
         score = log_counts + F.col("log_steps")
-        return texts.join(rare, "row", "left").select(
+        return texts.mapInArrow(add_steps, schema).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
+            "n_known",
             F.lit(n_tokens).cast("long").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * F.log10(F.lit(n_tokens + n_types + 1))).alias("base_score"),
             score.alias("score"),
@@ -92,41 +120,15 @@ class ClassModel:
         transitions = (self.class_pairs + 1) / (self.class_pairs.sum(axis=1, keepdims=True) + in_use.sum())
         return np.log10(transitions / (self.class_pairs.sum(axis=0) + self.class_types + 1))
 
-    def _score_common_tokens(self, docs: DataFrame) -> DataFrame:
-        """Everything that needs no shuffle. Tokens beyond the lexicon are listed as `rare`, to be joined for counts."""
-        shared = broadcast(docs.sparkSession, (self.lexicon, self.classes, self._log_steps()))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon, classes, log_steps = shared.value
-            log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
-            for batch in in_slices(batches):
-                tokens = _tokens(batch["text"])
-                places = places_in(lexicon.tokens, tokens.vocabulary)
-                sequence = classes[lexicon.units(tokens.vocabulary)][tokens.ids]
-                rare = np.flatnonzero((places < 0)[tokens.ids])
-                rare_offsets = np.searchsorted(rare, tokens.offsets)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "n_tokens": tokens.lengths,
-                        "n_common": tokens.lengths - np.diff(rare_offsets),
-                        "log_counts": reduce_lists(np.add, log_counts[places][tokens.ids], tokens.offsets),
-                        "log_steps": reduce_lists(np.add, log_steps[_previous(sequence), sequence], tokens.offsets),
-                        "rare": pa.ListArray.from_arrays(rare_offsets, tokens.vocabulary.take(tokens.ids[rare])),
-                    }
-                )
-
-        schema = "doc_id long, n_tokens long, n_common long, log_counts double, log_steps double, rare array<string>"
-        return spread(ids_and_texts(docs)).mapInArrow(score, schema)
-
 
 def train_class_model(
     docs: DataFrame, n_classes: int = 48, own_units: int = 1024, bundles: int = 512, lexicon_size: int = 1 << 18
 ) -> ClassModel:
-    """Learn the model from all the documents, in two passes. A repeated row counts again.
+    """Learn the model from all the documents, in three passes. A repeated row counts again.
 
-    The session holds only the `lexicon_size` commonest tokens and the pair counts of `own_units + bundles` units.
-    The size of the lexicon decides which counts are broadcast and which are joined, not what they are.
+    The session holds the `lexicon_size` commonest tokens, the pair counts of `own_units + bundles` units, and the class
+    of every word, which is one byte for up to 256 classes. The size of the lexicon decides which counts are broadcast
+    and which are joined, not what they are.
     """
     if n_classes < 2 or bundles < 1:
         raise ValueError("The model needs two classes and one bundle at least")
@@ -134,21 +136,118 @@ def train_class_model(
     counts = stored(_count_tokens(texts, bundles), "token-counts")
 
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count")).alias("level")
-    census = counts.groupBy(level, "bundle").count().toArrow()
-    levels, bundle, n_types = (column.to_numpy() for column in census.columns)
+    census = counts.groupBy(level).count().toArrow()
+    levels, n_types = (column.to_numpy() for column in census.columns)
     types_from_level = np.cumsum(np.bincount(levels, n_types)[::-1])[::-1]
-    common = counts.where(level >= int(np.sum(types_from_level > lexicon_size))).toArrow()
-    common = common.sort_by([("count", "descending"), ("token", "ascending")])
+    is_common = level >= int(np.sum(types_from_level > lexicon_size))
+    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     tokens = common["token"].cast(pa.string()).combine_chunks()
     lexicon = _Lexicon(tokens, common["count"].to_numpy(), own_units, bundles)
 
-    unit_types = np.bincount(bundle, n_types, lexicon.n_units)
-    np.subtract.at(unit_types, common["bundle"].to_numpy()[:own_units], 1)
-    np.add.at(unit_types, lexicon.units(tokens[:own_units]), 1)
     bigrams = _count_unit_pairs(texts, lexicon)
-    classes = exchange_clustering(bigrams, n_classes) if bigrams.any() else np.zeros(lexicon.n_units, np.int64)
-    class_pairs, class_types = class_bigrams(bigrams, classes, n_classes), np.bincount(classes, unit_types, n_classes)
-    return ClassModel(counts.select("token", "count"), lexicon, classes, class_pairs, class_types)
+    of_unit = exchange_clustering(bigrams, n_classes) if bigrams.any() else np.zeros(lexicon.n_units, np.int64)
+    pairs = class_bigrams(bigrams, of_unit, n_classes)
+    rare_words, n_numbers = _numbered(counts.where(~is_common), lexicon.n_numbers)
+    classes = _starting_classes(of_unit.astype(np.min_scalar_type(n_classes - 1)), lexicon, rare_words, n_numbers)
+    if bigrams.any():
+        with stored_briefly(_look_up(docs, lexicon), "sequences") as looked_up:
+            sequences = _with_rare_words(looked_up, rare_words).select("sequence", "found")
+            blocks = Blocks.for_corpus(int(pairs.sum()), lexicon.n_units)
+            classes, pairs = exchange_words(sequences, _word_numbers, blocks, classes, pairs)
+    class_types = np.zeros(n_classes)
+    np.add.at(class_types, classes[1 + bundles :], 1.0)
+    return ClassModel(counts.select("token", "count"), lexicon, rare_words, classes, pairs, class_types)
+
+
+def _numbered(counts: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The rows with a `number` that counts from `first` in the order of their tokens, and the first unused number."""
+    rows = stored(counts.orderBy("token").withColumn("id", F.monotonically_increasing_id()), "rare-words")
+    part = F.shiftright("id", _ROW_BITS).cast("int")
+    parts, sizes = (column.to_numpy() for column in rows.groupBy(part).count().toArrow().columns)
+    starts = first + offsets_of(np.bincount(parts, sizes).astype(np.int64))
+    if starts[-1] > np.iinfo(np.int32).max:
+        raise ValueError("The corpus has more distinct words than 32-bit numbers can tell apart")
+    number = F.lit(starts)[part] + F.col("id") % (1 << _ROW_BITS)
+    return rows.withColumn("number", number).drop("id"), int(starts[-1])
+
+
+def _starting_classes(of_unit: np.ndarray, lexicon: _Lexicon, rare_words: DataFrame, n_numbers: int) -> np.ndarray:
+    """For every number, the class of its unit. Those of the rare words arrive in runs of consecutive numbers."""
+
+    def as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["number"].to_numpy()
+            starts = np.flatnonzero(run_starts(numbers - np.arange(len(numbers))))
+            runs = binary_array(of_unit[batch["bundle"].to_numpy()], np.append(starts, len(numbers)))
+            yield pa.record_batch({"start": numbers[starts], "classes": runs})
+
+    classes = np.zeros(n_numbers, of_unit.dtype)
+    classes[: lexicon.n_numbers] = of_unit[np.append(np.arange(1 + lexicon.bundles), lexicon.units(lexicon.tokens))]
+    for start, run in rare_words.select("number", "bundle").mapInArrow(as_runs, "start long, classes binary").collect():
+        classes[start : start + len(run) // classes.itemsize] = np.frombuffer(run, classes.dtype)
+    return classes
+
+
+def _look_up(docs: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """Everything that needs no shuffle, with each text as a `sequence` of word numbers.
+
+    Tokens beyond the lexicon are listed as `rare`, and stand in the sequence as the complement of their bundle.
+    """
+    shared = broadcast(docs.sparkSession, lexicon)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_counts = np.log10(np.append(shared.value.counts, 0) + 1)
+        for batch in in_slices(batches):
+            tokens = _tokens(batch["text"])
+            places = places_in(shared.value.tokens, tokens.vocabulary)
+            numbers = shared.value.numbers(tokens.vocabulary, places).astype(np.int32)
+            sequence = np.where(places < 0, ~numbers, numbers)[tokens.ids]
+            rare = np.flatnonzero(sequence < 0)
+            rare_offsets = np.searchsorted(rare, tokens.offsets)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": tokens.lengths,
+                    "n_common": tokens.lengths - np.diff(rare_offsets),
+                    "log_counts": reduce_lists(np.add, log_counts[places][tokens.ids], tokens.offsets),
+                    "sequence": binary_array(sequence, tokens.offsets),
+                    "rare": pa.ListArray.from_arrays(rare_offsets, tokens.vocabulary.take(tokens.ids[rare])),
+                }
+            )
+
+    schema = "doc_id long, n_tokens long, n_common long, log_counts double, sequence binary, rare array<string>"
+    return spread(ids_and_texts(docs)).mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _with_rare_words(texts: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Complete a stored `_look_up`. `found` has each known rare token's place in `rare`, above 32 bits of number."""
+    rare = lookup_join(texts.select("row", F.posexplode("rare").alias("at", "token")), rare_words, ["token"], "inner")
+    rare = rare.select("row", "count", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("number")).alias("found"))
+    more = F.sum(F.log10(F.col("count") + 1)).alias("more")
+    rare = rare.repartition("row").groupBy("row").agg(F.collect_list("found").alias("found"), more)
+    found = F.coalesce("found", F.array().cast("array<long>"))
+    return texts.join(rare, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_common") + F.size(found)).alias("n_known"),
+        (F.col("log_counts") + F.zeroifnull("more")).alias("log_counts"),
+        "sequence",
+        found.alias("found"),
+    )
+
+
+def _word_numbers(batch: pa.RecordBatch) -> np.ndarray:
+    """The number of every token in some rows of `_with_rare_words`. An unseen word has that of its bundle."""
+    data, offsets = bytes_of(batch["sequence"])
+    numbers, found = data.view(np.int32).copy(), batch["found"].flatten().to_numpy()
+    rare = np.flatnonzero(numbers < 0)
+    numbers[rare] = ~numbers[rare]
+    offsets = offsets // numbers.itemsize
+    first_rare = np.repeat(np.searchsorted(rare, offsets[:-1]), batch["found"].value_lengths().to_numpy())
+    numbers[rare[first_rare + (found >> 32)]] = found.astype(np.int32)
+    # With few texts the end token is a rare one, but it keeps its own number.
+    numbers[offsets[1:] - 1] = _END_UNIT
+    return numbers
 
 
 def _count_tokens(texts: DataFrame, bundles: int) -> DataFrame:

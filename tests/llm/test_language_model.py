@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm import plans
-from tallymill.llm.exchange import class_bigrams, exchange_clustering
+from tallymill.llm import plans, word_classes
+from tallymill.llm.exchange import best_classes, class_bigrams, exchange_clustering
 from tallymill.llm.language_model import train_class_model
-from tests.llm.corpus import DOCS, connect, odd_rows, words_of
+from tests.llm.corpus import DOCS, connect, odd_rows, prose, words_of
 
 KINDS = (("the", "a", "some"), ("cat", "dog", "bird", "horse"), ("sees", "likes", "follows"))
 
@@ -30,6 +30,48 @@ def test_no_single_move_improves_the_classes():
     assert max(likelihood(bigrams, other) for other in moved) <= likelihood(bigrams, classes) + 1e-6
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_classes_chosen_side_by_side_are_the_best_single_moves(seed):
+    draw, bigrams = np.random.default_rng(seed), np.zeros((20, 20), np.int64)
+    sequence, classes = draw.zipf(1.3, 30 << seed) % 20, np.append(0, draw.integers(1, 5, 19))
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5, dtype=np.int64)[classes]
+    contexts = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    chosen = best_classes(class_bigrams(bigrams, classes, 5), classes, contexts)
+    assert chosen[0] == 0
+    for word in range(1, 20):
+        after = {to: likelihood(bigrams, np.where(np.arange(20) == word, to, classes)) for to in range(1, 5)}
+        assert after[chosen[word]] == pytest.approx(max(after.values()), abs=1e-6)
+
+
+@pytest.mark.parametrize("lexicon_size", [1 << 18, 100])
+def test_every_word_is_classed_by_its_own_contexts_whatever_its_ending(frame, lexicon_size):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(1200)] for kind in "nv")
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs)] * 2
+    model = train_class_model(frame(list(enumerate(texts)), DOCS), n_classes=5, lexicon_size=lexicon_size)
+    assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+
+
+def test_pairs_and_scores_follow_the_classes_of_rare_words_in_many_blocks(frame, as_if_large, monkeypatch):
+    monkeypatch.setattr(word_classes, "_BLOCK_TOKENS", 300)
+    texts = [prose(number, 200) for number in range(10)]
+    docs = frame(list(enumerate(texts)), DOCS)
+    model = train_class_model(docs, n_classes=5, own_units=4, bundles=3, lexicon_size=8)
+    counts = Counter(token for text in texts for token in [*words_of(text), ""])
+    class_of, pairs = dict(zip(counts, model.classes_of(list(counts)))), np.zeros((5, 5))
+    sequences = [np.array([class_of[token] for token in ["", *words_of(text), ""]]) for text in texts]
+    for sequence in sequences:
+        np.add.at(pairs, (sequence[:-1], sequence[1:]), 1)
+    assert np.array_equal(model.class_pairs, pairs)
+
+    sizes = pairs.sum(axis=0)
+    steps = np.log10((pairs + 1) / (sizes[:, None] + 5) / (sizes + np.bincount(list(class_of.values())) + 1))
+    scores = dict(model.score(docs).select("doc_id", "score").collect())
+    for number, sequence in enumerate(sequences):
+        emissions = sum(math.log10(counts[token] + 1) for token in [*words_of(texts[number]), ""])
+        assert scores[number] == pytest.approx(emissions + steps[sequence[:-1], sequence[1:]].sum())
+
+
 def test_the_corpus_has_exact_counts_and_held_out_texts_beat_unigrams(spark, data_dir):
     scores = {row.doc_id: row for row in plans.language_model_scores(spark, data_dir).collect()}
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in scores]
