@@ -23,6 +23,7 @@ REPORTING_COLUMNS = ("customer_id", "customer_name", "order_id", "purchase_date"
 
 # A known order can move to another customer, but keeps the date, amount and type it was first stored with.
 REPORTING_MERGE = Merge(keys=["order_id"], update_columns=["customer_id", "customer_name"])
+_SET_ON_INSERT = ("purchase_date", "amount", "type")
 
 
 def filter_orders(orders: DataFrame, min_amount: Threshold = MIN_AMOUNT) -> DataFrame:
@@ -66,20 +67,21 @@ def orders_to_merge_daily(orders: DataFrame, customers: DataFrame, min_amount: T
     """One merge source with the effect of merging each arrival day's `orders_to_merge` in turn."""
     lines = _joined_lines(orders, customers, min_amount, FEED_ORDER)
     last_of_first_day = F.struct(-F.unix_date(F.col("arrived_at").cast("date")), *FEED_ORDER)
-    return _fold_merges(lines, inserted=F.max_by(F.struct(*REPORTING_COLUMNS), last_of_first_day))
+    return _fold_merges(lines, inserted=F.max_by(F.struct(*_SET_ON_INSERT), last_of_first_day))
 
 
 def orders_to_merge_singly(orders: DataFrame, accounts: DataFrame, min_amount: Threshold = MIN_AMOUNT) -> DataFrame:
     """One merge source with the effect of merging lines one by one. `accounts` has one row per customer."""
     lines = _with_account(filter_orders(orders, min_amount), accounts)
-    return _fold_merges(lines, inserted=F.min_by(F.struct(*REPORTING_COLUMNS), F.struct(*FEED_ORDER)))
+    return _fold_merges(lines, inserted=F.min_by(F.struct(*_SET_ON_INSERT), F.struct(*FEED_ORDER)))
 
 
 def _fold_merges(lines: DataFrame, inserted: Column) -> DataFrame:
     """Collapse successive merges of each order: the line that `inserted` picks, with the last customer."""
     moved = REPORTING_MERGE.update_columns
     last = F.max_by(F.struct(*moved), F.struct(*FEED_ORDER))
-    row = F.struct([(last if name in moved else inserted)[name].alias(name) for name in REPORTING_COLUMNS])
+    values = {name: last[name] for name in moved} | {name: inserted[name] for name in _SET_ON_INSERT}
+    row = F.struct([values.get(name, F.col(name)).alias(name) for name in REPORTING_COLUMNS])
     return with_parsed_date(_one_per_order(lines, row))
 
 

@@ -13,10 +13,14 @@ from pyspark.sql.types import StructField
 from tallymill.operators.columns import cast_to_schema, is_among, quoted, require_columns
 from tallymill.operators.constraints import fail_on
 from tallymill.operators.sizes import is_small, narrowed_to
+from tallymill.operators.sketches import build_key_filter, split_by_key_filter
 from tallymill.operators.skew import find_hot_keys, lookup_join, row_salt
 
 OnConflict = Literal["update", "ignore"]
 
+# Every executor holds a copy of a source's key filter.
+_KEY_FILTER_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -46,8 +50,10 @@ class Merge:
     def updated(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target's own rows after the merge, whether or not they change."""
         values = [self._updated_value(field).alias(field.name) for field in target.schema]
-        new = _new_rows(self._conformed(target, source), self.keys).drop("_scatter")
-        return lookup_join(_packed(target, self.keys, "old"), new, self.keys).select(values)
+        # Joining on `_scatter` as well leaves the source rows where the check for repeated keys has put them.
+        old = _packed(target, self.keys, "old", F.when(_has_key(self.keys), 0).cast("bigint").alias("_scatter"))
+        new = _new_rows(self._conformed(target, source), self.keys)
+        return lookup_join(old, new, [*self.keys, "_scatter"]).select(values)
 
     def touched(self, target: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The `columns` of the rows that the merge adds, and of those it really changes, before and after.
@@ -72,6 +78,15 @@ class Merge:
         unmatched = _unmatched(target, _new_rows(self._conformed(target, source), self.keys), self.keys)
         return unmatched.select([self._inserted_value(field).alias(field.name) for field in target.schema])
 
+    def key_filter(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """A summary of the source's keys, of bounded size, for `split`."""
+        new = self._conformed(target, source)
+        return build_key_filter(new.select(_key_hash(new, self.keys).alias("key")), "key", max_bytes=_KEY_FILTER_BYTES)
+
+    def split(self, target: DataFrame, key_filter: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The target rows that a source row may match, and those that none does. Neither is shuffled."""
+        return split_by_key_filter(target, _key_hash(target, self.keys), key_filter)
+
     def _within(self, target: DataFrame) -> Self:
         """This merge for a target that has been cut down to some of its columns."""
         if self.insert_columns is None:
@@ -160,5 +175,11 @@ def _scattered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return _packed(df, keys, name, F.when(_has_key(keys), 0).otherwise(row_salt(df)).alias("_scatter"))
 
 
+def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal for keys that match, null without a key. Collated text is left out, as it matches other spellings."""
+    exact = [df[quoted(f.name)] for f in df.select(*keys).schema if " collate " not in f.dataType.simpleString()]
+    return F.when(reduce(and_, [df[key].isNotNull() for key in keys]), F.xxhash64(F.lit(0), *exact))
+
+
 def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(key).isNotNull() for key in keys])

@@ -34,33 +34,50 @@ def estimate_distinct(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-def build_key_filter(df: DataFrame, key: str, bits_per_key: int = 14) -> DataFrame:
+def build_key_filter(df: DataFrame, key: str, bits_per_key: int = 14, max_bytes: float = math.inf) -> DataFrame:
     """A Bloom filter of the non-null keys; by default about 0.2 percent of other keys pass it.
 
     The filter is a table with one row per block, built by an aggregation and probed by a join, so it
-    may be larger than any one machine's memory.
+    may be larger than any one machine's memory. Held to `max_bytes`, it still has every key, but lets more
+    of the others pass.
     """
     keys = df.select(key).dropna()
     expected = keys.agg(F.approx_count_distinct(key)).first()[0]
-    blocks = max(1, math.ceil(expected * bits_per_key / _BLOCK_BITS))
+    blocks = max(1, math.ceil(min(expected * bits_per_key, 8 * max_bytes) / _BLOCK_BITS))
     words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
     return keys.groupBy(_block(key, blocks).alias("block")).agg(*words).withColumn("blocks", F.lit(blocks))
 
 
 def probe_key_filter(df: DataFrame, key: str, key_filter: DataFrame, name: str) -> DataFrame:
     """Add the flag `name`: false if the key is surely not among those of the filter, else true."""
-    any_block = key_filter.select("blocks").first()
-    placed = df.withColumn("block", _block(key, any_block.blocks if any_block else 1))
+    placed = df.withColumn("block", _block(key, _block_count(key_filter)))
     bits_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()]
     passes = F.coalesce(reduce(and_, bits_set, F.col(key).isNotNull()), F.lit(False))
     return lookup_join(placed, key_filter, ["block"]).select(*df.columns, passes.alias(name))
 
 
-def _block(key: str, blocks: int) -> Column:
+def split_by_key_filter(df: DataFrame, key: Column, key_filter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of the filter, and all the others.
+
+    The filter is broadcast, so the rows are not shuffled; build it with `max_bytes`.
+    """
+    in_block = key_filter["block"] == _block(key, _block_count(key_filter))
+    bits_set = [key_filter[word].bitwiseAND(bit) != 0 for word, bit in _bits(key).items()]
+    passes = reduce(and_, [in_block, *bits_set, key.isNotNull()])
+    everywhere = F.broadcast(key_filter)
+    return df.join(everywhere, passes, "left_semi"), df.join(everywhere, passes, "left_anti")
+
+
+def _block_count(key_filter: DataFrame) -> int:
+    any_block = key_filter.select("blocks").first()
+    return any_block.blocks if any_block else 1
+
+
+def _block(key: Column | str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: Column | str) -> dict[str, Column]:
     """The key's bit in each word, chosen by successive six-bit pieces of a second hash."""
     second_hash = F.xxhash64(F.lit("bits"), key)
     one = F.lit(1).cast("bigint")

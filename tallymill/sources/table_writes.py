@@ -8,7 +8,8 @@ only one writer at a time.
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ from tallymill.sources.tables import (
 )
 
 Change = Callable[[DataFrame], DataFrame]
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 _PENDING = "tallymill.pending"
 
@@ -158,7 +160,7 @@ def merge_into_table(source: DataFrame, name: str, merge: Merge, batch: Batch |
     """Apply a merge to a table, writing as little as its layout allows.
 
     A merge that updates nothing only appends. In a partitioned table, partitions without a real change
-    are left alone.
+    are left alone, and only the stored rows that the source may match are joined to it.
     """
     spark = source.sparkSession
     partition_columns = describe_table(spark, name).partition_columns
@@ -167,15 +169,36 @@ def merge_into_table(source: DataFrame, name: str, merge: Merge, batch: Batch |
     elif not partition_columns:
         rewrite_table(spark, name, lambda rows: merge.apply(rows, source), batch)
     else:
-        with stored_briefly(source, "merge-source") as copy:
-            rewrite_table(
-                spark,
-                name,
-                # A key may be stored in a partition that does not change, so inserts consult the whole table.
-                change=lambda rows: merge.updated(rows, copy).union(merge.inserted(spark.table(name), copy)),
-                batch=batch,
-                affected=lambda rows: merge.touched(rows, copy, partition_columns),
-            )
+        _merge_into_partitions(source, name, merge, batch, partition_columns)
+
+
+def _merge_into_partitions(
+    source: DataFrame, name: str, merge: Merge, batch: Batch | None, partition_columns: Sequence[str]
+) -> None:
+    spark = source.sparkSession
+    with stored_briefly(source, "merge-source") as copy, _splitting(spark.table(name), copy, merge) as split:
+
+        def affected(rows: DataFrame) -> DataFrame:
+            candidates, _ = split(rows)
+            return merge.touched(candidates, copy, partition_columns)
+
+        def change(rows: DataFrame) -> DataFrame:
+            candidates, others = split(rows)
+            # A key may be stored in a partition that does not change, so inserts consult the whole table.
+            all_candidates, _ = split(spark.table(name))
+            return others.union(merge.updated(candidates, copy)).union(merge.inserted(all_candidates, copy))
+
+        rewrite_table(spark, name, change, batch, affected)
+
+
+@contextmanager
+def _splitting(target: DataFrame, source: DataFrame, merge: Merge) -> Iterator[Split]:
+    """`Merge.split` for this source. If either side is small, the joins are cheap and all rows are candidates."""
+    if is_small(source) or is_small(target):
+        yield lambda rows: (rows, rows.limit(0))
+    else:
+        with stored_briefly(merge.key_filter(target, source), "merge-keys") as key_filter:
+            yield lambda rows: merge.split(rows, key_filter)
 
 
 def _write_partitions(

@@ -1,6 +1,7 @@
 """Jobs on the stream of order lines. Each keeps its progress and working data in its own `folder`."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from tallymill.operators.skew import find_hot_keys, lookup_join
 from tallymill.schemas import ORDER_FEED
 from tallymill.sources.scratch import stored_briefly
 from tallymill.sources.table_writes import Batch, merge_into_table, read_settled, rewrite_table
-from tallymill.sources.tables import ensure_table
+from tallymill.sources.tables import describe_table, ensure_table
 from tallymill.streaming.arrivals import for_each_batch
 from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
 from tallymill.streaming.keyed_state import first_per_key, for_each_update, replacements, store_updates
@@ -52,11 +53,13 @@ def merge_order_stream(
     `partition_values` derives the partition columns that a reporting row does not have by itself.
     """
     accounts = current_accounts(customers)
+    is_partitioned = bool(describe_table(lines.sparkSession, table).partition_columns)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        # Once stored, a batch has a known size, and a small one reaches the table without shuffling it.
         rows = orders_to_merge_singly(batch, accounts, min_amount).withColumns(dict(partition_values or {}))
-        with stored_briefly(rows, "merge-source") as source:
+        # Once stored, a batch has a known size, and a small one reaches the table without shuffling it.
+        # A merge into partitions stores its source itself.
+        with nullcontext(rows) if is_partitioned else stored_briefly(rows, "merge-source") as source:
             merge_into_table(source, table, REPORTING_MERGE, Batch(folder, number))
 
     for_each_batch(filter_orders(lines, min_amount), folder, merge_batch)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tallymill.jobs.estimates import audit_sample, heavy_customers
-from tallymill.operators.sketches import build_key_filter, distinct_sketch, probe_key_filter
+from tallymill.operators.sketches import build_key_filter, distinct_sketch, probe_key_filter, split_by_key_filter
 from tallymill.plans import estimates
 from tallymill.plans.workspace import read_input
 from tests.compare import rows_of
@@ -127,3 +127,11 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_the_layout(spark, data_
     feed = read_input(spark, data_dir, "order_feed")
     assert rows_of(audit_sample(feed)) == rows_of(audit_sample(feed.repartition(5, "amount")))
     assert rows_of(audit_sample(feed)) != rows_of(audit_sample(feed, seed=1))
+
+
+def test_a_key_filter_held_to_a_size_still_has_every_key(spark):
+    key_filter = build_key_filter(spark.range(5000), "id", max_bytes=2048)
+    passing, others = split_by_key_filter(spark.range(10_000), F.col("id"), key_filter)
+    assert key_filter.count() == 32
+    assert passing.where("id < 5000").count() == 5000
+    assert rows_of(passing.union(others)) == rows_of(spark.range(10_000))

@@ -80,6 +80,20 @@ def test_agrees_with_a_row_by_row_merge_and_is_idempotent(frame, target, source)
     assert rows_of(merge.apply(once, frame(source, SCHEMA)).dropna(subset="id")) == rows_of(once.dropna(subset="id"))
 
 
+@pytest.mark.parametrize(
+    ("key_type", "stored", "source_type", "given"),
+    [("bigint", 7, "string", "7"), ("double", -0.0, "double", 0.0), ("string collate UTF8_LCASE", "a", "string", "A")],
+)
+def test_splitting_a_target_loses_no_match(frame, key_type, stored, source_type, given):
+    rows = [(stored, 1), (stored, 1), (stored, 2), (stored, None), (None, 1)]
+    target = frame(rows, f"id {key_type.split()[0]}, block int").withColumn("id", F.col("id").cast(key_type))
+    source = frame([(given, 1), (given, None), (None, 1)], f"id {source_type}, block int")
+    merge = Merge(["id", "block"])
+    candidates, others = merge.split(target, merge.key_filter(target, source))
+    assert_rows(candidates, rows[:2])
+    assert_rows(others, rows[2:])
+
+
 def large_target(spark, hot_key: int | None):
     """20,000 rows, of which half are identical and have `hot_key`."""
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).cast("int")

@@ -13,12 +13,15 @@ from tallymill.plans import streams
 from tallymill.plans.workspace import Workspace
 from tallymill.schemas import API_RESPONSES, DATASET_UPDATES, INPUT_TABLES, ORDER_FEED
 from tallymill.sources import filesystem
+from tallymill.sources.table_writes import append_table
+from tallymill.sources.tables import ensure_table
 from tallymill.streaming import orders, user_service
 from tallymill.streaming.arrivals import consume_updates, read_arrivals
 from tallymill.streaming.batch_folders import BatchCalendar, BatchFolders
 from tallymill.streaming.dataset_updates import ReadySignals, UpdatePairs
 from tallymill.streaming.order_files import load_order_file_stream
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import cost_of
 from tests.frames import at, read_rows
 from tests.stops import run_with_stops
 
@@ -67,6 +70,26 @@ def test_merging(feed, run, odd_dir):
     assert_matches_sql(merged, streams.STREAM_MERGE_REPORTING_SQL, odd_dir)
 
 
+def test_a_batch_is_stored_once_and_shuffles_no_order_that_it_cannot_match(spark, frame, land, run, as_if_large):
+    table, year = run.table("reporting"), {"year": F.year("purchase_date")}
+    history = spark.sql(
+        "SELECT 'old' AS customer_id, 'Old' AS customer_name, string(id) AS order_id, "
+        "DATE'2023-01-01' AS purchase_date, CAST(200 AS decimal(18,2)) AS amount, 'retail' AS type FROM range(20000)"
+    ).withColumns(year)
+    ensure_table(spark, table, history.schema.toNullable(), partition_by=list(year))
+    append_table(history, table)
+    order_ids = [*map(str, range(19_950, 20_049)), None]
+    lines = land([(n, at(n), order, "new", "1/2/2023", Decimal(300)) for n, order in enumerate(order_ids)], ORDER_FEED)
+    customers = frame([("new", "New", "retail")], INPUT_TABLES["customer_accounts"])
+
+    merge = partial(orders.merge_order_stream, lines, customers, table, run.path("job"), partition_values=year)
+    cost = cost_of(spark, merge)
+    counts = spark.table(table).groupBy("customer_name", "amount").count()
+    assert_rows(counts, [("Old", 200, 19_950), ("New", 200, 50), ("New", 300, 50)])
+    assert cost.shuffled_rows < 2_000
+    assert cost.written_rows < 20_050 + 2 * len(order_ids)
+
+
 def test_dropping_resends(feed, run, odd_dir):
     kept = feed(lambda lines: orders.drop_resent_lines(lines, run.path("job")), "order_feed", "arrived_at", "line_id")
     assert_matches_sql(kept, streams.STREAM_DEDUP_ORDERS_SQL, odd_dir)
