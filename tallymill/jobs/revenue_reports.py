@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_start
 from tallymill.functions.money import ratio, total_of
 from tallymill.jobs.orders import FEED_ORDER, filter_orders
-from tallymill.operators.ranking import top_per_group
+from tallymill.operators.ranking import greatest_per_key, top_per_group
+from tallymill.operators.sizes import arranged_for_sorting
+from tallymill.operators.skew import find_hot_keys
 
 
 def revenue_rollup(reporting: DataFrame) -> DataFrame:
@@ -68,24 +70,16 @@ def cohort_retention(reporting: DataFrame) -> DataFrame:
 
 
 def threshold_what_if(feed: DataFrame, min_amounts: Sequence[int], min_totals: Sequence[int]) -> DataFrame:
-    """Kept orders and high-value customers for every combination of the two thresholds, in one pass.
+    """Kept orders and high-value customers for every combination of the two thresholds, all at once.
 
     An order counts with its last line above the filter, so each filter may keep a different line of it.
     """
-    amount, total = F.col("amount"), F.col("total")
+    total = F.col("total")
     lines = filter_orders(feed.dropna(subset=["order_id", "customer_id"]), min(min_amounts))
-    line = F.struct(*FEED_ORDER, "customer_id", "amount")
-    last_lines = [
-        F.struct(F.lit(floor).alias("min_amount"), F.max(F.when(amount > floor, line)).alias("line"))
-        for floor in min_amounts
-    ]
     customers = (
-        lines.groupBy("order_id")
-        .agg(F.array(last_lines).alias("kept"))
-        .select(F.inline("kept"))
-        .dropna(subset="line")
-        .groupBy("min_amount", "line.customer_id")
-        .agg(F.count("*").alias("orders"), F.sum("line.amount").alias("total"))
+        _kept_lines(lines, min_amounts)
+        .groupBy("min_amount", "customer_id")
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("total"))
     )
     high_value = [
         F.struct(
@@ -109,3 +103,32 @@ def threshold_what_if(feed: DataFrame, min_amounts: Sequence[int], min_totals: S
     )
     figures = ("orders", "revenue", "customers", "high_value_customers", "high_value_revenue")
     return outcomes.select("min_amount", "min_total", *figures)
+
+
+def _kept_lines(lines: DataFrame, min_amounts: Sequence[int]) -> DataFrame:
+    """For each `min_amount`, each order's last line above it: the one that passes while no later one does.
+
+    A line is shuffled and sorted once, however many filters keep it.
+    """
+    amount, line = F.col("amount"), (*FEED_ORDER, "customer_id", "amount")
+    contenders = _with_hot_orders_reduced(lines.select("order_id", *line), min_amounts)
+    last_first = Window.partitionBy("order_id").orderBy(*map(F.desc, line))
+    later_amount = F.max(amount).over(last_first.rowsBetween(Window.unboundedPreceding, -1))
+    floor, later = F.col("min_amount"), F.col("later_amount")
+    return (
+        arranged_for_sorting(contenders, "order_id")
+        .select("customer_id", "amount", later_amount.alias("later_amount"))
+        .withColumn("min_amount", F.explode(F.lit(list(min_amounts))))
+        .where((amount > floor) & (later.isNull() | (later <= floor)))
+    )
+
+
+def _with_hot_orders_reduced(lines: DataFrame, min_amounts: Sequence[int]) -> DataFrame:
+    """An order with too many lines for one task keeps only the last of those that pass the same filters."""
+    hot = find_hot_keys(lines, ["order_id"])
+    if not hot:
+        return lines
+    is_hot = hot.parts() > 1
+    passed = F.array([F.col("amount") > floor for floor in min_amounts])
+    last = greatest_per_key(lines.where(is_hot).withColumn("passed", passed), ["order_id", "passed"], FEED_ORDER)
+    return lines.where(~is_hot).union(last.drop("passed"))

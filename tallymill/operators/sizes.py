@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 _BYTES_TO_KEEP_A_CORE_BUSY = 2 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
 
+# Rows take ten or more times as much room in a task's memory as in a Parquet file.
+_BYTES_TO_SORT_IN_A_TASK = 8 << 20
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of the tables and files behind a frame. Input of unknown size counts as huge.
@@ -48,6 +52,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_TO_KEEP_A_CORE_BUSY else df
 
 
+def arranged_for_sorting(df: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, so that a larger input makes more tasks rather than larger ones.
+
+    Spark by itself never exceeds the session's shuffle partitions, and fills them by compressed size.
+    """
+    size = input_bytes(df)
+    if is_small(df) or size >= _UNKNOWN_BYTES:
+        return df.repartition(key)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, size // _BYTES_TO_SORT_IN_A_TASK), key)
+
+
 def arranged_for_writing(df: DataFrame, partition_column: str) -> DataFrame:
     """Bring each partition's rows together, so that a quiet one gets one file and a busy one many tasks.
 
